@@ -1,0 +1,140 @@
+"""How feature values are distributed: against each other, and against an earlier table.
+
+Both statistics are defined over every combination of values, also those that never occur. Their
+part is worked out from totals, so only combinations that do occur are ever formed.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coppice.operators.frames import literal_rows, materialize
+from coppice.operators.joins import lookup
+
+_SMOOTHING = 0.5
+
+
+def sum_per_value(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum the other columns of ``cells`` per ``by``, ``place`` in the path and ``value`` there."""
+    measures = [name for name in cells.columns if name not in (*by, "path")]
+    return (
+        cells.selectExpr(*by, "posexplode(path) AS (place, value)", *measures)
+        .groupBy(*by, "place", "value")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+
+
+def sum_per_combination(cells: DataFrame, width: int, choose: int) -> DataFrame:
+    """Sum the other columns of ``cells`` per choice of ``places`` and the ``values`` there."""
+    measures = [name for name in cells.columns if name != "path"]
+    choices = ", ".join(
+        f"array({', '.join(map(str, places))})" for places in combinations(range(width), choose)
+    )
+    values = [f"value_{at}" for at in range(choose)]
+    return (
+        cells.selectExpr("*", f"posexplode(array({choices})) AS (choice, places)")
+        .groupBy("choice", *(F.expr(f"path[places[{at}]] AS {v}") for at, v in enumerate(values)))
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .selectExpr(
+            f"array({choices})[choice] AS places", f"array({', '.join(values)}) AS values", *measures
+        )
+    )
+
+
+def associations(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson's chi-square and Cramér's V of every pair of ``columns``, from cells with a ``size``."""
+    stored = materialize(cells, cases=F.sum("size"))
+    cases = F.lit(stored.totals["cases"]).cast("decimal(18,0)")
+    margins = materialize(
+        sum_per_value(stored.frame).selectExpr("struct(place, value) AS term", "size AS margin"),
+        value_counts=F.array(*(F.expr(f"count_if(term.place = {at})") for at in range(len(columns)))),
+    )
+    observed = sum_per_combination(stored.frame, len(columns), 2).withColumn("product", F.lit(1))
+    for side in (0, 1):
+        term = F.expr(f"struct(places[{side}] AS place, values[{side}] AS value)")
+        observed = lookup(observed.withColumn("term", term), margins, ["term"], "inner")
+        observed = observed.withColumn("product", F.expr("CAST(product AS decimal(18,0)) * margin"))
+        observed = observed.drop("margin")
+
+    # A combination that never occurs adds its expected count, and all expected counts add up to
+    # the number of cases.
+    expected = F.col("product").cast("double") / cases
+    never_seen = (cases * cases - F.sum("product")).cast("double") / cases
+    statistics = observed.groupBy("places").agg(
+        (F.sum((F.col("size") - expected) ** 2 / expected) + never_seen).alias("chi_square")
+    )
+    value_counts = list(margins.totals["value_counts"])
+    pairs = literal_rows(
+        cells.sparkSession,
+        (
+            {
+                "places": [first, second],
+                "first_column": columns[first],
+                "second_column": columns[second],
+                "first_values": value_counts[first],
+                "second_values": value_counts[second],
+            }
+            for first, second in combinations(range(len(columns)), 2)
+        ),
+        "places array<int>, first_column string, second_column string, "
+        "first_values bigint, second_values bigint",
+    )
+    freedom, chi_square = F.least("first_values", "second_values") - 1, F.col("chi_square")
+    cramers_v = F.least(F.sqrt(F.try_divide(chi_square, cases * freedom)), F.lit(1.0))
+    return pairs.join(statistics, "places", "left").select(
+        *pairs.columns[1:],
+        F.when(freedom > 0, chi_square).otherwise(0.0).alias("chi_square"),
+        F.when(freedom > 0, cramers_v).alias("cramers_v"),
+    )
+
+
+def drift(baseline: DataFrame, recent: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compare each ``by`` group of ``recent`` with ``baseline``; both have ``path`` and ``size``.
+
+    Per ``place`` in the path, gives the population ``stability_index`` and the values that the
+    baseline lacks. Half a case is added to both sides of every value seen on either.
+    """
+    term = "struct(place, value) AS term"
+    then, now = F.col("then"), F.col("now")
+
+    def log_ratio_sums(now: Column, where: Column, prefix: str) -> list[Column]:
+        """The index is the difference of the two sides' means of the log ratio of counts."""
+        counts = {"now": now + _SMOOTHING, "then": then + _SMOOTHING}
+        ratio = F.when(where, F.log(counts["now"] / counts["then"])).otherwise(0.0)
+        return [F.sum(count * ratio).alias(prefix + side) for side, count in counts.items()]
+
+    known = materialize(sum_per_value(baseline).selectExpr(term, "size AS `then`"))
+    all_known = known.frame.groupBy("term.place").agg(
+        F.count("*").alias("known_values"),
+        F.sum(then).alias("known_cases"),
+        *log_ratio_sums(F.lit(0), F.lit(True), "if_absent_"),
+    )
+    present = (
+        lookup(sum_per_value(recent, by).selectExpr(*by, term, "size AS now"), known, ["term"])
+        .fillna(0, "then")
+        .groupBy(*by, "term.place")
+        .agg(
+            F.sum(now).alias("cases"),
+            F.count_if(then == 0).alias("new_values"),
+            F.sum(F.when(then == 0, now).otherwise(0)).alias("new_value_cases"),
+            F.count_if(then > 0).alias("shared_values"),
+            *log_ratio_sums(now, F.lit(True), "present_"),
+            *log_ratio_sums(F.lit(0), then > 0, "not_absent_"),
+        )
+    )
+
+    def mean_log_ratio(side: str, cases: str) -> Column:
+        absent = f"if(shared_values < known_values, if_absent_{side} - not_absent_{side}, 0)"
+        total = f"{cases} + {_SMOOTHING}D * (known_values + new_values)"
+        return F.expr(f"(present_{side} + {absent}) / ({total})")
+
+    index = mean_log_ratio("now", "cases") - mean_log_ratio("then", "known_cases")
+    # The broadcast side has one row per feature.
+    return (
+        present.join(F.broadcast(all_known), "place", "left")
+        .fillna(0, all_known.columns)
+        .withColumn("stability_index", F.greatest(index, F.lit(0.0)))
+        .select(*by, "place", "cases", "new_values", "new_value_cases", "stability_index")
+    )

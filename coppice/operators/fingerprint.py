@@ -1,0 +1,28 @@
+"""Identifying the content of a table, whatever the order and file layout of its rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from coppice.functions.paths import quoted
+
+
+def row_hash(frame: DataFrame) -> Column:
+    """A hash of all columns, as a decimal wide enough to be summed over any table.
+
+    Spark's hash skips nulls, so whether each value is null is hashed along with it. A sum, unlike
+    an exclusive or, does not let two copies of a row cancel out.
+    """
+    parts = (f"{quoted(name)} IS NULL, {quoted(name)}" for name in frame.columns)
+    return F.expr(f"CAST(xxhash64({', '.join(parts)}) AS decimal(28,0))")
+
+
+def fingerprint(frame: DataFrame, row_count: Column, hash_sum: Column) -> Column:
+    """Hexadecimal text that stands for rows of ``frame`` with this count and sum of hashes."""
+    layout = F.lit(frame.schema.simpleString())
+    return F.sha2(F.concat_ws(" ", layout, row_count, F.zeroifnull(hash_sum)), 256)
+
+
+def content_version(frame: DataFrame) -> int:
+    """The start of the table's fingerprint as a number, to stand in for a commit version."""
+    digest = frame.select(fingerprint(frame, F.count("*"), F.sum(row_hash(frame)))).first()[0]
+    return int(digest[:15], 16)
