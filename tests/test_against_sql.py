@@ -115,6 +115,9 @@ SIZE_DEPENDENT = [
     follow_up.prior_five_year_rates,
 ]
 
+# These list the root, or the table as a whole, even if there are no cases.
+ALWAYS_ONE_ROW = [trees.tree_drawing, trees.tree_node_hashes, case_data.dataset_fingerprint]
+
 
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_on_awkward_tables(spark, awkward_dir, job):
@@ -138,4 +141,4 @@ def test_on_empty_tables(spark, empty_dir, job):
     if job in STATEMENTS:
         assert_matches_sql(result, empty_dir, STATEMENTS[job])
     else:
-        assert len(result.collect()) == (job in (trees.tree_drawing, case_data.dataset_fingerprint))
+        assert len(result.collect()) == (1 if job in ALWAYS_ONE_ROW else 0)
