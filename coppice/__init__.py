@@ -1,8 +1,9 @@
 """Rule-based outcome profiles on Spark: grow a tree of groups, prune it, and apply its leaves."""
 
+from coppice.operators.export import export_profiles
 from coppice.operators.forest import Forest
-from coppice.operators.matching import RuleBook, assign
-from coppice.operators.pruning import find_profiles, prune
+from coppice.operators.matching import RuleBook, assign, assign_once
+from coppice.operators.pruning import drop_shallow_leaves, find_profiles, prune_tree, with_fates
 from coppice.operators.tree import grow_tree
 from coppice.session import get_session
 from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings, SettingsError
@@ -18,8 +19,12 @@ __all__ = [
     "SchemaError",
     "SettingsError",
     "assign",
+    "assign_once",
+    "drop_shallow_leaves",
+    "export_profiles",
     "find_profiles",
     "get_session",
     "grow_tree",
-    "prune",
+    "prune_tree",
+    "with_fates",
 ]

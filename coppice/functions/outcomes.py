@@ -4,6 +4,7 @@ Groups carry counts rather than rates because counts add up: a parent is the sum
 a training fold is the whole minus the held-out part, and a correction is a signed difference.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -40,6 +41,19 @@ def count_outcomes(
     return [count.alias(prefix + name) for name, count in zip(COUNTS, counts)]
 
 
+def own_counts(settings: ProfileSettings) -> dict[str, Column]:
+    """The ``COUNTS`` of a single case, for ``withColumns``."""
+    hit, refusal = indicator(settings.hit_column), indicator(settings.refusal_column)
+    counts = (
+        F.lit(1),
+        hit.isNotNull().cast("int"),
+        F.zeroifnull(hit),
+        refusal.isNotNull().cast("int"),
+        F.zeroifnull(refusal),
+    )
+    return dict(zip(COUNTS, counts))
+
+
 @dataclass(frozen=True)
 class Tally:
     """The counts of a group. An unknown outcome counts towards its size but not its rates."""
@@ -55,6 +69,16 @@ class Tally:
         """The columns that ``count_outcomes`` made with the same prefix."""
         return cls(*(F.col(prefix + name) for name in COUNTS))
 
+    @classmethod
+    def picked(cls, prefixes: Sequence[str], place: str) -> Self:
+        """For each row, the counts whose prefix is at the ``place`` that the row names, from 0."""
+        options = (F.array(*(prefix + name for prefix in prefixes)) for name in COUNTS)
+        return cls(*(F.get(counts, place) for counts in options))
+
+    def counts(self) -> dict[str, Column]:
+        """The counts by their names."""
+        return {name: getattr(self, name) for name in COUNTS}
+
     def __sub__(self, other: Self) -> Self:
         return type(self)(*(getattr(self, name) - getattr(other, name) for name in COUNTS))
 

@@ -33,10 +33,26 @@ def feature_path(cases: DataFrame, features: Sequence[str]) -> Column:
 
 
 def typed_values(types: Sequence[DataType]) -> list[Column]:
-    """The values in ``path`` in their own types, so that 2 sorts before 12; null past its end."""
+    """The values of ``path`` in their own types, so that 2 sorts before 12; null past the end."""
     return [F.get("path", place).cast(data_type) for place, data_type in enumerate(types)]
 
 
+def values_at(places: Sequence[int]) -> Column:
+    """The values of ``path`` at ``places``, which is the path under another feature order."""
+    values = ", ".join(f"get(path, {place})" for place in places)
+    return F.expr(f"CAST(array({values}) AS array<string>)")
+
+
+def name_at(names: Sequence[str], place: Column | str) -> Column:
+    """The name that a ``place``, counted from 0, stands for."""
+    return F.get(F.lit(list(names)).cast("array<string>"), place)
+
+
+def last_value() -> Column:
+    """The value that ``path`` ends in; null for the root."""
+    return F.try_element_at("path", F.lit(-1))
+
+
 def parent_path() -> Column:
     """``path`` without its last value; null for the root."""
     return F.expr("CASE WHEN size(path) > 0 THEN slice(path, 1, size(path) - 1) END")
@@ -45,3 +61,8 @@ def parent_path() -> Column:
 def ancestor_paths() -> Column:
     """Every proper prefix of ``path``, from the root down."""
     return F.expr("transform(path, (value, place) -> slice(path, 1, place))")
+
+
+def own_and_ancestor_paths() -> Column:
+    """Every prefix of ``path``, from the root down to the path itself."""
+    return F.array_append(ancestor_paths(), F.col("path"))

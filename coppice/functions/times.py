@@ -11,7 +11,7 @@ SECONDS_PER_DAY = 24 * 60 * 60
 
 def moment(value: date | None) -> Column:
     """A date or time as a literal without a zone."""
-    return F.lit(value and value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value.isoformat() if value else None).cast("timestamp_ntz")
 
 
 def in_years_before(time: str, end: date, years: int) -> Column:
@@ -25,11 +25,23 @@ def period_start(time: str, period: str) -> Column:
     return F.trunc(F.to_date(time), period)
 
 
+def quarter_starts(first: date, last: date) -> list[date]:
+    """The first days of quarters from ``first`` to ``last``, both included."""
+    years = range(first.year, last.year + 1)
+    starts = (date(year, month, 1) for year in years for month in (1, 4, 7, 10))
+    return [day for day in starts if first <= day <= last]
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact time from ``start`` to ``end``, as a decimal number of seconds."""
     return (end - start).cast("decimal(18,6)")
 
 
+def whole_seconds_between(start: Column, end: Column) -> Column:
+    """The time from ``start`` to ``end`` in seconds, rounded down."""
+    return F.floor(seconds_between(start, end)).cast("bigint")
+
+
 def latest_not_after(moments: Sequence[datetime], time: Column) -> Column:
     """The greatest of the ascending ``moments`` at or before ``time``, by binary search."""
     if not moments:

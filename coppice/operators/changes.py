@@ -1,14 +1,17 @@
 """Applying a feed of corrections to a case table.
 
 A correction is an ``upsert`` with the whole new row, or a ``delete``. The last one per application
-decides, by ``changed_at`` and then ``change_id``, so repeats and the order of delivery do not matter.
+decides, by ``changed_at`` and then ``change_id``, so neither repeats nor the order of delivery
+matter.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coppice.functions.times import moment
 from coppice.operators.joins import without_keys
 
 
@@ -17,10 +20,16 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     return changes.where("change_type IN ('upsert', 'delete')")
 
 
-def deciding_changes(changes: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The last correction per application and ``by``: its stamp, ``deleted`` and ``columns``."""
+def deciding_changes(
+    changes: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The last correction per application and ``by``: its stamp, ``deleted`` and ``columns``.
+
+    An aggregate picks it rather than a window, so each task passes on one row per application.
+    """
     values = [name for name in columns if name != "application_id"]
-    change = F.struct("changed_at", "change_id", F.expr("change_type = 'delete' AS deleted"), *values)
+    deleted = (F.col("change_type") == "delete").alias("deleted")
+    change = F.struct("changed_at", "change_id", deleted, *values)
     return (
         usable_changes(changes)
         .groupBy("application_id", *by)
@@ -35,3 +44,58 @@ def merge_changes(cases: DataFrame, changes: DataFrame) -> DataFrame:
     untouched = untouched.withColumn("change_id", F.lit(None).cast("bigint"))
     upserted = deciding_changes(changes, cases.columns).where("NOT deleted")
     return untouched.unionByName(upserted.select(*untouched.columns))
+
+
+def then_and_now(
+    cases: DataFrame, changes: DataFrame, columns: Sequence[str], cutoff: date
+) -> DataFrame:
+    """The ``columns`` of the corrected cases as they were before ``cutoff`` and as they are now.
+
+    ``held_then`` and ``held_now`` tell which of the two tables a row is in. A case that was never
+    corrected is one row with both set, so the large table is read once.
+    """
+    changes = usable_changes(changes)
+    is_early = F.col("changed_at") < moment(cutoff)
+    touched = changes.groupBy("application_id").agg(F.max(is_early).alias("touched_early"))
+    original = (
+        cases.select("application_id", *columns)
+        .distinct()
+        .join(touched, "application_id", "left")
+        .selectExpr(
+            *columns, "touched_early IS NOT TRUE AS held_then", "touched_early IS NULL AS held_now"
+        )
+    )
+
+    def corrected(feed: DataFrame, then: bool) -> DataFrame:
+        rows = deciding_changes(feed, columns).where("NOT deleted").select(*columns)
+        return rows.withColumns({"held_then": F.lit(then), "held_now": F.lit(not then)})
+
+    earlier = corrected(changes.where(is_early), then=True)
+    return original.unionByName(earlier).unionByName(corrected(changes, then=False))
+
+
+def effect_per_version(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each ``version`` of deciding ``changes`` did to the table, starting from ``before``.
+
+    Gives the cases that it ``inserted``, ``deleted`` and ``replaced``, and the ``hits`` it added or
+    took away. Only cases that some version touches are followed.
+    """
+    has_hit = F.expr("CAST(present AND hit IS TRUE AS int)")
+    touched = before.join(changes, "application_id", "left_semi")
+    initial = touched.selectExpr("application_id", "NULL AS version", "true AS present", "hit")
+    later = changes.selectExpr("application_id", "version", "NOT deleted AS present", "hit")
+    # An application has at most one row per version here.
+    by_version = Window.partitionBy("application_id").orderBy("version")
+    return (
+        initial.unionByName(later)
+        .withColumn("was_present", F.lag("present", 1, False).over(by_version))
+        .withColumn("hits", has_hit - F.lag(has_hit, 1, 0).over(by_version))
+        .where("version IS NOT NULL")
+        .groupBy("version")
+        .agg(
+            F.sum("hits").alias("hits"),
+            F.expr("count_if(present AND NOT was_present) AS inserted"),
+            F.expr("count_if(was_present AND NOT present) AS deleted"),
+            F.expr("count_if(was_present AND present) AS replaced"),
+        )
+    )

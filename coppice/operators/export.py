@@ -1,18 +1,19 @@
 """Numbers, identifiers, drawing attributes and the published form of nodes and profiles."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-from coppice.functions.paths import parent_path, typed_values
+from coppice.functions.paths import feature_types, last_value, name_at, parent_path, typed_values
 from coppice.functions.text import ascii_json_string, one_line, percent_text
 from coppice.functions.times import moment
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
+from coppice.operators.pruning import with_is_leaf
 from coppice.operators.running import with_position
 from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings
 
@@ -38,7 +39,7 @@ def number_nodes(nodes: DataFrame, types: FeatureTypes) -> DataFrame:
     children = numbered.frame.withColumns(
         {"_parent": parent_path(), "layer_position": F.col("node_number") - layer_start + 1}
     )
-    return lookup(children, numbered.bounding(parents), ["_parent"]).drop("_parent")
+    return lookup(children, numbered.derive(parents), ["_parent"]).drop("_parent")
 
 
 def hash_nodes(nodes: DataFrame, types: FeatureTypes) -> DataFrame:
@@ -52,7 +53,8 @@ def hash_nodes(nodes: DataFrame, types: FeatureTypes) -> DataFrame:
     for place, (name, value) in enumerate(zip(types, typed_values(list(types.values())))):
         is_text = isinstance(types[name], StringType)
         written = F.get("_quoted", place) if is_text else value.cast("string")
-        members.append(F.concat(F.lit(f"{json.dumps(name)}: "), F.coalesce(written, F.lit("null"))))
+        label = F.lit(f"{json.dumps(name)}: ")
+        members.append(F.concat(label, F.coalesce(written, F.lit("null"))))
 
     def digest(depth: str) -> Column:
         return F.expr(f"md5('{{' || array_join(slice(_members, 1, {depth}), ', ') || '}}')")
@@ -81,7 +83,7 @@ def draw_nodes(numbered: DataFrame, caption: str) -> DataFrame:
         "size",
     )
     drawn = {
-        "node_value": F.expr("try_element_at(path, -1)"),
+        "node_value": last_value(),
         "size": F.col("size"),
         "fill_color": color.otherwise(ROOT_COLOR),
         "edge_color": color,
@@ -96,22 +98,51 @@ def draw_nodes(numbered: DataFrame, caption: str) -> DataFrame:
     )
 
 
-def published_form(profiles: DataFrame, settings: ProfileSettings, types: FeatureTypes) -> DataFrame:
+def export_profiles(tree: DataFrame, settings: ProfileSettings, cases: DataFrame) -> DataFrame:
+    """The leaves of ``tree`` in their ``published_form``. The root is never one of them.
+
+    ``cases`` is not read. Its column types tell which values are ordered as numbers.
+    """
+    leaves = with_is_leaf(tree).where("is_leaf AND depth > 0")
+    return published_form(leaves, settings, feature_types(cases, settings.features))
+
+
+def saved_form(
+    numbered: DataFrame, features: Sequence[str], tree_id: int, root_id: int
+) -> DataFrame:
+    """Numbered nodes as parent links in the layout of ``saved_trees``, from ``root_id`` on."""
+    return numbered.select(
+        (F.col("node_number") + root_id).alias("node_id"),
+        F.lit(tree_id).cast("bigint").alias("tree_id"),
+        (F.col("parent_number") + root_id).alias("parent_id"),
+        name_at(features, F.col("depth") - 1).alias("feature"),
+        last_value().alias("feature_value"),
+        "profile_type",
+        F.col("size").alias("total_count"),
+        (F.col("hit_rate") * 100).alias("hit_percentage"),
+        (F.col("refusal_rate") * 100).alias("refusal_percentage"),
+        F.col("source_counts").alias("hit_counts"),
+    )
+
+
+def published_form(
+    profiles: DataFrame, settings: ProfileSettings, types: FeatureTypes
+) -> DataFrame:
     """Profiles numbered by ``profile_index``, with rules that name their features.
 
     The two ``_percentage`` columns hold fractions, as in the sets that are already published.
     """
-    features = F.lit(list(settings.features))
-    sources = F.lit(list(settings.source_columns)).cast("array<string>")
+
+    def condition(value: Column, place: Column) -> Column:
+        return F.struct(name_at(settings.features, place).alias("name"), value.alias("value"))
+
+    def source_count(hits: Column, place: Column) -> Column:
+        return F.struct(name_at(settings.source_columns, place).alias("source"), hits.alias("hits"))
+
     return with_position(profiles, "profile_index", _tree_order(types)).select(
         "profile_index",
-        F.transform(
-            "path", lambda value, at: F.struct(features[at].alias("name"), value.alias("value"))
-        ).alias("features"),
-        F.transform(
-            "source_counts",
-            lambda hits, at: F.struct(sources[at].alias("source"), hits.alias("hits")),
-        ).alias("hit_counts"),
+        F.transform("path", condition).alias("features"),
+        F.transform("source_counts", source_count).alias("hit_counts"),
         F.col("hit_rate").alias("hit_percentage"),
         F.col("refusal_rate").alias("refusal_percentage"),
         "size",

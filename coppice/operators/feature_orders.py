@@ -1,29 +1,29 @@
 """Trees over other choices and orders of the features, all from one set of cells."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.outcomes import Tally
-from coppice.functions.statistics import total_entropy
+from coppice.functions.paths import values_at
 from coppice.operators.frames import literal_rows
 from coppice.operators.pruning import select_profiles
 from coppice.operators.tree import roll_up
 from coppice.settings import ProfileSettings
 
-_TIE = 1e-9
 _VARIANT_SCHEMA = """variant bigint, order_number int, settings struct<chance_max_hit: double,
     chance_max_refusal: double, risk_min_hit: double, min_group_size: bigint, min_depth: int>"""
 
 
-def reorder(cells: DataFrame, features: Sequence[str], orders: Sequence[Sequence[str]]) -> DataFrame:
-    """Each cell of ``features`` once per ``order_number``, with the ``path`` it has in that order."""
-    paths = ", ".join(_path_of([features.index(name) for name in order]) for order in orders)
+def reorder(
+    cells: DataFrame, features: Sequence[str], orders: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Each cell of ``features`` once per ``order_number``, with its ``path`` in that order."""
+    paths = F.array(*(values_at([features.index(name) for name in order]) for order in orders))
     others = (name for name in cells.columns if name != "path")
-    return cells.selectExpr(*others, f"posexplode(array({paths})) AS (order_number, path)")
+    return cells.select(*others, F.posexplode(paths).alias("order_number", "path"))
 
 
 def profiles_per_variant(
@@ -34,87 +34,27 @@ def profiles_per_variant(
     Variants with the same feature order share one tree, and all are pruned together.
     """
     orders = list(dict.fromkeys(settings.features for settings in variants.values()))
-    depths = sorted({depth for settings in variants.values() for depth in settings.profile_depths})
-    groups = roll_up(reorder(cells, features, orders), depths, by=["order_number"])
+    depths = [set() for _ in orders]
+    for settings in variants.values():
+        depths[orders.index(settings.features)].update(settings.profile_depths)
+    depths_per_order = F.lit([sorted(layers) for layers in depths]).cast("array<array<int>>")
+    groups = roll_up(
+        reorder(cells, features, orders),
+        depths_per_order[F.col("order_number")],
+        by=["order_number"],
+    )
     rows = (
         {"variant": key, "order_number": orders.index(value.features), "settings": asdict(value)}
         for key, value in variants.items()
     )
-    # One row per variant, which the caller holds in memory.
-    table = F.broadcast(literal_rows(cells.sparkSession, rows, _VARIANT_SCHEMA))
+    # The broadcast side has one row per variant, which the caller holds in memory.
     nodes = (
-        groups.join(table, "order_number")
+        groups.join(
+            F.broadcast(literal_rows(cells.sparkSession, rows, _VARIANT_SCHEMA)), "order_number"
+        )
         .where("size >= settings.min_group_size AND depth >= settings.min_depth")
         .withColumns(Tally.named().summary(F.col("settings")))
+        .withColumn("min_depth", F.col("settings.min_depth"))
+        .drop("order_number", "settings")
     )
-    profiles = select_profiles(nodes, F.col("settings.min_depth"), by=["variant"])
-    return profiles.drop("order_number", "settings")
-
-
-class Choice(NamedTuple):
-    """A feature added to the order, with the mean ``entropy`` and the number of ``cells`` then."""
-
-    feature: str
-    entropy: float
-    cells: int
-
-
-def greedy_order(cells: DataFrame, features: Sequence[str], min_size: int) -> Iterator[Choice]:
-    """Choose, one by one, the feature that leaves the least entropy of hits.
-
-    ``cells`` has ``size`` and ``hits``, and is read once per step. Rows go down the tree for as
-    long as their group has ``min_size`` of them. Those that stop are settled: no later feature
-    changes their part of the score, so each step only scores the newest layer.
-    """
-    chosen: list[int] = []
-    rows, settled_bits, settled_cells = 0, 0.0, 0
-    while candidates := [place for place in range(len(features)) if place not in chosen]:
-        layers = {row.candidate: row for row in _score_layer(cells, chosen, candidates, min_size)}
-        if not chosen:
-            rows = sum(layer.size for layer in layers.values()) // len(candidates)
-        if not rows:
-            return
-        empty = Row(kept_bits=0.0, kept_cells=0, stopped_bits=0.0, stopped_cells=0)
-        layers = {place: layers.get(place, empty) for place in candidates}
-        scores = {
-            place: (settled_bits + layer.stopped_bits + layer.kept_bits) / rows
-            for place, layer in layers.items()
-        }
-        best = next(place for place in candidates if scores[place] <= min(scores.values()) + _TIE)
-        chosen.append(best)
-        settled_bits += layers[best].stopped_bits
-        settled_cells += layers[best].stopped_cells
-        yield Choice(features[best], scores[best], settled_cells + layers[best].kept_cells)
-
-
-def _score_layer(
-    cells: DataFrame, chosen: Sequence[int], candidates: Sequence[int], min_size: int
-) -> list[Row]:
-    """One row per candidate: the entropy and number of the groups it keeps and of the remainders."""
-    size, hits = F.col("size"), F.col("hits")
-    kept = size >= min_size
-    return (
-        cells.withColumn("candidate", F.explode(F.lit(list(candidates))))
-        .groupBy("candidate", F.expr(f"{_path_of(chosen)} AS parent"), F.expr("path[candidate]"))
-        .agg(F.sum(size).alias("size"), F.sum(hits).alias("hits"))
-        .groupBy("candidate", "parent")
-        .agg(
-            F.sum(size).alias("size"),
-            F.sum(F.when(kept, total_entropy(hits, size)).otherwise(0.0)).alias("kept_bits"),
-            F.count_if(kept).alias("kept_cells"),
-            F.sum(F.when(~kept, size)).alias("stopped"),
-            F.sum(F.when(~kept, hits)).alias("stopped_hits"),
-        )
-        .where(kept if chosen else F.lit(True))
-        .groupBy("candidate")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("size", "kept_bits", "kept_cells")),
-            F.sum(total_entropy(F.col("stopped_hits"), F.col("stopped"))).alias("stopped_bits"),
-            F.count("stopped").alias("stopped_cells"),
-        )
-        .collect()
-    )
-
-
-def _path_of(places: Sequence[int]) -> str:
-    return f"CAST(array({', '.join(f'path[{place}]' for place in places)}) AS array<string>)"
+    return select_profiles(nodes, F.col("min_depth"), by=["variant"])

@@ -1,9 +1,12 @@
 """Trees that are stored as parent links.
 
-Links are followed by pointer jumping: every pass triples how far up each node has looked, so two
-passes resolve trees of depth 8 and nine passes those of depth 19,000. A node keeps a short list of
-its nearest ancestors and a few long links, never its whole path. No tree, however large or deep,
-has to fit in a task, and links may dangle or loop.
+Links are followed by pointer jumping. Each node knows an ancestor some way up, and asks that
+ancestor what it knows. A pass does this twice, which triples how far up the node has looked, so two
+passes resolve trees of depth 8 and nine passes those of depth 19,000.
+
+A node never holds its whole path. It lists its nearest ancestors in ``_near``, which for ordinary
+trees is all of them. In deeper trees it also keeps two long links per further pass in ``_far``, as
+in a skip list. No tree, however large or deep, has to fit in a task, and links may dangle or loop.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -45,7 +48,7 @@ class Forest:
             deepest = state.totals["deepest"]
             if not state.totals["climbing"] or deepest is None or deepest < _GROWTH**passes - 1:
                 break
-        return cls(state.bounding(state.frame.where(_REACHED)), max(passes - _LISTING_PASSES, 0))
+        return cls(state.derive(state.frame.where(_REACHED)), max(passes - _LISTING_PASSES, 0))
 
     def gather(
         self, some: DataFrame, names: Sequence[str], aggregate: Callable[[str], Column] = F.max
@@ -60,7 +63,7 @@ class Forest:
     def spanning(self, wanted: Column) -> DataFrame:
         """The ``wanted`` nodes and all their ancestors, with ``is_leaf`` among those."""
         marked = self.nodes.frame.where(wanted).withColumn("_above", F.lit(True))
-        ancestors = self.nodes.bounding(self.gather(marked, ["_above"]))
+        ancestors = self.nodes.derive(self.gather(marked, ["_above"]))
         return (
             self.nodes.frame.join(ancestors.join_side, "node_id", "left")
             .where(wanted | F.col("_above"))
@@ -71,7 +74,7 @@ class Forest:
     def with_is_leaf(self, some: DataFrame) -> DataFrame:
         """Add whether each of ``some`` nodes has no child among them."""
         parents = some.selectExpr("parent_id AS node_id", "false AS is_leaf").distinct()
-        marked = some.join(self.nodes.bounding(parents).join_side, "node_id", "left")
+        marked = some.join(self.nodes.derive(parents).join_side, "node_id", "left")
         return marked.fillna(True, "is_leaf")
 
     def trails(self, some: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,14 +84,14 @@ class Forest:
         stops = stops.union(starts.select("node_id", "_start"))
         steps = self.nodes.frame.select("node_id", F.struct("depth", *columns).alias("step"))
         return (
-            lookup(stops, self.nodes.bounding(steps), ["node_id"], "inner")
+            lookup(stops, self.nodes.derive(steps), ["node_id"], "inner")
             .groupBy(F.col("_start").alias("node_id"))
             .agg(F.sort_array(F.collect_list("step")).alias("trail"))
         )
 
-    def prune(self, min_depth: int) -> DataFrame:
+    def with_fates(self, min_depth: int) -> DataFrame:
         """The nodes, which must have kept ``profile_type``, with the columns of ``label_fates``."""
-        return label_fates(self.nodes, "node_id", "parent_id", self.gather, min_depth)
+        return label_fates(self.nodes, "node_id", F.col("parent_id"), self.gather, min_depth)
 
     def _send_up(
         self, some: DataFrame, names: Sequence[str], combine: Callable[[DataFrame], DataFrame]
@@ -98,7 +101,7 @@ class Forest:
         Every distance is, in one way only, at most one long link per level plus one step along the
         list of near ancestors. ``combine`` may merge the rows that meet at a node on the way.
         """
-        links = self.nodes.bounding(self.nodes.frame.select("node_id", "_near", "_far"))
+        links = self.nodes.derive(self.nodes.frame.select("node_id", "_near", "_far"))
         for level in range(self.long_link_levels):
             stops = f"array_append(slice(_far, {level * _HOPS + 1}, {_HOPS}), node_id)"
             moved = combine(some.selectExpr(f"explode({stops}) AS node_id", *names))
@@ -127,7 +130,7 @@ def broken_links(links: DataFrame) -> DataFrame:
             break
 
     unreached = state.frame.where(f"NOT ({_REACHED})")
-    looping = state.bounding(targets(state).withColumn("in_loop", F.lit(True)))
+    looping = state.derive(targets(state).withColumn("in_loop", F.lit(True)))
     # A node that has found its parent no longer names itself as the highest node it knows.
     fault = "CASE WHEN in_loop THEN 'loop' WHEN root_id = node_id THEN 'orphan' ELSE 'detached' END"
     return unreached.join(looping.join_side, ["tree_id", "node_id"], "left").selectExpr(
@@ -173,5 +176,5 @@ def _climb(links: DataFrame, keep: Sequence[str] = ()) -> Iterator[Measured]:
         )
         state = stored.frame
         for _ in range(_HOPS):
-            state = lookup(state, stored.bounding(known), ["tree_id", "_next"])
+            state = lookup(state, stored.derive(known), ["tree_id", "_next"])
             state = state.withColumns(hop).drop("_up")

@@ -15,7 +15,17 @@ from coppice.session import max_broadcast_bytes, shared_folder
 
 @dataclass(frozen=True)
 class Measured:
-    """A table with a measured bound on its size, from which joins choose their strategy."""
+    """A table with a measured bound on its size, from which joins choose their strategy.
+
+    Spark's own estimates are unreliable after joins and aggregations, so nothing that grows with
+    the data is broadcast until it has been measured.
+
+    Attributes:
+        frame: The table.
+        rows: A bound on its number of rows.
+        size_in_bytes: A bound on the memory that they take.
+        totals: The aggregates that were taken while measuring, by name.
+    """
 
     frame: DataFrame
     rows: int
@@ -31,10 +41,14 @@ class Measured:
         """The table for a join without hot keys: broadcast if it fits, else shuffled."""
         return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
 
-    def bounding(self, smaller: DataFrame) -> Self:
+    def derive(self, smaller: DataFrame) -> Self:
         """Pass the bound on to a table that has no more rows than this one and is no wider."""
         return replace(self, frame=smaller)
 
+    def renamed(self, *columns: str) -> Self:
+        """The same table with other column names."""
+        return self.derive(self.frame.toDF(*columns))
+
 
 def materialize(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint ``frame`` in the shared folder, so that it outlives any executor.

@@ -20,15 +20,16 @@ _MAX_ITERATIONS = 20
 
 
 def train_hit_model(cells: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit the model to cells with ``hits`` and ``hit_known``.
+    """Fit the model to cells with a ``size`` and ``hits``.
 
     A cell is two weighted examples, so iterations cost the same for any number of cases. Half a
     case of each outcome is added, so that there is a model even without hits or without cases.
     """
-    prior = cells.sparkSession.sql("SELECT NULL, explode(array(0, 1)), 0.5D")
-    outcomes = "stack(2, 1, hits, 0, hit_known - hits) AS (label, weight)"
+    prior = cells.sparkSession.sql("SELECT explode(array(0, 1)) AS label, 0.5D AS weight")
+    observed = cells.selectExpr("path", "stack(2, 1, hits, 0, size - hits) AS (label, weight)")
     examples = materialize(
-        cells.selectExpr("path", outcomes).where("weight > 0").union(prior), weight=F.sum("weight")
+        observed.where("weight > 0").unionByName(prior, allowMissingColumns=True),
+        weight=F.sum("weight"),
     )
     hasher = FeatureHasher(inputCols=_inputs(features), outputCol="features", numFeatures=_WEIGHTS)
     regression = LogisticRegression(

@@ -5,12 +5,12 @@ the first value. Payloads are therefore parsed as variants, which keep each valu
 held against the declared schema field by field.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
-from coppice.sources.schemas import FEATURE_COLUMNS, INTAKE_PAYLOAD
+from coppice.sources.schemas import FEATURE_COLUMNS, INTAKE_PAYLOAD, as_ddl
 
 # The variant type that a JSON value must have to be read as each declared type.
 _JSON_TYPES = {
@@ -27,51 +27,64 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     The problem is ``malformed`` unless the payload is one JSON object, ``bad_id`` unless it has an
     integer ``application_id``, ``bad_feature`` if a feature has the wrong type, and otherwise null.
+    A field that is absent, null or of the wrong type is read as null.
     """
-    # The payload is parsed inside an array that ends with the payload's own hash. Finding that
-    # hash in second place proves that the payload was exactly one value. Exploding the result
-    # keeps later filters from being rewritten into parsing it again for every field.
-    parsed = messages.selectExpr(
-        "*",
-        "explode(array(try_parse_json('[' || payload || ',' || xxhash64(payload) || ']'))) AS _json",
-    )
-    json_types = {
-        f"_{name}_type": F.expr(f"schema_of_variant(variant_get(_json, '$[0].{name}'))")
-        for name in INTAKE_PAYLOAD
-    }
-    values = {
-        name: F.expr(
-            f"if(_{name}_type = '{_JSON_TYPES[data_type]}', "
-            f"try_variant_get(_json, '$[0].{name}', '{data_type}'), NULL)"
-        )
-        for name, data_type in INTAKE_PAYLOAD.items()
-    }
-    is_object = F.col("payload").rlike(r"^\s*\{")
-    is_one_value = F.expr("try_variant_get(_json, '$[1]', 'bigint') <=> xxhash64(payload)")
-    mistyped = " OR ".join(f"(_{name}_type != 'VOID' AND {name} IS NULL)" for name in FEATURE_COLUMNS)
+    fields = F.col("_fields")
+    values = {name: _read_as(fields[name], kind) for name, kind in INTAKE_PAYLOAD.items()}
+    unread = [_has_value(fields[name]) & F.col(name).isNull() for name in FEATURE_COLUMNS]
     problem = (
-        F.when(~(is_one_value & is_object), "malformed")
+        F.when(fields.isNull(), "malformed")
         .when(F.col("application_id").isNull(), "bad_id")
-        .when(F.expr(mistyped), "bad_feature")
+        .when(F.greatest(*unread), "bad_feature")
     )
+    # Exploding one element keeps Spark from rewriting later filters to parse once per field.
     return (
-        parsed.withColumns(json_types)
+        messages.withColumn("_values", F.explode(F.array(_values_and_end_mark())))
+        .withColumn("_fields", _only_object(F.col("_values")))
         .withColumns(values)
         .withColumn("problem", problem)
-        .drop("_json", *json_types)
+        .drop("_values", "_fields")
     )
 
 
 def with_status(parsed: DataFrame) -> DataFrame:
-    """Add ``status``: the problem if any, else ``accepted`` for an application's newest message
-    and ``superseded`` for its others."""
+    """Add each parsed message's ``status``.
+
+    That is its problem if it has one. Otherwise the newest message about an application is
+    ``accepted`` and the others are ``superseded``.
+    """
     sent_again = (
         parsed.where("problem IS NULL")
         .groupBy("application_id")
-        .agg(F.count("*").alias("messages"), F.max(F.struct("received_at", "message_id")).alias("last"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.max(F.struct("received_at", "message_id")).alias("newest"),
+        )
         .where("messages > 1")
-        .selectExpr("application_id", "last.message_id AS _newest_id")
+        .selectExpr("application_id", "newest.message_id AS _newest_id")
     )
     status = F.expr("coalesce(problem, if(message_id != _newest_id, 'superseded', 'accepted'))")
     marked = lookup(parsed, materialize(sent_again), ["application_id"])
     return marked.withColumn("status", status).drop("_newest_id")
+
+
+def _values_and_end_mark() -> Column:
+    """Parse ``[PAYLOAD, {"end_mark": HASH}]``, where the hash is that of the payload."""
+    end_mark = F.concat(F.lit('{"end_mark":'), F.xxhash64("payload").cast("string"), F.lit("}"))
+    text = F.concat(F.lit("["), "payload", F.lit(","), end_mark, F.lit("]"))
+    fields = as_ddl(dict.fromkeys((*INTAKE_PAYLOAD, "end_mark"), "variant"))
+    return F.try_parse_json(text).try_cast(f"array<struct<{fields}>>")
+
+
+def _only_object(values: Column) -> Column:
+    """The payload's fields. The end mark comes second only if the payload was exactly one value."""
+    end_mark = F.get(values, 1)["end_mark"].try_cast("bigint")
+    return F.when(end_mark == F.xxhash64("payload"), F.get(values, 0))
+
+
+def _read_as(value: Column, data_type: str) -> Column:
+    return F.when(F.schema_of_variant(value) == _JSON_TYPES[data_type], value.try_cast(data_type))
+
+
+def _has_value(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)

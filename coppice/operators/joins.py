@@ -15,17 +15,24 @@ MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
 
 
-def lookup(rows: DataFrame, table: Measured, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: Measured,
+    on: Sequence[str],
+    how: str = "left",
+    backlog: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
     A table that is measured to be small is broadcast, and ``rows`` do not move. Otherwise both are
     shuffled, with each hot key salted over as many tasks as it needs. A stream cannot be sampled
-    for hot keys, but there the size of a micro-batch bounds what one task gets.
+    for hot keys, so it is only salted if its ``backlog`` is given as a table.
     """
     on = list(on)
-    if table.fits_broadcast or rows.isStreaming:
+    sampled = rows if backlog is None else backlog
+    if table.fits_broadcast or sampled.isStreaming:
         return rows.join(table.join_side, on, how)
-    hot = hot_keys(rows, on)
+    hot = hot_keys(sampled, on)
     if not hot.rows:
         return rows.join(table.join_side, on, how)
 

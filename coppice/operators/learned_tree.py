@@ -12,122 +12,166 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from coppice.operators.distributions import sum_per_value
-from coppice.operators.frames import Measured, materialize
+from coppice.operators.frames import Measured, literal_rows, materialize
 from coppice.operators.joins import lookup
+from coppice.operators.marginals import sum_per_value
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import save_model
 
-# A rule can name this many of a feature's commonest values. All others are treated as one, at the
-# overall rate, which is also how values that training never saw find their leaf.
+# A rule can name this many of a feature's commonest values, which bounds the size of the model.
+# All others are treated as one, which is also how values that training never saw find their leaf.
 _NAMED_VALUES = 1000
 _BINS = 64
-_SINGLE_LEAF = {0: Row(id=0, left=-1)}
+_LEAF_SCHEMA = "leaf_id bigint, rule string, leaf_size bigint, leaf_hit_rate double"
 
-Limits = Mapping[int, tuple[float, float]]
+# Per place in the path, the rates that reach a node: above the first and up to the second.
+RateRanges = Mapping[int, tuple[float, float]]
 
 
 @dataclass(frozen=True)
-class LearnedTree:
-    """The rate that stands for each value, and the tree's nodes by their id."""
+class ValueRates:
+    """The hit rate that stands for each ``named`` feature value, and ``overall`` for the rest."""
 
     features: Sequence[str]
-    value_rates: Measured
-    overall_rate: float
-    nodes: Mapping[int, Row]
+    named: Measured
+    overall: float
+
+    @classmethod
+    def of(cls, cells: Measured, features: Sequence[str], min_size: int) -> Self:
+        """Rate the values with ``min_size`` cases, pulling small ones towards the overall rate."""
+        overall = cells.totals["hits"] / cells.totals["size"] if cells.rows else 0.0
+        commonest_first = Window.partitionBy("place").orderBy(F.desc("size"), "value")
+        rate = (F.col("hits") + min_size * overall) / (F.col("size") + min_size)
+        named = (
+            sum_per_value(cells.frame)
+            .where(F.col("size") >= min_size)
+            .withColumn("rank", F.row_number().over(commonest_first))
+            .where(F.col("rank") <= _NAMED_VALUES)
+            .select(F.struct("place", "value").alias("term"), rate.alias("rate"))
+        )
+        return cls(features, materialize(named), overall)
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features`` to rows with a ``path``."""
+        rates = [f"_rate_{place}" for place in range(len(self.features))]
+        for place, name in enumerate(rates):
+            term = F.expr(f"struct({place} AS place, get(path, {place}) AS value)")
+            rows = rows.withColumn("_term", term)
+            rows = lookup(rows, self.named.renamed("_term", name), ["_term"])
+        assembler = VectorAssembler(inputCols=rates, outputCol="features")
+        return assembler.transform(rows.fillna(self.overall, rates)).drop("_term", *rates)
+
+    def in_words(self, leaves: Sequence[RateRanges]) -> list[str]:
+        """The ranges of each leaf as a rule that names values."""
+        named = self.named.frame.collect()
+
+        def condition(place: int, low: float, high: float) -> str:
+            takes_the_rest = low < self.overall <= high
+            exceptions = sorted(
+                json.dumps(term.value, ensure_ascii=False)
+                for term, rate in named
+                if term.place == place and (low < rate <= high) != takes_the_rest
+            )
+            quantifier = "none" if takes_the_rest else "one"
+            return f"{self.features[place]} is {quantifier} of {', '.join(exceptions)}"
+
+        rules = (
+            " and ".join(condition(place, *ranges[place]) for place in sorted(ranges))
+            for ranges in leaves
+        )
+        return [rule or "all cases" for rule in rules]
+
+
+@dataclass(frozen=True)
+class LearnedTree:
+    """A trained tree.
+
+    Attributes:
+        rates: How feature values are presented to the model.
+        model: The model, or None if there were too few cases for any split.
+        leaves: One row per ``leaf_id``, with its ``rule``, ``leaf_size`` and ``leaf_hit_rate``.
+    """
+
+    rates: ValueRates
+    model: DecisionTreeRegressionModel | None
+    leaves: DataFrame
 
     @classmethod
     def train(
-        cls, cells: Measured, features: Sequence[str], min_size: int, models: Folder
+        cls, cells: DataFrame, features: Sequence[str], min_size: int, models: Folder
     ) -> Self:
         """Learn a tree as deep as there are features, with ``min_size`` cases in every leaf.
 
-        ``cells`` has ``size`` and ``hits``, as columns and as totals. The model is saved in
-        ``models``.
+        ``cells`` has ``path``, ``size`` and ``hits``. The model is saved in ``models``.
         """
-        cases = cells.totals["size"] or 0
-        overall = cells.totals["hits"] / cases if cases else 0.0
-        commonest = Window.partitionBy("place").orderBy(F.desc("size"), "value")
-        value_rates = materialize(
-            sum_per_value(cells.frame)
-            .where(F.col("size") >= min_size)
-            .withColumn("rank", F.row_number().over(commonest))
-            .where(F.col("rank") <= _NAMED_VALUES)
-            .select(
-                F.struct("place", "value").alias("_term"),
-                ((F.col("hits") + min_size * overall) / (F.col("size") + min_size)).alias("_rate"),
-            )
+        stored = materialize(
+            cells.select("path", "size", "hits"),
+            size=F.zeroifnull(F.sum("size")),
+            hits=F.sum("hits"),
         )
-        stump = cls(features, value_rates, overall, _SINGLE_LEAF)
+        rates = ValueRates.of(stored, features, min_size)
+        cases = stored.totals["size"]
         if cases < 2 * min_size:
-            return stump
+            return cls(rates, None, _leaf_table({0: Row(left=-1, **stored.totals)}, rates))
 
-        assembler = VectorAssembler(inputCols=stump._rate_columns, outputCol="features")
-        examples = assembler.transform(stump._with_rates(cells.frame))
-        model = DecisionTreeRegressor(
+        regressor = DecisionTreeRegressor(
             weightCol="size",
+            leafCol="leaf_id",
             maxDepth=len(features),
             maxBins=_BINS,
             minWeightFractionPerNode=(min_size - 0.5) / cases,
             seed=0,
-        ).fit(examples.withColumn("label", F.col("hits") / F.col("size")))
-        saved = models.spark.read.parquet(f"{save_model(models, model.save)}/data").selectExpr(
-            "id",
-            "leftChild AS `left`",
-            "rightChild AS `right`",
-            "split.featureIndex AS place",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
         )
-        return cls(features, value_rates, overall, {node.id: node for node in saved.collect()})
+        examples = rates.encode(stored.frame).withColumn("label", F.col("hits") / F.col("size"))
+        model = regressor.fit(examples)
+        saved = cells.sparkSession.read.parquet(f"{save_model(models, model.save)}/data")
+        return cls(rates, model, _leaf_table(_nodes_by_id(saved), rates))
 
     def with_leaf(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_id`` to rows with a ``path``."""
-
-        def descend(node: Row) -> str:
-            if node.left < 0:
-                return f"{node.id}L"
-            left, right = descend(self.nodes[node.left]), descend(self.nodes[node.right])
-            return f"if({self._rate_columns[node.place]} <= {node.threshold!r}D, {left}, {right})"
-
-        return self._with_rates(rows).selectExpr(*rows.columns, f"{descend(self.nodes[0])} AS leaf_id")
-
-    def rules(self) -> dict[int, str]:
-        """The conditions of each leaf in words."""
-        named = sorted((row._term.place, json.dumps(row._term.value, ensure_ascii=False), row._rate)
-                       for row in self.value_rates.frame.collect())
-
-        def condition(place: int, low: float, high: float) -> str:
-            takes_others = low < self.overall_rate <= high
-            values = [
-                text for at, text, rate in named if at == place and (low < rate <= high) != takes_others
-            ]
-            return f"{self.features[place]} is {'none' if takes_others else 'one'} of {', '.join(values)}"
-
-        return {
-            leaf: " and ".join(condition(place, *limits[place]) for place in sorted(limits)) or "all cases"
-            for leaf, limits in self._leaves(self.nodes[0], {})
-        }
-
-    @property
-    def _rate_columns(self) -> list[str]:
-        return [f"_rate_{place}" for place in range(len(self.features))]
-
-    def _with_rates(self, rows: DataFrame) -> DataFrame:
-        for place, name in enumerate(self._rate_columns):
-            term = F.expr(f"struct({place} AS place, path[{place}] AS value)")
-            rows = lookup(rows.withColumn("_term", term), self.value_rates, ["_term"])
-            rows = rows.withColumnRenamed("_rate", name)
-        return rows.fillna(self.overall_rate, self._rate_columns)
-
-    def _leaves(self, node: Row, limits: Limits) -> Iterator[tuple[int, Limits]]:
-        """Each leaf below ``node``, with the range of rates that it takes per feature."""
+        if self.model is None:
+            return rows.withColumn("leaf_id", F.lit(0).cast("bigint"))
+        placed = self.model.transform(self.rates.encode(rows))
+        return placed.select(*rows.columns, F.col("leaf_id").cast("bigint"))
+
+
+def _nodes_by_id(saved: DataFrame) -> dict[int, Row]:
+    """The nodes of a saved model, which Python has no other way to see."""
+    nodes = saved.selectExpr(
+        "id",
+        "leftChild AS `left`",
+        "rightChild AS `right`",
+        "split.featureIndex AS place",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "bigint(round(impurityStats[0])) AS size",
+        "bigint(round(impurityStats[1])) AS hits",
+    )
+    return {node.id: node for node in nodes.collect()}
+
+
+def _leaf_table(nodes: Mapping[int, Row], rates: ValueRates) -> DataFrame:
+    """The leaves, numbered from left to right as the model does."""
+
+    def descend(node: Row, ranges: RateRanges) -> Iterator[tuple[Row, RateRanges]]:
         if node.left < 0:
-            yield node.id, limits
+            yield node, ranges
             return
-        low, high = limits.get(node.place, (-math.inf, math.inf))
-        yield from self._leaves(self.nodes[node.left], {**limits, node.place: (low, node.threshold)})
-        yield from self._leaves(self.nodes[node.right], {**limits, node.place: (node.threshold, high)})
+        low, high = ranges.get(node.place, (-math.inf, math.inf))
+        yield from descend(nodes[node.left], {**ranges, node.place: (low, node.threshold)})
+        yield from descend(nodes[node.right], {**ranges, node.place: (node.threshold, high)})
+
+    leaves, ranges = zip(*descend(nodes[0], {}))
+    rows = (
+        {
+            "leaf_id": number,
+            "rule": rule,
+            "leaf_size": leaf.size,
+            "leaf_hit_rate": leaf.hits / leaf.size if leaf.size else None,
+        }
+        for number, (leaf, rule) in enumerate(zip(leaves, rates.in_words(ranges)))
+    )
+    return literal_rows(rates.named.frame.sparkSession, rows, _LEAF_SCHEMA)

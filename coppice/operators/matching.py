@@ -1,15 +1,16 @@
 """Matching cases against rules with equality joins only.
 
-The *shape* of a rule is the set of features it names. A set of any size has few shapes: one per
-depth, and a few more for rules made by hand. A case is looked up once per shape by its values for
-those features, so the work per case does not grow with the number of rules.
+The *shape* of a rule is the set of features that it names. A set of any size has few shapes: one
+per depth, and a few more for rules made by hand. A case is looked up once per shape, by its values
+for those features, so the work per case does not grow with the number of rules.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.paths import feature_path
@@ -18,43 +19,46 @@ from coppice.operators.joins import lookup
 from coppice.settings import INBETWEEN
 from coppice.sources.schemas import check_categorical
 
-# With more shapes than this, one join on the distinct paths is cheaper than a join per shape.
-_MAX_CHAINED_JOINS = 16
+# A longer chain of joins compiles to a method that is too large for the JVM to optimise.
+_MAX_CHAINED_JOINS = 8
 
 
 def with_rule_key(profiles: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``rule_key`` to published profiles, and drop those that no case can match.
 
-    The key is the shape followed by the values in feature order. A rule cannot match if it is
-    empty, names an unknown feature, or gives one feature two values.
+    The key is the shape followed by the values in feature order, so a rule on the first and third
+    feature has a key like ``["0,2", "study", "north"]``. A rule cannot match if it is empty, names
+    an unknown feature, or gives one feature two values.
     """
     names = F.lit(list(features))
-    terms = F.transform(
-        "features",
-        lambda entry: F.struct(
-            (F.zeroifnull(F.array_position(names, entry["name"])) - 1).alias("place"),
-            entry["value"].alias("value"),
-        ),
-    )
+
+    def term(entry: Column) -> Column:
+        place = F.zeroifnull(F.array_position(names, entry["name"])) - 1
+        return F.struct(place.alias("place"), entry["value"].alias("value"))
+
+    places, values = F.col("_terms.place"), F.col("_terms.value")
+    shape = F.array_join(places.cast("array<string>"), ",")
     return (
-        profiles.withColumn("_terms", F.sort_array(F.array_distinct(terms)))
-        .where("array_min(_terms.place) >= 0 AND array_distinct(_terms.place) = _terms.place")
-        .selectExpr("*", "array_prepend(_terms.value, array_join(_terms.place, ',')) AS rule_key")
+        profiles.withColumn("_terms", F.sort_array(F.array_distinct(F.transform("features", term))))
+        .where((F.array_min(places) >= 0) & (F.array_distinct(places) == places))
+        .withColumn("rule_key", F.array_prepend(values, shape))
         .drop("_terms")
     )
 
 
 @dataclass(frozen=True)
 class RuleBook:
-    """Rules that are ready to be matched against rows with a ``path``.
+    """Rules that are ready to be matched against the feature paths of cases or groups.
 
-    ``rules`` has one row per ``by`` and ``rule_key``. Its struct ``rule`` holds what a match gives,
-    and of several the least wins. ``keys`` holds SQL that makes each shape's key from a path.
-    Rows only match rules that agree with them in the ``by`` columns.
+    Attributes:
+        rules: One row per ``by`` and ``rule_key``. Its struct ``rule`` holds what a match gives,
+            after a ``rank``. Of several matches, the least struct wins.
+        keys: Per shape, a function that turns a path into the key to look it up by.
+        by: Columns in which a row must agree with a rule, such as the set that it is held against.
     """
 
     rules: Measured
-    keys: tuple[str, ...]
+    keys: tuple[Callable[[Column | str], Column], ...]
     by: tuple[str, ...]
 
     @classmethod
@@ -62,74 +66,135 @@ class RuleBook:
         cls, profiles: DataFrame, features: Sequence[str], by: Sequence[str] = ()
     ) -> Self:
         """Published profiles. The rule with most entries wins, then the lowest ``profile_id``."""
-        rule = "struct(-size(features) AS rank, profile_id, profile_type)"
+        rule = F.struct((-F.size("features")).alias("rank"), "profile_id", "profile_type")
         rules = materialize(
             with_rule_key(profiles, features)
             .groupBy(*by, "rule_key")
-            .agg(F.expr(f"min({rule}) AS rule")),
-            shapes=F.expr("collect_set(rule_key[0])"),
+            .agg(F.min(rule).alias("rule")),
+            shapes=F.collect_set(F.get("rule_key", 0)),
         )
-        keys = [
-            f"array('{shape}', {', '.join(f'path[{place}]' for place in shape.split(','))})"
-            for shape in sorted(rules.totals["shapes"]) or ["0"]
-        ]
-        return cls(rules, tuple(keys), tuple(by))
+        shapes = sorted(rules.totals["shapes"]) or ["0"]
+        return cls(rules, tuple(partial(_shape_key, shape=shape) for shape in shapes), tuple(by))
 
     @classmethod
     def of_paths(cls, nodes: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Self:
-        """Nodes, which match the rows whose path starts with theirs. The deepest wins."""
-        rule = f"struct(-size(path) AS rank, {', '.join(columns)})"
+        """Tree nodes, which match the paths that start with theirs. The deepest wins."""
+        rule = F.struct((-F.size("path")).alias("rank"), *columns)
         rules = materialize(
-            nodes.selectExpr(*by, "path AS rule_key", f"{rule} AS rule"),
-            depths=F.expr("collect_set(size(rule_key))"),
+            nodes.select(*by, F.col("path").alias("rule_key"), rule.alias("rule")),
+            depths=F.collect_set(F.size("rule_key")),
         )
-        keys = [f"slice(path, 1, {depth})" for depth in sorted(rules.totals["depths"]) or [0]]
-        return cls(rules, tuple(keys), tuple(by))
+        depths = sorted(rules.totals["depths"]) or [0]
+        return cls(rules, tuple(partial(F.slice, start=1, length=n) for n in depths), tuple(by))
 
-    def all_matches(self, rows: DataFrame) -> DataFrame:
-        """One row per row with a full path and rule that it matches."""
-        probes = rows.selectExpr("*", f"explode(array({', '.join(self.keys)})) AS rule_key")
-        return lookup(probes, self.rules, [*self.by, "rule_key"], "inner")
+    def across_sets(self) -> Self:
+        """A book whose ``all_matches`` tries rows on every value of ``by`` and adds that value."""
+        return replace(self, by=())
 
-    def best_match(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the winning rule as the struct ``name``, null without a match.
+    def all_matches(self, rows: DataFrame, path: Column | str = "path") -> DataFrame:
+        """One row per row and rule that it matches, with ``rule_key`` and ``rule``.
 
-        With a book that can be broadcast this shuffles nothing and keeps no state. With a larger
-        one, each distinct path is matched once and the winners are joined back.
+        Paths must hold all features.
         """
-        chained = self.rules.fits_broadcast and len(self.keys) <= _MAX_CHAINED_JOINS
-        if not chained and not rows.isStreaming:
-            cell = [*self.by, "path"]
-            matches = self.all_matches(rows.select(*cell).distinct())
-            winners = materialize(matches.groupBy(*cell).agg(F.min("rule").alias(name)))
-            return lookup(rows, winners, cell)
+        return lookup(self._probes(rows, path), self.rules, [*self.by, "rule_key"], "inner")
 
+    def best_per(
+        self, rows: DataFrame, columns: Sequence[str], path: Column | str = "path"
+    ) -> DataFrame:
+        """One row per distinct value of ``columns``, with the winning ``rule`` or null.
+
+        This takes one join and one aggregation, however many shapes there are.
+        """
+        if not self.rules.fits_broadcast:
+            # No salt can tell copies apart, so they are merged before they are shuffled.
+            rows = rows.distinct()
+        return (
+            lookup(self._probes(rows, path), self.rules, [*self.by, "rule_key"])
+            .where("rule IS NOT NULL OR _shape = 0")
+            .groupBy(*columns)
+            .agg(F.min("rule").alias("rule"))
+        )
+
+    def with_best(self, rows: DataFrame, name: str, path: Column | str = "path") -> DataFrame:
+        """Add the winning rule to every row as the struct ``name``, null without a match.
+
+        A small book is joined once per shape, which shuffles nothing and keeps no state. Against a
+        large one, each distinct path is matched once and the winners are joined back.
+        """
+        is_small = self.rules.fits_broadcast and len(self.keys) <= _MAX_CHAINED_JOINS
+        if is_small or rows.isStreaming:
+            return self._join_per_shape(rows, name, path)
+
+        rows = rows.withColumn("_path", F.col(path) if isinstance(path, str) else path)
+        cell = [*self.by, "_path"]
+        winners = self.best_per(rows.select(*cell), cell, "_path").where("rule IS NOT NULL")
+        return lookup(rows, materialize(winners.toDF(*cell, name)), cell).drop("_path")
+
+    def with_type(self, rows: DataFrame, name: str = "profile_type") -> DataFrame:
+        """Add the winning rule's type as ``name``, inbetween without a match."""
+        profile_type = F.coalesce(F.col(name)["profile_type"], F.lit(INBETWEEN))
+        return self.with_best(rows, name).withColumn(name, profile_type)
+
+    def _probes(self, rows: DataFrame, path: Column | str) -> DataFrame:
+        keys = F.array(*(key(path) for key in self.keys))
+        return rows.select("*", F.posexplode(keys).alias("_shape", "rule_key"))
+
+    def _join_per_shape(self, rows: DataFrame, name: str, path: Column | str) -> DataFrame:
+        on = [*self.by, "_rule_key"]
         found = [f"_rule_{number}" for number in range(len(self.keys))]
         for key, column in zip(self.keys, found):
-            rules = self.rules.bounding(self.rules.frame.toDF(*self.by, "_rule_key", column))
-            rows = lookup(rows.withColumn("_rule_key", F.expr(key)), rules, [*self.by, "_rule_key"])
+            rules = self.rules.renamed(*on, column)
+            rows = lookup(rows.withColumn("_rule_key", key(path)), rules, on)
         winner = F.least(*found) if len(found) > 1 else F.col(found[0])
         return rows.withColumn(name, winner).drop("_rule_key", *found)
 
-    def with_type(self, rows: DataFrame, name: str = "profile_type") -> DataFrame:
-        """Add the winning rule's type as ``name``, inbetween without a match."""
-        matched = self.best_match(rows, name)
-        return matched.withColumn(name, F.expr(f"coalesce({name}.profile_type, '{INBETWEEN}')"))
-
 
 def assign(cases: DataFrame, book: RuleBook, features: Sequence[str]) -> DataFrame:
-    """Give each case, in a table or a stream, the published profile that it matches.
+    """Give every row of a table or a stream the published profile that it matches.
 
     Adds ``profile_id``, ``profile_type`` and ``depth``, the number of entries in the rule. Without
     a match they are null, inbetween and 0. ``features`` are those that the book was made for.
     """
     check_categorical(cases, features)
-    packed = cases.select(
-        *book.by, feature_path(cases, features).alias("path"), F.struct("*").alias("_case")
-    )
-    return book.best_match(packed, "_match").selectExpr(
-        "_case.*",
-        "_match.profile_id",
-        f"coalesce(_match.profile_type, '{INBETWEEN}') AS profile_type",
-        "coalesce(-_match.rank, 0) AS depth",
-    )
+    matched = book.with_best(cases, "_winner", feature_path(cases, features))
+    return _unpack(matched, "_winner")
+
+
+def assign_once(
+    cases: DataFrame, book: RuleBook, features: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Like ``assign``, but keep only ``columns`` of a table, and each case once.
+
+    ``columns`` must identify a case. The aggregation that picks the winning rule also merges the
+    copies, so features that are not among ``columns`` are never shuffled.
+    """
+    check_categorical(cases, features)
+    needed = cases.select(*dict.fromkeys((*columns, *book.by, *features)))
+    return _unpack(book.best_per(needed, columns, feature_path(cases, features)), "rule")
+
+
+def figures_per_profile(
+    profiles: DataFrame, features: Sequence[str], per_rule: DataFrame
+) -> DataFrame:
+    """Give published profiles the row of ``per_rule`` that has their ``rule_key``, if any.
+
+    It is added as the struct ``figures``. Copies of a rule get the same one.
+    """
+    figures = materialize(per_rule.select("rule_key", F.struct("*").alias("figures")))
+    keys = with_rule_key(profiles, features).select("profile_id", "rule_key")
+    found = lookup(keys, figures, ["rule_key"], "inner").drop("rule_key")
+    return profiles.join(found, "profile_id", "left")
+
+
+def _shape_key(path: Column | str, shape: str) -> Column:
+    return F.array(F.lit(shape), *(F.get(path, int(place)) for place in shape.split(",")))
+
+
+def _unpack(matched: DataFrame, winner: str) -> DataFrame:
+    rule = F.col(winner)
+    assignment = {
+        "profile_id": rule["profile_id"],
+        "profile_type": F.coalesce(rule["profile_type"], F.lit(INBETWEEN)),
+        "depth": F.zeroifnull(-rule["rank"]),
+    }
+    return matched.withColumns(assignment).drop(winner)

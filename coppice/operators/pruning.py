@@ -1,8 +1,11 @@
 """Pruning a tree down to its profiles.
 
-Pruning is defined by two rules that apply until nothing changes: remove inbetween leaves, and,
-from the minimum depth down, remove children that are all leaves of their parent's type. The leaves
-that are left at or below the minimum depth are the profiles.
+Pruning is defined by two rules that apply until nothing changes:
+
+1. Remove inbetween leaves.
+2. From the minimum depth down, remove children that are all leaves of their parent's type.
+
+The leaves that are left at or below the minimum depth are the profiles.
 
 The outcome can be read off the unpruned tree without repeating anything. Call a node *typed* if it
 is not inbetween, and a *turn* if it is typed and its parent has another type.
@@ -24,7 +27,7 @@ from coppice.functions.paths import ancestor_paths, parent_path
 from coppice.operators.frames import Measured, materialize
 from coppice.operators.joins import lookup
 from coppice.operators.tree import grow_tree
-from coppice.settings import INBETWEEN, ProfileSettings
+from coppice.settings import INBETWEEN, MIN_DEPTH, ProfileSettings
 
 # Takes some nodes and column names; gives each of their ancestors the greatest value below it.
 MaxBelow = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -33,18 +36,52 @@ MaxBelow = Callable[[DataFrame, Sequence[str]], DataFrame]
 def find_profiles(
     cases: DataFrame, settings: ProfileSettings, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """The profiles of ``cases``, with the columns that ``grow_tree`` gives their nodes."""
+    """Grow, prune and filter in one go. Profiles have the columns that ``grow_tree`` gives."""
     nodes = grow_tree(cases, settings, settings.profile_depths, extra)
     return select_profiles(nodes, settings.min_depth)
 
 
 def select_profiles(nodes: DataFrame, min_depth: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """Those of ``nodes`` that end up as profiles. No path among them is a prefix of another."""
-    return prune(nodes, min_depth, by).where("fate = 'profile'").selectExpr(*nodes.columns)
+    # A typed node is a turn whether its parent is inbetween or absent, so only typed nodes count.
+    typed = nodes.where(F.col("profile_type") != INBETWEEN)
+    return with_fates(typed, min_depth, by).where("fate = 'profile'").select(*nodes.columns)
+
+
+def prune_tree(nodes: DataFrame, min_depth: int = MIN_DEPTH) -> DataFrame:
+    """The nodes that survive both pruning rules, with their statistics unchanged."""
+    return with_fates(nodes, min_depth).where("remains").select(*nodes.columns)
+
+
+def drop_shallow_leaves(nodes: DataFrame, min_depth: int = MIN_DEPTH) -> DataFrame:
+    """Remove the leaves above ``min_depth`` and the branches left empty. A lone root stays."""
+    tree = materialize(nodes, depth=F.max("depth"))
+    if not tree.totals["depth"]:
+        return tree.frame
+    deep = tree.frame.where(F.col("depth") >= min_depth)
+    above_deep = (
+        deep.where(F.col("depth") == min_depth)
+        .select(F.explode(ancestor_paths()).alias("path"))
+        .distinct()
+    )
+    return deep.unionByName(tree.frame.join(above_deep, "path"))
 
 
-def prune(nodes: DataFrame, min_depth: int | Column, by: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of ``label_fates`` to nodes with a ``path``. ``by`` tells trees apart."""
+def with_is_leaf(nodes: DataFrame) -> DataFrame:
+    """Add whether each node has no child among ``nodes``."""
+    tree = materialize(nodes)
+    parents = tree.frame.select(parent_path().alias("path"), F.lit(False).alias("is_leaf"))
+    marked = tree.frame.join(tree.derive(parents.distinct()).join_side, "path", "left")
+    return marked.fillna(True, "is_leaf")
+
+
+def with_fates(
+    nodes: DataFrame | Measured, min_depth: int | Column, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the columns of ``label_fates`` to nodes with a ``path``. ``by`` tells trees apart.
+
+    The nodes are read several times, so they are checkpointed unless they already are.
+    """
 
     def max_below(some: DataFrame, names: Sequence[str]) -> DataFrame:
         return (
@@ -53,45 +90,47 @@ def prune(nodes: DataFrame, min_depth: int | Column, by: Sequence[str] = ()) ->
             .agg(*(F.max(name).alias(name) for name in names))
         )
 
-    linked = materialize(nodes.withColumn("parent_path", parent_path()))
-    return label_fates(linked, "path", "parent_path", max_below, min_depth, by)
+    stored = nodes if isinstance(nodes, Measured) else materialize(nodes)
+    return label_fates(stored, "path", parent_path(), max_below, min_depth, by)
 
 
 def label_fates(
     nodes: Measured,
     key: str,
-    parent_key: str,
+    parent_key: Column,
     max_below: MaxBelow,
     min_depth: int | Column,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add what pruning does with each node, however the nodes are identified.
+    """Add what pruning does with each node, whether ``key`` is a path or a number.
 
-    ``typed_below``
-        Whether any descendant is not inbetween.
     ``remains``, ``has_children``
         Whether the node, and any of its children, survive both pruning rules.
     ``fate``
         ``neutral`` or ``merged`` if it is removed, by whether it is inbetween. Else ``profile``,
         ``branch`` above a profile, or ``shallow`` if only the depth filter removes it.
     """
-    typed = F.col("profile_type") != INBETWEEN
-    parents = nodes.frame.selectExpr(*by, f"{key} AS {parent_key}", "profile_type AS parent_type")
-    signals = lookup(nodes.frame.where(typed), nodes.bounding(parents), [*by, parent_key])
-    signals = signals.selectExpr(
-        "*", "NOT (profile_type <=> parent_type) AS turn", "depth AS typed_depth"
-    )
-    below = max_below(signals, ["turn", "typed_depth"]).selectExpr(
-        *by, key, "struct(turn, typed_depth) AS _below"
+    depth, profile_type = F.col("depth"), F.col("profile_type")
+    typed = profile_type != INBETWEEN
+    linked = nodes.frame.withColumn("_parent", parent_key)
+    on_parent = [*by, "_parent"]
+
+    parent_types = nodes.frame.select(*by, key, profile_type).toDF(*on_parent, "_parent_type")
+    typed_nodes = lookup(linked.where(typed), nodes.derive(parent_types), on_parent).withColumns(
+        {"turn": ~profile_type.eqNullSafe(F.col("_parent_type")), "typed_depth": depth}
     )
-    below_parent = below.toDF(*by, parent_key, "_below_parent")
-    labelled = lookup(nodes.frame, nodes.bounding(below_parent), [*by, parent_key]).join(
-        nodes.bounding(below).join_side, [*by, key], "left"
+    # Per node with a typed descendant: whether there is a turn below it, and how deep types go.
+    findings = ["turn", "typed_depth"]
+    below = materialize(
+        max_below(typed_nodes, findings).select(*by, key, F.struct(*findings).alias("_below"))
     )
+    informed = lookup(linked, below.renamed(*on_parent, "_below_parent"), on_parent)
+    informed = informed.join(below.join_side, [*by, key], "left")
 
-    depth, typed_depth = F.col("depth"), F.col("_below.typed_depth")
+    typed_depth = F.col("_below.typed_depth")
     typed_below = typed_depth.isNotNull()
-    remains = (typed | typed_below) & ((depth <= min_depth) | F.expr("_below_parent.turn IS TRUE"))
+    parent_keeps_children = (depth <= min_depth) | F.expr("_below_parent.turn IS TRUE")
+    remains = (typed | typed_below) & parent_keeps_children
     has_children = F.when(depth < min_depth, typed_below).otherwise(F.expr("_below.turn IS TRUE"))
     fate = (
         F.when(~remains, F.when(typed, "merged").otherwise("neutral"))
@@ -99,6 +138,5 @@ def label_fates(
         .when((depth >= min_depth) & (depth > 0), "profile")
         .otherwise("shallow")
     )
-    return labelled.withColumns(
-        {"typed_below": typed_below, "remains": remains, "has_children": has_children, "fate": fate}
-    ).drop("_below", "_below_parent")
+    labels = {"remains": remains, "has_children": has_children, "fate": fate}
+    return informed.withColumns(labels).drop("_parent", "_below", "_below_parent")

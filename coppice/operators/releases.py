@@ -1,4 +1,8 @@
-"""The sequence of published profile sets. A set is the rows that share ``created_at``."""
+"""The sequence of published profile sets.
+
+A set is the profiles that share ``created_at``. It is in force until the next one is created, and
+the newest is called *active*.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 from coppice.functions.times import latest_not_after, moment
 from coppice.operators.frames import Measured, materialize
 from coppice.operators.joins import lookup
-from coppice.operators.matching import RuleBook, assign
+from coppice.operators.matching import RuleBook, assign_once
 
 
 def newest_release(published: DataFrame, before: datetime | None = None) -> datetime | None:
@@ -18,11 +22,11 @@ def newest_release(published: DataFrame, before: datetime | None = None) -> date
     if before is not None:
         times = times.where(F.col("created_at") < moment(before))
     newest = times.orderBy(F.desc("created_at")).first()
-    return newest and newest.created_at
+    return newest.created_at if newest else None
 
 
 def release(published: DataFrame, created_at: datetime | None) -> DataFrame:
-    """The profiles of one set."""
+    """The profiles of one set. The filter reaches the scan, so other sets are skipped."""
     return published.where(F.col("created_at") == moment(created_at))
 
 
@@ -32,14 +36,22 @@ def active_rules(published: DataFrame, features: Sequence[str]) -> RuleBook:
 
 
 def assign_as_of(
-    cases: DataFrame, published: DataFrame, features: Sequence[str], time: str
+    cases: DataFrame,
+    published: DataFrame,
+    features: Sequence[str],
+    time: str,
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Like ``assign``, under the set in force at each case's ``time``. Adds ``set_created_at``."""
+    """Like ``assign_once``, under the set that was in force at each case's ``time``.
+
+    Also adds ``set_created_at``, which is null before the first set. The release times, one per
+    publication, become a constant that each case searches, so no range join is needed.
+    """
     times = sorted(row.created_at for row in published.select("created_at").distinct().collect())
     sets = published.withColumnRenamed("created_at", "set_created_at")
     book = RuleBook.of_published(sets, features, by=["set_created_at"])
     dated = cases.withColumn("set_created_at", latest_not_after(times, F.col(time)))
-    return assign(dated, book, features)
+    return assign_once(dated, book, features, [*columns, "set_created_at"])
 
 
 def release_calendar(published: DataFrame) -> Measured:
@@ -60,10 +72,26 @@ def rules_per_release(published: DataFrame) -> DataFrame:
     The order and repetition of a rule's entries do not matter. Where a set holds a rule more than
     once, the lowest ``profile_id`` stands for it with its ``profile_type`` and ``size``.
     """
-    entries = "transform(features, entry -> struct(entry.name, entry.value))"
+    entries = F.transform("features", lambda entry: F.struct(entry["name"], entry["value"]))
     rules = (
-        published.groupBy("created_at", F.expr(f"sort_array(array_distinct({entries})) AS rule"))
+        published.groupBy("created_at", F.sort_array(F.array_distinct(entries)).alias("rule"))
         .agg(F.min(F.struct("profile_id", "profile_type", "size")).alias("first"))
         .select("created_at", "rule", "first.*")
     )
     return lookup(rules, release_calendar(published), ["created_at"], "inner")
+
+
+def before_and_after(states: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per release but the first and per ``key``, the least ``state`` in it and in the one before.
+
+    ``states`` has the columns of the release calendar. Each row is counted as the ``new`` side of
+    its own release and the ``old`` side of the next, which replaces a full outer self-join.
+    """
+    as_new = "if(release_number > 1, created_at, NULL), NULL, state"
+    as_old = "next_created_at, state, NULL"
+    return (
+        states.selectExpr(*key, f"stack(2, {as_new}, {as_old}) AS (created_at, old, new)")
+        .where("created_at IS NOT NULL")
+        .groupBy("created_at", *key)
+        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
+    )

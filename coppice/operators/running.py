@@ -31,6 +31,7 @@ def running(
     given the totals of its earlier ranges. Rows with equal ``order`` stay together, so end it with
     an identifier.
     """
+    # The ranges come from a sample, so they are checkpointed to be the same for every reader.
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()),
         last_range=F.max("_range"),
@@ -60,13 +61,14 @@ def running(
         )
         .where("_ranges_before > 0")
     )
-    # Only one group can cross into a range, so there is at most one carried row per partition.
+    totals = {
+        name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()
+    }
+    # Only one group can cross into a range, so the broadcast has at most one row per partition.
     return (
         result.withColumn("_place", place)
         .join(F.broadcast(carried), "_place", "left")
-        .withColumns(
-            {n: fold.combine(F.col(n), F.col("_carried")[n]) for n, fold in folds.items()}
-        )
+        .withColumns(totals)
         .drop("_range", *carried.columns)
     )
 

@@ -1,19 +1,19 @@
 """Pruning one tree under many typings at once.
 
 Builds that differ in thresholds, or in which cases count, share the shape of their tree; only the
-type of each node differs. A node holds one bit per variant, and the rules of
-``coppice.operators.pruning`` are applied to 64 variants at a time with bitwise operations. A grid
-of builds then shuffles no more rows than a single one.
+type of each node differs. So a node holds one bit per variant, in one mask for chance and one for
+risk, and the rules of ``coppice.operators.pruning`` are applied to 64 variants at a time with
+bitwise operations. A grid of builds then shuffles no more rows than a single one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.paths import ancestor_paths, parent_path
-from coppice.operators.frames import materialize
+from coppice.operators.frames import Measured, materialize
 from coppice.operators.joins import lookup
 from coppice.settings import CHANCE, INBETWEEN, RISK
 
@@ -22,16 +22,37 @@ _WORD_BITS = 64
 
 @dataclass(frozen=True)
 class Sweep:
-    """The outcome of a sweep. ``variant`` is the place of a typing in the list, from 0."""
+    """The outcome of a sweep. ``variant`` is the place of a typing in the list, from 0.
 
-    groups: DataFrame
-    """The groups that were swept, read from a checkpoint."""
+    Attributes:
+        groups: The groups that were swept, read from a checkpoint.
+        profiles: One row per ``variant`` and profile: the group's columns and its ``profile_type``.
+        roots: The root, if it is among the groups, once per variant and laid out like ``profiles``.
+    """
 
+    groups: DataFrame
     profiles: DataFrame
-    """One row per ``variant`` and profile: the group's columns and its ``profile_type``."""
-
     roots: DataFrame
-    """The root, if it is among the groups, once per variant and laid out like ``profiles``."""
+
+    def sum_over_all_cases(self, by: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+        """Sum ``counts`` per ``by``, over the profiles and over the cases that match none.
+
+        The latter appear as inbetween, with an empty path. Profiles do not overlap, so their counts
+        are the root's minus the profiles'.
+        """
+        sign = F.col("sign")
+        # Each profile adds to its own row and subtracts from that of the root.
+        profiles = self.profiles.withColumn("sign", F.explode(F.lit([1, -1]))).withColumns(
+            {
+                "path": F.when(sign > 0, F.col("path")).otherwise(F.array()),
+                "profile_type": F.when(sign > 0, F.col("profile_type")).otherwise(INBETWEEN),
+            }
+        )
+        return (
+            profiles.unionByName(self.roots.withColumn("sign", F.lit(1)))
+            .groupBy(*by)
+            .agg(*(F.sum(sign * count).alias(name) for name, count in counts.items()))
+        )
 
 
 def sweep(groups: DataFrame, typings: Sequence[Column], min_depth: int) -> Sweep:
@@ -42,32 +63,16 @@ def sweep(groups: DataFrame, typings: Sequence[Column], min_depth: int) -> Sweep
     """
     last_word = (len(typings) - 1) // _WORD_BITS
     nodes = materialize(
-        groups.withColumns({"parent_path": parent_path(), "_types": F.array(*typings)})
+        groups.withColumn("_types", F.array(*typings))
         .selectExpr("*", f"explode(sequence(0, {last_word})) AS _word")
-        .selectExpr("*", f"{_bits(CHANCE)} AS _chance", f"{_bits(RISK)} AS _risk")
+        .withColumns({"_chance": _mask_of(CHANCE), "_risk": _mask_of(RISK)})
         .drop("_types")
     )
-    by_parent = ["_word", "parent_path"]
-    typed = nodes.frame.where(f"(_chance | _risk) != 0 AND depth >= {max(min_depth, 1)}")
-    parents = typed.selectExpr("_word", "path AS parent_path", "struct(_chance, _risk) AS _parent")
-    turns = F.expr(
-        "(_chance & ~coalesce(_parent._chance, 0)) | (_risk & ~coalesce(_parent._risk, 0))"
-    )
-    turn_below = (
-        lookup(typed, nodes.bounding(parents), by_parent)
-        .select("_word", F.explode(ancestor_paths()).alias("path"), turns.alias("_turns"))
-        .groupBy("_word", "path")
-        .agg(F.bit_or("_turns").alias("_turn_below"))
-    )
-    below_parent = turn_below.toDF(*by_parent, "_turn_below_parent")
-    remains = f"if(depth <= {min_depth}, -1L, coalesce(_turn_below_parent, 0))"
     profiles = (
-        lookup(typed, nodes.bounding(below_parent), by_parent)
-        .join(nodes.bounding(turn_below).join_side, ["_word", "path"], "left")
-        .selectExpr("*", f"(_chance | _risk) & {remains} & ~coalesce(_turn_below, 0) AS _leaf")
-        .where("_leaf != 0")
+        _with_profile_mask(nodes, min_depth)
+        .where("_profile != 0")
         .selectExpr("*", f"explode(sequence(0, {min(len(typings), _WORD_BITS) - 1})) AS _bit")
-        .where("getbit(_leaf, _bit) = 1")
+        .where("getbit(_profile, _bit) = 1")
         .selectExpr(
             *groups.columns,
             f"_word * {_WORD_BITS} + _bit AS variant",
@@ -83,8 +88,34 @@ def sweep(groups: DataFrame, typings: Sequence[Column], min_depth: int) -> Sweep
     return Sweep(stored, profiles, roots)
 
 
-def _bits(profile_type: str) -> str:
-    """SQL for the word whose bits mark the variants in which a node has this type."""
+def _mask_of(profile_type: str) -> Column:
+    """The bits of those variants of a ``_word`` in which a node has this type."""
     types = f"slice(_types, _word * {_WORD_BITS} + 1, {_WORD_BITS})"
     mark = f"(bits, type) -> shiftleft(bits, 1) | if(type = '{profile_type}', 1, 0)"
-    return f"aggregate(reverse({types}), 0L, {mark})"
+    return F.expr(f"aggregate(reverse({types}), 0L, {mark})")
+
+
+def _with_profile_mask(nodes: Measured, min_depth: int) -> DataFrame:
+    """The nodes that are typed in any variant, with the bits of those in which they are profiles.
+
+    A profile is typed, has no turn below it, and hangs from a parent that keeps its children.
+    """
+    on_parent = ["_word", "_parent_path"]
+    typed = nodes.frame.where(f"(_chance | _risk) != 0 AND depth >= {max(min_depth, 1)}")
+    parents = typed.select("_word", "path", F.struct("_chance", "_risk")).toDF(*on_parent, "_up")
+    typed = typed.withColumn("_parent_path", parent_path())
+
+    turns = F.expr("(_chance & ~coalesce(_up._chance, 0)) | (_risk & ~coalesce(_up._risk, 0))")
+    turn_below = materialize(
+        lookup(typed, nodes.derive(parents), on_parent)
+        .select("_word", F.explode(ancestor_paths()).alias("path"), turns.alias("_turns"))
+        .where(f"_turns != 0 AND size(path) >= {min_depth}")
+        .groupBy("_word", "path")
+        .agg(F.bit_or("_turns").alias("_turn_below"))
+    )
+    remains = f"if(depth <= {min_depth}, ~0L, coalesce(_turn_below_parent, 0))"
+    return (
+        lookup(typed, turn_below.renamed(*on_parent, "_turn_below_parent"), on_parent)
+        .join(turn_below.join_side, ["_word", "path"], "left")
+        .selectExpr("*", f"(_chance | _risk) & {remains} & ~coalesce(_turn_below, 0) AS _profile")
+    )

@@ -22,14 +22,16 @@ def open_per_day(spans: DataFrame, by: Sequence[str], first_day: date, last_day:
         F.datediff("opened", start).alias("opened"),
         F.least(F.datediff("closed", start), F.lit(days)).alias("closed"),
     ).where("closed > greatest(opened, 0)")
+    opening_and_closing = "stack(2, opened, 1, closed, closed, -1, NULL) AS (day, step, until)"
     daily = (
-        numbered.selectExpr(*by, "stack(2, opened, 1, closed, closed, -1, NULL) AS (day, step, until)")
+        numbered.selectExpr(*by, opening_and_closing)
         .groupBy(*by, "day")
         .agg(F.sum("step").alias("step"), F.max("until").alias("until"))
     )
 
     # The cases of one day are the oldest from when all earlier ones have closed until their own
     # last one does. These stretches do not overlap, and cover exactly the days with open cases.
+    # Each day therefore gives a result row per day of its stretch, and one row with its step.
     by_day = Window.partitionBy(*by).orderBy("day")
     earlier_close = F.max("until").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
     stretch = "if(since < until, sequence(since, until - 1), array())"

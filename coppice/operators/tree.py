@@ -5,7 +5,7 @@ of the tree is then summed from the cells in one aggregation. Both steps combine
 shuffle, so a feature value that most cases share costs no more than a rare one.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,37 +22,41 @@ def count_cells(
     measures: Sequence[Column] = (),
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per ``by`` and full ``path``, with the aggregates ``measures`` or else its ``size``."""
+    """One row per ``by`` and full ``path``, with the aggregates ``measures`` or else a ``size``."""
     check_categorical(cases, features)
+    # Features are renamed so that they cannot clash with a measure, and become text only per cell.
     keys = {f"_feature_{place}": name for place, name in enumerate(features)}
-    cells = cases.groupBy(*by, *(F.expr(f"{quoted(name)} AS {key}") for key, name in keys.items()))
-    cells = cells.agg(*(measures or [F.count("*").alias("size")]))
+    grouped = cases.groupBy(*by, *(F.col(quoted(name)).alias(key) for key, name in keys.items()))
+    cells = grouped.agg(*(measures or [F.count("*").alias("size")]))
     return cells.withColumn("path", feature_path(cells, list(keys))).drop(*keys)
 
 
 def roll_up(
-    cells: DataFrame, depths: Iterable[int], min_size: int | None = None, by: Sequence[str] = ()
+    cells: DataFrame,
+    depths: Sequence[int] | Column,
+    min_size: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the other columns of ``cells`` per ``by`` and prefix of ``path``, at each of ``depths``.
 
-    With ``min_size``, cells must be distinct and groups of a smaller ``size`` are left out. The
-    root, at depth 0, is exempt. Without ``by`` it is there even if there are no cells.
+    ``depths`` may be an array column, which gives each ``by`` its own layers. With ``min_size``,
+    cells must be distinct and groups of a smaller ``size`` are left out. The root, at depth 0, is
+    exempt. Without ``by`` it is there even if there are no cells.
     """
-    depths = list(depths)
     measures = [name for name in cells.columns if name not in (*by, "path")]
-    layers = F.expr(f"explode(CAST(array({', '.join(map(str, depths))}) AS array<int>))")
+    layers = depths if isinstance(depths, Column) else F.lit(list(depths)).cast("array<int>")
     wanted = "depth <= size(path)"
     if min_size is not None:
         # A cell is a whole group of the deepest layer, so the many small ones need no shuffle.
         wanted = f"depth < size(path) OR (depth = size(path) AND size >= {min_size})"
     parts = (
-        cells.withColumn("depth", layers)
+        cells.withColumn("depth", F.explode(layers))
         .where(wanted)
         .selectExpr(*by, "slice(path, 1, depth) AS path", *measures)
     )
-    if 0 in depths and not by:
-        nothing = ", ".join(["CAST(array() AS array<string>)", *("0" for _ in measures)])
-        parts = parts.union(cells.sparkSession.sql(f"SELECT {nothing}"))
+    if not by and 0 in depths:
+        zeros = ", ".join(f"0 AS {name}" for name in measures)
+        parts = parts.unionByName(cells.sparkSession.sql(f"SELECT array() AS path, {zeros}"))
     groups = (
         parts.groupBy(*by, "path")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
@@ -64,7 +68,7 @@ def roll_up(
 def count_groups(
     cases: DataFrame,
     settings: ProfileSettings,
-    depths: Iterable[int],
+    depths: Sequence[int],
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The outcome counts, and any ``extra`` sums, of the large enough groups at ``depths``."""
@@ -75,7 +79,7 @@ def count_groups(
 def grow_tree(
     cases: DataFrame,
     settings: ProfileSettings,
-    depths: Iterable[int] | None = None,
+    depths: Sequence[int] | None = None,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The unpruned tree, or only its layers at ``depths``, with one row per node.

@@ -7,6 +7,7 @@ from coppice.defaults import FEATURES, SOURCES
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 
+# Each fault, and the condition under which a row has it.
 FAULTS = {
     "repeated": "copies > 1",
     "null_feature": " OR ".join(f"{name} IS NULL" for name in FEATURES),
@@ -18,7 +19,7 @@ FAULTS = {
 
 
 def with_faults(applications: DataFrame) -> DataFrame:
-    """Add to every row the number of ``copies`` of its application and the list of its ``faults``."""
+    """Add to every row its application's number of ``copies`` and the list of its ``faults``."""
     repeated = (
         applications.groupBy("application_id").agg(F.count("*").alias("copies")).where("copies > 1")
     )

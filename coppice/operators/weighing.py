@@ -16,6 +16,14 @@ class Weights:
     A track estimates the effort that an application will take; it is no decision. The defaults are
     only an example. Under them the profile alone decides when no source knows the applicant, and
     an applicant whom any source knows is never on the fast track.
+
+    Attributes:
+        chance: The points for a chance profile. An inbetween application gets none.
+        risk: The points for a risk profile.
+        per_source: The points for each source that has reported the applicant.
+        source_overrides: Other points for some sources, by their names.
+        fast_up_to: The highest score on the fast track.
+        intensive_from: The lowest score on the intensive track.
     """
 
     chance: float = -1
@@ -30,6 +38,9 @@ class Weights:
             raise SettingsError("fast_up_to must lie below intensive_from")
 
 
+EXAMPLE_WEIGHTS = Weights()
+
+
 def weigh(matches: DataFrame, weights: Weights) -> DataFrame:
     """Add both kinds of points, ``score`` and ``track`` to rows with a type and ``sources``."""
 

@@ -1,51 +1,67 @@
-"""Jobs that attach profiles to incoming applications."""
+"""Jobs that attach profiles to incoming applications, and weigh them into handling tracks."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, STANDARD
-from coppice.functions.paths import feature_path
 from coppice.functions.times import moment
 from coppice.operators.frames import materialize
 from coppice.operators.linkage import reports_known_by
-from coppice.operators.matching import RuleBook, assign
-from coppice.operators.pruning import prune
+from coppice.operators.matching import RuleBook
+from coppice.operators.pruning import with_fates
 from coppice.operators.releases import assign_as_of, newest_release, release
 from coppice.operators.tree import grow_tree
-from coppice.operators.weighing import Weights, weigh
-from coppice.plans.inputs import counted_reports, once_each, with_active_profile
+from coppice.operators.weighing import EXAMPLE_WEIGHTS, Weights, weigh
+from coppice.plans.inputs import (
+    active_book,
+    counted_reports,
+    once_each,
+    once_with_path,
+    once_with_profile,
+)
 from coppice.settings import INBETWEEN, ProfileSettings
 from coppice.sources.outputs import VersionedTable, output_folder, save
 from coppice.sources.tables import read_table
 
-_EXAMPLE_WEIGHTS = Weights()
-
 
 def assign_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store_table: str | None = None,
 ) -> DataFrame:
     """Give every incoming application the active profile that it matches, or the neutral type.
 
-    Profiles come from ``published_profiles``, or from the catalog table ``store_table``. The table
-    ``assignments`` also records when the set that was used was created.
+    A profile matches if the application has exactly the values that its rule names; null equals
+    only null. Of several matches the longest rule wins, then the lowest ``profile_id``. Profiles
+    come from ``published_profiles``, or from the catalog table ``store_table``.
+
+    Returns each application once, with its ``profile_id``, ``profile_type`` and the ``depth`` of
+    the rule. The table ``assignments`` also records when the set that was used was created.
     """
     arrivals = read_table(spark, data_dir, "arrivals")
-    published = (
-        spark.table(store_table) if store_table else read_table(spark, data_dir, "published_profiles")
-    )
+    if store_table:
+        published = spark.table(store_table)
+    else:
+        published = read_table(spark, data_dir, "published_profiles")
     created_at = newest_release(published)
     book = RuleBook.of_published(release(published, created_at), FEATURES)
-    assignments = once_each(assign(arrivals, book, FEATURES), "profile_id", "profile_type", "depth")
-    dated = assignments.withColumn("set_created_at", moment(created_at))
+    dated = once_with_profile(arrivals, book).withColumn("set_created_at", moment(created_at))
     return save(output_folder(spark, output_dir) / "assignments", dated).drop("set_created_at")
 
 
 def assign_as_of_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay which profile each application got under the set in force when it was submitted."""
+    """Replay which profile each application got under the set in force when it was submitted.
+
+    Later sets never alter a row, which makes this the record to audit past handling against.
+    Applications from before the first set have no ``set_created_at`` and are inbetween.
+    """
     arrivals = read_table(spark, data_dir, "arrivals")
     published = read_table(spark, data_dir, "published_profiles")
-    assigned = assign_as_of(arrivals, published, FEATURES, "submitted_at")
-    return once_each(assigned, "set_created_at", "profile_id", "profile_type")
+    assigned = assign_as_of(arrivals, published, FEATURES, "submitted_at", ["application_id"])
+    return assigned.select("application_id", "set_created_at", "profile_id", "profile_type")
 
 
 def reassign_open_applications(
@@ -53,41 +69,33 @@ def reassign_open_applications(
 ) -> DataFrame:
     """Move undecided applications to the newest profile set, and leave decided ones alone.
 
-    ``standing_assignments`` starts from the second newest set if it does not exist yet. Only rows
-    that differ from the stored ones are upserted, so a second run changes nothing.
+    An application ``is_open`` until it has any decision. ``standing_assignments`` starts from the
+    second newest set if it does not exist yet, and remembers that first type as ``old_type``. Only
+    rows that differ from the stored ones are upserted, so a second run changes nothing.
+
+    Returns the table as it stands afterwards.
     """
     published = read_table(spark, data_dir, "published_profiles")
     arrivals = read_table(spark, data_dir, "arrivals")
-    decided = once_each(read_table(spark, data_dir, "decisions"), F.lit(False).alias("is_open"))
-
-    def under(profiles: DataFrame) -> DataFrame:
-        assigned = assign(arrivals, RuleBook.of_published(profiles, FEATURES), FEATURES)
-        return (
-            once_each(assigned, "profile_id", "profile_type")
-            .join(decided, "application_id", "left")
-            .fillna(True, "is_open")
-            .selectExpr("application_id", "is_open", "profile_type AS old_type", "profile_id", "profile_type")
+    decided = once_each(read_table(spark, data_dir, "decisions"), F.lit(True).alias("decided"))
+
+    def assigned_under(created_at: datetime | None) -> DataFrame:
+        book = RuleBook.of_published(release(published, created_at), FEATURES)
+        assigned = once_with_profile(arrivals, book).join(decided, "application_id", "left")
+        return assigned.selectExpr(
+            "application_id",
+            "decided IS NULL AS is_open",
+            "profile_type AS old_type",
+            "profile_id",
+            "profile_type",
         )
 
     folder = output_folder(spark, output_dir) / "standing_assignments"
     table = VersionedTable(folder, key=["application_id"])
     newest = newest_release(published)
     if not table.versions():
-        table.replace(under(release(published, newest_release(published, before=newest))))
-
-    stored = table.read().selectExpr("application_id", "struct(*) AS stored")
-    moves = "is_open OR stored IS NULL"
-    wanted = under(release(published, newest)).join(stored, "application_id", "left").selectExpr(
-        "stored",
-        f"""struct(
-            application_id,
-            is_open,
-            coalesce(stored.old_type, old_type) AS old_type,
-            if({moves}, profile_id, stored.profile_id) AS profile_id,
-            if({moves}, profile_type, stored.profile_type) AS profile_type
-        ) AS wanted""",
-    )
-    table.upsert(wanted.where("NOT (wanted <=> stored)").select("wanted.*"))
+        table.replace(assigned_under(newest_release(published, before=newest)))
+    table.upsert(_reassignments(table.read(), assigned_under(newest)))
     return table.read()
 
 
@@ -96,51 +104,53 @@ def explain_assignments(
 ) -> DataFrame:
     """Show which group of past cases each application falls in, and why it has a profile or none.
 
-    Without a profile, the group is ``too_shallow``, ``neutral``, or was ``split`` into deeper
-    profiles that the application misses. The answer is worked out per node, then looked up.
+    ``node_path`` is the application's deepest group in the unpruned tree, and ``profile_path`` the
+    profile at or above it. Without a profile, the ``reason`` is that the group is ``too_shallow``,
+    is ``neutral``, or was ``split`` into deeper profiles that the application misses. The answer
+    is worked out once per node and then looked up.
     """
     nodes = grow_tree(read_table(spark, data_dir, "applications"), settings)
-    tree = prune(nodes.select("path", "depth", "profile_type"), settings.min_depth)
-    tree = materialize(tree.select("path", "profile_type", "fate")).frame
-    reason = f"""CASE
-        WHEN profile IS NOT NULL THEN 'profile'
-        WHEN size(path) < {settings.min_depth} THEN 'too_shallow'
-        WHEN profile_type = '{INBETWEEN}' THEN 'neutral'
-        ELSE 'split' END"""
-    answers = (
-        RuleBook.of_paths(tree.where("fate = 'profile'"), ["path"])
-        .best_match(tree, "profile")
-        .selectExpr(
-            "path",
-            "path AS node_path",
-            "profile_type AS node_type",
-            "profile.path AS profile_path",
-            f"{reason} AS reason",
-        )
-    )
-    columns = answers.columns[1:]
-    arrivals = once_each(read_table(spark, data_dir, "arrivals"), *settings.features)
-    paths = arrivals.select("application_id", feature_path(arrivals, settings.features).alias("path"))
-    explained = RuleBook.of_paths(answers, columns).best_match(paths, "node")
-    return explained.selectExpr("application_id", *(f"node.{name}" for name in columns))
+    fates = with_fates(nodes.select("path", "depth", "profile_type"), settings.min_depth)
+    tree = materialize(fates.select("path", "profile_type", "fate")).frame
+    profiles = RuleBook.of_paths(tree.where("fate = 'profile'"), ["path"])
+    answer = {
+        "node_path": F.col("path"),
+        "node_type": F.col("profile_type"),
+        "profile_path": F.col("profile.path"),
+        "reason": (
+            F.when(F.col("profile").isNotNull(), "profile")
+            .when(F.size("path") < settings.min_depth, "too_shallow")
+            .when(F.col("profile_type") == INBETWEEN, "neutral")
+            .otherwise("split")
+        ),
+    }
+    answers = RuleBook.of_paths(profiles.with_best(tree, "profile").withColumns(answer), [*answer])
+    arrivals = once_with_path(read_table(spark, data_dir, "arrivals"), settings.features)
+    return answers.with_best(arrivals, "node").select("application_id", "node.*").drop("rank")
 
 
 def match_arrivals_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each application its profile type and what the sources knew when it was received.
 
-    Where no source had reported the applicant, the profile decides the handling track.
+    These are the two inputs of the weighing. ``reports`` counts the distinct reports about the
+    applicant that listed ``sources`` had made by then. Where there are none, the
+    ``profile_decides`` the handling track.
     """
-    arrivals = with_active_profile(spark, data_dir, "arrivals")
-    arrivals = materialize(once_each(arrivals, "applicant_id", "received_at", "profile_type")).frame
-    per_source = reports_known_by(
-        arrivals.drop("profile_type"), "received_at", counted_reports(spark, data_dir), by=["source"]
-    )
-    known = per_source.groupBy("application_id").agg(
-        F.sum("reports").alias("reports"),
-        F.sort_array(F.collect_list("source")).alias("sources"),
-        F.max("nearest").alias("last_reported_at"),
+    arrivals, book = read_table(spark, data_dir, "arrivals"), active_book(spark, data_dir)
+    assigned = once_with_profile(arrivals, book, "applicant_id", "received_at")
+    applications = materialize(assigned.drop("profile_id", "depth")).frame
+    reports = counted_reports(spark, data_dir)
+    # An application has one row per listed source here.
+    known = (
+        reports_known_by(applications.drop("profile_type"), "received_at", reports, by=["source"])
+        .groupBy("application_id")
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.sort_array(F.collect_list("source")).alias("sources"),
+            F.max("nearest").alias("last_reported_at"),
+        )
     )
-    return arrivals.join(known, "application_id", "left").selectExpr(
+    return applications.join(known, "application_id", "left").selectExpr(
         "application_id",
         "coalesce(reports, 0) AS reports",
         "coalesce(sources, array()) AS sources",
@@ -151,9 +161,13 @@ def match_arrivals_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weigh_handling_tracks(
-    spark: SparkSession, data_dir: str, weights: Weights = _EXAMPLE_WEIGHTS
+    spark: SparkSession, data_dir: str, weights: Weights = EXAMPLE_WEIGHTS
 ) -> DataFrame:
-    """Weigh source matches and profile into a score and a fast, regular or intensive track."""
+    """Weigh source matches and profile into a score and a fast, regular or intensive track.
+
+    A track tells a case worker how much effort to expect; it is no decision. Each row shows the
+    points from either side, so that its ``score`` can be explained.
+    """
     return weigh(match_arrivals_to_sources(spark, data_dir).drop("last_reported_at"), weights)
 
 
@@ -162,22 +176,43 @@ def review_sample(
 ) -> DataFrame:
     """Draw applications per assigned profile for a human check, weighted to stand for all.
 
-    The draw is by the SHA-256 digest of the application id, so anyone can repeat it.
+    Each active profile is a stratum, and the unmatched applications are one more. Those whose ids
+    have the lowest SHA-256 digests are drawn, so an auditor can repeat the draw with any tool.
     """
-    assigned = once_each(with_active_profile(spark, data_dir, "arrivals"), "profile_id", "profile_type")
+    arrivals = read_table(spark, data_dir, "arrivals")
+    assigned = once_with_profile(arrivals, active_book(spark, data_dir))
     strata = assigned.groupBy(F.col("profile_id").alias("stratum")).count()
     by_digest = Window.partitionBy("profile_id").orderBy("digest")
-    quota = f"if(profile_id IS NULL, {unmatched}, {per_profile})"
+    quota = F.when(F.col("profile_id").isNull(), unmatched).otherwise(per_profile)
     # With a constant bound on the rank, each task passes on only its own best rows per stratum.
-    best = (
-        assigned.withColumn("digest", F.expr("sha2(CAST(application_id AS string), 256)"))
+    drawn = (
+        assigned.withColumn("digest", F.sha2(F.col("application_id").cast("string"), 256))
         .withColumn("draw_rank", F.row_number().over(by_digest))
-        .where(f"draw_rank <= {max(per_profile, unmatched)} AND draw_rank <= {quota}")
+        .where(F.col("draw_rank") <= max(per_profile, unmatched))
+        .where(F.col("draw_rank") <= quota)
     )
-    return best.join(strata, F.expr("profile_id <=> stratum")).selectExpr(
+    return drawn.join(strata, F.col("profile_id").eqNullSafe(F.col("stratum"))).select(
         "application_id",
         "profile_id",
         "profile_type",
         "draw_rank",
-        f"count / least(count, {quota}) AS weight",
+        (F.col("count") / F.least("count", quota)).alias("weight"),
+    )
+
+
+def _reassignments(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows that change: open and unknown applications take their ``fresh`` assignment."""
+    old = F.col("stored")
+    moves = F.col("is_open") | old.isNull()
+    profile = (
+        F.when(moves, F.col(name)).otherwise(old[name]).alias(name)
+        for name in ("profile_id", "profile_type")
+    )
+    old_type = F.coalesce(old["old_type"], "old_type").alias("old_type")
+    standing = stored.select("application_id", F.struct("*").alias("stored"))
+    return (
+        fresh.join(standing, "application_id", "left")
+        .withColumn("wanted", F.struct("application_id", "is_open", old_type, *profile))
+        .where(~F.col("wanted").eqNullSafe(old))
+        .select("wanted.*")
     )

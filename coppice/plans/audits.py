@@ -2,16 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from coppice.defaults import FEATURES, STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes
-from coppice.functions.paths import feature_types
+from coppice.functions.paths import feature_types, name_at
 from coppice.functions.text import spelling_key
-from coppice.operators.distributions import associations, sum_per_value
+from coppice.operators.associations import associations
 from coppice.operators.frames import materialize
+from coppice.operators.marginals import commonest_values, sum_per_value
 from coppice.operators.tree import count_cells
-from coppice.plans.inputs import active_book, application_cells, once_each, with_active_profile
+from coppice.plans.inputs import active_book, application_cells, once_with_profile
 from coppice.settings import CHANCE, RISK
 from coppice.sources.tables import read_table
 
@@ -19,13 +19,14 @@ from coppice.sources.tables import read_table
 def audit_group_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how often the active profiles mark each audit group as risk, and how often wrongly.
 
-    A false alarm is a risk mark on a case with neither a hit nor a refusal. A miss is a hit that
-    was not marked. ``risk_ratio`` sets a group against all other applications together.
+    The audit group is never a feature, but features can stand in for it. ``risk_ratio`` sets a
+    group's share of risk marks against that of all other applications together. A false alarm is a
+    mark on a case with neither a hit nor a refusal, and a miss is a hit that was not marked.
     """
-    assigned = with_active_profile(spark, data_dir, "applications")
-    is_risk, is_clean = F.col("profile_type") == RISK, F.expr("NOT hit AND NOT refused")
+    cases, book = read_table(spark, data_dir, "applications"), active_book(spark, data_dir)
+    is_risk, is_clean = F.col("profile_type") == RISK, ~F.col("hit") & ~F.col("refused")
     groups = materialize(
-        once_each(assigned, "audit_group", "profile_type", "hit", "refused")
+        once_with_profile(cases, book, "audit_group", "hit", "refused")
         .groupBy("audit_group")
         .agg(
             F.count("*").alias("cases"),
@@ -39,26 +40,33 @@ def audit_group_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     others = {name: F.lit(total or 0) - F.col(name) for name, total in groups.totals.items()}
     risk_share = F.col("risks") / F.col("cases")
+    others_risk_share = F.try_divide(others["risks"], others["cases"])
     return groups.frame.select(
         "audit_group",
         "cases",
-        F.expr("chances / cases AS chance_share"),
+        (F.col("chances") / F.col("cases")).alias("chance_share"),
         risk_share.alias("risk_share"),
-        F.try_divide(risk_share, F.try_divide(others["risks"], others["cases"])).alias("risk_ratio"),
+        F.try_divide(risk_share, others_risk_share).alias("risk_ratio"),
         "false_alarm_rate",
         "miss_rate",
     )
 
 
 def feature_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find features that repeat each other or stand in for the audit group."""
+    """Find features that repeat each other or stand in for the audit group.
+
+    Returns one row per pair of columns, with Pearson's ``chi_square`` and ``cramers_v``. The latter
+    runs from 0 for independent columns to 1 where one determines the other.
+    """
     columns = (*FEATURES, "audit_group")
-    return associations(application_cells(spark, data_dir, "applications", columns), columns)
+    cells = application_cells(read_table(spark, data_dir, "applications"), columns)
+    return associations(cells, columns)
 
 
 def feature_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every feature value with its outcome rates, and the commonest way to spell it.
 
+    Values are spellings of one name if they differ only in outer spaces, case or Unicode form.
     Where ``main_spelling`` differs from the value, the tree splits what should be one group.
     """
     cases = read_table(spark, data_dir, "applications")
@@ -67,7 +75,7 @@ def feature_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = Window.partitionBy("place", "spelling").orderBy(F.desc("size"), "value")
     tally = Tally.named()
     return values.withColumn("spelling", spelling_key(F.col("value"))).select(
-        F.lit(list(FEATURES))[F.col("place")].alias("feature"),
+        name_at(FEATURES, "place").alias("feature"),
         F.col("value").alias("feature_value"),
         tally.size.alias("row_count"),
         tally.hit_rate.alias("hit_rate"),
@@ -77,28 +85,27 @@ def feature_value_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_feature_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how applications would change type if just one feature had its commonest value."""
-    arrivals = once_each(read_table(spark, data_dir, "arrivals"), *FEATURES)
-    book = active_book(spark, data_dir)
-    cells = materialize(book.with_type(count_cells(arrivals, FEATURES), "old_type")).frame
+    """Count how applications would change type if just one feature had its commonest value.
 
-    is_number = [isinstance(kind, IntegralType) for kind in feature_types(arrivals, FEATURES).values()]
-    as_number = F.when(F.lit(is_number)[F.col("place")], F.col("value").try_cast("bigint"))
-    commonest = (
-        sum_per_value(cells.drop("old_type"))
-        .where("value IS NOT NULL")
-        .groupBy("place")
-        .agg(F.min(F.struct(-F.col("size"), as_number, "value"))["value"].alias("common_value"))
+    This shows how much each feature weighs on its own. Returns the number of ``cases`` per feature,
+    ``old_type`` and ``new_type``, among the arrivals that do not have the ``common_value``.
+    """
+    arrivals, book = read_table(spark, data_dir, "arrivals"), active_book(spark, data_dir)
+    cells = materialize(book.with_type(application_cells(arrivals), "old_type")).frame
+    commonest = commonest_values(cells, list(feature_types(arrivals, FEATURES).values()))
+    flipped_path = F.concat(
+        F.slice("path", 1, F.col("place")),
+        F.array("common_value"),
+        F.slice("path", F.col("place") + 2, len(FEATURES)),
     )
-    flipped_path = "slice(path, 1, place) || array(common_value) || slice(path, place + 2, size(path))"
     # The broadcast side has one row per feature.
     flipped = (
-        cells.selectExpr("*", "posexplode(path) AS (place, value)")
+        cells.select("*", F.posexplode("path").alias("place", "value"))
         .join(F.broadcast(commonest), "place")
         .where("NOT (value <=> common_value)")
-        .withColumn("path", F.expr(flipped_path))
+        .withColumn("path", flipped_path)
     )
-    feature = F.lit(list(FEATURES))[F.col("place")].alias("feature")
+    feature = name_at(FEATURES, "place").alias("feature")
     return (
         book.with_type(flipped, "new_type")
         .groupBy(feature, "old_type", "new_type", "common_value")

@@ -1,36 +1,41 @@
 """Jobs that build profile sets and store them."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, HISTORY_YEARS, STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes
-from coppice.functions.paths import feature_path, feature_types
-from coppice.functions.times import in_years_before
+from coppice.functions.paths import feature_types
+from coppice.functions.times import in_years_before, moment, quarter_starts
 from coppice.operators.export import published_form, run_time, with_provenance
 from coppice.operators.feature_orders import profiles_per_variant
 from coppice.operators.frames import literal_rows, materialize
 from coppice.operators.matching import RuleBook
-from coppice.operators.pruning import find_profiles
+from coppice.operators.pruning import find_profiles, with_fates
 from coppice.operators.sweep import sweep
-from coppice.operators.tree import count_cells, count_groups
-from coppice.plans.inputs import labelled_cases, once_each
+from coppice.operators.tree import count_cells, count_groups, grow_tree
+from coppice.plans.inputs import labelled_cases, once_with_path
 from coppice.settings import INBETWEEN, ProfileSettings, SettingsError
 from coppice.sources.dataset_version import dataset_version
 from coppice.sources.outputs import VersionedTable, output_folder, save
 from coppice.sources.profile_store import ProfileStore, set_key
 from coppice.sources.schemas import check_cases
-from coppice.sources.tables import open_table, read_table
+from coppice.sources.tables import has_table, open_table, read_table
 
 log = logging.getLogger(__name__)
 
-_PROFILE_COLUMNS = ("path", "profile_type", "size", "hit_rate", "refusal_rate")
+_RATES = ("hit_rate", "refusal_rate")
+_PROFILE_COLUMNS = ("path", "profile_type", "size", *_RATES)
+_QUARTERLY_SCHEMA = """path array<string>, profile_type string, size bigint, hit_rate double,
+    refusal_rate double, as_of date"""
 # How many builds share one plan. Any further ones follow in the next.
 _SETS_PER_PASS = 32
 _DATES_PER_PASS = 8
@@ -45,16 +50,25 @@ def build_profiles(
 ) -> DataFrame:
     """Grow and prune the outcome tree of a case table, and store its leaves as profiles.
 
-    Any table with categorical features and yes/no outcomes will do. The profiles are written to
-    ``profiles`` with their creation time, parameters, dataset and dataset version.
+    The cases are split by one feature after another, for as long as groups are large enough. Each
+    group is typed by its hit and refusal rates. Pruning removes neutral ends and children that add
+    nothing to their parent, and the leaves that name enough features are the profiles. No case can
+    match two of them. Any ``dataset`` with categorical features and yes/no outcomes will do.
+
+    The profiles are written to ``profiles`` with their creation time, parameters, dataset and
+    dataset version. If none remains, the table is empty but has all its columns.
     """
     cases = open_table(spark, data_dir, dataset)
-    check_cases(cases, settings)
+    nodes = grow_tree(cases, settings, [0, *settings.profile_depths])
     version = dataset_version(spark, data_dir, dataset)
-    log.info("building from %s at version %s, with %d rows", dataset, version, cases.count())
 
-    columns = ("path", "depth", *_PROFILE_COLUMNS[1:], "source_counts")
-    profiles = find_profiles(cases, settings).select(*columns)
+    columns = ("path", "depth", "profile_type", "size", *_RATES, "source_counts")
+    # Only typed nodes decide the profiles. The root comes along for the number of cases.
+    needed = nodes.where((F.col("profile_type") != INBETWEEN) | (F.col("depth") == 0))
+    tree = materialize(needed.select(*columns), cases=F.max("size"))
+    log.info("building from %s at version %s, with %d rows", dataset, version, tree.totals["cases"])
+
+    profiles = with_fates(tree, settings.min_depth).where("fate = 'profile'").select(*columns)
     folder = output_folder(spark, output_dir) / "profiles"
     stored = save(folder, with_provenance(profiles, settings, dataset, version))
     return stored.select(*columns, "dataset_version")
@@ -70,13 +84,16 @@ def publish_profile_set(
 ) -> DataFrame:
     """Build a profile set and append it, numbered, to the catalog table of published sets.
 
-    A new store starts with the sets in ``published_profiles``. If it already holds a set for this
-    dataset version and these settings, that set is returned and nothing is built.
+    A new store starts with the sets in ``published_profiles``, if there is such a table. Readers
+    see the whole new set or none of it. If the store already holds a set for this dataset version
+    and these settings, nothing is built, so the job is safe to run again after a stop.
+
+    Returns the set as it is read back, with its rule and source counts as maps.
     """
     cases = open_table(spark, data_dir, dataset)
     check_cases(cases, settings)
     store = ProfileStore(output_folder(spark, output_dir) / "profile_store", store_table)
-    if not store.has("imported"):
+    if store.is_empty() and has_table(spark, data_dir, "published_profiles"):
         earlier = read_table(spark, data_dir, "published_profiles")
         store.add("imported", earlier.withColumn("profile_index", F.lit(None)))
 
@@ -91,10 +108,10 @@ def publish_profile_set(
         )
         store.add(key, with_provenance(profiles, settings, dataset, version))
         log.info("published set %s in %s", key, store.table)
-    return store.read(key).selectExpr(
+    return store.read(key).select(
         "profile_index",
-        "map_from_entries(features) AS features",
-        "map_from_entries(hit_counts) AS hit_counts",
+        F.map_from_entries("features").alias("features"),
+        F.map_from_entries("hit_counts").alias("hit_counts"),
         "hit_percentage",
         "refusal_percentage",
         "size",
@@ -115,8 +132,10 @@ def profiles_from_raw_feeds(
 ) -> DataFrame:
     """Label five years of cases from the feeds, build their profiles and store both.
 
-    The cases become the version of ``prepared_cases`` that is numbered after ``window_end``, like
-    20260101. A restart finds each finished stage by its name and goes on with the next.
+    This is the periodic refresh from start to end. The cases of ``prepare_case_dataset`` become the
+    version of ``prepared_cases`` that is numbered after ``window_end``, like 20260101. The profiles
+    go to ``profile_sets``, with the number of ``new_cases`` that the feeds added to each. A restart
+    finds each finished stage by its name and goes on with the next.
     """
     folder = output_folder(spark, output_dir)
     dataset, version = "prepared_cases", int(f"{window_end:%Y%m%d}")
@@ -125,9 +144,9 @@ def profiles_from_raw_feeds(
         cases.replace(labelled_cases(spark, data_dir, window_end), version)
 
     sets, name = folder / "profile_sets", f"set_key={set_key(settings, dataset, version)}"
-    columns = (*_PROFILE_COLUMNS[:3], "new_cases", *_PROFILE_COLUMNS[3:], "source_counts")
+    columns = ("path", "profile_type", "size", "new_cases", *_RATES, "source_counts")
     if not (sets / name).exists():
-        new_cases = F.expr("count_if(origin = 'new') AS new_cases")
+        new_cases = F.count_if(F.col("origin") == "new").alias("new_cases")
         profiles = find_profiles(cases.read(version), settings, [new_cases]).select(*columns)
         sets.publish(name, with_provenance(profiles, settings, dataset, version))
     return (sets / name).read().select(*columns)
@@ -140,25 +159,25 @@ def rebuild_and_assign(
     window_end: date = date(2024, 1, 1),
     settings: ProfileSettings = STANDARD,
 ) -> DataFrame:
-    """Build profiles from five years of history, store them, and apply them to all arrivals."""
+    """Build profiles from five years of history, store them, and apply them to all arrivals.
+
+    The set is written to ``window_profiles`` and applied from there. ``window_assignments`` gives
+    each application the path and figures of its profile, or just the type inbetween.
+    """
     folder = output_folder(spark, output_dir)
-    recent = read_table(spark, data_dir, "applications").where(
-        in_years_before("submitted_at", window_end, HISTORY_YEARS)
-    )
-    profiles = find_profiles(recent, settings).select(
-        *_PROFILE_COLUMNS, F.to_date(F.lit(window_end.isoformat())).alias("window_end")
+    in_window = in_years_before("submitted_at", window_end, HISTORY_YEARS)
+    recent = read_table(spark, data_dir, "applications").where(in_window)
+    profiles = find_profiles(recent, settings.without_sources()).select(
+        *_PROFILE_COLUMNS, F.to_date(moment(window_end)).alias("window_end")
     )
     version = dataset_version(spark, data_dir, "applications")
-    stored = save(
-        folder / "window_profiles", with_provenance(profiles, settings, "applications", version)
-    )
+    described = with_provenance(profiles, settings, "applications", version)
+    book = RuleBook.of_paths(save(folder / "window_profiles", described), _PROFILE_COLUMNS)
 
-    arrivals = once_each(read_table(spark, data_dir, "arrivals"), *settings.features)
-    paths = arrivals.select("application_id", feature_path(arrivals, settings.features).alias("path"))
+    arrivals = once_with_path(read_table(spark, data_dir, "arrivals"), settings.features)
     assignments = (
-        RuleBook.of_paths(stored, _PROFILE_COLUMNS)
-        .best_match(paths, "profile")
-        .selectExpr("application_id", *(f"profile.{name}" for name in _PROFILE_COLUMNS))
+        book.with_best(arrivals, "profile")
+        .select("application_id", *(f"profile.{name}" for name in _PROFILE_COLUMNS))
         .fillna(INBETWEEN, "profile_type")
     )
     return save(folder / "window_assignments", assignments)
@@ -169,9 +188,11 @@ def profiles_per_parameter_set(
 ) -> DataFrame:
     """Build one profile set per valid row of ``parameter_sets``, reading the cases once.
 
-    Invalid rows are logged and written to ``rejected_parameter_sets`` with their reason.
+    The sets go to ``parameter_set_profiles``, each with its parameters as JSON. An invalid row does
+    not stop the others: it is logged and written to ``rejected_parameter_sets`` with its reason.
     """
     valid, rejected = {}, []
+    # These are the job's settings, one row per build that analysts have asked for.
     for row in read_table(spark, data_dir, "parameter_sets").collect():
         try:
             valid[row.set_id] = _settings_from(row)
@@ -179,14 +200,17 @@ def profiles_per_parameter_set(
             log.warning("skipping parameter set %s: %s", row.set_id, error)
             rejected.append({"set_id": row.set_id, "reason": str(error)})
     folder = output_folder(spark, output_dir)
-    save(folder / "rejected_parameter_sets", literal_rows(spark, rejected, "set_id long, reason string"))
+    reasons = literal_rows(spark, rejected, "set_id bigint, reason string")
+    save(folder / "rejected_parameter_sets", reasons)
 
     cases = read_table(spark, data_dir, "applications")
     cells = count_cells(cases, FEATURES, count_outcomes(STANDARD))
-    if len(valid) > _SETS_PER_PASS:
-        cells = materialize(cells).frame
-    passes = [_with_parameters(cells, dict(sets)) for sets in batched(valid.items(), _SETS_PER_PASS)]
-    profiles = reduce(DataFrame.union, passes or [_with_parameters(cells.limit(0), {0: STANDARD})])
+    if not valid:
+        profiles = _profiles_of_sets(cells.limit(0), {0: STANDARD})
+    else:
+        passes = [dict(sets) for sets in batched(valid.items(), _SETS_PER_PASS)]
+        cells = materialize(cells).frame if len(passes) > 1 else cells
+        profiles = reduce(DataFrame.union, (_profiles_of_sets(cells, sets) for sets in passes))
     stored = save(folder / "parameter_set_profiles", profiles.withColumn("created_at", run_time()))
     return stored.select("set_id", *_PROFILE_COLUMNS)
 
@@ -202,11 +226,10 @@ def backfill_quarterly_profiles(
     """Build the profiles as of the first day of each quarter, each from its own five years.
 
     Every date gets a folder in ``quarterly_profiles``. A restart skips the dates that have one and
-    builds the others afresh; what was half-written never got its folder's name.
+    builds the others afresh; what was half-written never got its folder's name. The windows
+    overlap, so several are counted in one pass over the cases.
     """
-    years = range(first_date.year, last_date.year + 1)
-    quarters = (date(year, month, 1) for year in years for month in (1, 4, 7, 10))
-    dates = [day for day in quarters if first_date <= day <= last_date]
+    dates = quarter_starts(first_date, last_date)
     if not dates:
         raise SettingsError(f"no quarter starts from {first_date} to {last_date}")
 
@@ -218,12 +241,8 @@ def backfill_quarterly_profiles(
     for days in batched(missing, _DATES_PER_PASS):
         folder.publish_each(_profiles_as_of(cases, days, settings), "as_of", days)
 
-    schema = "path array<string>, profile_type string, size long, hit_rate double, refusal_rate double"
-    return (
-        folder.read(f"{schema}, as_of date")
-        .where(f"as_of BETWEEN DATE '{first_date}' AND DATE '{last_date}'")
-        .select("as_of", *_PROFILE_COLUMNS)
-    )
+    asked_for = F.col("as_of").between(first_date.isoformat(), last_date.isoformat())
+    return folder.read(_QUARTERLY_SCHEMA).where(asked_for).select("as_of", *_PROFILE_COLUMNS)
 
 
 def _settings_from(row: Row) -> ProfileSettings:
@@ -241,44 +260,40 @@ def _settings_from(row: Row) -> ProfileSettings:
     return settings
 
 
-def _with_parameters(cells: DataFrame, sets: dict[int, ProfileSettings]) -> DataFrame:
+def _profiles_of_sets(cells: DataFrame, sets: Mapping[int, ProfileSettings]) -> DataFrame:
     """The profiles of several parameter sets, each row with its parameters as JSON."""
     set_id = F.col("variant")
     texts = (F.when(set_id == key, settings.parameter_set) for key, settings in sets.items())
-    depths = (F.when(set_id == key, settings.min_depth) for key, settings in sets.items())
     return profiles_per_variant(cells, FEATURES, sets).select(
         set_id.alias("set_id"),
         *_PROFILE_COLUMNS,
         F.coalesce(*texts).alias("parameter_set"),
-        F.coalesce(*depths).alias("min_depth"),
+        "min_depth",
     )
 
 
-def _profiles_as_of(cases: DataFrame, days: tuple[date, ...], settings: ProfileSettings) -> DataFrame:
+def _profiles_as_of(cases: DataFrame, days: Sequence[date], settings: ProfileSettings) -> DataFrame:
     """The profiles of several overlapping windows, from one pass over the cases."""
-    windows = [in_years_before("submitted_at", day, HISTORY_YEARS) for day in days]
-    prefixes = [f"window_{number}_" for number in range(len(days))]
+    windows = {
+        f"window_{number}_": in_years_before("submitted_at", day, HISTORY_YEARS)
+        for number, day in enumerate(days)
+    }
     counts = [
         count
-        for prefix, window in zip(prefixes, windows)
+        for prefix, window in windows.items()
         for count in count_outcomes(settings, prefix, window)
     ]
-    in_any = reduce(lambda left, right: left | right, windows)
-    groups = count_groups(cases.where(in_any), settings, settings.profile_depths, counts)
-
-    tallies = [Tally.named(prefix) for prefix in prefixes]
-    typings = [tally.profile_type(settings) for tally in tallies]
-    figures = (
-        F.struct(
-            F.expr(f"DATE '{day}' AS as_of"),
-            tally.size.alias("size"),
-            tally.hit_rate.alias("hit_rate"),
-            tally.refusal_rate.alias("refusal_rate"),
-        )
-        for day, tally in zip(days, tallies)
-    )
-    return (
-        sweep(groups, typings, settings.min_depth)
-        .profiles.select("path", "profile_type", F.array(*figures)[F.col("variant")].alias("own"))
-        .select("path", "profile_type", "own.*", F.lit(settings.parameter_set).alias("parameter_set"))
+    in_any = cases.where(reduce(or_, windows.values()))
+    groups = count_groups(in_any, settings, settings.profile_depths, counts)
+
+    typings = [Tally.named(prefix).profile_type(settings) for prefix in windows]
+    own = Tally.picked(list(windows), "variant")
+    return sweep(groups, typings, settings.min_depth).profiles.select(
+        "path",
+        "profile_type",
+        own.size.alias("size"),
+        own.hit_rate.alias("hit_rate"),
+        own.refusal_rate.alias("refusal_rate"),
+        F.lit(settings.parameter_set).alias("parameter_set"),
+        F.to_date(F.get(F.array(*map(moment, days)), "variant")).alias("as_of"),
     )

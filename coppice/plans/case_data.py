@@ -28,6 +28,10 @@ def prepare_case_dataset(
 ) -> DataFrame:
     """Write five years of applications, with refusals and later hits, as the table ``cases``.
 
+    Applications in the case table keep their values. An arrival joins them once its latest decision
+    approves or refuses it, and has a hit if a source reports an incident of the applicant from
+    after the approval.
+
     A rerun adds a version that replaces the last. ``build_profiles`` reads it when it is given the
     output folder as its ``data_dir`` and ``cases`` as its ``dataset``.
     """
@@ -38,22 +42,27 @@ def prepare_case_dataset(
 def validate_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Set the faulty rows of the case table aside, and list each application's faults.
+    """Set the faulty rows of the case table aside before a build, with their reasons.
+
+    A row is faulty if it is repeated, lacks a feature or an outcome, has outcomes that contradict
+    each other, or has impossible times. A missing or wrongly typed column stops the job.
 
     One pass writes both tables, as ``part=checked`` and ``part=quarantine`` of
-    ``validated_applications``, so that they always belong together.
+    ``validated_applications``, so that they always belong together. Their row counts are logged.
+    Returns one row per application and ``fault``.
     """
     applications = read_table(spark, data_dir, "applications")
     # Telling copies apart lets a join spread an application that was loaded very many times.
-    judged = with_faults(applications.withColumn("_row", row_identity())).drop("_row")
-    parts = judged.withColumn("part", F.expr("if(size(faults) = 0, 'checked', 'quarantine')"))
-    stored = save(output_folder(spark, output_dir) / "validated_applications", parts, ["part"])
+    judged = with_faults(applications.withColumn("_row", row_identity(applications))).drop("_row")
+    part = F.when(F.size("faults") == 0, "checked").otherwise("quarantine")
+    folder = output_folder(spark, output_dir) / "validated_applications"
+    stored = save(folder, judged.withColumn("part", part), partition_by=["part"])
 
     rows = dict(stored.groupBy("part").count().collect())
     checked, quarantined = rows.get("checked", 0), rows.get("quarantine", 0)
     log.info("%d rows: %d checked, %d quarantined", checked + quarantined, checked, quarantined)
     faulty = once_each(stored.where("part = 'quarantine'"), "faults", "copies")
-    return faulty.selectExpr("application_id", "explode(faults) AS fault", "copies")
+    return faulty.select("application_id", F.explode("faults").alias("fault"), "copies")
 
 
 def ingest_intake_messages(
@@ -61,43 +70,49 @@ def ingest_intake_messages(
 ) -> DataFrame:
     """Parse raw messages, keep the newest per application, and quarantine the unreadable.
 
-    Writes ``intake_applications`` and ``intake_quarantine``, and returns every message's status.
+    Accepted messages go to the typed table ``intake_applications``. Those that are ``malformed``,
+    or have a ``bad_id`` or a ``bad_feature``, go to ``intake_quarantine`` with their payload.
+    Returns every message's ``status``, with its features if it could be read.
     """
+    readable = F.col("problem").isNull()
     parsed = parse_messages(read_table(spark, data_dir, "intake_messages"))
-    parsed = parsed.withColumn("payload", F.expr("if(problem IS NULL, NULL, payload)"))
+    parsed = parsed.withColumn("payload", F.when(~readable, F.col("payload")))
     messages = with_status(materialize(parsed).frame)
 
-    folder = output_folder(spark, output_dir)
-    accepted = messages.where("status = 'accepted'")
-    save(folder / "intake_applications", accepted.select(*INTAKE_PAYLOAD, "message_id", "received_at"))
-    unreadable = messages.where("problem IS NOT NULL")
-    save(folder / "intake_quarantine", unreadable.select("message_id", "received_at", "payload", "status"))
+    folder, envelope = output_folder(spark, output_dir), ("message_id", "received_at")
+    accepted = messages.where("status = 'accepted'").select(*INTAKE_PAYLOAD, *envelope)
+    save(folder / "intake_applications", accepted)
+    unreadable = messages.where(~readable).select(*envelope, "payload", "status")
+    save(folder / "intake_quarantine", unreadable)
 
-    features = (f"if(problem IS NULL, {name}, NULL) AS {name}" for name in FEATURES)
-    application_id = "if(problem = 'malformed', NULL, application_id) AS application_id"
-    return messages.selectExpr("message_id", "status", application_id, *features)
+    features = (F.when(readable, F.col(name)).alias(name) for name in FEATURES)
+    return messages.select("message_id", "status", "application_id", *features)
 
 
 def dataset_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify the content of the case table, as a whole and per month of submission."""
+    """Identify the content of the case table, as a whole and per month of submission.
+
+    A fingerprint records what a build used where the table has no commit history. It is the same
+    for the same rows in any order or file layout, and the monthly ones show where two tables
+    differ. ``scope`` is a month like ``2021-03``, ``unknown`` for rows without a time, or ``all``.
+    """
     applications = read_table(spark, data_dir, "applications")
+    totals = [F.sum(name).alias(name) for name in ("row_count", "cases", "hash_sum")]
     per_month = (
         applications.groupBy("application_id", period_start("submitted_at", "month").alias("month"))
         .agg(F.count("*").alias("row_count"), F.sum(row_hash(applications)).alias("hash_sum"))
+        .withColumn("cases", F.lit(1))
         .groupBy("month")
-        .agg(F.sum("row_count"), F.count("*"), F.sum("hash_sum"))
+        .agg(*totals)
     )
+    month = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("unknown"))
+    if_empty = spark.sql("SELECT 'all' AS scope, 0 AS row_count, 0 AS cases, 0 AS hash_sum")
+    digest = fingerprint(applications, F.col("row_count"), F.col("hash_sum"))
     # Copies of an application share their month, so the months' cases add up to the whole.
-    scopes = per_month.select(
-        F.expr("explode(array('all', coalesce(date_format(month, 'yyyy-MM'), 'unknown')))"),
-        *per_month.columns[1:],
-    ).union(spark.sql("SELECT 'all', 0, 0, 0"))
     return (
-        scopes.toDF("scope", "row_count", "cases", "hash_sum")
+        per_month.withColumn("scope", F.explode(F.array(F.lit("all"), month)))
+        .unionByName(if_empty, allowMissingColumns=True)
         .groupBy("scope")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("cases").alias("cases"),
-            fingerprint(applications, F.sum("row_count"), F.sum("hash_sum")).alias("fingerprint"),
-        )
+        .agg(*totals)
+        .select("scope", "row_count", "cases", digest.alias("fingerprint"))
     )

@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, STANDARD
-from coppice.functions.outcomes import count_outcomes
-from coppice.functions.paths import feature_path
 from coppice.functions.times import moment
-from coppice.operators.frames import literal_rows, materialize
 from coppice.operators.hit_model import area_under_roc, train_hit_model, with_score
 from coppice.operators.learned_tree import LearnedTree
 from coppice.operators.tree import count_cells
-from coppice.plans.inputs import once_each
+from coppice.plans.inputs import once_each, once_with_path
 from coppice.sources.outputs import output_folder, save, save_model
 from coppice.sources.tables import read_table
 
@@ -23,54 +20,51 @@ log = logging.getLogger(__name__)
 
 
 def learned_hit_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: date = date(2023, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: date = date(2023, 1, 1),
 ) -> DataFrame:
     """Train a model of hits on the cases before ``split``, and score the later ones with it.
 
-    The model is saved in ``hit_model`` and the scores in ``hit_scores``. The area under the ROC
-    curve on the later cases is logged.
+    The model is saved in ``hit_model`` and loaded from there. Each later application gets the
+    probability of a hit as its ``score`` in ``hit_scores``, also if it has values that training
+    never saw. The area under the ROC curve on these cases is logged.
     """
     applications = read_table(spark, data_dir, "applications")
     folder = output_folder(spark, output_dir)
     trained = train_hit_model(_training_cells(applications, split), FEATURES)
     model = PipelineModel.load(save_model(folder / "hit_model", trained.save))
 
-    later = once_each(applications.where(F.col("submitted_at") >= moment(split)), "hit", *FEATURES)
-    paths = later.select("application_id", "hit", feature_path(later, FEATURES).alias("path"))
-    scores = save(folder / "hit_scores", with_score(paths, model, FEATURES).drop("path"))
+    later = applications.where(F.col("submitted_at") >= moment(split))
+    scored = with_score(once_with_path(later, FEATURES, "hit"), model, FEATURES)
+    scores = save(folder / "hit_scores", scored.drop("path"))
     log.info("area under the ROC curve from %s on: %s", split, area_under_roc(scores))
     return scores
 
 
 def learned_tree_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: date = date(2023, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: date = date(2023, 1, 1),
 ) -> DataFrame:
     """Learn a tree on the cases before ``split``, and give every application its leaf.
 
-    It has the group size and depth of the standard tree. ``learned_leaves`` lists each leaf's rule
-    in words, with its size and hit rate.
+    The tree has the group size and depth of the standard one, but chooses its own splits.
+    ``learned_leaves`` lists each leaf's rule in words, with the number of training cases in it and
+    their hit rate.
     """
     applications = read_table(spark, data_dir, "applications")
     folder = output_folder(spark, output_dir)
-    cells = materialize(
-        _training_cells(applications, split).select("path", "size", "hits"),
-        size=F.sum("size"),
-        hits=F.sum("hits"),
-    )
+    cells = _training_cells(applications, split)
     tree = LearnedTree.train(cells, FEATURES, STANDARD.min_group_size, folder / "learned_tree")
+    leaves = save(folder / "learned_leaves", tree.leaves)
 
-    figures = tree.with_leaf(cells.frame).groupBy("leaf_id").agg(
-        F.sum("size").alias("leaf_size"), (F.sum("hits") / F.sum("size")).alias("leaf_hit_rate")
-    )
-    rules = ({"leaf_id": leaf, "rule": rule} for leaf, rule in tree.rules().items())
-    leaves = literal_rows(spark, rules, "leaf_id bigint, rule string").join(figures, "leaf_id", "left")
-    leaves = save(folder / "learned_leaves", leaves.fillna(0, "leaf_size"))
-
-    cases = once_each(applications, _trains(split).eqNullSafe(True).alias("is_training"), *FEATURES)
-    paths = cases.select("application_id", "is_training", feature_path(cases, FEATURES).alias("path"))
-    # A tree of this depth has at most 128 leaves.
+    marked = applications.withColumn("is_training", _trains(split).eqNullSafe(True))
+    # The broadcast side has at most 128 rows, the leaves of a tree of this depth.
     return (
-        tree.with_leaf(paths)
+        tree.with_leaf(once_with_path(marked, FEATURES, "is_training"))
         .join(F.broadcast(leaves), "leaf_id", "left")
         .select("application_id", "is_training", "leaf_id", "leaf_size", "leaf_hit_rate")
     )
@@ -81,5 +75,6 @@ def _trains(split: date) -> Column:
 
 
 def _training_cells(applications: DataFrame, split: date) -> DataFrame:
-    cases = once_each(applications.where(_trains(split)), "hit", "refused", *FEATURES)
-    return count_cells(cases, FEATURES, count_outcomes(STANDARD))
+    cases = once_each(applications.where(_trains(split)), "hit", *FEATURES)
+    counts = [F.count("*").alias("size"), F.count_if("hit").alias("hits")]
+    return count_cells(cases, FEATURES, counts)

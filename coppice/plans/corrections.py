@@ -1,40 +1,35 @@
 """Jobs that work corrections into the case table and into what was built from it."""
 
 from datetime import date
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes
-from coppice.functions.times import moment, period_start
-from coppice.operators.changes import deciding_changes, merge_changes, usable_changes
-from coppice.operators.frames import literal_rows
+from coppice.operators.case_history import CaseHistory
+from coppice.operators.changes import merge_changes, then_and_now
 from coppice.operators.incremental import GroupStatistics
 from coppice.operators.sweep import sweep
 from coppice.operators.tree import count_groups
-from coppice.plans.inputs import once_each
 from coppice.settings import ProfileSettings
 from coppice.sources.dataset_version import dataset_version
-from coppice.sources.outputs import CHANGE_VERSION, VersionedTable, output_folder, save
+from coppice.sources.outputs import output_folder, save
 from coppice.sources.tables import read_table
 
-_HISTORY_SCHEMA = """version bigint, month_start date, cases bigint, hits bigint,
-    inserted bigint, deleted bigint, replaced bigint"""
-
 
 def merge_application_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge corrections, late cases and deletions into a new version of the case table.
 
-    All columns are written to ``merged_applications``. Readers see the old version until the new
-    one is complete, and merging again gives the same rows.
+    The last correction of an application decides: an upsert replaces or inserts the whole row, and
+    a delete removes it. All columns are written to ``merged_applications``, with the deciding
+    ``change_id``. Readers see the old version until the new one is complete, and merging again
+    gives the same rows.
     """
-    merged = merge_changes(
-        read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "application_changes")
-    )
+    applications = read_table(spark, data_dir, "applications")
+    merged = merge_changes(applications, read_table(spark, data_dir, "application_changes"))
     stored = save(output_folder(spark, output_dir) / "merged_applications", merged)
     return stored.select("application_id", "submitted_at", *FEATURES, "hit", "refused", "change_id")
 
@@ -42,45 +37,20 @@ def merge_application_changes(
 def commit_dataset_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, before: date | None = None
 ) -> DataFrame:
-    """Commit each month's corrections as the next version of the case table; return the history.
+    """Commit each month's corrections as the next version of the case table.
 
-    ``versioned_applications`` keeps every version readable, and stores only what a month changed.
-    ``version_history`` lists them. A month is committed once, so pass ``before`` to leave out the
-    month of that date and later ones while they are still filling. A restart goes on after the
-    last complete version.
+    ``versioned_applications`` keeps every version readable, so that a profile set can cite the one
+    it was built from. A month is committed once, so pass ``before`` to leave out the month of that
+    date and later ones while they are still filling. A restart goes on after the last complete
+    version.
+
+    Returns ``version_history``: the ``cases`` and ``hits`` in each version, and how many cases it
+    ``inserted``, ``deleted`` and ``replaced``.
     """
-    folder = output_folder(spark, output_dir)
-    table = VersionedTable(folder / "versioned_applications", key=["application_id"])
-    history = VersionedTable(folder / "version_history")
-    applications = read_table(spark, data_dir, "applications")
-    if not table.versions():
-        table.replace(applications.distinct(), dataset_version(spark, data_dir, "applications") or 0)
-    if history.versions():
-        entries = [row.asDict() for row in history.read().orderBy("version").collect()]
-    else:
-        entries = [_base_entry(table)]
-
-    changes = usable_changes(read_table(spark, data_dir, "application_changes"))
-    changes = changes.withColumn("month_start", period_start("changed_at", "month"))
-    last = entries[-1]
-    first_open = before.replace(day=1) if before else date.max
-    months = sorted(
-        month
-        for (month,) in changes.select("month_start").distinct().collect()
-        if (last["month_start"] is None or last["month_start"] < month) and month < first_open
-    )
-    versions = dict(zip(count(last["version"] + 1), months))
-    if unwritten := sorted(set(versions) - set(table.versions())):
-        rows = ({CHANGE_VERSION: number, "month_start": versions[number]} for number in unwritten)
-        calendar = literal_rows(spark, rows, f"{CHANGE_VERSION} bigint, month_start date")
-        numbered = changes.join(F.broadcast(calendar), "month_start")
-        monthly = deciding_changes(numbered, applications.columns, by=[CHANGE_VERSION])
-        table.upsert_each(monthly, unwritten)
-    if versions:
-        entries += _later_entries(table, last, versions)
-    if history.latest_version() != entries[-1]["version"]:
-        history.replace(literal_rows(spark, entries, _HISTORY_SCHEMA), entries[-1]["version"])
-    return history.read()
+    history = CaseHistory(output_folder(spark, output_dir))
+    base_version = dataset_version(spark, data_dir, "applications") or 0
+    history.start_from(read_table(spark, data_dir, "applications"), base_version)
+    return history.commit_months(read_table(spark, data_dir, "application_changes"), before)
 
 
 def profiles_at_earlier_version(
@@ -91,33 +61,26 @@ def profiles_at_earlier_version(
 ) -> DataFrame:
     """Reproduce the profiles as they were before ``cutoff``, and give each one's type now.
 
-    ``type_now`` is null where later corrections leave no profile with that path. Both datasets are
-    counted in one pass, since most cases belong to both.
+    An audit needs the figures that a profile had when it was used. ``type_now`` shows which
+    profiles the later corrections overturned; it is null where they leave none with that path.
     """
-    columns = [*settings.features, settings.hit_column, settings.refusal_column]
-    changes = usable_changes(read_table(spark, data_dir, "application_changes"))
-    is_early = F.col("changed_at") < moment(cutoff)
-    touched = changes.groupBy("application_id").agg(F.max(is_early).alias("touched_early"))
-    original = (
-        once_each(read_table(spark, data_dir, "applications"), *columns)
-        .join(touched, "application_id", "left")
-        .selectExpr(*columns, "touched_early IS NOT TRUE AS was", "touched_early IS NULL AS is_now")
-    )
-    corrected_then, corrected_now = (
-        deciding_changes(feed, columns).where("NOT deleted").selectExpr(*columns, *membership)
-        for feed, membership in ((changes.where(is_early), ("true", "false")), (changes, ("false", "true")))
+    cases = then_and_now(
+        read_table(spark, data_dir, "applications"),
+        read_table(spark, data_dir, "application_changes"),
+        [*settings.features, settings.hit_column, settings.refusal_column],
+        cutoff,
     )
     counts = [
-        *count_outcomes(settings, "then_", F.col("was")),
-        *count_outcomes(settings, "now_", F.col("is_now")),
+        *count_outcomes(settings, "then_", F.col("held_then")),
+        *count_outcomes(settings, "now_", F.col("held_now")),
     ]
-    cases = original.union(corrected_then).union(corrected_now)
     groups = count_groups(cases, settings, settings.profile_depths, counts)
 
     then, now = Tally.named("then_"), Tally.named("now_")
-    both = sweep(groups, [then.profile_type(settings), now.profile_type(settings)], settings.min_depth)
+    typings = [then.profile_type(settings), now.profile_type(settings)]
     return (
-        both.profiles.groupBy(
+        sweep(groups, typings, settings.min_depth)
+        .profiles.groupBy(
             "path",
             then.size.alias("size"),
             then.hit_rate.alias("hit_rate"),
@@ -141,7 +104,8 @@ def refresh_tree_incrementally(
     """Bring the stored ``group_statistics`` up to date with the corrections, and list the nodes.
 
     The first run counts the case table. After that only the effect of corrections that are new is
-    merged in. Groups that were nodes before, but have become too small, are listed without a type.
+    merged in, and the result equals a full rebuild however they were batched. Groups that were
+    nodes before any correction, but have become too small, are listed without a type.
     """
     statistics = GroupStatistics(output_folder(spark, output_dir) / "group_statistics", settings)
     statistics.start_from(read_table(spark, data_dir, "applications"))
@@ -152,45 +116,3 @@ def refresh_tree_incrementally(
         .withColumns(Tally.named().summary(settings))
         .select("path", "size_before", "size", "hit_rate", "refusal_rate", "profile_type")
     )
-
-
-def _base_entry(table: VersionedTable) -> dict:
-    version = table.versions()[0]
-    totals = table.read(version).selectExpr("count(*) AS cases", "count_if(hit) AS hits").first()
-    unchanged = dict.fromkeys(("inserted", "deleted", "replaced"), 0)
-    return {"version": version, "month_start": None, **totals.asDict(), **unchanged}
-
-
-def _later_entries(table: VersionedTable, last: dict, months: dict[int, date]) -> list[dict]:
-    """The history after the entry ``last``, from what each version did to the cases it touched."""
-    changes = table.changes(after=last["version"], up_to=max(months))
-    before = table.read(last["version"]).join(changes, "application_id", "left_semi")
-    states = changes.selectExpr(
-        "application_id",
-        f"{CHANGE_VERSION} AS version",
-        "NOT deleted AS present",
-        "CAST(NOT deleted AND hit IS TRUE AS int) AS hits",
-    ).union(before.selectExpr("application_id", "NULL", "true", "CAST(hit IS TRUE AS int)"))
-    # An application has at most one row per version here.
-    by_version = Window.partitionBy("application_id").orderBy("version")
-    effects = (
-        states.withColumn("was_present", F.lag("present", 1, False).over(by_version))
-        .withColumn("hits", F.col("hits") - F.lag("hits", 1, 0).over(by_version))
-        .where("version IS NOT NULL")
-        .groupBy("version")
-        .agg(
-            F.sum("hits").alias("hits"),
-            F.expr("count_if(present AND NOT was_present) AS inserted"),
-            F.expr("count_if(was_present AND NOT present) AS deleted"),
-            F.expr("count_if(was_present AND present) AS replaced"),
-        )
-    )
-    entries = [last]
-    for effect in sorted(effects.collect()):
-        totals = {
-            "month_start": months[effect.version],
-            "cases": entries[-1]["cases"] + effect.inserted - effect.deleted,
-            "hits": entries[-1]["hits"] + effect.hits,
-        }
-        entries.append(effect.asDict() | totals)
-    return entries[1:]

@@ -1,91 +1,65 @@
-"""Reports on what each profile rests on, and on how well it holds for other cases."""
+"""Reports on what each profile rests on, and on how well it holds for other cases.
+
+Each builds the profiles of the case table afresh, by the rules of ``build_profiles``.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import HISTORY_YEARS, STANDARD
 from coppice.functions.outcomes import COUNTS, Tally, count_outcomes, indicator
-from coppice.functions.paths import feature_path
+from coppice.functions.paths import feature_path, name_at
 from coppice.functions.resampling import chance_to_keep_type, count_kinds
 from coppice.functions.statistics import wilson_limits
-from coppice.functions.text import percent_text
 from coppice.functions.times import in_years_before, moment
-from coppice.operators.distributions import sum_per_combination
+from coppice.operators.descriptions import describe
 from coppice.operators.frames import materialize
+from coppice.operators.marginals import sum_per_combination
 from coppice.operators.matching import RuleBook
 from coppice.operators.pruning import find_profiles, select_profiles
-from coppice.operators.sweep import Sweep, sweep
+from coppice.operators.sweep import sweep
 from coppice.operators.tree import count_cells, count_groups, roll_up
-from coppice.settings import INBETWEEN, RISK, ProfileSettings
-from coppice.sources.tables import read_table
+from coppice.settings import RISK, ProfileSettings
+from coppice.sources.tables import read_table, row_identity
 
 
 def profile_descriptions(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Describe each profile for case workers: its rule, its rates and the sources of its hits."""
-    names = list(settings.source_columns)
-    listed = read_table(spark, data_dir, "hit_sources").where(F.col("source").isin(names))
-    known = dict(listed.collect())
-    labels = F.lit([known.get(name, name) for name in names])
-    ranked = F.sort_array(
-        F.transform(
-            "source_counts",
-            lambda hits, at: F.struct(
-                (-hits).alias("rank"),
-                F.lit(names)[at].alias("name"),
-                labels[at].alias("label"),
-                hits.alias("hits"),
-            ),
-        )
-    )
-    conditions = F.transform(
-        "path",
-        lambda value, at: F.concat_ws(
-            " is ",
-            F.lit(list(settings.features))[at],
-            F.coalesce(F.concat(F.lit('"'), value, F.lit('"')), F.lit("not given (null)")),
-        ),
-    )
-    description = F.format_string(
-        "A %s profile for applications where %s. Of %d past cases, %s had a hit and %s were "
-        "refused. Sources of the hits: %s.",
-        "profile_type",
-        F.array_join(conditions, ", "),
-        "size",
-        F.coalesce(percent_text(F.col("hits"), F.col("hit_known")), F.lit("an unknown share")),
-        F.coalesce(percent_text(F.col("refusals"), F.col("refusal_known")), F.lit("an unknown share")),
-        F.expr(
-            "if(size(sources) = 0, 'none', "
-            "array_join(transform(sources, s -> s.label || ' (' || s.hits || ')'), ', '))"
-        ),
-    )
+    """Describe each profile for case workers: its rule, its rates and the sources of its hits.
+
+    Sources go by their labels in ``hit_sources``. A high ``top_share`` marks a profile that leans
+    on a single source.
+    """
+    counted = F.col("source").isin(list(settings.source_columns))
+    labels = dict(read_table(spark, data_dir, "hit_sources").where(counted).collect())
     profiles = find_profiles(read_table(spark, data_dir, "applications"), settings)
-    return profiles.withColumn("sources", F.filter(ranked, lambda source: source.hits > 0)).select(
-        "path",
-        "profile_type",
-        F.expr("sources.label AS source_labels"),
-        F.expr("sources.hits AS source_hits"),
-        F.expr("try_divide(array_max(sources.hits), reduce(sources.hits, 0L, (a, b) -> a + b))").alias(
-            "top_share"
-        ),
-        description.alias("description"),
+    return describe(profiles, settings, labels).select(
+        "path", "profile_type", "source_labels", "source_hits", "top_share", "description"
     )
 
 
 def profile_rate_intervals(
     spark: SparkSession, data_dir: str, z: float = 1.96, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Put Wilson limits on each profile's rates. It is ``firm`` if its type holds between them."""
+    """Put confidence limits on each profile's hit and refusal rates.
+
+    The limits are Wilson's, at 95% for the default ``z``. A profile is ``firm`` if it would have
+    its type anywhere between them; the others may owe theirs to chance.
+    """
     tally = Tally.named()
     hit_low, hit_high = wilson_limits(tally.hits, tally.hit_known, z)
     refusal_low, refusal_high = wilson_limits(tally.refusals, tally.refusal_known, z)
-    firm = F.when(F.col("profile_type") == RISK, hit_low >= settings.risk_min_hit / 100).otherwise(
-        (hit_high <= settings.chance_max_hit / 100) & (refusal_high <= settings.chance_max_refusal / 100)
+    surely_many_hits = hit_low >= settings.risk_min_hit / 100
+    surely_few_hits = hit_high <= settings.chance_max_hit / 100
+    surely_few_refusals = refusal_high <= settings.chance_max_refusal / 100
+    firm = F.when(F.col("profile_type") == RISK, surely_many_hits).otherwise(
+        surely_few_hits & surely_few_refusals
     )
-    return find_profiles(read_table(spark, data_dir, "applications"), settings.without_sources()).select(
+    cases = read_table(spark, data_dir, "applications")
+    return find_profiles(cases, settings.without_sources()).select(
         "path",
         "profile_type",
         hit_low.alias("hit_low"),
@@ -103,7 +77,11 @@ def bootstrap_profile_stability(
     seed: int = 0,
     settings: ProfileSettings = STANDARD,
 ) -> DataFrame:
-    """Estimate how likely each profile is to keep its type if its cases were drawn again."""
+    """Estimate how likely each profile is to keep its type if its cases were drawn again.
+
+    ``keep_chance`` is the share of ``draws`` resamples with replacement that get the same type.
+    With the default, its standard error is at most 0.016. A rerun gives the same values.
+    """
     cases = read_table(spark, data_dir, "applications")
     profiles = find_profiles(cases, settings.without_sources(), count_kinds(settings))
     keep_chance = chance_to_keep_type(settings, draws, seed)
@@ -113,7 +91,11 @@ def bootstrap_profile_stability(
 def profile_concentration(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Count the people and agencies behind each profile, and its hit rate without the top agency."""
+    """Find profiles that are large enough in rows but rest on few people or on one agency.
+
+    Counts, exactly, the applicants behind each profile, those of them with a hit, and the agencies.
+    ``rest_hit_rate`` is what the hit rate would be without the agency that lodged most cases.
+    """
     cases = read_table(spark, data_dir, "applications")
     book = RuleBook.of_paths(find_profiles(cases, settings.without_sources()), ["profile_type"])
     rows = cases.select(
@@ -121,70 +103,72 @@ def profile_concentration(
         indicator(settings.hit_column).alias("hit"),
         "applicant_id",
         "agency_id",
+        # Telling copies apart lets the join spread a case that was loaded very many times.
+        row_identity(cases).alias("row"),
     )
     # Each case is counted once under its applicant and once under its agency, in one shuffle.
     parties = (
         book.all_matches(rows)
-        .selectExpr(
-            "rule_key AS path",
-            "rule.profile_type",
-            "hit",
-            "posexplode(array(applicant_id, agency_id)) AS (is_agency, party)",
-        )
-        .groupBy("path", "profile_type", F.expr("is_agency = 1 AS is_agency"), "party")
+        .selectExpr("*", "stack(2, false, applicant_id, true, agency_id) AS (is_agency, party)")
+        .groupBy("rule_key", "rule.profile_type", "is_agency", "party")
         .agg(
             F.count("*").alias("size"),
             F.count("hit").alias("known"),
             F.zeroifnull(F.sum("hit")).alias("hits"),
         )
     )
-    top = "min(struct(-size AS rank, party, size, known, hits))"
-    return (
-        parties.groupBy("path", "profile_type")
-        .agg(
-            *(F.expr(f"sum({n}) FILTER (WHERE is_agency) AS {n}") for n in ("size", "known", "hits")),
-            F.expr("count(party) FILTER (WHERE NOT is_agency) AS applicants"),
-            F.expr("count(party) FILTER (WHERE NOT is_agency AND hits > 0) AS hit_applicants"),
-            F.expr("count(party) FILTER (WHERE is_agency) AS agencies"),
-            F.expr(f"{top} FILTER (WHERE is_agency AND party IS NOT NULL) AS top"),
-        )
-        .selectExpr(
-            "path",
-            "profile_type",
-            "size",
-            "applicants",
-            "hit_applicants",
-            "agencies",
-            "top.party AS top_agency_id",
-            "top.size / size AS top_agency_share",
-            "try_divide(hits - zeroifnull(top.hits), known - zeroifnull(top.known)) AS rest_hit_rate",
-        )
+    is_agency, is_named = F.col("is_agency"), F.col("party").isNotNull()
+    counts = ("size", "known", "hits")
+    largest_first = F.struct((-F.col("size")).alias("rank"), "party", *counts)
+    totals = parties.groupBy("rule_key", "profile_type").agg(
+        *(F.sum(F.when(is_agency, F.col(name))).alias(name) for name in counts),
+        F.count_if(is_named & ~is_agency).alias("applicants"),
+        F.count_if(is_named & ~is_agency & (F.col("hits") > 0)).alias("hit_applicants"),
+        F.count_if(is_named & is_agency).alias("agencies"),
+        F.min(F.when(is_named & is_agency, largest_first)).alias("top"),
+    )
+    return totals.selectExpr(
+        "rule_key AS path",
+        "profile_type",
+        "size",
+        "applicants",
+        "hit_applicants",
+        "agencies",
+        "top.party AS top_agency_id",
+        "top.size / size AS top_agency_share",
+        "try_divide(hits - zeroifnull(top.hits), known - zeroifnull(top.known)) AS rest_hit_rate",
     )
 
 
 def missed_risk_groups(
     spark: SparkSession, data_dir: str, choose: int = 3, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Find groups of any ``choose`` features with many hits among cases that no risk profile covers."""
+    """Find groups with high hit rates that the fixed feature order misses.
+
+    Cases are grouped by every choice of ``choose`` features. A group is listed if those of its
+    cases that no risk profile covers have the size and hit rate that one needs. Groups may overlap.
+    """
     cases = read_table(spark, data_dir, "applications")
     cells = materialize(count_cells(cases, settings.features, count_outcomes(settings))).frame
-    groups = roll_up(cells, settings.profile_depths, settings.min_group_size)
-    nodes = groups.select("path", "depth", Tally.named().profile_type(settings).alias("profile_type"))
-    book = RuleBook.of_paths(select_profiles(nodes, settings.min_depth), ["profile_type"])
-    uncovered = {"uncovered_rows": "size", "known": "hit_known", "hits": "hits"}
-    counts = book.with_type(cells).selectExpr(
+    nodes = roll_up(cells, settings.profile_depths, settings.min_group_size).select(
+        "path", "depth", Tally.named().profile_type(settings).alias("profile_type")
+    )
+    risks = select_profiles(nodes, settings.min_depth).where(F.col("profile_type") == RISK)
+    marked = RuleBook.of_paths(risks, []).with_best(cells, "covered_by")
+    counts = marked.selectExpr(
         "path",
         "size",
-        *(f"if(profile_type = '{RISK}', 0, {value}) AS {name}" for name, value in uncovered.items()),
+        "if(covered_by IS NULL, size, 0) AS uncovered_rows",
+        "if(covered_by IS NULL, hit_known, 0) AS hit_known",
+        "if(covered_by IS NULL, hits, 0) AS hits",
     )
-    names = F.transform("places", lambda place: F.lit(list(settings.features))[place])
-    hit_rate = F.try_divide("hits", "known")
+    hit_rate = F.try_divide("hits", "hit_known")
     return (
         sum_per_combination(counts, len(settings.features), choose)
         .where(F.col("uncovered_rows") >= settings.min_group_size)
         .where(hit_rate >= settings.risk_min_hit / 100)
         .select(
-            names.alias("feature_names"),
+            F.transform("places", lambda at: name_at(settings.features, at)).alias("feature_names"),
             F.col("values").alias("feature_values"),
             "size",
             "uncovered_rows",
@@ -201,19 +185,20 @@ def backtest_profiles(
 ) -> DataFrame:
     """Build profiles on the five years before ``split``, and measure each on the later cases.
 
-    The row with the empty path holds the cases that match no profile.
+    Every node is counted on both periods at once, so no later case has to be matched, and none has
+    a say in which profiles exist. The row with the empty path holds the cases without a profile.
     """
     trains = in_years_before("submitted_at", split, HISTORY_YEARS)
     tests = F.col("submitted_at") >= moment(split)
     cases = read_table(spark, data_dir, "applications").where(trains | tests)
-    groups = count_groups(
-        cases, settings, [0, *settings.profile_depths], count_outcomes(settings, "test_", tests)
-    )
+    test_counts = count_outcomes(settings, "test_", tests)
+    groups = count_groups(cases, settings, [0, *settings.profile_depths], test_counts)
+
     test = Tally.named("test_")
     train = Tally.named() - test
     build = sweep(groups, [train.profile_type(settings)], settings.min_depth)
     counts = {prefix + name: F.col(prefix + name) for prefix in ("", "test_") for name in COUNTS}
-    return _with_unmatched(build, ["path", "profile_type"], counts).select(
+    return build.sum_over_all_cases(["path", "profile_type"], counts).select(
         "path",
         "profile_type",
         train.size.alias("train_rows"),
@@ -229,10 +214,11 @@ def cross_validate_profiles(
 ) -> DataFrame:
     """Measure profiles on people they were not built on. An applicant's cases share a fold.
 
-    Every node is counted per fold. A fold's training counts are the node's minus its own, and its
-    own are the held-out result, so no case has to be matched.
+    Returns the outcomes of each fold's cases, by the type that they get from profiles built on the
+    other folds. Every node is counted per fold in one pass. A fold's training counts are the node's
+    minus its own, and its own are the held-out result, so no case has to be matched.
     """
-    fold = F.expr(f"pmod(coalesce(applicant_id, application_id), {folds})")
+    fold = F.pmod(F.coalesce("applicant_id", "application_id"), F.lit(folds))
     prefixes = [f"fold_{number}_" for number in range(folds)]
     per_fold = [
         count
@@ -241,14 +227,13 @@ def cross_validate_profiles(
     ]
     cases = read_table(spark, data_dir, "applications")
     groups = count_groups(cases, settings, [0, *settings.profile_depths], per_fold)
-    typings = [(Tally.named() - Tally.named(prefix)).profile_type(settings) for prefix in prefixes]
-    held_out = {
-        name: F.array(*(prefix + name for prefix in prefixes))[F.col("variant")] for name in COUNTS
-    }
-    builds = sweep(groups, typings, settings.min_depth)
+
     tally = Tally.named()
+    typings = [(tally - Tally.named(prefix)).profile_type(settings) for prefix in prefixes]
+    held_out = Tally.picked(prefixes, "variant")
     return (
-        _with_unmatched(builds, ["variant", "profile_type"], held_out)
+        sweep(groups, typings, settings.min_depth)
+        .sum_over_all_cases(["variant", "profile_type"], held_out.counts())
         .where("size > 0")
         .select(
             F.col("variant").alias("fold"),
@@ -259,19 +244,3 @@ def cross_validate_profiles(
             tally.refusal_rate.alias("refusal_rate"),
         )
     )
-
-
-def _with_unmatched(builds: Sweep, by: list[str], counts: dict[str, Column]) -> DataFrame:
-    """Sum ``counts`` over the profiles and, as inbetween with an empty path, over all other cases.
-
-    Profiles do not overlap, so the other cases are the root's minus the profiles'.
-    """
-    signed = builds.profiles.withColumn("sign", F.expr("explode(array(1, -1))"))
-    signed = signed.union(builds.roots.withColumn("sign", F.lit(1))).withColumns(
-        {
-            "path": F.expr("if(sign = 1, path, array())"),
-            "profile_type": F.expr(f"if(sign = 1, profile_type, '{INBETWEEN}')"),
-        }
-    )
-    sign = F.col("sign")
-    return signed.groupBy(*by).agg(*(F.sum(sign * count).alias(name) for name, count in counts.items()))

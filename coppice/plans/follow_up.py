@@ -1,26 +1,40 @@
 """Reports on what happened to applications over time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, HISTORY_DAYS, STANDARD
-from coppice.functions.outcomes import COUNTS, Tally
+from coppice.functions.outcomes import COUNTS, Tally, own_counts
 from coppice.functions.paths import feature_path
-from coppice.functions.times import SECONDS_PER_DAY, moment, period_start, seconds_between
+from coppice.functions.times import (
+    SECONDS_PER_DAY,
+    moment,
+    period_start,
+    seconds_between,
+    whole_seconds_between,
+)
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 from coppice.operators.linkage import approved, reports_after, verdicts
 from coppice.operators.releases import assign_as_of
 from coppice.operators.running import trailing_sums
 from coppice.operators.timelines import life_table
+from coppice.operators.weighing import EXAMPLE_WEIGHTS, Weights
+from coppice.plans.assignment import weigh_handling_tracks
 from coppice.plans.inputs import counted_reports, once_each
+from coppice.settings import ProfileSettings
 from coppice.sources.tables import read_table
 
 
 def hits_after_approval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per approved application and source the applicant's incidents after the approval."""
+    """Count per approved application and source the applicant's incidents after the approval.
+
+    Sources report on people, so one report may count for several applications. An application is
+    approved if its latest decision says so. Only applications and sources with a hit are listed.
+    """
     arrivals = once_each(read_table(spark, data_dir, "arrivals"), "applicant_id")
     approvals = approved(arrivals, read_table(spark, data_dir, "decisions"))
     hits = reports_after(approvals, "approved_at", counted_reports(spark, data_dir), by=["source"])
@@ -35,97 +49,121 @@ def hits_after_approval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realised_outcomes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow up refusals, later hits and handling time by the type that applications were given."""
+    """Follow up refusals, later hits and handling time by the type that applications were given.
+
+    Each application has the type that it got under the set in force at its submission. Returns one
+    row per quarter of submission and type. Rates and ``mean_days`` are over the ``decided``
+    applications, those that end up approved or refused.
+    """
     assigned = assign_as_of(
         read_table(spark, data_dir, "arrivals"),
         read_table(spark, data_dir, "published_profiles"),
         FEATURES,
-        "submitted_at",
-    )
-    applications = once_each(assigned, "applicant_id", "submitted_at", "profile_type").join(
-        verdicts(read_table(spark, data_dir, "decisions")), "application_id", "left"
-    )
-    last_incidents = (
-        counted_reports(spark, data_dir)
-        .groupBy("applicant_id")
-        .agg(F.max("occurred_at").alias("last_incident"))
-    )
-    seconds = seconds_between(F.col("submitted_at"), F.col("decided_at"))
-    totals = (
-        lookup(applications, materialize(last_incidents), ["applicant_id"])
-        .groupBy(period_start("submitted_at", "quarter").alias("quarter_start"), "profile_type")
-        .agg(
-            F.count("*").alias("cases"),
-            F.count("decided_at").alias("decided"),
-            F.count_if("refused").alias("refused"),
-            F.expr("count_if(NOT refused AND last_incident > decided_at) AS with_hit"),
-            (F.sum(seconds).cast("double") / SECONDS_PER_DAY).alias("days"),
-        )
-    )
-    return totals.selectExpr(
-        *totals.columns[:-1],
-        "try_divide(refused, decided) AS refusal_rate",
-        "try_divide(with_hit, decided) AS hit_rate",
-        "try_divide(days, decided) AS mean_days",
+        time="submitted_at",
+        columns=["application_id", "applicant_id", "submitted_at"],
     )
+    return _outcomes_per_quarter(spark, data_dir, assigned, ["profile_type"])
+
+
+def realised_outcomes_by_track(
+    spark: SparkSession, data_dir: str, weights: Weights = EXAMPLE_WEIGHTS
+) -> DataFrame:
+    """Follow up refusals, later hits and handling time per handling track, to calibrate weights.
+
+    Has the figures of ``realised_outcomes_by_type``. Tracks that the ``profile_decides`` alone are
+    listed apart from those in which a source had a say.
+    """
+    arrivals = once_each(read_table(spark, data_dir, "arrivals"), "applicant_id", "submitted_at")
+    tracked = weigh_handling_tracks(spark, data_dir, weights).join(arrivals, "application_id")
+    return _outcomes_per_quarter(spark, data_dir, tracked, ["track", "profile_decides"])
 
 
 def hit_maturity_curve(
-    spark: SparkSession, data_dir: str, observed_until: date = date(2026, 1, 1), period_days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    observed_until: date = date(2026, 1, 1),
+    period_days: int = 30,
 ) -> DataFrame:
     """Estimate per purpose how hits build up after approval, allowing for cases still young.
 
-    It shows how far the hit rates of recent cases fall short of what they will become.
+    It shows how far the hit rates of recent cases fall short of what they will become. Each
+    approved application is followed to its first hit or to ``observed_until``. Returns per period
+    the applications still ``at_risk``, their ``first_hits`` and the ``cumulative_hit_rate``.
     """
     end = moment(observed_until)
     arrivals = once_each(read_table(spark, data_dir, "arrivals"), "applicant_id", "purpose")
     approvals = approved(arrivals, read_table(spark, data_dir, "decisions"))
     approvals = materialize(approvals.where(F.col("approved_at") < end)).frame
     reports = counted_reports(spark, data_dir).where(F.col("occurred_at") < end)
-    first_hits = reports_after(approvals.drop("purpose"), "approved_at", reports)
-
-    seconds = F.floor(seconds_between(F.col("approved_at"), F.coalesce("nearest", end)))
-    period = F.floor(seconds.cast("bigint") / (period_days * SECONDS_PER_DAY)).cast("int")
-    followed = approvals.join(first_hits.select("application_id", "nearest"), "application_id", "left")
-    return life_table(
-        followed.withColumns({"last_period": period, "ends_in_hit": F.col("nearest").isNotNull()}),
-        ["purpose"],
+    hits = reports_after(approvals.drop("purpose"), "approved_at", reports)
+
+    seconds = whole_seconds_between(F.col("approved_at"), F.coalesce("nearest", end))
+    followed = (
+        approvals.join(hits.select("application_id", "nearest"), "application_id", "left")
+        .withColumn("last_period", F.floor(seconds / (period_days * SECONDS_PER_DAY)).cast("int"))
+        .withColumn("ends_in_hit", F.col("nearest").isNotNull())
     )
+    return life_table(followed, ["purpose"])
 
 
-def prior_five_year_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each application the record of similar cases, and of its agency, in the five years before.
+def prior_five_year_rates(
+    spark: SparkSession, data_dir: str, depth: int = 3, settings: ProfileSettings = STANDARD
+) -> DataFrame:
+    """Give each application the five-year record of similar cases, and that of its agency.
 
-    Similar cases share the first three features. Cases of the same instant do not see each other.
+    Similar cases share the first ``depth`` features. Only cases that were submitted strictly
+    earlier count, so the figures can be used as model inputs without looking ahead. The similar
+    cases are typed as a node of the tree would be, if there are enough of them.
     """
-    similar = FEATURES[:3]
+    similar = settings.features[:depth]
+    outcomes = (settings.hit_column, settings.refusal_column)
     dated = read_table(spark, data_dir, "applications").where("submitted_at IS NOT NULL")
-    cases = once_each(dated, "submitted_at", "agency_id", *similar, "hit", "refused")
+    cases = once_each(dated, "submitted_at", "agency_id", *similar, *outcomes)
     # Each case takes part in two records, so that both come out of one sort.
-    memberships = cases.withColumn("kind", F.to_json(feature_path(cases, similar))).selectExpr(
-        "application_id",
-        "submitted_at",
-        "stack(2, kind, NULL, NULL, agency_id) AS (kind, agency)",
-        "1 AS size",
-        "CAST(hit IS NOT NULL AS int) AS hit_known",
-        "CAST(hit IS TRUE AS int) AS hits",
-        "CAST(refused IS NOT NULL AS int) AS refusal_known",
-        "CAST(refused IS TRUE AS int) AS refusals",
+    memberships = (
+        cases.withColumns(own_counts(settings))
+        .withColumn("similar", F.to_json(feature_path(cases, similar)))
+        .selectExpr("*", "stack(2, similar, NULL, NULL, agency_id) AS (kind, agency)")
+        .where("kind IS NOT NULL OR agency IS NOT NULL")
     )
     records = trailing_sums(
-        memberships.where("kind IS NOT NULL OR agency IS NOT NULL"),
-        ["agency", "kind"],
-        "submitted_at",
-        "application_id",
-        HISTORY_DAYS,
-        COUNTS,
+        memberships, ["agency", "kind"], "submitted_at", "application_id", HISTORY_DAYS, COUNTS
     )
     both = records.groupBy("application_id").agg(
         *(F.expr(f"sum(if(agency IS NULL, {name}, 0)) AS {name}") for name in COUNTS),
         *(F.expr(f"sum(if(agency IS NULL, 0, {name})) AS agency_{name}") for name in COUNTS),
     )
-    summary = Tally.named().summary(STANDARD)
+    summary = Tally.named().summary(settings)
     agency_hit_rate = Tally.named("agency_").hit_rate.alias("agency_hit_rate")
     return both.withColumns(summary).select(
         "application_id", "size", *summary, "agency_size", agency_hit_rate
     )
+
+
+def _outcomes_per_quarter(
+    spark: SparkSession, data_dir: str, applications: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """How distinct ``applications`` turned out, per quarter of submission and ``by``."""
+    last_incidents = materialize(
+        counted_reports(spark, data_dir)
+        .groupBy("applicant_id")
+        .agg(F.max("occurred_at").alias("last_incident"))
+    )
+    decided = verdicts(read_table(spark, data_dir, "decisions"))
+    followed = applications.join(decided, "application_id", "left")
+    has_hit = ~F.col("refused") & (F.col("last_incident") > F.col("decided_at"))
+    seconds = seconds_between(F.col("submitted_at"), F.col("decided_at"))
+    totals = (
+        lookup(followed, last_incidents, ["applicant_id"])
+        .groupBy(period_start("submitted_at", "quarter").alias("quarter_start"), *by)
+        .agg(
+            F.count("*").alias("cases"),
+            F.count("decided_at").alias("decided"),
+            F.count_if("refused").alias("refused"),
+            F.count_if(has_hit).alias("with_hit"),
+            (F.sum(seconds).cast("double") / SECONDS_PER_DAY).alias("days"),
+        )
+    )
+    means = {"refusal_rate": "refused", "hit_rate": "with_hit", "mean_days": "days"}
+    per_decided = {name: F.try_divide(total, "decided") for name, total in means.items()}
+    return totals.withColumns(per_decided).drop("days")

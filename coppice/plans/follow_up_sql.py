@@ -1,6 +1,7 @@
 """What the reports in ``coppice.plans.follow_up`` return, in DuckDB SQL."""
 
 from coppice import sql_parts as sql
+from coppice.plans.assignment_sql import HANDLING_TRACKS
 
 _APPROVALS = f"""{sql.once_each("arrivals")}, {sql.LATEST_DECISIONS}, {sql.LISTED_REPORTS},
 approvals AS (FROM incoming JOIN latest USING (application_id) WHERE outcome = 'approved')"""
@@ -8,25 +9,36 @@ approvals AS (FROM incoming JOIN latest USING (application_id) WHERE outcome = '
 HITS_AFTER_APPROVAL = f"""
 WITH {_APPROVALS}
 SELECT application_id, source, decided_at AS approved_at, count(*) AS hits,
-    min(occurred_at) AS first_hit_at, min(occurred_at::DATE - decided_at::DATE)::INT AS days_to_first
+    min(occurred_at) AS first_hit_at,
+    min(occurred_at::DATE - decided_at::DATE)::INT AS days_to_first
 FROM approvals JOIN reports USING (applicant_id) WHERE occurred_at > decided_at GROUP BY ALL
 """
 
-REALISED_OUTCOMES = f"""
-WITH {sql.ASSIGNED_AS_OF}, {sql.LATEST_DECISIONS}, {sql.LISTED_REPORTS}, followed AS (
-    SELECT submitted_at, decided_at, profile_type, outcome = 'refused' AS was_refused,
+_FOLLOWED = f"""{sql.LATEST_DECISIONS}, {sql.LISTED_REPORTS}, followed AS (
+    SELECT *, date_trunc('quarter', submitted_at)::DATE AS quarter_start,
+        outcome = 'refused' AS was_refused,
         CASE outcome WHEN 'refused' THEN false WHEN 'approved' THEN EXISTS (
             FROM reports r WHERE r.applicant_id = a.applicant_id AND occurred_at > decided_at
         ) END AS had_hit
     FROM assigned a
     LEFT JOIN (FROM latest WHERE outcome IN ('approved', 'refused')) USING (application_id)
-)
-SELECT date_trunc('quarter', submitted_at)::DATE AS quarter_start, profile_type, count(*) AS cases,
+)"""
+
+_OUTCOME_FIGURES = """count(*) AS cases,
     count(decided_at) AS decided, count(*) FILTER (was_refused) AS refused,
     count(*) FILTER (had_hit) AS with_hit, avg(was_refused::INT) AS refusal_rate,
     avg(had_hit::INT) AS hit_rate,
-    avg(epoch_us(decided_at) - epoch_us(submitted_at)) / 86400e6 AS mean_days
-FROM followed GROUP BY ALL
+    avg(epoch_us(decided_at) - epoch_us(submitted_at)) / 86400e6 AS mean_days"""
+
+REALISED_OUTCOMES = f"""
+WITH {sql.ASSIGNED_AS_OF}, {_FOLLOWED}
+SELECT quarter_start, profile_type, {_OUTCOME_FIGURES} FROM followed GROUP BY ALL
+"""
+
+OUTCOMES_PER_TRACK = f"""
+WITH {sql.once_each("arrivals")},
+assigned AS (FROM ({HANDLING_TRACKS}) JOIN incoming USING (application_id)), {_FOLLOWED}
+SELECT quarter_start, track, profile_decides, {_OUTCOME_FIGURES} FROM followed GROUP BY ALL
 """
 
 HIT_MATURITY = f"""

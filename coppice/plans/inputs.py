@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from coppice.defaults import FEATURES, HISTORY_YEARS, SOURCES
+from coppice.functions.paths import feature_path
 from coppice.functions.times import in_years_before
 from coppice.operators.joins import without_keys
 from coppice.operators.linkage import from_listed_sources, label_outcomes
-from coppice.operators.matching import RuleBook, assign
+from coppice.operators.matching import RuleBook, assign_once
 from coppice.operators.releases import active_rules
 from coppice.operators.tree import count_cells
 from coppice.sources.tables import read_table
@@ -24,25 +25,29 @@ def once_each(applications: DataFrame, *columns: Column | str) -> DataFrame:
     return applications.select("application_id", *columns).distinct()
 
 
+def once_with_path(applications: DataFrame, features: Sequence[str], *columns: str) -> DataFrame:
+    """One row per ``application_id``, with ``columns`` and the ``path`` of its ``features``."""
+    path = feature_path(applications, features).alias("path")
+    return once_each(applications, *columns, *features).select("application_id", *columns, path)
+
+
+def once_with_profile(applications: DataFrame, book: RuleBook, *columns: str) -> DataFrame:
+    """One row per ``application_id``, with ``columns`` and the profile that it matches."""
+    return assign_once(applications, book, FEATURES, ["application_id", *columns])
+
+
 def active_book(spark: SparkSession, data_dir: str) -> RuleBook:
     """The rules of the newest published set."""
     return active_rules(read_table(spark, data_dir, "published_profiles"), FEATURES)
 
 
-def with_active_profile(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Every row of ``table`` with the active profile that it matches."""
-    return assign(read_table(spark, data_dir, table), active_book(spark, data_dir), FEATURES)
-
-
-def application_cells(
-    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = FEATURES
-) -> DataFrame:
-    """The number of distinct applications in ``table``, as ``size``, per ``path`` of ``columns``."""
-    return count_cells(once_each(read_table(spark, data_dir, table), *columns), columns)
+def application_cells(applications: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+    """The number of distinct applications, as ``size``, per ``path`` of ``columns``."""
+    return count_cells(once_each(applications, *columns), columns)
 
 
 def counted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hit reports from the sources that count."""
+    """The hit reports that name a person and come from a source in ``hit_sources``."""
     reports = read_table(spark, data_dir, "hit_reports")
     return from_listed_sources(reports, read_table(spark, data_dir, "hit_sources"))
 
@@ -66,6 +71,6 @@ def labelled_cases(spark: SparkSession, data_dir: str, window_end: date) -> Data
         SOURCES,
     )
     new = without_keys(labelled, applications, "application_id")
-    return history.selectExpr("application_id", "'history' AS origin", *columns).union(
+    return history.selectExpr("application_id", "'history' AS origin", *columns).unionByName(
         new.selectExpr("application_id", "'new' AS origin", *columns)
     )

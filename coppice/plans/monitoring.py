@@ -6,26 +6,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES
-from coppice.functions.paths import feature_path
-from coppice.functions.times import period_start, seconds_between
-from coppice.operators.distributions import drift
+from coppice.functions.paths import name_at
+from coppice.functions.times import period_start, whole_seconds_between
+from coppice.operators.drift import drift
 from coppice.operators.frames import materialize
 from coppice.operators.timelines import open_per_day
-from coppice.operators.tree import count_cells
-from coppice.plans.inputs import once_each, with_active_profile
+from coppice.plans.inputs import active_book, application_cells, once_with_path, once_with_profile
 from coppice.sources.tables import read_table
 
+_PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most one in this many cases.
 _QUANTILE_ACCURACY = 2000
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per month and office the applications with a chance profile, a risk profile or none."""
-    month = period_start("submitted_at", "month").alias("month_start")
-    arrivals = with_active_profile(spark, data_dir, "arrivals")
+    """Count per month and office the applications with a chance profile, a risk profile or none.
+
+    ``case_share`` is a type's part of that month and office, and ``profiles_used`` the number of
+    different profiles behind it. A falling share with profiles means that the set is ageing.
+    """
+    month = period_start("submitted_at", "month")
+    arrivals = read_table(spark, data_dir, "arrivals").withColumn("month_start", month)
     all_types = Window.partitionBy("month_start", "office")
     return (
-        once_each(arrivals, month, "office", "profile_id", "profile_type")
+        once_with_profile(arrivals, active_book(spark, data_dir), "month_start", "office")
         .groupBy("month_start", "office", "profile_type")
         .agg(F.count("*").alias("cases"), F.count_distinct("profile_id").alias("profiles_used"))
         .withColumn("case_share", F.col("cases") / F.sum("cases").over(all_types))
@@ -38,9 +42,14 @@ def open_workload_by_day(
     first_day: date = date(2024, 1, 1),
     last_day: date = date(2025, 12, 31),
 ) -> DataFrame:
-    """Count the undecided applications per day, office and profile type, with the oldest's age."""
-    arrivals = with_active_profile(spark, data_dir, "arrivals")
-    opened = once_each(arrivals, "office", "profile_type", F.to_date("submitted_at").alias("opened"))
+    """Count the undecided applications per day, office and profile type, for capacity planning.
+
+    An application is open from the date of its submission up to, not including, that of its first
+    decision. Returns the ``open_cases`` and the age of the oldest, for every day that has any.
+    """
+    arrivals = read_table(spark, data_dir, "arrivals")
+    dated = arrivals.withColumn("opened", F.to_date("submitted_at"))
+    opened = once_with_profile(dated, active_book(spark, data_dir), "office", "opened")
     closed = (
         read_table(spark, data_dir, "decisions")
         .groupBy("application_id")
@@ -51,39 +60,50 @@ def open_workload_by_day(
 
 
 def approx_handling_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate typical and long handling times per office and profile type."""
-    seconds = F.floor(seconds_between(F.col("submitted_at"), F.col("decided_at"))).cast("bigint")
-    handled = with_active_profile(spark, data_dir, "applications").where("decided_at >= submitted_at")
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("seconds", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    """Estimate typical and long handling times per office and profile type.
+
+    If profiles foretell effort, past cases that match a risk profile took longer to decide. The
+    median and the 90th and 99th percentiles come from mergeable sketches, so no group is sorted.
+    Cases that were decided before they were submitted are left out.
+    """
+    seconds = whole_seconds_between(F.col("submitted_at"), F.col("decided_at"))
+    handled = read_table(spark, data_dir, "applications").where("decided_at >= submitted_at")
+    timed = handled.withColumn("seconds", seconds)
+    quantiles = F.percentile_approx("seconds", [p / 100 for p in _PERCENTILES], _QUANTILE_ACCURACY)
     return (
-        once_each(handled, "office", "profile_type", seconds.alias("seconds"))
+        once_with_profile(timed, active_book(spark, data_dir), "office", "seconds")
         .groupBy("office", "profile_type")
         .agg(
             F.count("*").alias("cases"),
-            *(quantiles[at].alias(f"p{percent}_seconds") for at, percent in enumerate(percents)),
+            *(quantiles[at].alias(f"p{p}_seconds") for at, p in enumerate(_PERCENTILES)),
         )
     )
 
 
 def approx_frequent_unmatched(spark: SparkSession, data_dir: str, one_in: int = 2000) -> DataFrame:
-    """Find the kinds of application that make up at least one in ``one_in`` of the unmatched.
+    """Find the commonest kinds of incoming application that no active profile covers.
 
-    The counts are exact. Removing repeated deliveries already costs more than counting the groups,
-    so a sketch would save next to nothing.
+    A kind is a combination of all features, and is listed if it makes up at least one in ``one_in``
+    of the unmatched. The counts are exact: removing repeated deliveries already costs more than
+    counting the kinds, so a sketch would save next to nothing.
     """
-    unmatched = with_active_profile(spark, data_dir, "arrivals").where("profile_id IS NULL")
-    cells = materialize(count_cells(once_each(unmatched, *FEATURES), FEATURES), cases=F.sum("size"))
-    frequent = cells.frame.where(F.col("size") * one_in >= F.lit(cells.totals["cases"]))
-    return frequent.selectExpr("path", "size AS cases")
+    cells = application_cells(read_table(spark, data_dir, "arrivals"))
+    unmatched = active_book(spark, data_dir).with_best(cells, "rule").where("rule IS NULL")
+    kinds = materialize(unmatched.selectExpr("path", "size AS cases"), total=F.sum("cases"))
+    return kinds.frame.where(F.col("cases") * one_in >= F.lit(kinds.totals["total"]))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per quarter and feature how far arrivals have moved from the case table."""
-    history = once_each(read_table(spark, data_dir, "applications"), *FEATURES)
-    quarter = period_start("submitted_at", "quarter").alias("quarter_start")
-    arrivals = once_each(read_table(spark, data_dir, "arrivals"), quarter, *FEATURES)
-    case = (feature_path(history, FEATURES).alias("path"), F.lit(1).alias("size"))
-    moved = drift(history.select(*case), arrivals.select("quarter_start", *case), ["quarter_start"])
-    feature = F.lit(list(FEATURES))[F.col("place")]
-    return moved.withColumn("place", feature).withColumnRenamed("place", "feature")
+    """Measure per quarter and feature how far arrivals have moved from the case table.
+
+    The population ``stability_index`` is 0 for equal distributions. When it rises, or arrivals have
+    ``new_values`` that the tree has never seen, it is time to rebuild the profiles.
+    """
+    history = once_with_path(read_table(spark, data_dir, "applications"), FEATURES)
+    quarter = period_start("submitted_at", "quarter")
+    arrivals = read_table(spark, data_dir, "arrivals").withColumn("quarter_start", quarter)
+    recent = once_with_path(arrivals, FEATURES, "quarter_start")
+    one_case = {"size": F.lit(1)}
+    moved = drift(history.withColumns(one_case), recent.withColumns(one_case), ["quarter_start"])
+    named = moved.withColumn("place", name_at(FEATURES, "place"))
+    return named.withColumnRenamed("place", "feature")

@@ -1,27 +1,40 @@
-"""Reports on the published profile sets and on how they changed."""
+"""Reports on the published profile sets and on how they changed.
 
-from dataclasses import replace
+A set is the profiles that share ``created_at``, and the newest set is the active one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, STANDARD
 from coppice.functions.outcomes import COUNTS, Tally, count_outcomes
+from coppice.functions.paths import values_at
 from coppice.functions.times import moment
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
-from coppice.operators.matching import RuleBook, with_rule_key
-from coppice.operators.releases import newest_release, release, release_calendar, rules_per_release
+from coppice.operators.matching import RuleBook, figures_per_profile, with_rule_key
+from coppice.operators.pruning import find_profiles
+from coppice.operators.releases import (
+    before_and_after,
+    newest_release,
+    release,
+    release_calendar,
+    rules_per_release,
+)
 from coppice.operators.tree import count_cells
-from coppice.plans.inputs import application_cells
+from coppice.plans.inputs import active_book, application_cells
 from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings
 from coppice.sources.tables import read_table
 
 
 def profile_sets_by_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sets as runs of their parameters, with their totals and which one is in force."""
+    """List the sets as runs of their parameters, with their totals and which one is in force.
+
+    Sets with the same ``parameter_set`` differ only in their data, so they can be compared.
+    ``is_latest`` marks the last run of its parameters and ``is_active`` the newest of all.
+    """
     published = read_table(spark, data_dir, "published_profiles")
-    weight = F.expr("if(size > 0 AND hit_percentage IS NOT NULL, size, NULL)")
+    weight = F.when((F.col("size") > 0) & F.col("hit_percentage").isNotNull(), F.col("size"))
     totals = published.groupBy("parameter_set", "created_at").agg(
         F.count("*").alias("profiles"),
         F.count_if(F.col("profile_type") == CHANCE).alias("chance_profiles"),
@@ -42,32 +55,42 @@ def profile_sets_by_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List for each release which rules were added, removed, kept or given another type."""
+    """List for each release which rules were added, removed, kept or given another type.
+
+    Every set but the oldest is compared with the one before it. A rule is the same if it has the
+    same conditions in any order. A removed rule is listed under its old ``profile_id``.
+    """
     rules = rules_per_release(read_table(spark, data_dir, "published_profiles"))
-    profile = F.struct("profile_id", "profile_type", "size")
-    kind = """CASE
-        WHEN old IS NULL THEN 'added'
-        WHEN new IS NULL THEN 'removed'
-        WHEN old.profile_type != new.profile_type THEN 'retyped'
-        ELSE 'kept' END"""
-    return _before_and_after(rules.withColumn("state", profile), ["rule"]).selectExpr(
+    states = rules.withColumn("state", F.struct("profile_id", "profile_type", "size"))
+    old, new = F.col("old"), F.col("new")
+    change_kind = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "removed")
+        .when(old["profile_type"] != new["profile_type"], "retyped")
+        .otherwise("kept")
+    )
+    return before_and_after(states, ["rule"]).select(
         "created_at",
-        "coalesce(new.profile_id, old.profile_id) AS profile_id",
-        f"{kind} AS change_kind",
-        "old.profile_type AS old_type",
-        "new.profile_type AS new_type",
-        "old.size AS old_size",
-        "new.size AS new_size",
+        F.coalesce(new["profile_id"], old["profile_id"]).alias("profile_id"),
+        change_kind.alias("change_kind"),
+        old["profile_type"].alias("old_type"),
+        new["profile_type"].alias("new_type"),
+        old["size"].alias("old_size"),
+        new["size"].alias("new_size"),
     )
 
 
 def profile_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the sets into the unbroken periods in which each rule was in force with one type."""
+    """Turn the sets into the unbroken periods in which each rule was in force with one type.
+
+    A set that lacks the rule, or gives it another type, ends the period. ``valid_to`` is null for
+    a rule that is still in force.
+    """
     rules = rules_per_release(read_table(spark, data_dir, "published_profiles"))
-    appearance = F.row_number().over(Window.partitionBy("rule", "profile_type").orderBy("created_at"))
+    appearances = Window.partitionBy("rule", "profile_type").orderBy("created_at")
     # The number of sets that a rule has missed so far is constant within a period.
     return (
-        rules.withColumn("missed", F.col("release_number") - appearance)
+        rules.withColumn("missed", F.col("release_number") - F.row_number().over(appearances))
         .groupBy("rule", "profile_type", "missed")
         .agg(
             F.min_by("profile_id", "created_at").alias("first_profile_id"),
@@ -82,29 +105,33 @@ def profile_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of profiles in one set that both match some incoming application.
 
-    A case matches at most one distinct rule per shape, so its list of rules is short. Pairs are
-    formed once per distinct list, and copies of a rule are only brought in for the result.
+    Built profiles exclude each other, so any pair points to a rule that was added by hand. Copies
+    of a rule are a pair too. ``cases`` counts the applications that match both.
     """
     published = read_table(spark, data_dir, "published_profiles")
     book = RuleBook.of_published(published, FEATURES, by=["created_at"])
-    rule_pairs = (
-        replace(book, by=())
-        .all_matches(application_cells(spark, data_dir, "arrivals"))
+    cells = application_cells(read_table(spark, data_dir, "arrivals"))
+    # A case matches at most one distinct rule per shape, so its list of rules is short. Pairs are
+    # formed once per distinct list, and copies of a rule are only brought in for the result.
+    rule_lists = (
+        book.across_sets()
+        .all_matches(cells)
         .groupBy("path", "size", "created_at")
         .agg(F.sort_array(F.collect_list("rule.profile_id")).alias("rules"))
         .groupBy("created_at", "rules")
         .agg(F.sum("size").alias("cases"))
-        .selectExpr("*", "posexplode(rules) AS (place, one_rule)")
+    )
+    pairs = (
+        rule_lists.selectExpr("*", "posexplode(rules) AS (place, one_rule)")
         .selectExpr("*", "explode(slice(rules, place + 1, size(rules))) AS other_rule")
         .groupBy("created_at", "one_rule", "other_rule")
         .agg(F.sum("cases").alias("cases"))
     )
     keyed = lookup(with_rule_key(published, FEATURES), book.rules, ["created_at", "rule_key"])
-    members = materialize(keyed.selectExpr("rule.profile_id", "struct(profile_id, profile_type) AS member"))
+    copies = materialize(keyed.select("rule.profile_id", F.struct("profile_id", "profile_type")))
     for side in ("one", "other"):
-        named = members.bounding(members.frame.toDF(f"{side}_rule", side))
-        rule_pairs = lookup(rule_pairs, named, [f"{side}_rule"], "inner")
-    return rule_pairs.where("one_rule != other_rule OR one.profile_id < other.profile_id").selectExpr(
+        pairs = lookup(pairs, copies.renamed(f"{side}_rule", side), [f"{side}_rule"], "inner")
+    return pairs.where("one_rule != other_rule OR one.profile_id < other.profile_id").selectExpr(
         "least(one.profile_id, other.profile_id) AS low_id",
         "greatest(one.profile_id, other.profile_id) AS high_id",
         "created_at",
@@ -113,72 +140,111 @@ def profile_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the incoming applications that each active profile matches and that it is given to.
+
+    A profile with no ``matched_cases`` is dead weight. One with fewer ``assigned_cases`` than that
+    is overshadowed by a longer rule, or by a copy of itself with a lower id.
+    """
+    published = read_table(spark, data_dir, "published_profiles")
+    active = release(published, newest_release(published))
+    book = RuleBook.of_published(active, FEATURES)
+    cells = application_cells(read_table(spark, data_dir, "arrivals"))
+    # The window holds one cell's matches, at most one per shape.
+    wins = F.col("rule") == F.min("rule").over(Window.partitionBy("path"))
+    per_rule = (
+        book.all_matches(cells)
+        .withColumn("won", F.when(wins, F.col("size")))
+        .groupBy("rule_key", F.col("rule.profile_id").alias("first_copy"))
+        .agg(F.sum("size").alias("matched"), F.sum("won").alias("won"))
+    )
+    return figures_per_profile(active, FEATURES, per_rule).selectExpr(
+        "profile_id",
+        "profile_type",
+        "zeroifnull(figures.matched) AS matched_cases",
+        "if(figures.first_copy = profile_id, zeroifnull(figures.won), 0) AS assigned_cases",
+    )
+
+
 def assignment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many applications each release moves between chance, risk and no profile.
 
-    Only matches are followed from set to set. Everything else stays inbetween, so that number is
-    what remains of the total.
+    All arrivals are held against every set, whenever they came in, so that only the rules differ.
+    Returns the ``cases`` and their share per release, ``old_type`` and ``new_type``.
     """
     published = read_table(spark, data_dir, "published_profiles")
     calendar = release_calendar(published)
-    cells = materialize(application_cells(spark, data_dir, "arrivals"), cases=F.sum("size"))
-    total = cells.totals["cases"] or 0
+    arrivals = read_table(spark, data_dir, "arrivals")
+    cells = materialize(application_cells(arrivals), cases=F.sum("size"))
+    total = F.lit(cells.totals["cases"] or 0)
+
     book = RuleBook.of_published(published, FEATURES, by=["created_at"])
-    matches = replace(book, by=()).all_matches(cells.frame).withColumnRenamed("rule", "state")
-    moves = (
-        _before_and_after(lookup(matches, calendar, ["created_at"], "inner"), ["path", "size"])
+    matches = book.across_sets().all_matches(cells.frame).withColumnRenamed("rule", "state")
+    matched_moves = (
+        before_and_after(lookup(matches, calendar, ["created_at"], "inner"), ["path", "size"])
         .groupBy("created_at", F.expr("old.profile_type AS old"), F.expr("new.profile_type AS new"))
         .agg(F.sum("size").alias("cases"))
-        .selectExpr("created_at", "stack(2, old, new, cases, NULL, NULL, -cases)")
     )
-    everyone = calendar.frame.where("release_number > 1").selectExpr("created_at", "NULL", "NULL", f"{total}L")
+    # Only matches are followed from set to set. Everyone starts as unmatched in both, and each
+    # move is taken off that count.
+    everyone = calendar.frame.where("release_number > 1").select("created_at", total.alias("cases"))
+    entries = "stack(2, old, new, cases, NULL, NULL, -cases) AS (old_type, new_type, cases)"
     return (
-        moves.union(everyone)
-        .toDF("created_at", "old_type", "new_type", "cases")
+        matched_moves.selectExpr("created_at", entries)
+        .unionByName(everyone, allowMissingColumns=True)
         .fillna(INBETWEEN)
         .groupBy("created_at", "old_type", "new_type")
         .agg(F.sum("cases").alias("cases"))
         .where("cases > 0")
-        .withColumn("case_share", F.try_divide("cases", F.lit(total)))
+        .withColumn("case_share", F.try_divide("cases", total))
+    )
+
+
+def candidate_set_impact(
+    spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
+) -> DataFrame:
+    """Try a build before publishing it: count the arrivals that it would give another type.
+
+    Returns the ``cases`` per ``active_type``, under the set in force, and ``candidate_type``, under
+    the profiles that these settings give on the case table. Nothing is stored.
+    """
+    cases = read_table(spark, data_dir, "applications")
+    profiles = find_profiles(cases, settings.without_sources())
+    columns = list(dict.fromkeys((*FEATURES, *settings.features)))
+    cells = application_cells(read_table(spark, data_dir, "arrivals"), columns)
+    in_candidate_order = values_at([columns.index(name) for name in settings.features])
+    typed = active_book(spark, data_dir).with_type(cells, "active_type")
+    return (
+        RuleBook.of_paths(profiles, ["profile_type"])
+        .with_type(typed.withColumn("path", in_candidate_order), "candidate_type")
+        .groupBy("active_type", "candidate_type")
+        .agg(F.sum("size").alias("cases"))
     )
 
 
 def recheck_active_profiles(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Measure every active profile on the current case table, to find those that no longer hold."""
+    """Measure every active profile on the current case table, to find those that no longer hold.
+
+    A profile is measured on all cases that it matches, whether or not another would win them.
+    ``type_now`` is ``too_small`` if they are fewer than a group needs.
+    """
     published = read_table(spark, data_dir, "published_profiles")
     active = release(published, newest_release(published))
-    book = RuleBook.of_published(active, settings.features)
     cases = read_table(spark, data_dir, "applications")
     per_rule = (
-        book.all_matches(count_cells(cases, settings.features, count_outcomes(settings)))
+        RuleBook.of_published(active, settings.features)
+        .all_matches(count_cells(cases, settings.features, count_outcomes(settings)))
         .groupBy("rule_key")
         .agg(*(F.sum(name).alias(name) for name in COUNTS))
     )
-    keys = with_rule_key(active, settings.features).select("profile_id", "rule_key")
-    measured = lookup(keys, materialize(per_rule), ["rule_key"])
     return (
-        active.selectExpr("profile_id", "profile_type AS published_type")
-        .join(measured, "profile_id", "left")
+        figures_per_profile(active, settings.features, per_rule)
+        .selectExpr("profile_id", "profile_type AS published_type", "figures.*")
         .fillna(0, list(COUNTS))
         .withColumns(Tally.named().summary(settings))
-        .withColumn("type_now", F.expr("coalesce(profile_type, 'too_small')"))
+        .withColumn("type_now", F.coalesce("profile_type", F.lit("too_small")))
         .select("profile_id", "published_type", "size", "hit_rate", "refusal_rate", "type_now")
-        .withColumn("still_holds", F.expr("type_now = published_type"))
-    )
-
-
-def _before_and_after(states: DataFrame, key: list[str]) -> DataFrame:
-    """Per release but the first and per ``key``, the least ``state`` in it and in the one before.
-
-    ``states`` has the columns of the release calendar. The two sides are ``new`` and ``old``.
-    """
-    as_new = "if(release_number > 1, created_at, NULL), NULL, state"
-    as_old = "next_created_at, state, NULL"
-    return (
-        states.selectExpr(*key, f"stack(2, {as_new}, {as_old}) AS (created_at, old, new)")
-        .where("created_at IS NOT NULL")
-        .groupBy("created_at", *key)
-        .agg(F.min("old").alias("old"), F.min("new").alias("new"))
+        .withColumn("still_holds", F.col("type_now") == F.col("published_type"))
     )

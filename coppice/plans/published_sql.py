@@ -3,7 +3,8 @@
 from coppice import sql_parts as sql
 
 _RULES = """rules AS (
-    SELECT *, list_sort(list_distinct([to_json([e.name, e.value])::VARCHAR FOR e IN features])) AS rule
+    SELECT *,
+        list_sort(list_distinct([to_json([e.name, e.value])::VARCHAR FOR e IN features])) AS rule
     FROM published_profiles
     QUALIFY row_number() OVER (PARTITION BY created_at, rule ORDER BY profile_id) = 1
 )"""
@@ -79,3 +80,18 @@ SELECT *, if(size < 25, 'too_small', {sql.STANDARD_TYPE}) AS type_now,
     type_now = published_type AS still_holds
 FROM measured
 """
+
+USAGE_PER_PROFILE = f"""
+WITH {sql.assigned("arrivals")}, matched AS (FROM matches JOIN incoming USING (full_path))
+SELECT profile_id, profile_type,
+    (SELECT count(*) FROM matched m WHERE m.profile_id = p.profile_id) AS matched_cases,
+    (SELECT count(*) FROM assigned a WHERE a.profile_id = p.profile_id) AS assigned_cases
+FROM published_profiles p WHERE {sql.ACTIVE}
+"""
+
+CANDIDATE_IMPACT = f"""
+WITH {sql.STANDARD_BUILD}, {sql.assigned("arrivals")},
+typed AS (SELECT 0 AS variant, full_path, profile_type AS active_type FROM assigned)
+SELECT active_type, profile_type AS candidate_type, count(*) AS cases
+FROM {sql.with_profile("typed")} GROUP BY ALL
+"""

@@ -1,34 +1,69 @@
-"""Jobs on the unpruned trees that earlier runs saved as parent links.
+"""Jobs on unpruned trees that are saved as parent links, many in one table.
 
-Apart from the audit and the child statistics, they only consider nodes that a root reaches.
+Links may dangle or loop. Apart from the audit and the child statistics, the jobs only consider
+nodes that a root reaches within their own tree.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import STANDARD
+from coppice.functions.paths import feature_types
+from coppice.operators.export import number_nodes, saved_form
 from coppice.operators.forest import Forest, broken_links
 from coppice.operators.joins import lookup
 from coppice.operators.running import with_position
-from coppice.settings import INBETWEEN
+from coppice.operators.tree import grow_tree
+from coppice.settings import INBETWEEN, MIN_DEPTH, ProfileSettings
 from coppice.sources.outputs import output_folder, save
 from coppice.sources.tables import read_table
 
 _NODE = ["tree_id", "node_id"]
 
 
+def save_grown_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ProfileSettings = STANDARD,
+) -> DataFrame:
+    """Save the unpruned tree of the case table as parent links, to prune it again without cases.
+
+    ``grown_tree`` has the layout of ``saved_trees``. Its ids follow on from those in that table, so
+    it can be appended to it.
+    """
+    saved = read_table(spark, data_dir, "saved_trees")
+    tree_id, first_id = saved.agg(*(F.zeroifnull(F.max(name)) + 1 for name in _NODE)).first()
+    cases = read_table(spark, data_dir, "applications")
+    numbered = number_nodes(grow_tree(cases, settings), feature_types(cases, settings.features))
+    tree = saved_form(numbered, settings.features, tree_id, first_id)
+    return save(output_folder(spark, output_dir) / "grown_tree", tree)
+
+
 def audit_saved_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the nodes that reach no root, and those that hold fewer cases than their children."""
+    """Check that saved trees really are trees with consistent counts.
+
+    Returns one row per node and ``fault``. An ``orphan`` lacks its parent, a ``loop`` node is its
+    own ancestor, and a ``detached`` node hangs below either. An ``overfull`` node holds fewer cases
+    than its children together.
+    """
     nodes = read_table(spark, data_dir, "saved_trees")
     child_cases = nodes.groupBy("tree_id", F.col("parent_id").alias("node_id")).agg(
-        F.expr("sum(CAST(total_count AS decimal(20,0))) AS child_cases")
+        F.sum(F.col("total_count").cast("decimal(20,0)")).alias("child_cases")
     )
-    overfull = nodes.join(child_cases, _NODE).where("child_cases > total_count")
-    return broken_links(nodes).union(overfull.selectExpr("node_id", "'overfull'", "tree_id"))
+    overfull = (
+        nodes.join(child_cases, _NODE)
+        .where("child_cases > total_count")
+        .select(*_NODE, F.lit("overfull").alias("fault"))
+    )
+    return broken_links(nodes).unionByName(overfull)
 
 
 def saved_tree_child_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each node's children. They are ``uniform`` if they add nothing to their parent."""
+    """Summarise the children of every parent: their number, cases and types.
+
+    They are ``uniform`` if all are leaves of the parent's own type, and so add nothing to it.
+    """
     nodes = read_table(spark, data_dir, "saved_trees")
     parents = nodes.selectExpr("tree_id", "parent_id AS node_id", "true AS is_parent").distinct()
     families = (
@@ -36,7 +71,7 @@ def saved_tree_child_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("tree_id", F.col("parent_id").alias("node_id"))
         .agg(
             F.count("*").alias("children"),
-            F.expr("count_if(is_parent IS NULL) AS leaf_children"),
+            F.count_if(F.col("is_parent").isNull()).alias("leaf_children"),
             F.sum("total_count").alias("child_cases"),
             F.sort_array(F.collect_set("profile_type")).alias("child_types"),
         )
@@ -50,13 +85,15 @@ def saved_tree_child_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve parent links into each node's path from the root, with the size of its subtree."""
+    """Resolve parent links into each node's path from the root, with the size of its subtree.
+
+    ``node_path`` holds the ids from the root to the node, and ``value_path`` the feature values
+    below the root. ``leaves`` includes the node itself if it is one; ``descendants`` does not.
+    """
     forest = Forest.resolve(read_table(spark, data_dir, "saved_trees"), keep=["feature_value"])
     nodes = forest.nodes.frame
-    marked = forest.with_is_leaf(nodes).selectExpr(
-        "*", "1 AS descendants", "CAST(is_leaf AS int) AS leaves"
-    )
-    subtrees = forest.gather(marked, ["descendants", "leaves"], F.sum)
+    counts = {"descendants": F.lit(1), "leaves": F.col("is_leaf").cast("int")}
+    subtrees = forest.gather(forest.with_is_leaf(nodes).withColumns(counts), [*counts], F.sum)
     return (
         forest.trails(nodes, ["tree_id", "node_id", "feature_value"])
         .join(subtrees, "node_id", "left")
@@ -73,16 +110,24 @@ def saved_tree_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_inbetween_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip neutral ends until every branch ends in a chance or risk group, and nothing more."""
+    """Strip neutral ends until every branch ends in a chance or risk group, and nothing more.
+
+    Returns the nodes that remain: those that are not inbetween, and their ancestors. A tree that
+    is inbetween throughout vanishes.
+    """
     forest = Forest.resolve(read_table(spark, data_dir, "saved_trees"), keep=["profile_type"])
     remaining = forest.spanning(F.col("profile_type") != INBETWEEN)
     return remaining.select("node_id", "tree_id", "depth", "profile_type", "is_leaf")
 
 
 def filter_shallow_leaves(
-    spark: SparkSession, data_dir: str, min_depth: int = STANDARD.min_depth
+    spark: SparkSession, data_dir: str, min_depth: int = MIN_DEPTH
 ) -> DataFrame:
-    """Remove the leaves above ``min_depth`` and the branches left empty. A lone root stays."""
+    """Remove the leaves that rest on too few features, and the branches that are left empty.
+
+    Returns the nodes that remain: those at or below ``min_depth``, and their ancestors. A root that
+    never had children stays too.
+    """
     forest = Forest.resolve(read_table(spark, data_dir, "saved_trees"))
     top = forest.with_is_leaf(forest.nodes.frame.where("depth <= 1"))
     lone_roots = top.where(f"depth = 0 AND is_leaf AND depth < {min_depth}")
@@ -91,32 +136,37 @@ def filter_shallow_leaves(
 
 
 def prune_saved_trees(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    min_depth: int = STANDARD.min_depth,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_depth: int = MIN_DEPTH
 ) -> DataFrame:
     """Prune all saved trees with both rules, and tell what became of each node.
 
-    The nodes that remain are written unchanged to ``pruned_trees``.
+    Its ``fate`` is ``branch`` or ``leaf`` if it remains, ``neutral`` if it is removed and
+    inbetween, and otherwise ``merged``. The nodes that remain, shallow leaves included, are written
+    unchanged to ``pruned_trees``.
     """
     saved = read_table(spark, data_dir, "saved_trees")
     forest = Forest.resolve(saved, keep=["profile_type"])
-    nodes = forest.prune(min_depth)
-    remaining = forest.nodes.bounding(nodes.where("remains").select("node_id"))
+    nodes = forest.with_fates(min_depth)
+    remaining = forest.nodes.derive(nodes.where("remains").select("node_id"))
     pruned = saved.join(remaining.join_side, "node_id", "left_semi")
     save(output_folder(spark, output_dir) / "pruned_trees", pruned)
-    fate = "CASE WHEN NOT remains THEN fate WHEN has_children THEN 'branch' ELSE 'leaf' END"
-    return nodes.selectExpr("node_id", "tree_id", "depth", f"{fate} AS fate")
+
+    standing = F.when(F.col("has_children"), "branch").otherwise("leaf")
+    fate = F.when(F.col("remains"), standing).otherwise(F.col("fate"))
+    return nodes.select("node_id", "tree_id", "depth", fate.alias("fate"))
 
 
 def export_saved_tree_profiles(
-    spark: SparkSession, data_dir: str, min_depth: int = STANDARD.min_depth
+    spark: SparkSession, data_dir: str, min_depth: int = MIN_DEPTH
 ) -> DataFrame:
-    """Turn every saved tree into its numbered profiles, with the rule read off each one's path."""
+    """Turn every saved tree into its numbered profiles, with the rule read off each one's path.
+
+    ``profile_index`` counts from 0 within a tree, in the order in which the nodes were added. The
+    statistics are the leaf's own, with percentages turned into fractions.
+    """
     saved = read_table(spark, data_dir, "saved_trees")
     forest = Forest.resolve(saved, keep=["profile_type", "feature", "feature_value"])
-    leaves = forest.prune(min_depth).where("fate = 'profile'")
+    leaves = forest.with_fates(min_depth).where("fate = 'profile'")
     profiles = forest.trails(leaves, ["feature", "feature_value"]).join(saved, "node_id")
     return with_position(profiles, "profile_index", ["node_id"], by=["tree_id"]).selectExpr(
         "node_id",
@@ -132,22 +182,24 @@ def export_saved_tree_profiles(
     )
 
 
-def absorbed_nodes(
-    spark: SparkSession, data_dir: str, min_depth: int = STANDARD.min_depth
-) -> DataFrame:
+def absorbed_nodes(spark: SparkSession, data_dir: str, min_depth: int = MIN_DEPTH) -> DataFrame:
     """Trace each pruned node to the nearest remaining ancestor, and give its cases' final type.
 
-    The cases only keep a profile if that ancestor is one. Under a branch they become inbetween.
+    The cases only keep a profile if that ancestor is one. Under a branch, or in a tree that
+    vanishes altogether, they become inbetween.
     """
     forest = Forest.resolve(read_table(spark, data_dir, "saved_trees"), keep=["profile_type"])
+    remains = F.col("remains")
     # Cutting the link above every remaining node makes it the root of all that it absorbs.
-    cut = forest.prune(min_depth).withColumn("parent_id", F.expr("if(remains, NULL, parent_id)"))
+    cut = forest.with_fates(min_depth).withColumn("parent_id", F.when(~remains, F.col("parent_id")))
     pieces = Forest.resolve(cut, keep=["profile_type", "remains", "fate"]).nodes
-    absorbers = pieces.frame.where("remains").selectExpr(
-        "root_id", "node_id AS absorbed_by", "if(fate = 'profile', profile_type, NULL) AS final_type"
+    absorbers = pieces.frame.where(remains).selectExpr(
+        "root_id",
+        "node_id AS absorbed_by",
+        "if(fate = 'profile', profile_type, NULL) AS final_type",
     )
     return (
-        lookup(pieces.frame.where("NOT remains"), pieces.bounding(absorbers), ["root_id"])
+        lookup(pieces.frame.where(~remains), pieces.derive(absorbers), ["root_id"])
         .fillna(INBETWEEN, "final_type")
         .selectExpr(
             "node_id",

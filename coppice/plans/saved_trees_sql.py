@@ -1,5 +1,8 @@
 """What the jobs in ``coppice.plans.saved_trees`` return, in DuckDB SQL."""
 
+from coppice import sql_parts as sql
+from coppice.plans.trees_sql import NODE_NUMBERS, TREE_NODES
+
 # ``reached``: the nodes below a root, with their paths. ``lineage``: each with all at or above it.
 _REACHED = """reached AS (
     SELECT *, 0 AS depth, [node_id] AS node_path,
@@ -115,3 +118,15 @@ SELECT node_id, tree_id, above AS absorbed_by, levels_up,
     coalesce(leaf_type, 'inbetween') AS final_type, final_type != profile_type AS type_changed
 FROM reached ANTI JOIN remaining USING (node_id) LEFT JOIN nearest USING (node_id)
 """
+
+GROWN_TREE = f"""
+WITH free_ids AS (
+    SELECT coalesce(max(tree_id), 0) + 1 AS tree_id, coalesce(max(node_id), 0) + 1 AS root_id
+    FROM saved_trees
+)
+SELECT root_id + node_number AS node_id, tree_id, root_id + parent_number AS parent_id,
+    {sql.FEATURE_NAMES}[depth] AS feature, path[depth] AS feature_value, profile_type,
+    size AS total_count, 100 * hit_rate AS hit_percentage,
+    100 * refusal_rate AS refusal_percentage, source_counts AS hit_counts
+FROM ({TREE_NODES}) JOIN ({NODE_NUMBERS}) USING (path, depth), free_ids
+"""

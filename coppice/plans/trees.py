@@ -1,4 +1,8 @@
-"""Views of the outcome tree of the case table."""
+"""Views of the outcome tree of the case table.
+
+A node is a large enough group of cases that share their first few features. Its ``path`` lists
+those values as text, and the root, which stands for all cases, has an empty path.
+"""
 
 from dataclasses import replace
 
@@ -7,19 +11,26 @@ from pyspark.sql import functions as F
 
 from coppice.defaults import STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes
-from coppice.functions.paths import ancestor_paths, feature_path, feature_types, parent_path
+from coppice.functions.paths import (
+    feature_path,
+    feature_types,
+    name_at,
+    own_and_ancestor_paths,
+    parent_path,
+)
 from coppice.operators.banding import band, quantile_cuts
 from coppice.operators.export import draw_nodes, hash_nodes, number_nodes
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 from coppice.operators.matching import RuleBook
-from coppice.operators.pruning import prune
+from coppice.operators.pruning import with_fates
 from coppice.operators.tree import count_cells, count_groups, grow_tree, roll_up
 from coppice.settings import ProfileSettings
 from coppice.sources.outputs import output_folder, save
 from coppice.sources.tables import read_table, row_identity
 
 _BANDED = replace(STANDARD, features=("purpose", "band", "office", "sponsored"))
+_ROOT_CAPTION = "All applications"
 # 2^13 registers give a standard error near 1%, and small groups are counted almost exactly.
 _SKETCH_BITS = 13
 
@@ -32,7 +43,8 @@ def tree_nodes(
 ) -> DataFrame:
     """Grow the unpruned tree: size, rates, source counts and type of every large enough group.
 
-    The nodes are written to ``tree_nodes`` together with the ``parameter_set`` that was used.
+    A case with an unknown outcome counts towards the size but not towards that rate. The root has
+    only a size. The nodes are written to ``tree_nodes`` with the ``parameter_set`` that was used.
     """
     nodes = grow_tree(read_table(spark, data_dir, "applications"), settings).selectExpr(
         "path",
@@ -51,7 +63,10 @@ def tree_nodes(
 def tree_node_numbers(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Number the nodes layer by layer and link each to its parent, which gives an edge list."""
+    """Number the nodes layer by layer and link each to its parent, which gives an edge list.
+
+    The root is number 0. Within a layer, nodes are ordered by their feature values, nulls first.
+    """
     cases = read_table(spark, data_dir, "applications")
     numbered = number_nodes(_sized_nodes(cases, settings), feature_types(cases, settings.features))
     return numbered.select("path", "depth", "node_number", "layer_position", "parent_number")
@@ -60,7 +75,10 @@ def tree_node_numbers(
 def tree_node_hashes(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Give each node and its parent an identifier by which it can be followed across runs."""
+    """Give each node and its parent an identifier by which it can be followed across runs.
+
+    Unlike a node's number, its hash depends on nothing but its own feature names and values.
+    """
     cases = read_table(spark, data_dir, "applications")
     hashed = hash_nodes(_sized_nodes(cases, settings), feature_types(cases, settings.features))
     return hashed.select("path", "node_hash", "parent_hash")
@@ -72,11 +90,12 @@ def tree_drawing(
     output_dir: str | None = None,
     settings: ProfileSettings = STANDARD,
 ) -> DataFrame:
-    """Write labelled, coloured ``drawing_nodes`` and ``drawing_edges`` for any drawing tool."""
-    cases = read_table(spark, data_dir, "applications")
-    nodes = grow_tree(cases, settings).drop("source_counts")
-    drawn = draw_nodes(number_nodes(nodes, feature_types(cases, settings.features)), "All applications")
+    """Write labelled, coloured ``drawing_nodes`` and ``drawing_edges`` for any drawing tool.
 
+    A node and the edge that leads to it have the colour of its type. Its label shows its number,
+    value, rates and size. Returns the nodes.
+    """
+    drawn = draw_nodes(_numbered_tree(spark, data_dir, settings), _ROOT_CAPTION)
     folder = output_folder(spark, output_dir)
     stored = save(folder / "drawing_nodes", drawn)
     edges = stored.where("parent_number IS NOT NULL")
@@ -84,26 +103,42 @@ def tree_drawing(
     return stored
 
 
+def pruned_tree_drawing(
+    spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
+) -> DataFrame:
+    """Draw only the final tree: the profiles and the branches that lead to them.
+
+    Nodes keep the numbers and labels of ``tree_drawing``, so the two pictures can be compared.
+    """
+    nodes = with_fates(_numbered_tree(spark, data_dir, settings), settings.min_depth)
+    return draw_nodes(nodes.where("fate IN ('branch', 'profile')"), _ROOT_CAPTION)
+
+
 def undersized_groups(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Show at which nodes the minimum group size cuts the tree, and what falls off there."""
+    """Show at which nodes the minimum group size cuts the tree, and what falls off there.
+
+    A node's cases are split by the ``next_feature``, and pieces that are too small are cut. Returns
+    the nodes that lose any, with the number of pieces, cases and hits that they lose.
+    """
     cases = read_table(spark, data_dir, "applications")
     cells = count_cells(cases, settings.features, count_outcomes(settings))
-    is_cut = f"size < {settings.min_group_size}"
-    # A node's pieces add up to the node, so they also tell whether it is one.
+    is_cut = F.col("size") < settings.min_group_size
+    # A group's pieces add up to the group, so they also tell whether it is a node.
+    is_node = (F.col("all_rows") >= settings.min_group_size) | (F.size("path") == 0)
     return (
         roll_up(cells, settings.all_depths[1:])
         .groupBy(parent_path().alias("path"))
         .agg(
-            F.sum("size").alias("node_size"),
-            F.expr(f"count_if(NOT {is_cut}) AS kept_groups"),
-            F.expr(f"count_if({is_cut}) AS cut_groups"),
-            F.expr(f"sum(size) FILTER (WHERE {is_cut}) AS cut_rows"),
-            F.expr(f"sum(hits) FILTER (WHERE {is_cut}) AS cut_hits"),
+            F.sum("size").alias("all_rows"),
+            F.count_if(~is_cut).alias("kept_groups"),
+            F.count_if(is_cut).alias("cut_groups"),
+            F.sum(F.when(is_cut, F.col("size"))).alias("cut_rows"),
+            F.sum(F.when(is_cut, F.col("hits"))).alias("cut_hits"),
         )
-        .where(f"cut_groups > 0 AND (node_size >= {settings.min_group_size} OR size(path) = 0)")
-        .withColumn("next_feature", F.lit(list(settings.features))[F.size("path")])
+        .where(is_node & (F.col("cut_groups") > 0))
+        .withColumn("next_feature", name_at(settings.features, F.size("path")))
         .select("path", "next_feature", "kept_groups", "cut_groups", "cut_rows", "cut_hits")
     )
 
@@ -111,17 +146,24 @@ def undersized_groups(
 def tree_node_fates(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Tell for every node below the root what pruning and the depth filter do with it."""
+    """Tell for every node below the root what pruning and the depth filter do with it.
+
+    Its ``fate`` is ``profile``, ``branch`` above a profile, ``neutral`` or ``merged`` if pruning
+    removes it, by whether it is inbetween, or ``shallow`` if only the depth filter does.
+    """
     cases = read_table(spark, data_dir, "applications")
     columns = ("path", "depth", "size", "hit_rate", "refusal_rate", "profile_type")
     nodes = grow_tree(cases, settings, settings.all_depths[1:]).select(*columns)
-    return prune(nodes, settings.min_depth).select(*columns, "fate")
+    return with_fates(nodes, settings.min_depth).select(*columns, "fate")
 
 
 def pruning_summary(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Count the nodes of each layer by their type and by what became of them."""
+    """Report how many nodes each layer of a build had, and what became of them.
+
+    Counts the nodes of ``tree_node_fates``, and their cases, per depth, type and fate.
+    """
     return (
         tree_node_fates(spark, data_dir, settings)
         .groupBy("depth", "profile_type", "fate")
@@ -139,7 +181,8 @@ def banded_feature_tree(
 ) -> DataFrame:
     """Cut a numeric column into equally filled bands, and grow a tree with the feature ``band``.
 
-    ``banded_tree`` stores the ``cut_points`` with the nodes, so later cases get the same bands.
+    The tree only takes categories, so this is how a number gets into it. ``banded_tree`` stores the
+    exact quantiles as ``cut_points`` with the nodes, so that later cases get the same bands.
     """
     cases = read_table(spark, data_dir, "applications")
     cuts = quantile_cuts(cases, column, bands)
@@ -159,26 +202,30 @@ def shrunk_node_rates(
 ) -> DataFrame:
     """Steady the hit rates of small groups by pulling each node towards its parent.
 
-    A node counts as having ``prior_rows`` more cases at its parent's shrunk rate. Every node folds
-    the counts along its own path, so the layers need not wait for each other.
+    A node counts as having ``prior_rows`` more cases at its parent's ``shrunk_rate``. Every node
+    folds the counts along its own path, so the layers need not wait for each other.
     """
-    groups = count_groups(read_table(spark, data_dir, "applications"), settings, settings.all_depths)
-    nodes = materialize(groups.selectExpr("path AS step", "struct(depth, hit_known, hits) AS node"))
-    steps = nodes.frame.selectExpr("step AS path").withColumn(
-        "step", F.explode(F.array_append(ancestor_paths(), F.col("path")))
-    )
-    pull = f"(rate, node) -> (node.hits + {prior_rows} * rate) / (node.hit_known + {prior_rows})"
-    root_rate = "try_divide(trail[0].hits, trail[0].hit_known)"
-    return (
-        lookup(steps, nodes, ["step"], "inner")
+    cases = read_table(spark, data_dir, "applications")
+    counts = F.struct("depth", "hit_known", "hits").alias("node")
+    nodes = materialize(count_groups(cases, settings, settings.all_depths).select("path", counts))
+    steps = nodes.frame.select("path", F.explode(own_and_ancestor_paths()).alias("step"))
+    # A trail has one entry per layer.
+    trails = (
+        lookup(steps, nodes.renamed("step", "node"), ["step"], "inner")
         .groupBy("path")
         .agg(F.sort_array(F.collect_list("node")).alias("trail"))
-        .selectExpr(
-            "path",
-            "trail[size(path)].hit_known AS known_rows",
-            "trail[size(path)].hits AS hits",
-            f"aggregate(slice(trail, 2, size(path)), {root_rate}, {pull}) AS shrunk_rate",
-        )
+    )
+    root, own = F.element_at("trail", 1), F.element_at("trail", -1)
+    shrunk_rate = F.aggregate(
+        F.slice("trail", 2, F.size("path")),
+        F.try_divide(root.hits, root.hit_known),
+        lambda above, node: (node.hits + prior_rows * above) / (node.hit_known + prior_rows),
+    )
+    return trails.select(
+        "path",
+        own.hit_known.alias("known_rows"),
+        own.hits.alias("hits"),
+        shrunk_rate.alias("shrunk_rate"),
     )
 
 
@@ -193,11 +240,13 @@ def sampled_tree_preview(
 ) -> DataFrame:
     """Preview the top layers of the tree from a random sample of the rows, before a full build.
 
-    A row is drawn by a hash of its place in the files, so a rerun draws the same rows however the
-    files are split into tasks.
+    Groups with ``min_drawn`` rows in the sample are listed, with their estimated ``size``. A row is
+    drawn by a hash of its place in the files, so a rerun draws the same rows however the files are
+    split into tasks.
     """
-    lot = F.pmod(F.xxhash64(F.lit(seed), "application_id", row_identity()), F.lit(one_in))
-    drawn = read_table(spark, data_dir, "applications").withColumn("_lot", lot).where("_lot = 0")
+    cases = read_table(spark, data_dir, "applications")
+    lot = F.pmod(F.xxhash64(F.lit(seed), "application_id", row_identity(cases)), F.lit(one_in))
+    drawn = cases.withColumn("_lot", lot).where("_lot = 0")
     top = replace(settings, features=settings.features[:layers], min_group_size=min_drawn)
     return count_groups(drawn, top, top.all_depths[1:]).select(
         "path",
@@ -211,21 +260,28 @@ def sampled_tree_preview(
 def approx_node_applicants(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Estimate how many different people stand behind every node.
+    """Estimate how many different people stand behind every node, to within a few percent.
 
-    Each case enters one HyperLogLog sketch, that of its deepest node. Sketches are merged upwards.
+    A person may apply often, so a node can be large in cases and yet describe few people. Each case
+    enters one HyperLogLog sketch, that of its deepest node, and sketches are merged upwards.
     """
     cases = read_table(spark, data_dir, "applications")
-    book = RuleBook.of_paths(_sized_nodes(cases, settings).where("depth > 0"), ["depth"])
-    people = cases.select("applicant_id", feature_path(cases, settings.features).alias("path"))
-    own = (
-        book.best_match(people, "node")
-        .groupBy(F.expr("slice(path, 1, coalesce(node.depth, 0)) AS path"))
-        .agg(F.count("*").alias("size"), F.hll_sketch_agg("applicant_id", _SKETCH_BITS).alias("people"))
+    nodes = RuleBook.of_paths(_sized_nodes(cases, settings).where("depth > 0"), ["depth"])
+    people = cases.select(
+        "applicant_id",
+        feature_path(cases, settings.features).alias("path"),
+        # Telling copies apart lets the join spread a case that was loaded very many times.
+        row_identity(cases).alias("row"),
+    )
+    sketch = F.hll_sketch_agg("applicant_id", _SKETCH_BITS)
+    deepest = (
+        nodes.with_best(people, "node")
+        .groupBy(F.slice("path", 1, F.zeroifnull("node.depth")).alias("path"))
+        .agg(F.count("*").alias("size"), sketch.alias("people"))
     )
-    prefixes = "explode(transform(path, (value, place) -> slice(path, 1, place + 1))) AS path"
     return (
-        own.selectExpr(prefixes, "size", "people")
+        deepest.select(F.explode(own_and_ancestor_paths()).alias("path"), "size", "people")
+        .where(F.size("path") > 0)
         .groupBy("path")
         .agg(
             F.sum("size").alias("size"),
@@ -238,3 +294,9 @@ def _sized_nodes(cases: DataFrame, settings: ProfileSettings) -> DataFrame:
     """The tree without its outcomes."""
     cells = count_cells(cases, settings.features)
     return roll_up(cells, settings.all_depths, settings.min_group_size)
+
+
+def _numbered_tree(spark: SparkSession, data_dir: str, settings: ProfileSettings) -> DataFrame:
+    cases = read_table(spark, data_dir, "applications")
+    nodes = grow_tree(cases, settings.without_sources())
+    return number_nodes(nodes, feature_types(cases, settings.features))

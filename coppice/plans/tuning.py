@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from coppice.defaults import STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes, indicator
-from coppice.functions.paths import parent_path
-from coppice.operators.feature_orders import greedy_order, profiles_per_variant, reorder
+from coppice.functions.paths import name_at, parent_path
+from coppice.operators.feature_orders import profiles_per_variant, reorder
 from coppice.operators.frames import literal_rows, materialize
+from coppice.operators.greedy_order import greedy_order
 from coppice.operators.matching import RuleBook
 from coppice.operators.sweep import sweep
 from coppice.operators.tree import count_cells, count_groups
@@ -25,13 +26,17 @@ from coppice.sources.tables import read_table
 def threshold_grid(
     spark: SparkSession,
     data_dir: str,
-    chance_max_hits: Sequence[int] = (1, 2, 3),
-    chance_max_refusals: Sequence[int] = (5, 8),
-    risk_min_hits: Sequence[int] = (10, 12, 15),
+    chance_max_hits: Sequence[float] = (1, 2, 3),
+    chance_max_refusals: Sequence[float] = (5, 8),
+    risk_min_hits: Sequence[float] = (10, 12, 15),
     min_group_sizes: Sequence[int] = (25, 100),
     settings: ProfileSettings = STANDARD,
 ) -> DataFrame:
-    """Try every combination of thresholds and group size, and total the profiles of each."""
+    """Try every combination of thresholds and group size, to see what each would cover.
+
+    Returns one row per combination, with its number of chance and of risk profiles, the cases in
+    them and the hits among those.
+    """
     names = ("chance_max_hit", "chance_max_refusal", "risk_min_hit", "min_group_size")
     grid = list(product(chance_max_hits, chance_max_refusals, risk_min_hits, min_group_sizes))
     variants = [replace(settings, **dict(zip(names, values))) for values in grid]
@@ -46,27 +51,26 @@ def threshold_grid(
 def tune_risk_threshold(
     spark: SparkSession,
     data_dir: str,
-    capacities: Sequence[int] = (2, 5, 10, 20),
-    thresholds: Sequence[int] = range(3, 51),
+    capacities: Sequence[float] = (2, 5, 10, 20),
+    thresholds: Sequence[float] = range(3, 51),
     settings: ProfileSettings = STANDARD,
 ) -> DataFrame:
-    """Find the lowest risk threshold whose profiles hold at most each capacity's share of cases.
+    """Find the lowest risk threshold whose profiles fit each capacity for intensive handling.
 
-    Through pruning that share can rise with the threshold, so every threshold is tried.
+    A capacity is the percentage of all cases that risk profiles may hold. Through pruning their
+    share can rise with the threshold, so every threshold is tried. The figures are null for a
+    capacity that none fits.
     """
     thresholds = sorted(thresholds)
     variants = [replace(settings, risk_min_hit=threshold) for threshold in thresholds]
-    option = F.struct(
-        F.lit(thresholds)[F.col("variant")].alias("risk_min_hit"),
-        "risk_profiles",
-        "risk_rows",
-        "risk_hits",
-    )
+    threshold = F.get(F.lit(thresholds), "variant").alias("risk_min_hit")
+    option = F.struct(threshold, "risk_profiles", "risk_rows", "risk_hits")
+    fits = 100 * F.col("risk_rows") <= F.col("capacity") * F.col("all_rows")
     return (
         _totals_per_variant(read_table(spark, data_dir, "applications"), variants)
         .withColumn("capacity", F.explode(F.lit(list(capacities))))
         .groupBy("capacity")
-        .agg(F.min(F.when(F.expr("100 * risk_rows <= capacity * all_rows"), option)).alias("lowest"))
+        .agg(F.min(F.when(fits, option)).alias("lowest"))
         .select("capacity", "lowest.*")
     )
 
@@ -74,7 +78,11 @@ def tune_risk_threshold(
 def feature_ablation(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Rebuild the profiles without each feature in turn, and count the cases that change type."""
+    """Show whether each feature is needed, by rebuilding the profiles without it.
+
+    Returns one row per feature that is ``left_out``, with the totals of that build and the
+    ``changed_rows``, the cases whose type differs from the one that the full build gives them.
+    """
     features = settings.features
     orders = [tuple(name for name in features if name != left_out) for left_out in features]
     variants = dict(enumerate(replace(settings, features=order) for order in (*orders, features)))
@@ -83,36 +91,49 @@ def feature_ablation(
     profiles = profiles_per_variant(cells, features, variants)
     book = RuleBook.of_paths(profiles, ["profile_type", "size", "hits"], by=["variant"])
 
-    in_full = book.with_type(cells.selectExpr("path", "size", f"{len(orders)} AS variant"), "old_type")
-    reduced = reorder(in_full.drop("variant"), features, orders)
-    changed = (
+    # Only the cases with a profile in the full build are followed. Those that gain one are what
+    # remains of each build's total.
+    in_full = book.all_matches(cells.select("path", "size", F.lit(len(orders)).alias("variant")))
+    reduced = reorder(in_full.select("path", "size", "rule.profile_type"), features, orders)
+    size, new_type = F.col("size"), F.col("new_type")
+    followed = (
         book.with_type(reduced.withColumnRenamed("order_number", "variant"), "new_type")
         .groupBy("variant")
-        .agg(F.expr("sum(size) FILTER (WHERE old_type != new_type) AS changed_rows"))
+        .agg(
+            F.sum(F.when(new_type != F.col("profile_type"), size)).alias("lost_their_type"),
+            F.sum(F.when(new_type != INBETWEEN, size)).alias("still_typed"),
+        )
     )
+    gained_a_type = F.col("chance_rows") + F.col("risk_rows") - F.col("still_typed")
     totals = book.rules.frame.select("variant", "rule.*").groupBy("variant").agg(*_type_totals())
     names = ({"variant": number, "left_out": name} for number, name in enumerate(features))
     return (
         literal_rows(spark, names, "variant bigint, left_out string")
         .join(totals, "variant", "left")
-        .join(changed, "variant", "left")
+        .join(followed, "variant", "left")
         .fillna(0)
-        .drop("variant", "chance_hits")
+        .withColumn("changed_rows", F.col("lost_their_type") + gained_a_type)
+        .drop("variant", "chance_hits", "lost_their_type", "still_typed")
     )
 
 
 def source_ablation(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Rebuild the profiles as if each source had never reported, and count how the cases move."""
-    flags = [F.zeroifnull(F.sign(indicator(name)).cast("int")) for name in settings.source_columns]
-    has_one_source = (indicator(settings.hit_column) == 1) & (sum(flags) == 1)
+    """Show how much the profiles lean on each source, by rebuilding them without its reports.
+
+    A hit disappears if the source that is ``left_out`` was the only one to report it. Returns the
+    number of cases per source, ``old_type`` in the full build and ``new_type`` without the source.
+    """
+    reported = [F.zeroifnull(indicator(name)) > 0 for name in settings.source_columns]
+    source_count = sum(flag.cast("int") for flag in reported)
+    has_one_source = (indicator(settings.hit_column) == 1) & (source_count == 1)
     cases = read_table(spark, data_dir, "applications").withColumn("_one_source", has_one_source)
-    sole = {f"sole_{number}": flag for number, flag in enumerate(flags)}
-    counts = [F.count_if(F.col("_one_source") & (flag == 1)).alias(name) for name, flag in sole.items()]
+    sole_hits = {f"sole_{at}": F.col("_one_source") & flag for at, flag in enumerate(reported)}
+    counts = [F.count_if(is_sole).alias(name) for name, is_sole in sole_hits.items()]
 
     whole = Tally.named()
-    tallies = [whole, *(replace(whole, hits=whole.hits - F.col(name)) for name in sole)]
+    tallies = [whole, *(replace(whole, hits=whole.hits - F.col(name)) for name in sole_hits)]
     builds = sweep(
         count_groups(cases, settings, settings.all_depths, counts),
         [tally.profile_type(settings) for tally in tallies],
@@ -129,10 +150,10 @@ def source_ablation(
     )
     book = RuleBook.of_paths(builds.profiles, ["profile_type"], by=["variant"])
     before = book.with_type(stopping.withColumn("variant", F.lit(0)), "old_type")
-    each = before.withColumn("variant", F.expr(f"explode(sequence(1, {len(sole)}))"))
-    left_out = F.lit(list(settings.source_columns))[F.col("variant") - 1].alias("left_out")
+    per_source = before.withColumn("variant", F.explode(F.lit(list(range(1, len(tallies))))))
+    left_out = name_at(settings.source_columns, F.col("variant") - 1).alias("left_out")
     return (
-        book.with_type(each, "new_type")
+        book.with_type(per_source, "new_type")
         .groupBy(left_out, "old_type", "new_type")
         .agg(F.sum("size").alias("row_count"))
     )
@@ -141,11 +162,14 @@ def source_ablation(
 def greedy_feature_order(
     spark: SparkSession, data_dir: str, settings: ProfileSettings = STANDARD
 ) -> DataFrame:
-    """Propose a feature order by choosing, layer after layer, what best separates the hits."""
+    """Propose a feature order by choosing, layer after layer, what best separates the hits.
+
+    Returns one row per ``step``, with the ``feature`` chosen, the mean ``entropy`` of hits that is
+    left, in bits, and the number of ``cells`` that the cases are then divided over.
+    """
     known = read_table(spark, data_dir, "applications").dropna(subset=[settings.hit_column])
     cells = count_cells(known, settings.features, count_outcomes(settings))
-    stored = materialize(cells.select("path", "size", "hits")).frame
-    choices = greedy_order(stored, settings.features, settings.min_group_size)
+    choices = greedy_order(cells, settings.features, settings.min_group_size)
     steps = ({"step": step, **choice._asdict()} for step, choice in enumerate(choices, 1))
     return literal_rows(spark, steps, "step int, feature string, entropy double, cells bigint")
 
@@ -164,6 +188,10 @@ def _totals_per_variant(cases: DataFrame, variants: Sequence[ProfileSettings]) -
     widest = min(variants, key=lambda settings: settings.min_group_size)
     groups = count_groups(cases, widest, [0, *widest.profile_depths])
     tally = Tally.named()
-    builds = sweep(groups, [tally.profile_type(settings) for settings in variants], widest.min_depth)
-    all_rows = F.expr(f"sum(size) FILTER (WHERE profile_type = '{INBETWEEN}') AS all_rows")
-    return builds.profiles.union(builds.roots).groupBy("variant").agg(*_type_totals(), all_rows)
+    builds = sweep(groups, [tally.profile_type(each) for each in variants], widest.min_depth)
+    root_size = F.when(F.col("profile_type") == INBETWEEN, F.col("size"))
+    return (
+        builds.profiles.unionByName(builds.roots)
+        .groupBy("variant")
+        .agg(*_type_totals(), F.sum(root_size).alias("all_rows"))
+    )

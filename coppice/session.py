@@ -9,6 +9,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.coppice.maxBroadcastBytes"
 HOT_KEY_ROWS = "spark.coppice.hotKeyRows"
 
+_ONE_MACHINE = ("local", "local-cluster")
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,17 +20,21 @@ _RECOMMENDED = {
 
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with recommended settings. Every job gives the same result in any other session."""
+    """A session with recommended settings. The jobs give the same results in any other."""
     builder = SparkSession.builder.appName("coppice").config(map={**_RECOMMENDED, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, for checkpoints and unnamed outputs."""
+    """The folder that every executor can reach, for checkpoints and unnamed outputs.
+
+    A cluster must name it in ``spark.checkpoint.dir``. Only a session that runs on one machine
+    falls back on a temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in _ONE_MACHINE:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="coppice-")
     if context.getCheckpointDir() is None:

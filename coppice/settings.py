@@ -4,10 +4,14 @@ import json
 from dataclasses import dataclass, replace
 from typing import Self
 
+# The types of a group: favourable, unfavourable and neutral.
 CHANCE = "chance"
 RISK = "risk"
 INBETWEEN = "inbetween"
 
+# The number of features that a profile must name, unless a build says otherwise.
+MIN_DEPTH = 3
+
 _THRESHOLDS = ("chance_max_hit", "chance_max_refusal", "risk_min_hit")
 
 
@@ -19,9 +23,19 @@ class SettingsError(ValueError):
 class ProfileSettings:
     """How cases are grouped, and when a group becomes a profile.
 
-    Cases are split by each of ``features`` in turn, and a group needs ``min_group_size`` cases.
-    It is a *chance* group at or under both maxima, else a *risk* group at or over the minimum,
-    else *inbetween*. Thresholds are percentages. A profile names at least ``min_depth`` features.
+    A group is a *chance* group at or under both maxima, else a *risk* group at or over the
+    minimum, else *inbetween*.
+
+    Attributes:
+        features: The text, integer or boolean columns that split the cases, from the root down.
+        chance_max_hit: The highest percentage of hits in a chance group.
+        chance_max_refusal: The highest percentage of refusals in a chance group.
+        risk_min_hit: The lowest percentage of hits in a risk group.
+        min_group_size: The number of cases that a group needs to be a node of the tree.
+        min_depth: The number of features that a profile must name.
+        hit_column: The boolean or 0/1 column that marks an incident after approval.
+        refusal_column: The boolean or 0/1 column that marks a refusal.
+        source_columns: Such columns per source of hits. They are counted but decide nothing.
     """
 
     features: tuple[str, ...]
@@ -29,7 +43,7 @@ class ProfileSettings:
     chance_max_refusal: float
     risk_min_hit: float
     min_group_size: int
-    min_depth: int = 3
+    min_depth: int = MIN_DEPTH
     hit_column: str = "hit"
     refusal_column: str = "refused"
     source_columns: tuple[str, ...] = ()

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.operators.fingerprint import content_version
-from coppice.sources.folders import Folder
-from coppice.sources.tables import catalog_name, open_table, written_table
+from coppice.sources.tables import catalog_name, has_table, open_table, written_table
 
 # Datasets whose commit history is not in the table ``NAME_versions``.
 _HISTORY_TABLES = {"applications": "dataset_versions"}
@@ -14,7 +13,7 @@ _HISTORY_TABLES = {"applications": "dataset_versions"}
 def newest_version(history: DataFrame) -> int | None:
     """The greatest ``version`` in a commit history, or None if it is empty."""
     newest = history.select("version").orderBy(F.desc("version")).first()
-    return newest and newest.version
+    return newest.version if newest else None
 
 
 def dataset_version(spark: SparkSession, data_dir: str, dataset: str) -> int | None:
@@ -23,16 +22,14 @@ def dataset_version(spark: SparkSession, data_dir: str, dataset: str) -> int | N
     A Delta table, or one that a job wrote, knows its own version. Any other has it in its history
     table. A dataset without one is identified by a number derived from its content.
     """
-    history = _HISTORY_TABLES.get(dataset, f"{dataset}_versions")
     if table := catalog_name(data_dir, dataset):
         if _provider(spark, table) == "delta":
             return newest_version(spark.sql(f"DESCRIBE HISTORY {table}"))
-        has_history = spark.catalog.tableExists(catalog_name(data_dir, history))
     elif written := written_table(spark, data_dir, dataset):
         return written.latest_version()
-    else:
-        has_history = Folder(spark, f"{data_dir}/{history}.parquet").exists()
-    if has_history:
+
+    history = _HISTORY_TABLES.get(dataset, f"{dataset}_versions")
+    if has_table(spark, data_dir, history):
         return newest_version(open_table(spark, data_dir, history))
     return content_version(open_table(spark, data_dir, dataset))
 

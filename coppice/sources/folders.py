@@ -7,7 +7,6 @@ needs a file system that renames atomically. No existing folder is overwritten o
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +46,8 @@ class Folder:
 
     def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``frame`` as the new subfolder ``name``."""
-        self.publish_with(name, partial(frame.write.parquet, partitionBy=list(partition_by) or None))
+        writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
+        self.publish_with(name, writer.parquet)
 
     def publish_with(self, name: str, write: Callable[[str], None]) -> None:
         """Make the new subfolder ``name`` from what ``write`` puts at the location it is given."""

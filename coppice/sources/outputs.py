@@ -69,8 +69,9 @@ class VersionedTable:
         untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
         if version > base + 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(CHANGE_VERSION))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return untouched.union(changes.where(f"{DELETED} IS NOT TRUE").select(*rows.columns))
+            ranked = changes.withColumn("_age", F.row_number().over(newest_first))
+            changes = ranked.where("_age = 1")
+        return untouched.unionByName(changes.where(f"{DELETED} IS NOT TRUE").select(*rows.columns))
 
     def changes(self, after: int, up_to: int) -> DataFrame:
         """The rows upserted in a range of versions, with ``DELETED`` and ``CHANGE_VERSION``."""

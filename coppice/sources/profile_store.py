@@ -37,9 +37,12 @@ class ProfileStore:
             "USING parquet PARTITIONED BY (set_key) LOCATION {location}",
             location=location,
         )
-        if folder.names():
+        if not self.is_empty():
             self._register_sets()
 
+    def is_empty(self) -> bool:
+        return not any(name.startswith("set_key=") for name in self.folder.names())
+
     def has(self, key: str) -> bool:
         return (self.folder / f"set_key={key}").exists()
 

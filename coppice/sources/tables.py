@@ -4,9 +4,11 @@
 a table may also be one that another job wrote there, and ``data_dir`` may be ``catalog:DATABASE``.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coppice.functions.paths import quoted
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import VersionedTable
 from coppice.sources.schemas import TABLES, as_ddl, check_layout
@@ -26,6 +28,14 @@ def written_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTab
     return table if table.versions() else None
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``open_table`` would find a table of this name."""
+    if in_catalog := catalog_name(data_dir, name):
+        return spark.catalog.tableExists(in_catalog)
+    is_plain = Folder(spark, f"{data_dir}/{name}.parquet").exists()
+    return is_plain or written_table(spark, data_dir, name) is not None
+
+
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any table, with the columns it happens to have."""
     if in_catalog := catalog_name(data_dir, name):
@@ -55,6 +65,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def row_identity() -> Column:
-    """A hash of where a row lies in its table's files. It tells copies apart and survives retries."""
-    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
+def read_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """What the stream of a declared table holds so far. Its folder may still be empty."""
+    return spark.read.schema(as_ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+
+
+def row_identity(table: DataFrame) -> Column:
+    """A hash that tells the rows of a table apart, and is the same when a task is retried.
+
+    It comes from a row's place in its file, so even copies differ. The rows of a view, or of a
+    table with upserts, have no such place and are told apart by their content.
+    """
+    try:
+        place = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.xxhash64(*map(quoted, table.columns))
+    return F.xxhash64(place["file_name"], place["row_index"])

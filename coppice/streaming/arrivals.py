@@ -1,8 +1,11 @@
 """Streams that attach profiles to applications as they come in.
 
-The set that is active when a stream starts is used until it is started again.
+They match as ``assign_profiles`` does. The set that is active when a stream starts is used until it
+is started again.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +15,23 @@ from coppice.operators.matching import assign
 from coppice.plans.inputs import active_book
 from coppice.sources.outputs import output_folder
 from coppice.sources.tables import stream_table
+from coppice.streaming.deliveries import first_deliveries
 from coppice.streaming.runner import CATCH_UP, Pace, append_to, run, upsert_into
 
 
 def assign_profiles_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append each arriving application, once, to ``streamed_assignments`` with its profile."""
-    assignments = (
-        _assigned_arrivals(spark, data_dir, pace)
-        .select("application_id", "submitted_at", "profile_id", "profile_type")
-        .dropDuplicates(["application_id"])
+    """Attach the active profile to each application as it comes in, exactly once.
+
+    Applications are appended to ``streamed_assignments``. Neither a repeated delivery nor a restart
+    doubles one, and none is dropped for being late.
+    """
+    assigned = _assigned_arrivals(spark, data_dir, pace).select(
+        "application_id", "submitted_at", "profile_id", "profile_type"
     )
     folder = output_folder(spark, output_dir) / "streamed_assignments"
-    return run(spark, pace, append_to(folder, assignments))
+    return run(spark, pace, append_to(folder, first_deliveries(assigned, "application_id")))
 
 
 def stream_daily_type_counts(
@@ -35,14 +41,22 @@ def stream_daily_type_counts(
     pace: Pace = CATCH_UP,
     late_after_days: int = 7,
 ) -> DataFrame:
-    """Keep ``daily_type_counts`` current by date of submission, with late receipts counted apart."""
-    is_late = f"received_at > submitted_at + INTERVAL {late_after_days} DAYS AS is_late"
+    """Keep the number of applications per date of submission and profile type current.
+
+    An application that is received more than ``late_after_days`` after its submission still counts
+    for its date in ``daily_type_counts``, but as ``late`` rather than ``on_time``.
+    """
+    deadline = F.col("submitted_at") + timedelta(days=late_after_days)
+    assigned = _assigned_arrivals(spark, data_dir, pace).select(
+        "application_id",
+        F.to_date("submitted_at").alias("submit_date"),
+        "profile_type",
+        (F.col("received_at") > deadline).alias("is_late"),
+    )
     counts = (
-        _assigned_arrivals(spark, data_dir, pace)
-        .selectExpr("application_id", "to_date(submitted_at) AS submit_date", "profile_type", is_late)
-        .dropDuplicates(["application_id"])
+        first_deliveries(assigned, "application_id")
         .groupBy("submit_date", "profile_type")
-        .agg(F.expr("count_if(NOT is_late) AS on_time"), F.expr("count_if(is_late) AS late"))
+        .agg(F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late"))
     )
     folder = output_folder(spark, output_dir) / "daily_type_counts"
     return run(spark, pace, upsert_into(folder, counts, ["submit_date", "profile_type"]))
@@ -53,7 +67,9 @@ def stream_application_status(
 ) -> DataFrame:
     """Keep one row per application in ``application_status``, with its profile and last decision.
 
-    Both streams feed one aggregate of fixed size per application, so either may come first.
+    The ``status`` is ``open`` without a decision, and otherwise the outcome of the one that was
+    made last, whenever it was recorded. Arrivals and decisions feed one aggregate of fixed size per
+    application, so either may come first.
     """
     arrivals = _assigned_arrivals(spark, data_dir, pace).select("application_id", "profile_type")
     decisions = stream_table(spark, data_dir, "decisions", pace.files_per_batch).select(
@@ -84,21 +100,24 @@ def stream_application_status(
 def stream_intake_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Take raw messages to ``intake_assignments``, where an application's newest message counts.
+    """Take raw messages from the queue to current assignments in ``intake_assignments``.
 
-    Unreadable messages go to ``unreadable_messages`` with their reason.
+    Messages are parsed as in ``ingest_intake_messages``. If an application is sent again, its
+    newest readable message decides the profile, in whichever order they come. Unreadable messages
+    go to ``unreadable_messages`` with their reason.
     """
-    messages = parse_messages(stream_table(spark, data_dir, "intake_messages", pace.files_per_batch))
-    unreadable = messages.where("problem IS NOT NULL").selectExpr(
-        "message_id", "received_at", "payload", "problem AS reason"
-    )
+    raw = stream_table(spark, data_dir, "intake_messages", pace.files_per_batch)
+    messages = parse_messages(raw)
+    unreadable = messages.where("problem IS NOT NULL").selectExpr(*raw.columns, "problem AS reason")
     newest = F.max(F.struct("received_at", "message_id", "profile_id", "profile_type"))
     assignments = (
         assign(messages.where("problem IS NULL"), active_book(spark, data_dir), FEATURES)
         .groupBy("application_id")
-        .agg(newest.alias("newest"), F.count("*").alias("messages"))
-        .select(
-            "application_id", "newest.message_id", "messages", "newest.profile_id", "newest.profile_type"
+        .agg(
+            newest["message_id"].alias("message_id"),
+            F.count("*").alias("messages"),
+            newest["profile_id"].alias("profile_id"),
+            newest["profile_type"].alias("profile_type"),
         )
     )
     folder = output_folder(spark, output_dir)

@@ -1,5 +1,7 @@
 """Streams that keep track of outcomes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from coppice.defaults import HISTORY_DAYS, STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes
 from coppice.functions.paths import feature_path
 from coppice.operators.frames import materialize
-from coppice.operators.joins import hot_keys, lookup, with_salt_count
+from coppice.operators.joins import lookup
 from coppice.operators.linkage import from_listed_sources
 from coppice.plans.inputs import once_each
 from coppice.settings import ProfileSettings
-from coppice.sources.folders import Folder
 from coppice.sources.outputs import output_folder
-from coppice.sources.tables import read_table, stream_table
+from coppice.sources.tables import read_backlog, read_table, stream_table
+from coppice.streaming.deliveries import first_deliveries
+from coppice.streaming.lanes import Side, join_in_lanes
 from coppice.streaming.runner import CATCH_UP, Pace, append_to, run, upsert_into
 
 
@@ -24,15 +27,16 @@ def stream_tree_nodes(
     pace: Pace = CATCH_UP,
     settings: ProfileSettings = STANDARD,
 ) -> DataFrame:
-    """Keep ``streamed_tree_nodes`` current while cases are loaded.
+    """Keep the outcome tree in ``streamed_tree_nodes`` current while cases are loaded.
 
-    The state counts every group. A group enters the table once it is large enough.
+    The state counts every group from its first case. A group enters the table once it is large
+    enough, and changes type as evidence grows. The table agrees with ``tree_nodes`` below the root.
     """
     cases = stream_table(spark, data_dir, "applications", pace.files_per_batch)
     nodes = (
         cases.withColumn("path", feature_path(cases, settings.features))
         .withColumn("depth", F.explode(F.lit(list(settings.all_depths[1:]))))
-        .groupBy(F.expr("slice(path, 1, depth) AS path"))
+        .groupBy(F.slice("path", 1, F.col("depth")).alias("path"))
         .agg(*count_outcomes(settings))
         .where(F.col("size") >= settings.min_group_size)
         .withColumns(Tally.named().summary(settings))
@@ -47,55 +51,41 @@ def stream_hits_after_approval(
 ) -> DataFrame:
     """Append to ``approval_hits`` each incident within five years after an approval of that person.
 
-    A pair is written as soon as both halves are known, in whichever order they came. The state of
-    a person with very many approvals or reports is spread over a grid of lanes: an approval takes
-    one row of the grid and a report one column, so that each pair meets in exactly one lane.
+    Decisions and hit reports are both streams. A pair is written once, as soon as both halves are
+    known, in whichever order they came. An approval counts even if it is revised later.
     """
+    approvals, reports = _approvals(spark, data_dir, pace), _reports(spark, data_dir, pace)
     folder = output_folder(spark, output_dir) / "approval_hits"
-    arrivals = read_table(spark, data_dir, "arrivals").where("applicant_id IS NOT NULL")
-    applicants = materialize(once_each(arrivals, "applicant_id"))
-
-    def approvals_in(decisions: DataFrame) -> DataFrame:
-        approved = decisions.where("outcome = 'approved'").drop("outcome", "recorded_at")
-        return lookup(approved, applicants, ["application_id"], "inner")
-
-    approvals = approvals_in(stream_table(spark, data_dir, "decisions", pace.files_per_batch))
-    reports = (
-        from_listed_sources(
-            stream_table(spark, data_dir, "hit_reports", pace.files_per_batch),
-            read_table(spark, data_dir, "hit_sources"),
-        )
-        .select("hit_id", "applicant_id", "source", "occurred_at")
-        .dropDuplicates(["hit_id"])
-    )
-    lanes = folder / "_lanes"
-    if not (lanes / "decision_id").exists():
-        _store_lanes(lanes, "decision_id", approvals_in(read_table(spark, data_dir, "decisions")))
-    if not (lanes / "hit_id").exists():
-        _store_lanes(lanes, "hit_id", read_table(spark, data_dir, "hit_reports"))
-
+    occurred_at, decided_at = F.col("occurred_at"), F.col("decided_at")
     pairs = (
-        _in_lanes(approvals, lanes, own="decision_id", other="hit_id")
-        .join(
-            _in_lanes(reports, lanes, own="hit_id", other="decision_id"),
-            ["applicant_id", "decision_id_lane", "hit_id_lane"],
-        )
-        .where(f"occurred_at > decided_at AND occurred_at <= decided_at + INTERVAL {HISTORY_DAYS} DAYS")
+        join_in_lanes(approvals, reports, "applicant_id", folder / "_lanes")
+        .where((occurred_at > decided_at) & (occurred_at <= decided_at + timedelta(HISTORY_DAYS)))
         .select("decision_id", "hit_id", "application_id", "source", "decided_at", "occurred_at")
     )
     return run(spark, pace, append_to(folder, pairs))
 
 
-def _store_lanes(lanes: Folder, side: str, backlog: DataFrame) -> None:
-    """Fix who gets several lanes at the first start, because rows in the state cannot move."""
-    lanes.publish(side, hot_keys(backlog, ["applicant_id"]).frame)
+def _approvals(spark: SparkSession, data_dir: str, pace: Pace) -> Side:
+    """The approving decisions, each with the applicant that it is about."""
+    arrivals = read_table(spark, data_dir, "arrivals").where("applicant_id IS NOT NULL")
+    applicants = materialize(once_each(arrivals, "applicant_id"))
 
+    def approving(decisions: DataFrame) -> DataFrame:
+        return decisions.where("outcome = 'approved'").drop("outcome", "recorded_at")
 
-def _in_lanes(rows: DataFrame, lanes: Folder, own: str, other: str) -> DataFrame:
-    """Put each row in one of its own side's lanes, and copy it to all of the other side's."""
-    for side in (own, other):
-        counts = (lanes / side).read("key_hash bigint, salts bigint")
-        rows = with_salt_count(rows, counts, ["applicant_id"], f"{side}_lane")
-    return rows.withColumn(f"{own}_lane", F.expr(f"pmod(xxhash64({own}), {own}_lane)")).withColumn(
-        f"{other}_lane", F.expr(f"explode(sequence(0, {other}_lane - 1))")
+    stream = approving(stream_table(spark, data_dir, "decisions", pace.files_per_batch))
+    backlog = approving(read_backlog(spark, data_dir, "decisions"))
+    return Side(
+        lookup(stream, applicants, ["application_id"], "inner", backlog),
+        "decision_id",
+        lookup(backlog, applicants, ["application_id"], "inner"),
     )
+
+
+def _reports(spark: SparkSession, data_dir: str, pace: Pace) -> Side:
+    """The distinct reports from the sources that count."""
+    stream = stream_table(spark, data_dir, "hit_reports", pace.files_per_batch)
+    listed = from_listed_sources(stream, read_table(spark, data_dir, "hit_sources"))
+    reports = listed.select("hit_id", "applicant_id", "source", "occurred_at").dropna()
+    backlog = read_backlog(spark, data_dir, "hit_reports")
+    return Side(first_deliveries(reports, "hit_id"), "hit_id", backlog)

@@ -52,6 +52,7 @@ STATEMENTS = {
     trees.pruning_summary: trees_sql.PRUNING_SUMMARY,
     trees.banded_feature_tree: trees_sql.BANDED_TREE,
     trees.shrunk_node_rates: trees_sql.SHRUNK_RATES,
+    saved_trees.save_grown_tree: saved_trees_sql.GROWN_TREE,
     saved_trees.audit_saved_trees: saved_trees_sql.TREE_FAULTS,
     saved_trees.saved_tree_child_stats: saved_trees_sql.CHILD_STATISTICS,
     saved_trees.saved_tree_paths: saved_trees_sql.NODE_PATHS,
@@ -71,7 +72,9 @@ STATEMENTS = {
     published.profile_set_diff: published_sql.SET_DIFFERENCES,
     published.profile_lifetimes: published_sql.RULE_LIFETIMES,
     published.profile_overlaps: published_sql.OVERLAPPING_PROFILES,
+    published.profile_usage: published_sql.USAGE_PER_PROFILE,
     published.assignment_migration: published_sql.MIGRATIONS,
+    published.candidate_set_impact: published_sql.CANDIDATE_IMPACT,
     published.recheck_active_profiles: published_sql.RECHECKED_PROFILES,
     monitoring.profile_coverage: monitoring_sql.COVERAGE,
     monitoring.open_workload_by_day: monitoring_sql.OPEN_WORKLOAD,
@@ -79,6 +82,7 @@ STATEMENTS = {
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     follow_up.hits_after_approval: follow_up_sql.HITS_AFTER_APPROVAL,
     follow_up.realised_outcomes_by_type: follow_up_sql.REALISED_OUTCOMES,
+    follow_up.realised_outcomes_by_track: follow_up_sql.OUTCOMES_PER_TRACK,
     follow_up.hit_maturity_curve: follow_up_sql.HIT_MATURITY,
     follow_up.prior_five_year_rates: follow_up_sql.PRIOR_RATES,
     tuning.threshold_grid: tuning_sql.THRESHOLD_GRID,

@@ -40,7 +40,7 @@ def test_deep_trees_agree_with_brute_force(spark):
     sizes = forest.gather(everything, ["count"], F.sum)
     assert dict(sizes.collect()) == Counter(node for path in above.values() for node in path)
     types = {node["node_id"]: node["profile_type"] for node in nodes}
-    pruned = forest.prune(3).select("node_id", "fate")
+    pruned = forest.with_fates(3).select("node_id", "fate")
     assert dict(pruned.collect()) == brute_force.fates(parents, types, 3)
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from coppice import prune
+from coppice import with_fates
 from coppice.operators.sweep import sweep
 from tests import brute_force
 from tests.support import frame
@@ -67,7 +67,7 @@ def test_worked_examples(spark):
         for path, (kind, fate) in tree.items()
     ]
     schema = "tree string, path array<string>, depth int, profile_type string, expected string"
-    pruned = prune(frame(spark, rows, schema), 2, by=["tree"]).collect()
+    pruned = with_fates(frame(spark, rows, schema), 2, by=["tree"]).collect()
     assert len(pruned) == len(rows)
     assert [node for node in pruned if node.fate != node.expected] == []
 
@@ -81,7 +81,7 @@ def test_random_trees(spark):
         for path, fate in brute_force.path_fates(types, min_depth).items():
             expected[tree, path] = fate
     schema = "tree int, path array<string>, depth int, profile_type string, min_depth int"
-    pruned = prune(frame(spark, rows, schema), F.col("min_depth"), by=["tree"]).collect()
+    pruned = with_fates(frame(spark, rows, schema), F.col("min_depth"), by=["tree"]).collect()
     assert len(pruned) == len(rows)
     assert {(node.tree, tuple(node.path)): node.fate for node in pruned} == expected
 
