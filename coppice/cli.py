@@ -1,7 +1,7 @@
 """Run a job or report by name, like ``python -m coppice build-profiles DATA_DIR``.
 
-Every public function of ``(spark, data_dir)`` in the job modules is a command, and its other
-parameters are the command's options.
+Every public function of ``(spark, data_dir)`` in the job modules is a command. Its other parameters
+are the command's options, with one option per field for a settings object.
 """
 
 import argparse
@@ -63,19 +63,21 @@ def commands() -> dict[str, Job]:
         name.replace("_", "-"): job
         for module in _MODULES
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(job) and inspect.getmodule(job) is module and not name.startswith("_")
     }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Unusable settings or tables end it with a message and exit status 2."""
     parser = _parser()
     given = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
+    job = given["job"]
     try:
-        options = _options(given["job"], given)
-        result = given["job"](get_session(), given["data_dir"], **options)
-    except (SettingsError, SchemaError) as error:
+        options = {option.name: _value_of(option, given) for option in _options_of(job)}
+        result = job(get_session(), given["data_dir"], **options)
+    except (SettingsError, SchemaError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     if given["result_dir"]:
         result.write.parquet(given["result_dir"])
@@ -88,42 +90,49 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in commands().items():
         text = inspect.getdoc(job).replace("``", "")
-        command = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
+        command = subparsers.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables, or catalog:DATABASE")
-        command.add_argument("--result-dir", help="a new folder for the result, instead of a preview")
-        for parameter in _parameters(job):
-            if dataclasses.is_dataclass(parameter.default):
-                for field in dataclasses.fields(parameter.default):
-                    _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        command.add_argument("--result-dir", help="write the result to this new folder")
+        for option in _options_of(job):
+            _add_option(command, option.name, option.annotation, option.default)
     return parser
 
 
+def _options_of(job: Job) -> list[inspect.Parameter]:
+    """The parameters after ``spark`` and ``data_dir``."""
+    return list(inspect.signature(job).parameters.values())[2:]
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
-    container = typing.get_origin(hint)
-    item = next((part for part in typing.get_args(hint) if part is not NoneType), hint)
+    if dataclasses.is_dataclass(default):
+        for field in dataclasses.fields(default):
+            _add_option(command, field.name, field.type, getattr(default, field.name))
+        return
     command.add_argument(
         f"--{name.replace('_', '-')}",
-        type=json.loads if container is Mapping else date.fromisoformat if item is date else item,
-        nargs="*" if container in (tuple, Sequence) else None,
+        type=_converter(hint),
+        nargs="*" if typing.get_origin(hint) in (tuple, Sequence) else None,
         default=default,
         help="default: %(default)s",
     )
 
 
-def _options(job: Job, given: Mapping[str, object]) -> dict[str, object]:
-    """The job's keyword arguments. Settings objects are put together from their fields' options."""
-
-    def value(parameter: inspect.Parameter) -> object:
-        if not dataclasses.is_dataclass(parameter.default):
-            return given[parameter.name]
-        fields = dataclasses.fields(parameter.default)
-        return type(parameter.default)(**{field.name: given[field.name] for field in fields})
-
-    return {parameter.name: value(parameter) for parameter in _parameters(job)}
+def _converter(hint: type) -> Callable[[str], object]:
+    """How to read one word of the command line, for a value, an optional one or a list of them."""
+    if typing.get_origin(hint) is Mapping:
+        return json.loads
+    item = next((part for part in typing.get_args(hint) if part is not NoneType), hint)
+    return date.fromisoformat if item is date else item
 
 
-def _parameters(job: Job) -> list[inspect.Parameter]:
-    return list(inspect.signature(job).parameters.values())[2:]
+def _value_of(option: inspect.Parameter, given: Mapping[str, object]) -> object:
+    if not dataclasses.is_dataclass(option.default):
+        return given[option.name]
+    fields = {field.name: given[field.name] for field in dataclasses.fields(option.default)}
+    return dataclasses.replace(option.default, **fields)

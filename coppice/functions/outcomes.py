@@ -17,6 +17,10 @@ from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings
 
 COUNTS = ("size", "hit_known", "hits", "refusal_known", "refusals")
 
+# The settings that decide a group's type, as the fields of a struct.
+LIMITS_SCHEMA = """chance_max_hit double, chance_max_refusal double, risk_min_hit double,
+    min_group_size bigint"""
+
 
 def indicator(name: str) -> Column:
     """A boolean or 0/1 column as an integer."""
@@ -93,8 +97,8 @@ class Tally:
     def profile_type(self, settings: ProfileSettings | Column) -> Column:
         """The group's type, or null if it is too small to have one.
 
-        ``settings`` may be a struct column, which gives each row its own thresholds. Bounds are
-        inclusive, chance is tested first, and a null rate meets no threshold.
+        ``settings`` may be a struct with ``LIMITS_SCHEMA``, which gives each row its own. Bounds
+        are inclusive, chance is tested first, and a null rate meets no threshold.
         """
         few_hits = self.hit_rate <= settings.chance_max_hit / 100
         few_refusals = self.refusal_rate <= settings.chance_max_refusal / 100

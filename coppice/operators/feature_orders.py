@@ -6,15 +6,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.outcomes import Tally
+from coppice.functions.outcomes import LIMITS_SCHEMA, Tally
 from coppice.functions.paths import values_at
 from coppice.operators.frames import literal_rows
 from coppice.operators.pruning import select_profiles
 from coppice.operators.tree import roll_up
 from coppice.settings import ProfileSettings
 
-_VARIANT_SCHEMA = """variant bigint, order_number int, settings struct<chance_max_hit: double,
-    chance_max_refusal: double, risk_min_hit: double, min_group_size: bigint, min_depth: int>"""
+_VARIANT_SCHEMA = f"""variant bigint, order_number int,
+    settings struct<{LIMITS_SCHEMA}, min_depth int>"""
 
 
 def reorder(
@@ -47,11 +47,10 @@ def profiles_per_variant(
         {"variant": key, "order_number": orders.index(value.features), "settings": asdict(value)}
         for key, value in variants.items()
     )
+    variant_table = literal_rows(cells.sparkSession, rows, _VARIANT_SCHEMA)
     # The broadcast side has one row per variant, which the caller holds in memory.
     nodes = (
-        groups.join(
-            F.broadcast(literal_rows(cells.sparkSession, rows, _VARIANT_SCHEMA)), "order_number"
-        )
+        groups.join(F.broadcast(variant_table), "order_number")
         .where("size >= settings.min_group_size AND depth >= settings.min_depth")
         .withColumns(Tally.named().summary(F.col("settings")))
         .withColumn("min_depth", F.col("settings.min_depth"))

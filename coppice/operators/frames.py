@@ -70,10 +70,13 @@ def materialize(frame: DataFrame, **totals: Column) -> Measured:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows of settings or totals as a table, without starting Python workers for it."""
+    return spark.range(1, numPartitions=1).select(F.inline(literal_structs(rows, schema)))
+
+
+def literal_structs(rows: Iterable[Mapping[str, Any]], schema: str) -> Column:
+    """A few rows as a constant array of structs. Keys that ``schema`` lacks are left out."""
     text = json.dumps(list(rows), default=lambda value: value.isoformat())
-    row_type = T.ArrayType(T.DataType.fromDDL(schema))
-    parsed = F.from_json(F.lit(text), row_type, {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return F.from_json(F.lit(text), T.ArrayType(T.DataType.fromDDL(schema)), {"mode": "FAILFAST"})
 
 
 def _width(value: str, data_type: T.DataType) -> str:

@@ -35,14 +35,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     problem = (
         F.when(fields.isNull(), "malformed")
         .when(F.col("application_id").isNull(), "bad_id")
-        .when(F.greatest(*unread), "bad_feature")
+        .when(F.exists(F.array(*unread), lambda failed: failed), "bad_feature")
     )
-    # Exploding one element keeps Spark from rewriting later filters to parse once per field.
+    # A filter on ``problem`` would be pushed down as a second copy of all the parsing. It cannot
+    # pass a generator, hence the explosion of a single element.
     return (
-        messages.withColumn("_values", F.explode(F.array(_values_and_end_mark())))
+        messages.withColumn("_values", _values_and_end_mark())
         .withColumn("_fields", _only_object(F.col("_values")))
         .withColumns(values)
-        .withColumn("problem", problem)
+        .withColumn("problem", F.explode(F.array(problem)))
         .drop("_values", "_fields")
     )
 

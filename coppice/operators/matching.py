@@ -107,7 +107,7 @@ class RuleBook:
         """
         if not self.rules.fits_broadcast:
             # No salt can tell copies apart, so they are merged before they are shuffled.
-            rows = rows.distinct()
+            rows = materialize(rows.distinct()).frame
         return (
             lookup(self._probes(rows, path), self.rules, [*self.by, "rule_key"])
             .where("rule IS NOT NULL OR _shape = 0")

@@ -7,15 +7,16 @@ bitwise operations. A grid of builds then shuffles no more rows than a single on
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.outcomes import LIMITS_SCHEMA, Tally
 from coppice.functions.paths import ancestor_paths, parent_path
-from coppice.operators.frames import Measured, materialize
+from coppice.operators.frames import Measured, literal_structs, materialize
 from coppice.operators.joins import lookup
-from coppice.settings import CHANCE, INBETWEEN, RISK
+from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings
 
 _WORD_BITS = 64
 
@@ -61,9 +62,20 @@ def sweep(groups: DataFrame, typings: Sequence[Column], min_depth: int) -> Sweep
     A typing is an expression for a group's type. Null marks a group that the variant lacks. Since
     all below it are lacking too, it is pruned just like an inbetween one.
     """
-    last_word = (len(typings) - 1) // _WORD_BITS
+    return _sweep(groups, F.array(*typings), len(typings), min_depth)
+
+
+def sweep_thresholds(groups: DataFrame, variants: Sequence[ProfileSettings]) -> Sweep:
+    """Like ``sweep``, for any number of settings that differ in thresholds and group size only."""
+    limits = literal_structs(map(asdict, variants), LIMITS_SCHEMA)
+    types = F.transform(limits, Tally.named().profile_type)
+    return _sweep(groups, types, len(variants), variants[0].min_depth)
+
+
+def _sweep(groups: DataFrame, types: Column, variants: int, min_depth: int) -> Sweep:
+    last_word = (variants - 1) // _WORD_BITS
     nodes = materialize(
-        groups.withColumn("_types", F.array(*typings))
+        groups.withColumn("_types", types)
         .selectExpr("*", f"explode(sequence(0, {last_word})) AS _word")
         .withColumns({"_chance": _mask_of(CHANCE), "_risk": _mask_of(RISK)})
         .drop("_types")
@@ -71,7 +83,7 @@ def sweep(groups: DataFrame, typings: Sequence[Column], min_depth: int) -> Sweep
     profiles = (
         _with_profile_mask(nodes, min_depth)
         .where("_profile != 0")
-        .selectExpr("*", f"explode(sequence(0, {min(len(typings), _WORD_BITS) - 1})) AS _bit")
+        .selectExpr("*", f"explode(sequence(0, {min(variants, _WORD_BITS) - 1})) AS _bit")
         .where("getbit(_profile, _bit) = 1")
         .selectExpr(
             *groups.columns,
@@ -82,7 +94,7 @@ def sweep(groups: DataFrame, typings: Sequence[Column], min_depth: int) -> Sweep
     stored = nodes.frame.where("_word = 0").selectExpr(*groups.columns)
     roots = stored.where("depth = 0").selectExpr(
         "*",
-        f"explode(sequence(0, {len(typings) - 1})) AS variant",
+        f"explode(sequence(0, {variants - 1})) AS variant",
         f"'{INBETWEEN}' AS profile_type",
     )
     return Sweep(stored, profiles, roots)

@@ -5,7 +5,7 @@ of the tree is then summed from the cells in one aggregation. Both steps combine
 shuffle, so a feature value that most cases share costs no more than a rare one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +36,14 @@ def roll_up(
     depths: Sequence[int] | Column,
     min_size: int | None = None,
     by: Sequence[str] = (),
+    **merge_with: Callable[[str], Column],
 ) -> DataFrame:
     """Sum the other columns of ``cells`` per ``by`` and prefix of ``path``, at each of ``depths``.
 
     ``depths`` may be an array column, which gives each ``by`` its own layers. With ``min_size``,
     cells must be distinct and groups of a smaller ``size`` are left out. The root, at depth 0, is
-    exempt. Without ``by`` it is there even if there are no cells.
+    exempt. Without ``by`` it is there even if there are no cells. A column that is not to be
+    summed is given another aggregate by its name.
     """
     measures = [name for name in cells.columns if name not in (*by, "path")]
     layers = depths if isinstance(depths, Column) else F.lit(list(depths)).cast("array<int>")
@@ -59,7 +61,7 @@ def roll_up(
         parts = parts.unionByName(cells.sparkSession.sql(f"SELECT array() AS path, {zeros}"))
     groups = (
         parts.groupBy(*by, "path")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in measures))
+        .agg(*(merge_with.get(name, F.sum)(name).alias(name) for name in measures))
         .withColumn("depth", F.size("path"))
     )
     return groups if min_size is None else groups.where(f"size >= {min_size} OR depth = 0")

@@ -45,13 +45,15 @@ WITH {sql.assigned("arrivals")}, {sql.LISTED_REPORTS}
 SELECT application_id, count(hit_id) AS reports,
     list_sort(list_distinct(list(source))) AS sources, max(reported_at) AS last_reported_at,
     profile_type, count(hit_id) = 0 AS profile_decides
-FROM assigned a LEFT JOIN reports r ON r.applicant_id = a.applicant_id AND reported_at <= received_at
+FROM assigned a
+LEFT JOIN reports r ON r.applicant_id = a.applicant_id AND reported_at <= received_at
 GROUP BY application_id, profile_type
 """
 
 HANDLING_TRACKS = f"""
 SELECT * EXCLUDE (last_reported_at),
-    (CASE profile_type WHEN 'chance' THEN -1 WHEN 'risk' THEN 2 ELSE 0 END)::DOUBLE AS profile_points,
+    (CASE profile_type WHEN 'chance' THEN -1 WHEN 'risk' THEN 2 ELSE 0 END)::DOUBLE
+        AS profile_points,
     2 * len(sources)::DOUBLE AS source_points, profile_points + source_points AS score,
     CASE WHEN score <= -1 THEN 'fast' WHEN score >= 2 THEN 'intensive' ELSE 'regular' END AS track
 FROM ({SOURCE_MATCHES})
@@ -60,7 +62,8 @@ FROM ({SOURCE_MATCHES})
 WEIGHTED_SAMPLE = f"""
 WITH {sql.assigned("arrivals")}, drawn AS (
     SELECT *, count(*) OVER (PARTITION BY profile_id) AS stratum_size,
-        row_number() OVER (PARTITION BY profile_id ORDER BY sha256(application_id::VARCHAR)) AS place
+        row_number() OVER (PARTITION BY profile_id ORDER BY sha256(application_id::VARCHAR))
+            AS place
     FROM assigned QUALIFY place <= if(profile_id IS NULL, 100, 5)
 )
 SELECT application_id, profile_id, profile_type, place::INT AS draw_rank,

@@ -36,7 +36,8 @@ crossed AS (
 )
 SELECT {_AUDITED}[a] AS first_column, {_AUDITED}[b] AS second_column, first_values, second_values,
     if(least(first_values, second_values) < 2, 0, statistic) AS chi_square,
-    sqrt(statistic / (SELECT count(*) FROM texts) / nullif(least(first_values, second_values) - 1, 0))
+    sqrt(statistic / (SELECT count(*) FROM texts)
+        / nullif(least(first_values, second_values) - 1, 0))
         AS cramers_v
 FROM statistics
 """
@@ -67,6 +68,7 @@ WITH {sql.once_each("arrivals")}, commonest AS (
 active AS (FROM winners WHERE {sql.ACTIVE})
 SELECT feature, coalesce(o.profile_type, 'inbetween') AS old_type,
     coalesce(n.profile_type, 'inbetween') AS new_type, common_value, count(*) AS cases
-FROM flipped LEFT JOIN active o ON o.full_path = old_path LEFT JOIN active n ON n.full_path = new_path
+FROM flipped
+LEFT JOIN active o ON o.full_path = old_path LEFT JOIN active n ON n.full_path = new_path
 GROUP BY ALL
 """

@@ -239,7 +239,8 @@ def backfill_quarterly_profiles(
     missing = [day for day in dates if f"as_of={day}" not in finished]
     log.info("building %d of %d dates", len(missing), len(dates))
     for days in batched(missing, _DATES_PER_PASS):
-        folder.publish_each(_profiles_as_of(cases, days, settings), "as_of", days)
+        names = {day: f"as_of={day}" for day in days}
+        folder.publish_each(_profiles_as_of(cases, days, settings), "as_of", names)
 
     asked_for = F.col("as_of").between(first_date.isoformat(), last_date.isoformat())
     return folder.read(_QUARTERLY_SCHEMA).where(asked_for).select("as_of", *_PROFILE_COLUMNS)

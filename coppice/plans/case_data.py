@@ -13,12 +13,15 @@ from coppice.operators.frames import materialize
 from coppice.operators.intake import parse_messages, with_status
 from coppice.operators.validation import with_faults
 from coppice.plans.inputs import labelled_cases, once_each
-from coppice.sources.outputs import output_folder, save
+from coppice.sources.outputs import output_folder, save, save_split
 from coppice.sources.schemas import INTAKE_PAYLOAD
 from coppice.sources.tables import read_table, row_identity
 
 log = logging.getLogger(__name__)
 
+_CHECKED = "checked_applications"
+_QUARANTINED = "quarantined_applications"
+
 
 def prepare_case_dataset(
     spark: SparkSession,
@@ -47,21 +50,20 @@ def validate_applications(
     A row is faulty if it is repeated, lacks a feature or an outcome, has outcomes that contradict
     each other, or has impossible times. A missing or wrongly typed column stops the job.
 
-    One pass writes both tables, as ``part=checked`` and ``part=quarantine`` of
-    ``validated_applications``, so that they always belong together. Their row counts are logged.
-    Returns one row per application and ``fault``.
+    One pass writes the faulty rows to ``quarantined_applications`` and the others to
+    ``checked_applications``, which ``build_profiles`` can take as its ``dataset``. Their row counts
+    are logged. Returns one row per application and ``fault``.
     """
     applications = read_table(spark, data_dir, "applications")
     # Telling copies apart lets a join spread an application that was loaded very many times.
     judged = with_faults(applications.withColumn("_row", row_identity(applications))).drop("_row")
-    part = F.when(F.size("faults") == 0, "checked").otherwise("quarantine")
-    folder = output_folder(spark, output_dir) / "validated_applications"
-    stored = save(folder, judged.withColumn("part", part), partition_by=["part"])
-
-    rows = dict(stored.groupBy("part").count().collect())
-    checked, quarantined = rows.get("checked", 0), rows.get("quarantine", 0)
-    log.info("%d rows: %d checked, %d quarantined", checked + quarantined, checked, quarantined)
-    faulty = once_each(stored.where("part = 'quarantine'"), "faults", "copies")
+    table_name = F.when(F.size("faults") == 0, _CHECKED).otherwise(_QUARANTINED)
+    folder = output_folder(spark, output_dir)
+    checked, quarantined = save_split(folder, judged, table_name, [_CHECKED, _QUARANTINED])
+
+    counts = (checked.count(), quarantined.count())
+    log.info("%d rows: %d checked, %d quarantined", sum(counts), *counts)
+    faulty = once_each(quarantined, "faults", "copies")
     return faulty.select("application_id", F.explode("faults").alias("fault"), "copies")
 
 

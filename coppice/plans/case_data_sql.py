@@ -53,7 +53,8 @@ WHERE fault IS NOT NULL
 
 def _field(name: str, data_type: str) -> str:
     """A member of the JSON ``document``, or null unless it has the given type."""
-    json_types = {"string": "'VARCHAR'", "boolean": "'BOOLEAN'"}.get(data_type, "'BIGINT', 'UBIGINT'")
+    not_integers = {"string": "'VARCHAR'", "boolean": "'BOOLEAN'"}
+    json_types = not_integers.get(data_type, "'BIGINT', 'UBIGINT'")
     return f"""CASE WHEN json_type(document, '$.{name}') IN ({json_types})
         THEN try_cast(document ->> '$.{name}' AS {data_type}) END AS {name}"""
 

@@ -28,7 +28,8 @@ WITH {_CHANGES}, cutoffs AS (
     SELECT month_start, coalesce(month_start + INTERVAL 1 MONTH, '-infinity') AS cutoff,
         row_number() OVER (ORDER BY month_start NULLS FIRST) - 1
             + (SELECT coalesce(max(version), 0) FROM dataset_versions) AS version
-    FROM (SELECT date_trunc('month', changed_at)::DATE AS month_start FROM changes UNION SELECT NULL)
+    FROM (SELECT date_trunc('month', changed_at)::DATE AS month_start FROM changes
+          UNION SELECT NULL)
 ), {_MERGED}, compared AS (
     SELECT coalesce(a.version, b.version + 1) AS version, a.hit, a.changed_at,
         a.application_id IS NOT NULL AS is_in, b.application_id IS NOT NULL AS was_in

@@ -97,7 +97,7 @@ def profile_concentration(
     ``rest_hit_rate`` is what the hit rate would be without the agency that lodged most cases.
     """
     cases = read_table(spark, data_dir, "applications")
-    book = RuleBook.of_paths(find_profiles(cases, settings.without_sources()), ["profile_type"])
+    profiles = find_profiles(cases, settings.without_sources())
     rows = cases.select(
         feature_path(cases, settings.features).alias("path"),
         indicator(settings.hit_column).alias("hit"),
@@ -108,9 +108,11 @@ def profile_concentration(
     )
     # Each case is counted once under its applicant and once under its agency, in one shuffle.
     parties = (
-        book.all_matches(rows)
+        RuleBook.of_paths(profiles, ["path", "profile_type"])
+        .with_best(rows, "profile")
+        .where("profile IS NOT NULL")
         .selectExpr("*", "stack(2, false, applicant_id, true, agency_id) AS (is_agency, party)")
-        .groupBy("rule_key", "rule.profile_type", "is_agency", "party")
+        .groupBy("profile.path", "profile.profile_type", "is_agency", "party")
         .agg(
             F.count("*").alias("size"),
             F.count("hit").alias("known"),
@@ -120,7 +122,7 @@ def profile_concentration(
     is_agency, is_named = F.col("is_agency"), F.col("party").isNotNull()
     counts = ("size", "known", "hits")
     largest_first = F.struct((-F.col("size")).alias("rank"), "party", *counts)
-    totals = parties.groupBy("rule_key", "profile_type").agg(
+    totals = parties.groupBy("path", "profile_type").agg(
         *(F.sum(F.when(is_agency, F.col(name))).alias(name) for name in counts),
         F.count_if(is_named & ~is_agency).alias("applicants"),
         F.count_if(is_named & ~is_agency & (F.col("hits") > 0)).alias("hit_applicants"),
@@ -128,7 +130,7 @@ def profile_concentration(
         F.min(F.when(is_named & is_agency, largest_first)).alias("top"),
     )
     return totals.selectExpr(
-        "rule_key AS path",
+        "path",
         "profile_type",
         "size",
         "applicants",

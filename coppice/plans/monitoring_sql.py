@@ -40,7 +40,8 @@ WITH recent AS (
     FROM (SELECT DISTINCT quarter_start FROM recent),
         (SELECT {_VALUES} FROM (SELECT DISTINCT * FROM applications))
 ), counts AS (
-    SELECT quarter_start, feature, count(*) FILTER (is_recent) AS x, count(*) FILTER (NOT is_recent) AS y
+    SELECT quarter_start, feature,
+        count(*) FILTER (is_recent) AS x, count(*) FILTER (NOT is_recent) AS y
     FROM (SELECT *, true AS is_recent FROM recent UNION ALL SELECT *, false FROM history)
     GROUP BY quarter_start, feature, value
 ), shares AS (

@@ -61,7 +61,8 @@ WITH marked AS (
     FROM saved_trees c
 )
 SELECT p.node_id, p.tree_id, count(*) AS children, count(*) FILTER (is_leaf) AS leaf_children,
-    sum(c.total_count)::BIGINT AS child_cases, list_sort(list(DISTINCT c.profile_type)) AS child_types,
+    sum(c.total_count)::BIGINT AS child_cases,
+    list_sort(list(DISTINCT c.profile_type)) AS child_types,
     bool_and(is_leaf AND c.profile_type = p.profile_type) AS uniform
 FROM saved_trees p JOIN marked c ON c.tree_id = p.tree_id AND c.parent_id = p.node_id
 GROUP BY ALL
@@ -101,7 +102,8 @@ FROM reached n LEFT JOIN remaining USING (node_id)
 
 EXPORTED_PROFILES = f"""
 WITH RECURSIVE {_PRUNED}
-SELECT node_id, tree_id, row_number() OVER (PARTITION BY tree_id ORDER BY node_id) - 1 AS profile_index,
+SELECT node_id, tree_id,
+    row_number() OVER (PARTITION BY tree_id ORDER BY node_id) - 1 AS profile_index,
     name_path AS feature_names, value_path AS feature_values, profile_type, total_count AS size,
     hit_percentage / 100 AS hit_rate, refusal_percentage / 100 AS refusal_rate, hit_counts
 FROM remaining WHERE is_leaf AND depth >= 3

@@ -11,18 +11,11 @@ from pyspark.sql import functions as F
 
 from coppice.defaults import STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes
-from coppice.functions.paths import (
-    feature_path,
-    feature_types,
-    name_at,
-    own_and_ancestor_paths,
-    parent_path,
-)
+from coppice.functions.paths import feature_types, name_at, own_and_ancestor_paths, parent_path
 from coppice.operators.banding import band, quantile_cuts
 from coppice.operators.export import draw_nodes, hash_nodes, number_nodes
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
-from coppice.operators.matching import RuleBook
 from coppice.operators.pruning import with_fates
 from coppice.operators.tree import count_cells, count_groups, grow_tree, roll_up
 from coppice.settings import ProfileSettings
@@ -263,31 +256,13 @@ def approx_node_applicants(
     """Estimate how many different people stand behind every node, to within a few percent.
 
     A person may apply often, so a node can be large in cases and yet describe few people. Each case
-    enters one HyperLogLog sketch, that of its deepest node, and sketches are merged upwards.
+    enters one HyperLogLog sketch, that of its cell, and sketches are merged upwards like counts.
     """
+    people = F.hll_sketch_agg("applicant_id", _SKETCH_BITS).alias("people")
     cases = read_table(spark, data_dir, "applications")
-    nodes = RuleBook.of_paths(_sized_nodes(cases, settings).where("depth > 0"), ["depth"])
-    people = cases.select(
-        "applicant_id",
-        feature_path(cases, settings.features).alias("path"),
-        # Telling copies apart lets the join spread a case that was loaded very many times.
-        row_identity(cases).alias("row"),
-    )
-    sketch = F.hll_sketch_agg("applicant_id", _SKETCH_BITS)
-    deepest = (
-        nodes.with_best(people, "node")
-        .groupBy(F.slice("path", 1, F.zeroifnull("node.depth")).alias("path"))
-        .agg(F.count("*").alias("size"), sketch.alias("people"))
-    )
-    return (
-        deepest.select(F.explode(own_and_ancestor_paths()).alias("path"), "size", "people")
-        .where(F.size("path") > 0)
-        .groupBy("path")
-        .agg(
-            F.sum("size").alias("size"),
-            F.hll_sketch_estimate(F.hll_union_agg("people")).alias("applicants"),
-        )
-    )
+    cells = count_cells(cases, settings.features, [F.count("*").alias("size"), people])
+    nodes = roll_up(cells, settings.all_depths[1:], settings.min_group_size, people=F.hll_union_agg)
+    return nodes.select("path", "size", F.hll_sketch_estimate("people").alias("applicants"))
 
 
 def _sized_nodes(cases: DataFrame, settings: ProfileSettings) -> DataFrame:

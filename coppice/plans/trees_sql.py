@@ -11,7 +11,8 @@ UNION ALL
 SELECT [], 0, count(*), NULL, NULL, NULL, NULL, 'inbetween' FROM applications
 """
 
-_VALUE_ORDER = """path[1] NULLS FIRST, path[2] NULLS FIRST, path[3] NULLS FIRST, path[4] NULLS FIRST,
+_VALUE_ORDER = """
+    path[1] NULLS FIRST, path[2] NULLS FIRST, path[3] NULLS FIRST, path[4] NULLS FIRST,
     path[5]::INT NULLS FIRST, path[6] NULLS FIRST, path[7] NULLS FIRST"""
 
 NODE_NUMBERS = f"""

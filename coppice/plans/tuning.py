@@ -17,7 +17,7 @@ from coppice.operators.feature_orders import profiles_per_variant, reorder
 from coppice.operators.frames import literal_rows, materialize
 from coppice.operators.greedy_order import greedy_order
 from coppice.operators.matching import RuleBook
-from coppice.operators.sweep import sweep
+from coppice.operators.sweep import sweep, sweep_thresholds
 from coppice.operators.tree import count_cells, count_groups
 from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings
 from coppice.sources.tables import read_table
@@ -186,9 +186,7 @@ def _type_totals() -> list[Column]:
 def _totals_per_variant(cases: DataFrame, variants: Sequence[ProfileSettings]) -> DataFrame:
     """Totals, with ``all_rows``, for settings that differ in thresholds and group size only."""
     widest = min(variants, key=lambda settings: settings.min_group_size)
-    groups = count_groups(cases, widest, [0, *widest.profile_depths])
-    tally = Tally.named()
-    builds = sweep(groups, [tally.profile_type(each) for each in variants], widest.min_depth)
+    builds = sweep_thresholds(count_groups(cases, widest, [0, *widest.profile_depths]), variants)
     root_size = F.when(F.col("profile_type") == INBETWEEN, F.col("size"))
     return (
         builds.profiles.unionByName(builds.roots)

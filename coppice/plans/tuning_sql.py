@@ -44,7 +44,8 @@ cases AS (
         list_where({sql.PATH}, [name != variant FOR name IN {sql.FEATURE_NAMES}]) AS full_path
     FROM applications, variants
 ), {sql.BUILD}, typed AS (FROM {sql.with_profile("cases")}), per_profile AS (
-    SELECT variant, {_total("1", "chance")} AS chance_profiles, {_total("1", "risk")} AS risk_profiles
+    SELECT variant,
+        {_total("1", "chance")} AS chance_profiles, {_total("1", "risk")} AS risk_profiles
     FROM variants LEFT JOIN profiles USING (variant) GROUP BY ALL
 ), per_row AS (
     SELECT variant, {_total("1", "chance")} AS chance_rows, {_total("1", "risk")} AS risk_rows,

@@ -6,7 +6,7 @@ needs a file system that renames atomically. No existing folder is overwritten o
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +44,9 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.location)
 
-    def publish(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def publish(self, name: str, frame: DataFrame) -> None:
         """Write ``frame`` as the new subfolder ``name``."""
-        writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
-        self.publish_with(name, writer.parquet)
+        self.publish_with(name, frame.write.parquet)
 
     def publish_with(self, name: str, write: Callable[[str], None]) -> None:
         """Make the new subfolder ``name`` from what ``write`` puts at the location it is given."""
@@ -55,17 +54,17 @@ class Folder:
         write(staging.location)
         staging._rename(self / name)
 
-    def publish_each(self, frame: DataFrame, column: str, values: Sequence[object]) -> None:
-        """Write one new subfolder ``column=value`` per value, all in a single job.
+    def publish_each(self, frame: DataFrame, column: str, names: Mapping[object, str]) -> None:
+        """Split ``frame`` by ``column`` in a single job. ``names`` has a new subfolder per value.
 
-        They appear in the order of ``values``. A value without rows gets an empty table.
+        They appear in the order of ``names``. A value without rows gets an empty table.
         """
         staging = self._staging()
         frame.write.parquet(staging.location, partitionBy=column)
-        for value in values:
-            name = f"{column}={value}"
-            if (staging / name).exists():
-                (staging / name)._rename(self / name)
+        for value, name in names.items():
+            part = staging / f"{column}={value}"
+            if part.exists():
+                part._rename(self / name)
             else:
                 self.publish(name, frame.drop(column).limit(0))
         self._files.delete(staging._path, True)
@@ -76,5 +75,6 @@ class Folder:
     def _rename(self, target: Self) -> None:
         if target.exists():
             raise FileExistsError(f"{target.location} has been written by another run")
+        self._files.mkdirs(target._path.getParent())
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self.location} to {target.location}")

@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +21,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, output_dir or f"{shared_folder(spark)}/coppice-{uuid.uuid4().hex}")
 
 
-def save(folder: Folder, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def save(folder: Folder, frame: DataFrame) -> DataFrame:
     """Make ``frame`` the newest version of the table in ``folder``, and read it back."""
     table = VersionedTable(folder)
-    return table.read(table.replace(frame, partition_by=partition_by))
+    return table.read(table.replace(frame))
+
+
+def save_split(
+    folder: Folder, frame: DataFrame, table_name: Column, tables: Sequence[str]
+) -> list[DataFrame]:
+    """Like ``save``, for several ``tables`` in one pass. ``table_name`` tells where a row goes."""
+    names = {
+        table: f"{table}/{_SNAPSHOT}={VersionedTable(folder / table).next_version()}"
+        for table in tables
+    }
+    folder.publish_each(frame.withColumn("table_name", table_name), "table_name", names)
+    return [(folder / name).read(frame.schema) for name in names.values()]
 
 
 def save_model(folder: Folder, write: Callable[[str], None]) -> str:
@@ -55,6 +67,9 @@ class VersionedTable:
     def latest_version(self) -> int | None:
         return max(self.versions(), default=None)
 
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it was at ``version``, by default the newest."""
         versions = self.versions()
@@ -85,12 +100,10 @@ class VersionedTable:
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.location)
         return reader.parquet(*locations)
 
-    def replace(
-        self, frame: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> int:
+    def replace(self, frame: DataFrame, version: int | None = None) -> int:
         """Add a version that holds exactly ``frame``, and return its number."""
-        version = self._next_version() if version is None else version
-        self.folder.publish(f"{_SNAPSHOT}={version}", frame, partition_by)
+        version = self.next_version() if version is None else version
+        self.folder.publish(f"{_SNAPSHOT}={version}", frame)
         self._schemas[version] = frame.schema
         return version
 
@@ -102,23 +115,21 @@ class VersionedTable:
         """
         if not self.versions():
             return self.replace(frame, version)
-        version = self._next_version() if version is None else version
+        version = self.next_version() if version is None else version
         self.folder.publish(f"{CHANGE_VERSION}={version}", frame)
         self._compact_if_due(version)
         return version
 
     def upsert_each(self, frame: DataFrame, versions: Sequence[int]) -> None:
         """Add several versions in one job. ``CHANGE_VERSION`` tells which a row belongs to."""
-        self.folder.publish_each(frame, CHANGE_VERSION, sorted(versions))
+        names = {version: f"{CHANGE_VERSION}={version}" for version in sorted(versions)}
+        self.folder.publish_each(frame, CHANGE_VERSION, names)
         self._compact_if_due(max(versions))
 
     def _compact_if_due(self, version: int) -> None:
         if version - self._snapshot_for(version) >= self.compact_after:
             self.replace(self.read(version), version)
 
-    def _next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
-
     def _snapshot_for(self, version: int) -> int:
         return max(number for number in self._numbers(_SNAPSHOT) if number <= version)
 

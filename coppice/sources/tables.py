@@ -38,6 +38,8 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Any table, with the columns it happens to have."""
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
     if in_catalog := catalog_name(data_dir, name):
         return spark.table(in_catalog)
     if written := written_table(spark, data_dir, name):

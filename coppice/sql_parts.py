@@ -94,7 +94,8 @@ def with_profile(rows: str) -> str:
         SELECT r.*, m.path, coalesce(m.profile_type, 'inbetween') AS profile_type
         FROM {rows} r LEFT JOIN (
             SELECT c.variant, c.full_path, p.path, p.profile_type
-            FROM (SELECT DISTINCT variant, full_path, unnest(generate_series(1, len(full_path))) AS d
+            FROM (SELECT DISTINCT variant, full_path,
+                      unnest(generate_series(1, len(full_path))) AS d
                   FROM {rows}) c
             JOIN profiles p ON p.variant = c.variant AND p.path = c.full_path[1:c.d]
         ) m USING (variant, full_path)
@@ -107,7 +108,7 @@ def once_each(table: str) -> str:
 
 
 def matching(rows: str = "incoming") -> str:
-    """``matches`` of each full path in ``rows`` with published profiles, and ``winners`` per set."""
+    """``matches`` of each full path in ``rows`` with published rules, and ``winners`` per set."""
     return f"""rules AS (
         SELECT profile_id, profile_type, created_at, len(features) AS entries,
             [list_position({FEATURE_NAMES}, entry.name) FOR entry IN features] AS places,
@@ -139,7 +140,8 @@ def assigned(table: str) -> str:
 # ``assigned``: each arrival once, under the set in force when it was submitted.
 ASSIGNED_AS_OF = f"""{once_each("arrivals")}, {matching()}, assigned AS (
     SELECT i.*, profile_id, coalesce(profile_type, 'inbetween') AS profile_type
-    FROM (SELECT *, (SELECT max(created_at) FROM published_profiles WHERE created_at <= submitted_at)
+    FROM (SELECT *,
+              (SELECT max(created_at) FROM published_profiles WHERE created_at <= submitted_at)
               AS created_at FROM incoming) i
     LEFT JOIN winners USING (full_path, created_at)
 )"""
@@ -155,4 +157,6 @@ LATEST_DECISIONS = """latest AS (
         PARTITION BY application_id ORDER BY decided_at DESC, decision_id DESC)
 )"""
 
-LISTED_REPORTS = "reports AS (SELECT DISTINCT * FROM hit_reports SEMI JOIN hit_sources USING (source))"
+LISTED_REPORTS = """reports AS (
+    SELECT DISTINCT * FROM hit_reports SEMI JOIN hit_sources USING (source)
+)"""

@@ -109,16 +109,17 @@ def stream_intake_assignment(
     raw = stream_table(spark, data_dir, "intake_messages", pace.files_per_batch)
     messages = parse_messages(raw)
     unreadable = messages.where("problem IS NOT NULL").selectExpr(*raw.columns, "problem AS reason")
-    newest = F.max(F.struct("received_at", "message_id", "profile_id", "profile_type"))
-    assignments = (
-        assign(messages.where("problem IS NULL"), active_book(spark, data_dir), FEATURES)
+    applications = (
+        messages.where("problem IS NULL")
         .groupBy("application_id")
         .agg(
-            newest["message_id"].alias("message_id"),
             F.count("*").alias("messages"),
-            newest["profile_id"].alias("profile_id"),
-            newest["profile_type"].alias("profile_type"),
+            F.max(F.struct("received_at", "message_id", *FEATURES)).alias("newest"),
         )
+        .select("application_id", "messages", "newest.*")
+    )
+    assignments = assign(applications, active_book(spark, data_dir), FEATURES).select(
+        "application_id", "message_id", "messages", "profile_id", "profile_type"
     )
     folder = output_folder(spark, output_dir)
     return run(

@@ -57,7 +57,9 @@ def upsert_into(folder: Folder, updates: DataFrame, key: Sequence[str]) -> Sink:
             table.upsert(batch, number)
 
     def read() -> DataFrame:
-        return table.read() if table.versions() else folder.spark.createDataFrame([], updates.schema)
+        if not table.versions():
+            return folder.spark.createDataFrame([], updates.schema)
+        return table.read()
 
     return Sink(_checkpointed(updates, folder).outputMode("update").foreachBatch(write), read)
 

@@ -52,7 +52,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             {"version": version, "committed_at": _LIMITS[0], "operation": "write"}
             for version in (3, 11, 9)
         ],
-        "hit_sources": [{"source": name, "label": f"List {name}"} for name in (*SOURCES[1:], "extra")],
+        "hit_sources": [
+            {"source": name, "label": f"List {name}"} for name in (*SOURCES[1:], "extra")
+        ],
     }
 
 
@@ -70,7 +72,9 @@ def saved_trees(rng: random.Random, chain: int = 40) -> list[dict]:
                 "parent_id": parent and parent["node_id"],
                 "feature": rng.choice([*FEATURES, None]),
                 "feature_value": rng.choice(["a", "b", "", None]),
-                "profile_type": parent["profile_type"] if inherits else rng.choice([*_TYPES * 3, "Risk"]),
+                "profile_type": (
+                    parent["profile_type"] if inherits else rng.choice([*_TYPES * 3, "Risk"])
+                ),
                 "total_count": rng.randrange(100),
                 "hit_percentage": _or_null(rng, rng.uniform(0, 100)),
                 "refusal_percentage": _or_null(rng, rng.uniform(0, 100)),
@@ -159,14 +163,17 @@ def _application(rng: random.Random, number: int) -> dict:
 def _arrival(rng: random.Random, number: int) -> dict:
     submitted_at = _time(rng, 2024, 2)
     delay = rng.choice([timedelta(0), timedelta(days=7), timedelta(days=7) + _TICK])
-    row = _submission(rng, number) | {"submitted_at": submitted_at, "received_at": submitted_at + delay}
+    times = {"submitted_at": submitted_at, "received_at": submitted_at + delay}
+    row = _submission(rng, number) | times
     return row | rng.choice([{}] * 18 + [{"office": "new"}, {"purpose": "new"}])
 
 
 def _change(rng: random.Random, number: int) -> dict:
     kind = rng.choice(["upsert"] * 4 + ["delete"] * 3 + ["UPSERT"])
     application_id = _key(rng, 2000, 2900)
-    row = _application(rng, application_id) if kind != "delete" else {"application_id": application_id}
+    row = {"application_id": application_id}
+    if kind != "delete":
+        row = _application(rng, application_id)
     month = 11 if kind == "UPSERT" else rng.choice([7, 10, 12])
     changed_at = datetime(2025, month, 1) - rng.choice([0, 1]) * _TICK * (kind != "UPSERT")
     return row | {"change_id": number, "changed_at": changed_at, "change_type": kind}

@@ -109,6 +109,7 @@ STATEMENTS = {
 # Between them, these use every operator that takes another route once tables are large.
 SIZE_DEPENDENT = [
     builds.profiles_from_raw_feeds,
+    builds.rebuild_and_assign,
     case_data.validate_applications,
     case_data.ingest_intake_messages,
     trees.tree_node_numbers,
@@ -117,6 +118,8 @@ SIZE_DEPENDENT = [
     published.profile_overlaps,
     follow_up.hits_after_approval,
     follow_up.prior_five_year_rates,
+    evidence.profile_concentration,
+    tuning.source_ablation,
 ]
 
 # These list the root, or the table as a whole, even if there are no cases.

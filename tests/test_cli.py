@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from coppice.cli import main
+from coppice.cli import commands, main
 from coppice.sources.tables import open_table
 
 
@@ -41,3 +41,18 @@ def test_unusable_features_end_with_a_message(awkward_dir, capsys, features, mes
         main(["build-profiles", awkward_dir, "--features", *features])
     assert stop.value.code == 2
     assert message in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_missing_table_ends_with_a_message(awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["build-profiles", awkward_dir, "--dataset", "claims"])
+    assert "there is no table claims" in capsys.readouterr().err
+
+
+def test_every_command_explains_itself(capsys):
+    for name in commands():
+        with pytest.raises(SystemExit) as stop:
+            main([name, "--help"])
+        assert stop.value.code == 0
+        assert f"coppice {name}" in capsys.readouterr().out

@@ -38,7 +38,8 @@ def trains(case: dict) -> bool:
 def office_baseline(cases: dict[int, dict], held_out: list[dict]) -> float:
     offices = brute_force.groups(filter(trains, cases.values()), ["office"], 1)
     rates = {path: brute_force.rate(rows, "hit") for path, rows in offices.items()}
-    return brute_force.area_under_roc((rates.get((c["office"],), rates[()]), c["hit"]) for c in held_out)
+    scored = ((rates.get((case["office"],), rates[()]), case["hit"]) for case in held_out)
+    return brute_force.area_under_roc(scored)
 
 
 def test_applicants_per_node(spark, sample_dir, sample_rows, awkward, awkward_dir):
@@ -57,11 +58,12 @@ def test_handling_time_quantiles(spark, awkward_dir):
         SELECT office, profile_type,
             list((epoch_us(decided_at) - epoch_us(submitted_at)) // 1000000) AS seconds
         FROM assigned WHERE decided_at >= submitted_at GROUP BY ALL"""
-    exact = {(g["office"], g["profile_type"]): g["seconds"] for g in run_sql(awkward_dir, statement).to_pylist()}
+    groups = run_sql(awkward_dir, statement).to_pylist()
+    exact = {(group["office"], group["profile_type"]): group["seconds"] for group in groups}
 
     estimates = monitoring.approx_handling_time_quantiles(spark, awkward_dir).collect()
 
-    assert {row[:2]: row.cases for row in estimates} == {key: len(times) for key, times in exact.items()}
+    assert {row[:2]: row.cases for row in estimates} == {key: len(exact[key]) for key in exact}
     for row in estimates:
         times = exact[row[:2]]
         for share, value in zip((0.5, 0.9, 0.99), row[3:]):
@@ -70,7 +72,7 @@ def test_handling_time_quantiles(spark, awkward_dir):
             assert sum(time <= value for time in times) / len(times) >= share - 0.001
 
 
-def test_the_preview_is_close_and_does_not_depend_on_how_files_are_split(spark, sample_dir, sample_rows):
+def test_the_preview_is_close_however_the_files_are_split(spark, sample_dir, sample_rows):
     groups = brute_force.groups(sample_rows, FEATURES[:3], 1)
     preview = trees.sampled_tree_preview(spark, sample_dir).collect()
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
@@ -83,7 +85,8 @@ def test_the_preview_is_close_and_does_not_depend_on_how_files_are_split(spark,
         assert row.size == 10 * row.drawn_rows >= 100
         assert abs(row.size - len(rows)) <= 15 * math.sqrt(len(rows))
         if row.known_rows:
-            assert abs(row.hit_rate - brute_force.rate(rows, "hit")) <= 2 / math.sqrt(row.known_rows)
+            error = abs(row.hit_rate - brute_force.rate(rows, "hit"))
+            assert error <= 2 / math.sqrt(row.known_rows)
 
 
 def test_the_preview_draws_copies_of_a_row_independently(spark, tmp_path):
@@ -100,7 +103,8 @@ def test_the_bootstrap_agrees_with_drawing_rows(spark, awkward, awkward_dir):
     assert len(estimates) == len(profiles)
     for row in estimates:
         cases = profiles[tuple(row.path)]
-        types = Counter(brute_force.type_of(rng.choices(cases, k=row.size), STANDARD) for _ in range(4000))
+        draws = (rng.choices(cases, k=row.size) for _ in range(4000))
+        types = Counter(brute_force.type_of(drawn, STANDARD) for drawn in draws)
         assert row.keep_chance == pytest.approx(types[row.profile_type] / 4000, abs=0.06)
 
 
@@ -115,12 +119,15 @@ def test_the_greedy_order_agrees_with_scoring_every_row(spark, awkward, awkward_
             while path not in nodes:
                 path = path[:-1]
             cells[path][row["hit"]] += 1
-        bits = sum(n * math.log2(cell.total() / n) for cell in cells.values() for n in cell.values())
+        bits = sum(
+            n * math.log2(cell.total() / n) for cell in cells.values() for n in cell.values()
+        )
         return bits / len(rows), len(cells)
 
     order, expected = [], []
     while scores := {name: score([*order, name]) for name in FEATURES if name not in order}:
-        order.append(next(name for name in scores if scores[name][0] <= min(scores.values())[0] + 1e-9))
+        lowest, _ = min(scores.values())
+        order.append(next(name for name in scores if scores[name][0] <= lowest + 1e-9))
         expected.append((len(order), order[-1], *scores[order[-1]]))
 
     settings = replace(STANDARD, min_group_size=min_size)
@@ -131,8 +138,10 @@ def test_the_hit_model_beats_the_office_baseline(spark, sample_dir, sample_cases
     with caplog.at_level("INFO", "coppice"):
         scores = challengers.learned_hit_scores(spark, sample_dir).collect()
 
-    later = [case for case in sample_cases.values() if case["submitted_at"] and case["submitted_at"] >= SPLIT]
-    assert_same_rows([row[:2] for row in scores], [(case["application_id"], case["hit"]) for case in later])
+    dated = (case for case in sample_cases.values() if case["submitted_at"])
+    later = [case for case in dated if case["submitted_at"] >= SPLIT]
+    outcomes = [(case["application_id"], case["hit"]) for case in later]
+    assert_same_rows([row[:2] for row in scores], outcomes)
     assert all(0 < row.score < 1 for row in scores)
     known = [(row.score, row.hit) for row in scores if row.hit is not None]
     area = brute_force.area_under_roc(known)
@@ -143,23 +152,26 @@ def test_the_hit_model_beats_the_office_baseline(spark, sample_dir, sample_cases
 
 def test_the_learned_tree_holds_up_on_later_cases(spark, sample_dir, sample_cases):
     placed = challengers.learned_tree_profiles(spark, sample_dir).collect()
-    held_out = [(row.leaf_hit_rate, sample_cases[row.application_id]) for row in placed if not row.is_training]
+    others = (row for row in placed if not row.is_training)
+    held_out = [(row.leaf_hit_rate, sample_cases[row.application_id]) for row in others]
     area = brute_force.area_under_roc((rate, case["hit"]) for rate, case in held_out)
     assert area >= office_baseline(sample_cases, [case for _, case in held_out]) - 0.01
 
 
-def test_learned_leaves_hold_exactly_the_cases_that_their_rules_name(spark, awkward, awkward_dir, tmp_path):
+def test_learned_leaves_hold_the_cases_that_their_rules_name(spark, awkward, awkward_dir, tmp_path):
     cases = {row["application_id"]: row for row in awkward["applications"]}
     placed = challengers.learned_tree_profiles(spark, awkward_dir, tmp_path).collect()
     leaves = open_table(spark, tmp_path, "learned_leaves").collect()
 
-    assert_same_rows([row[:2] for row in placed], [(key, trains(case)) for key, case in cases.items()])
+    assert_same_rows([row[:2] for row in placed], [(key, trains(cases[key])) for key in cases])
     assert 1 < len(leaves) <= 2 ** len(FEATURES)
     for leaf in leaves:
         named = cases.values()
-        for name, quantifier, values in re.findall(r"(\w+) is (one|none) of (.*?)(?: and |$)", leaf.rule):
+        conditions = re.findall(r"(\w+) is (one|none) of (.*?)(?: and |$)", leaf.rule)
+        for name, quantifier, values in conditions:
             listed = json.loads(f"[{values}]")
-            named = [case for case in named if (text(case[name]) in listed) == (quantifier == "one")]
+            wanted = quantifier == "one"
+            named = [case for case in named if (text(case[name]) in listed) == wanted]
         training = list(filter(trains, named))
         figures = (leaf.leaf_id, len(training), brute_force.rate(training, "hit"))
         assert len(training) >= STANDARD.min_group_size

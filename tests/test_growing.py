@@ -36,7 +36,13 @@ def test_thresholds_are_inclusive_and_chance_comes_first(spark):
 
 
 def test_null_is_a_feature_value_but_no_outcome(spark):
-    rows = [(None, None, True, None)] * 2 + [("x", True, None, 1), ("x", None, None, 0), ("y", True, True, 1)]
+    rows = [
+        (None, None, True, None),
+        (None, None, True, None),
+        ("x", True, None, 1),
+        ("x", None, None, 0),
+        ("y", True, True, 1),
+    ]
     cases = frame(spark, rows, "a string, hit boolean, refused boolean, s int")
     nodes = grow_tree(cases, SETTINGS).select(
         "path", "size", "hit_rate", "refusal_rate", "source_counts", "profile_type"
@@ -64,7 +70,8 @@ def test_any_column_names_and_integer_outcomes_will_do(spark):
 @pytest.mark.parametrize("data_type", ["double", "date", "decimal(5,2)", "array<string>"])
 def test_features_must_be_categories(spark, data_type):
     cases = frame(spark, [], f"a {data_type}, hit boolean, s boolean")
-    with pytest.raises(SchemaError, match="column a is .* but must be .*; column refused is missing"):
+    message = "column a is .* but must be .*; column refused is missing"
+    with pytest.raises(SchemaError, match=message):
         grow_tree(cases, SETTINGS)
 
 
@@ -84,7 +91,12 @@ def test_profiles_agree_with_brute_force(spark, awkward, awkward_dir, change):
     assert_same_rows(
         found.select("path", "size", "hit_rate", "profile_type").collect(),
         [
-            (list(path), len(rows), brute_force.rate(rows, "hit"), brute_force.type_of(rows, settings))
+            (
+                list(path),
+                len(rows),
+                brute_force.rate(rows, "hit"),
+                brute_force.type_of(rows, settings),
+            )
             for path, rows in brute_force.profiles(awkward["applications"], settings).items()
         ],
     )
@@ -92,7 +104,8 @@ def test_profiles_agree_with_brute_force(spark, awkward, awkward_dir, change):
 
 @pytest.mark.usefixtures("either_size")
 def test_bands_are_cut_at_exact_quantiles(spark):
-    values = frame(spark, [(v,) for v in (None, -1, 5, 5, 5, 5, 2**62, 2**62 + 1, 2**62 + 2)], "v long")
+    numbers = (None, -1, 5, 5, 5, 5, 2**62, 2**62 + 1, 2**62 + 2)
+    values = frame(spark, zip(numbers), "v long")
     cuts = quantile_cuts(values, "v", 4)
     assert cuts == [5, 5, 2**62]
     assert dict(values.select("v", band(F.col("v"), cuts)).collect()) == {

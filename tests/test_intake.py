@@ -54,11 +54,13 @@ def test_each_message_ends_up_where_its_status_says(spark, tmp_path):
     result = ingest_intake_messages(spark, tmp_path, tmp_path).collect()
 
     assert {payloads[row.message_id]: row.status for row in result} == PAYLOADS
-    assert all((row.application_id is None) == (row.status in ("malformed", "bad_id")) for row in result)
+    for row in result:
+        assert (row.application_id is None) == (row.status in ("malformed", "bad_id"))
     quarantine = open_table(spark, tmp_path, "intake_quarantine").select("payload", "status")
     assert dict(quarantine.collect()) == dict(list(PAYLOADS.items())[:-3])
     accepted = open_table(spark, tmp_path, "intake_applications")
-    assert sorted(accepted.select("application_id", "office", "stay_band", "submitted_at").collect()) == [
+    fields = accepted.select("application_id", "office", "stay_band", "submitted_at")
+    assert sorted(fields.collect()) == [
         (-(2**63), None, None, None),
         (1, ' \U0001f600"', -(2**31), datetime(2026, 3, 29, 2, 30)),
     ]

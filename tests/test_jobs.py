@@ -18,6 +18,7 @@ from coppice.plans import (
     builds,
     builds_sql,
     case_data,
+    case_data_sql,
     corrections,
     corrections_sql,
     saved_trees,
@@ -28,7 +29,7 @@ from coppice.sources.outputs import VersionedTable
 from coppice.sources.schemas import TABLES
 from coppice.sources.tables import open_table, read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import add_file, assert_matches_sql, assert_same_rows
 
 
 @contextmanager
@@ -50,7 +51,7 @@ def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_build_reads_a_catalog_table_and_records_its_provenance(spark, awkward_dir, tmp_path, caplog):
+def test_a_build_from_the_catalog_records_its_provenance(spark, awkward_dir, tmp_path, caplog):
     spark.sql(f"CREATE DATABASE office LOCATION '{tmp_path}/office'")
     cases = read_table(spark, awkward_dir, "applications")
     cases.write.saveAsTable("office.claims")
@@ -61,10 +62,12 @@ def test_build_reads_a_catalog_table_and_records_its_provenance(spark, awkward_d
 
     assert f"claims at version 11, with {cases.count()} rows" in caplog.text
     stored = open_table(spark, tmp_path, "profiles")
-    (origin,) = stored.select("parameter_set", "dataset", "dataset_version", "created_at").distinct().collect()
+    provenance = stored.select("parameter_set", "dataset", "dataset_version", "created_at")
+    (origin,) = provenance.distinct().collect()
     assert origin[:3] == (STANDARD.parameter_set, "claims", 11)
 
-    builds.build_profiles(spark, awkward_dir, tmp_path, settings=replace(STANDARD, min_group_size=10**6))
+    too_strict = replace(STANDARD, min_group_size=10**6)
+    builds.build_profiles(spark, awkward_dir, tmp_path, settings=too_strict)
     nothing = open_table(spark, tmp_path, "profiles")
     assert nothing.isEmpty() and nothing.schema == stored.schema
 
@@ -76,7 +79,8 @@ def test_publishing_adds_a_whole_set_once(spark, awkward, awkward_dir, tmp_path)
     earlier = read_table(spark, awkward_dir, "published_profiles")
     with stopped_before(builds.set_key(STANDARD, "applications", 11)):
         publish()
-    assert_same_rows(spark.table("rule_store").select(*earlier.columns).collect(), earlier.collect())
+    in_store = spark.table("rule_store").select(*earlier.columns)
+    assert_same_rows(in_store.collect(), earlier.collect())
 
     published = sorted(publish().collect())
     assert sorted(publish().collect()) == published
@@ -92,7 +96,8 @@ def test_publishing_adds_a_whole_set_once(spark, awkward, awkward_dir, tmp_path)
     assert len(published) == len(profiles)
     for index, (row, path) in enumerate(zip(published, sorted(profiles, key=place))):
         cases = profiles[path]
-        assert (row.profile_index, row.features, row.size) == (index, dict(zip(FEATURES, path)), len(cases))
+        assert (row.profile_index, row.size) == (index, len(cases))
+        assert row.features == dict(zip(FEATURES, path))
         assert row.hit_percentage == brute_force.rate(cases, "hit")
         assert row.refusal_percentage == brute_force.rate(cases, "refused")
         counts = {name: sum(case[name] is True for case in cases) for name in SOURCES}
@@ -107,12 +112,29 @@ def test_publishing_adds_a_whole_set_once(spark, awkward, awkward_dir, tmp_path)
     assert {row.profile_id for row in matched} <= set(sorted(ids)[-len(published) :])
 
 
+def test_the_first_set_can_be_published_without_earlier_ones(spark, awkward, tmp_path):
+    add_file(tmp_path, "applications", awkward["applications"])
+    published = builds.publish_profile_set(spark, tmp_path, store_table="first_rules")
+    ids = sorted(row.profile_id for row in spark.table("first_rules").collect())
+    assert ids and ids == list(range(1, published.count() + 1))
+
+
+def test_a_view_can_be_validated(spark, awkward_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE views LOCATION '{tmp_path}/views'")
+    rows = f"SELECT * FROM parquet.`{awkward_dir}/applications.parquet`"
+    halves = f"{rows} WHERE application_id < 0 UNION ALL {rows} WHERE application_id >= 0"
+    spark.sql(f"CREATE VIEW views.applications AS {halves}")
+    faults = case_data.validate_applications(spark, "catalog:views")
+    assert_matches_sql(faults, awkward_dir, case_data_sql.APPLICATION_FAULTS)
+
+
 def test_prepared_cases_are_replaced_and_feed_the_build(spark, awkward_dir, tmp_path):
     case_data.prepare_case_dataset(spark, awkward_dir, tmp_path, window_end=date(2024, 2, 29))
     cases = case_data.prepare_case_dataset(spark, awkward_dir, tmp_path).collect()
     built = builds.build_profiles(spark, tmp_path, dataset="cases").collect()
     expected = brute_force.profiles([case.asDict() for case in cases], STANDARD)
-    assert {tuple(row.path): row.size for row in built} == {p: len(rows) for p, rows in expected.items()}
+    sizes = {path: len(rows) for path, rows in expected.items()}
+    assert {tuple(row.path): row.size for row in built} == sizes
     assert {row.dataset_version for row in built} == {1}
 
 
@@ -136,7 +158,7 @@ def test_the_backfill_skips_finished_dates(spark, awkward_dir, tmp_path, caplog)
     assert_matches_sql(result, awkward_dir, builds_sql.QUARTERLY_PROFILES)
 
 
-def test_parameter_sets_are_built_in_passes_and_bad_ones_reported(spark, awkward_dir, tmp_path, monkeypatch):
+def test_parameter_sets_are_built_in_passes_or_rejected(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(builds, "_SETS_PER_PASS", 3)
     result = builds.profiles_per_parameter_set(spark, awkward_dir, tmp_path)
     assert_matches_sql(result, awkward_dir, builds_sql.PROFILES_PER_PARAMETER_SET)
@@ -152,12 +174,13 @@ def test_validation_splits_the_input_without_losing_a_row(spark, awkward_dir, tm
     with caplog.at_level(logging.INFO, "coppice"):
         case_data.validate_applications(spark, awkward_dir, tmp_path)
     applications = read_table(spark, awkward_dir, "applications")
-    stored = open_table(spark, tmp_path, "validated_applications")
-    assert_same_rows(stored.select(*applications.columns).collect(), applications.collect())
-    parts = stored.groupBy("part", "faults").count().collect()
-    assert all(bool(row.faults) == (row.part == "quarantine") for row in parts)
-    checked = sum(row["count"] for row in parts if not row.faults)
-    assert f"{applications.count()} rows: {checked} checked" in caplog.text
+    checked = open_table(spark, tmp_path, "checked_applications")
+    quarantined = open_table(spark, tmp_path, "quarantined_applications")
+    stored = checked.union(quarantined).select(*applications.columns)
+    assert_same_rows(stored.collect(), applications.collect())
+    assert not any(row.faults for row in checked.collect())
+    assert all(row.faults for row in quarantined.collect())
+    assert f"{applications.count()} rows: {checked.count()} checked" in caplog.text
 
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_dir, empty_dir, tmp_path):
@@ -170,7 +193,8 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, awkward_dir, empty_dir
 
 
 def test_versions_are_committed_onwards_from_the_last_complete_one(spark, awkward_dir, tmp_path):
-    early = corrections.commit_dataset_versions(spark, awkward_dir, tmp_path, before=date(2025, 7, 15))
+    mid_july = date(2025, 7, 15)
+    early = corrections.commit_dataset_versions(spark, awkward_dir, tmp_path, before=mid_july)
     assert sorted(row.version for row in early.collect()) == [11, 12]
     with stopped_before("changes=15"):
         corrections.commit_dataset_versions(spark, awkward_dir, tmp_path)
@@ -208,7 +232,7 @@ def test_reassigning_twice_changes_nothing(spark, awkward_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/standing_assignments/changes=2").isEmpty()
 
 
-def test_pruned_trees_are_stored_unchanged_and_cannot_be_pruned_further(spark, awkward_dir, tmp_path):
+def test_pruned_trees_are_stored_unchanged_and_stay_as_they_are(spark, awkward_dir, tmp_path):
     fates = saved_trees.prune_saved_trees(spark, awkward_dir, tmp_path)
     pruned = open_table(spark, tmp_path, "pruned_trees")
     assert pruned.exceptAll(read_table(spark, awkward_dir, "saved_trees")).isEmpty()

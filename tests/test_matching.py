@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from coppice import RuleBook, SchemaError, SettingsError, assign
+from coppice import RuleBook, SchemaError, SettingsError, assign, assign_once
 from coppice.operators.weighing import Weights, weigh
 from tests.awkward import text
 from tests.support import assert_same_rows, frame
@@ -42,13 +42,17 @@ def test_most_entries_win_and_values_compare_exactly(spark):
         ("", False, None, "inbetween", 0),
     ]
     cases = frame(spark, expected, "a string, b boolean")
-    assert_same_rows(assign(cases, book_of(spark, rules, "ab"), "ab").collect(), expected)
+    book = book_of(spark, rules, "ab")
+    assert_same_rows(assign(cases, book, "ab").collect(), expected)
+    assert_same_rows(assign_once(cases, book, "ab", ["a", "b"]).collect(), set(expected))
 
 
 def test_rules_of_every_shape_agree_with_brute_force(spark):
     rng, features, values = random.Random(4), "abcde", [0, 1, None]
     rules = {
-        number: [(name, text(rng.choice(values))) for name in rng.sample(features, rng.randint(2, 5))]
+        number: [
+            (name, text(rng.choice(values))) for name in rng.sample(features, rng.randint(2, 5))
+        ]
         for number in range(120)
     }
     rows = list(product(values, repeat=len(features)))

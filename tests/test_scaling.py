@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice import grow_tree
+from coppice import assign, grow_tree
 from coppice.defaults import FEATURES, SOURCES, STANDARD
 from coppice.functions.times import in_years_before
 from coppice.operators.changes import merge_changes
@@ -16,7 +16,7 @@ from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 from coppice.operators.running import MAX, MIN, SUM, running, trailing_sums, with_position
 from coppice.plans.assignment import review_sample
-from coppice.plans.inputs import with_active_profile
+from coppice.plans.inputs import active_book, once_with_profile
 from coppice.session import MAX_BROADCAST_BYTES
 from coppice.sources.tables import read_table
 from tests.support import AS_IF_LARGE, assert_same_rows, configured, frame
@@ -59,10 +59,14 @@ def test_lookup_spreads_hot_and_null_keys_without_changing_the_result(spark, how
 
 def test_running_totals_equal_a_plain_window(spark):
     rng = random.Random(5)
-    values = [(rng.choice(["hot"] * 4 + [None, None, str(n)]), n, rng.choice([None, -n, n])) for n in range(600)]
-    rows = frame(spark, values, "key string, n int, v long").selectExpr("key", "n", "v a", "v b", "v c")
+    values = [
+        (rng.choice(["hot"] * 4 + [None, None, str(n)]), n, *[rng.choice([None, -n, n])] * 3)
+        for n in range(600)
+    ]
+    rows = frame(spark, values, "key string, n int, a long, b long, c long")
     window = Window.partitionBy("key").orderBy(F.desc("n"))
-    expected = rows.select("key", "n", *(f("a").over(window) for f in (F.sum, F.min, F.max))).collect()
+    folds = (aggregate("a").over(window) for aggregate in (F.sum, F.min, F.max))
+    expected = rows.select("key", "n", *folds).collect()
     with configured(spark, MANY_TASKS):
         totals = running(rows, ["key"], [F.desc("n")], a=SUM, b=MIN, c=MAX)
         assert_same_rows(totals.collect(), expected)
@@ -99,17 +103,27 @@ def test_growing_reads_the_needed_rows_and_columns_once(spark, sample_dir, capsy
 
 
 def test_assigning_shuffles_nothing_and_reads_no_other_columns(spark, sample_dir, capsys):
-    assigned = with_active_profile(spark, sample_dir, "arrivals")
+    arrivals = read_table(spark, sample_dir, "arrivals")
+    assigned = assign(arrivals, active_book(spark, sample_dir), FEATURES)
     plan = plan_of(assigned.select("application_id", "profile_id"), capsys)
     assert columns_read(plan) == {"application_id", *FEATURES}
     assert not re.search(r"\(\d+\) Exchange", plan)
 
 
+def test_assigning_once_shuffles_only_ids_and_winners(spark, sample_dir, capsys):
+    arrivals = read_table(spark, sample_dir, "arrivals")
+    plan = plan_of(once_with_profile(arrivals, active_book(spark, sample_dir)), capsys)
+    assert columns_read(plan) == {"application_id", *FEATURES}
+    (shuffled,) = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["application_id", "min"]
+
+
 def test_the_sample_is_cut_down_before_a_stratum_meets_in_one_task(spark, sample_dir, capsys):
     assert "row_number(), 100, Partial" in plan_of(review_sample(spark, sample_dir), capsys)
 
 
 def test_copies_are_merged_before_they_reach_a_join(spark, sample_dir, capsys):
-    tables = (read_table(spark, sample_dir, name) for name in ("applications", "application_changes"))
+    names = ("applications", "application_changes")
+    tables = (read_table(spark, sample_dir, name) for name in names)
     steps = re.findall(r"Join|HashAggregate|Scan", plan_of(merge_changes(*tables), capsys))
     assert steps[:4] == ["Join", "HashAggregate", "HashAggregate", "Scan"]

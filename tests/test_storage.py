@@ -20,7 +20,13 @@ CHANGES = "id int, value string, deleted boolean"
 def test_every_version_stays_readable_through_upserts_and_compaction(spark, tmp_path):
     table = VersionedTable(Folder(spark, tmp_path), key=["id"], compact_after=3)
     table.replace(frame(spark, [(1, "a"), (2, "b")], "id int, value string"))
-    for rows in ([(1, None, True), (3, "c"), (9, None, True)], [(1, "again"), (3, None)], [], [(2, "z")]):
+    upserts = (
+        [(1, None, True), (3, "c"), (9, None, True)],
+        [(1, "again"), (3, None)],
+        [],
+        [(2, "z")],
+    )
+    for rows in upserts:
         table.upsert(frame(spark, rows, CHANGES))
 
     reopened = VersionedTable(Folder(spark, tmp_path), key=["id"])
@@ -55,13 +61,15 @@ def test_a_finished_folder_is_never_overwritten(spark, tmp_path):
 
 def test_a_table_that_departs_from_its_layout_is_refused(spark, tmp_path):
     frame(spark, [(1,)], "source int").write.parquet(str(tmp_path / "hit_sources.parquet"))
-    message = "cannot use hit_sources: column source is int but must be string; column label is missing"
+    problems = "column source is int but must be string; column label is missing"
+    message = f"cannot use hit_sources: {problems}"
     with pytest.raises(SchemaError, match=message):
         read_table(spark, tmp_path, "hit_sources")
 
 
 def test_a_dataset_without_history_is_versioned_by_its_content(spark, tmp_path):
-    tables = {"one": spark.range(50), "shuffled": spark.range(50).repartition(3), "more": spark.range(51)}
+    rows = spark.range(50)
+    tables = {"one": rows, "shuffled": rows.repartition(3), "more": spark.range(51)}
     for name, table in tables.items():
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
     one, shuffled, more = (dataset_version(spark, tmp_path, name) for name in tables)

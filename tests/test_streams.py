@@ -6,16 +6,28 @@ from pathlib import Path
 import pytest
 
 from coppice.plans.case_data_sql import MESSAGE_STATUSES
+from coppice.sources.folders import Folder
+from coppice.sources.tables import stream_table
 from coppice.streaming import arrivals, arrivals_sql, outcomes, outcomes_sql
+from coppice.streaming.deliveries import first_deliveries
+from coppice.streaming.runner import append_to
 from tests.support import AS_IF_LARGE, add_file, assert_matches_sql, configured
 
 STREAMS = [
     (arrivals.assign_profiles_stream, ["arrivals"], arrivals_sql.STREAMED_ASSIGNMENTS),
     (arrivals.stream_daily_type_counts, ["arrivals"], arrivals_sql.DAILY_TYPE_COUNTS),
-    (arrivals.stream_application_status, ["arrivals", "decisions"], arrivals_sql.APPLICATION_STATUS),
+    (
+        arrivals.stream_application_status,
+        ["arrivals", "decisions"],
+        arrivals_sql.APPLICATION_STATUS,
+    ),
     (arrivals.stream_intake_assignment, ["intake_messages"], arrivals_sql.INTAKE_ASSIGNMENTS),
     (outcomes.stream_tree_nodes, ["applications"], outcomes_sql.STREAMED_NODES),
-    (outcomes.stream_hits_after_approval, ["decisions", "hit_reports"], outcomes_sql.APPROVAL_HIT_PAIRS),
+    (
+        outcomes.stream_hits_after_approval,
+        ["decisions", "hit_reports"],
+        outcomes_sql.APPROVAL_HIT_PAIRS,
+    ),
 ]
 
 
@@ -27,7 +39,9 @@ def forget_last_batch(output_dir: Path) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize(("job", "streamed", "statement"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+@pytest.mark.parametrize(
+    ("job", "streamed", "statement"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+)
 def test_a_restart_loses_and_repeats_nothing(spark, awkward, tmp_path, job, streamed, statement):
     data_dir, output_dir, rng = tmp_path / "in", tmp_path / "out", random.Random(6)
     deliveries = {table: rng.sample(awkward[table], len(awkward[table])) for table in streamed}
@@ -52,3 +66,25 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "applications.parquet").mkdir()
     assert outcomes.stream_tree_nodes(spark, tmp_path).collect() == []
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_join_of_streams_can_start_before_their_first_files(spark, awkward, tmp_path):
+    for table in ("arrivals", "hit_sources"):
+        add_file(tmp_path, table, awkward[table])
+    for table in ("decisions", "hit_reports"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert outcomes.stream_hits_after_approval(spark, tmp_path).collect() == []
+
+
+def test_repeated_deliveries_are_merged_before_they_reach_the_state(spark, tmp_path):
+    add_file(tmp_path, "hit_reports", [{"hit_id": 2**62 + 1}] * 5000 + [{"hit_id": 2**62}])
+    add_file(tmp_path, "hit_reports", [{"hit_id": 2**62 + 1}] * 5000)
+    reports = stream_table(spark, tmp_path, "hit_reports", files_per_batch=1)
+    sink = append_to(Folder(spark, tmp_path / "out"), first_deliveries(reports, "hit_id"))
+
+    query = sink.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert sorted(row.hit_id for row in sink.read().collect()) == [2**62, 2**62 + 1]
+    metrics = [batch.stateOperators[0].customMetrics for batch in query.recentProgress]
+    assert [batch["numDroppedDuplicateRows"] for batch in metrics] == [0, 1]

@@ -52,7 +52,8 @@ def test_the_drawing_shows_every_node_and_edge(spark, awkward, awkward_dir, tmp_
 
     root, *drawn = sorted(trees.tree_drawing(spark, awkward_dir, tmp_path).collect())
 
-    assert root == (0, None, None, len(nodes[()]), "lightblue", None, None, None, "All applications")
+    everyone = len(nodes[()])
+    assert root == (0, None, None, everyone, "lightblue", None, None, None, "All applications")
     for row, node in zip(drawn, numbers[1:], strict=True):
         cases = nodes[tuple(node["path"])]
         color = colors[brute_force.type_of(cases, STANDARD)]
@@ -113,5 +114,6 @@ def test_a_change_shows_in_its_own_month_and_in_the_whole(spark, tmp_path):
         for name in ("before", "after")
     )
 
-    assert [row[:3] for row in before] == [("2021-03", 2, 1), ("2021-04", 1, 1), ("all", 4, 3), ("unknown", 1, 1)]
+    counts = [("2021-03", 2, 1), ("2021-04", 1, 1), ("all", 4, 3), ("unknown", 1, 1)]
+    assert [row[:3] for row in before] == counts
     assert [old.scope for old, new in zip(before, after) if old != new] == ["2021-04", "all"]
