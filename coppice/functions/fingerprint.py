@@ -20,9 +20,3 @@ def fingerprint(frame: DataFrame, row_count: Column, hash_sum: Column) -> Column
     """Hexadecimal text that stands for rows of ``frame`` with this count and sum of hashes."""
     layout = F.lit(frame.schema.simpleString())
     return F.sha2(F.concat_ws(" ", layout, row_count, F.zeroifnull(hash_sum)), 256)
-
-
-def content_version(frame: DataFrame) -> int:
-    """The start of the table's fingerprint as a number, to stand in for a commit version."""
-    digest = frame.select(fingerprint(frame, F.count("*"), F.sum(row_hash(frame)))).first()[0]
-    return int(digest[:15], 16)

@@ -35,7 +35,7 @@ def chance_to_keep_type(settings: ProfileSettings, draws: int, seed: int) -> Col
         with np.errstate(invalid="ignore"):
             return states[:, 0] / (states[:, 0] + states[:, 1])
 
-    def estimate(counts: list[int], is_chance: bool) -> float:
+    def estimate(counts: tuple[int, ...], is_chance: bool) -> float:
         size = sum(counts)
         generator = np.random.default_rng([seed, *counts])
         drawn = generator.multinomial(size, np.divide(counts, size), draws).reshape(draws, 3, 3)
@@ -45,6 +45,9 @@ def chance_to_keep_type(settings: ProfileSettings, draws: int, seed: int) -> Col
 
     @F.arrow_udf("double")
     def estimate_all(counts: pa.Array, is_chance: pa.Array) -> pa.Array:
-        return pa.array(map(estimate, counts.to_pylist(), is_chance.to_pylist()), pa.float64())
+        groups = list(zip(map(tuple, counts.to_pylist()), is_chance.to_pylist()))
+        # Small groups often have the same counts, and then need only one estimate.
+        estimates = {group: estimate(*group) for group in set(groups)}
+        return pa.array([estimates[group] for group in groups], pa.float64())
 
     return estimate_all(F.array(*KINDS), F.col("profile_type") == CHANCE)

@@ -1 +1,17 @@
-"""Transformations from DataFrames to DataFrames. None of them reads an input table itself."""
+"""The steps that jobs are made of. They take and give DataFrames, and read no table by name.
+
+Building profiles
+    ``tree``, ``pruning`` and ``export`` make one set. ``sweep`` and ``feature_orders`` make many at
+    once, and ``forest`` works on trees that are saved as parent links.
+Applying them
+    ``matching`` attaches rules to cases, ``releases`` picks the set, ``weighing`` gives the track,
+    and ``descriptions`` puts a profile in words.
+Case data
+    ``intake``, ``validation``, ``linkage`` and ``banding`` prepare cases. ``changes``,
+    ``case_history`` and ``incremental`` work in corrections.
+Statistics and models
+    ``marginals``, ``associations``, ``drift``, ``timelines``, ``greedy_order``, ``hit_model`` and
+    ``learned_tree``.
+Staying balanced at any size
+    ``frames`` checkpoints and measures, ``joins`` salts hot keys, and ``running`` splits windows.
+"""

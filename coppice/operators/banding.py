@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.operators.frames import materialize
 from coppice.operators.running import SUM, running
 
 
@@ -14,13 +15,13 @@ def quantile_cuts(cases: DataFrame, column: str, bands: int) -> list[float]:
     Cut ``k`` is the smallest value with at least ``k / bands`` of all values at or below it.
     """
     values = cases.select(F.col(column).alias("value")).dropna()
-    total = values.count()
-    if not total or bands < 2:
+    counts = materialize(values.groupBy("value").count(), total=F.sum("count"))
+    if not counts.rows or bands < 2:
         return []
-    counts = values.groupBy("value").agg(F.count("*").alias("at_or_below"))
-    reached = F.col("at_or_below") * bands
+    at_or_below = running(counts.frame, [], ["value"], count=SUM)
+    reached, total = F.col("count") * bands, counts.totals["total"]
     cuts = (F.min(F.when(reached >= k * total, F.col("value"))) for k in range(1, bands))
-    return list(running(counts, [], ["value"], at_or_below=SUM).agg(*cuts).first())
+    return list(at_or_below.agg(*cuts).first())
 
 
 def band(value: Column, cuts: Sequence[float]) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.outcomes import LIMITS_SCHEMA, Tally
@@ -34,15 +34,9 @@ def profiles_per_variant(
     Variants with the same feature order share one tree, and all are pruned together.
     """
     orders = list(dict.fromkeys(settings.features for settings in variants.values()))
-    depths = [set() for _ in orders]
-    for settings in variants.values():
-        depths[orders.index(settings.features)].update(settings.profile_depths)
-    depths_per_order = F.lit([sorted(layers) for layers in depths]).cast("array<array<int>>")
-    groups = roll_up(
-        reorder(cells, features, orders),
-        depths_per_order[F.col("order_number")],
-        by=["order_number"],
-    )
+    sharing = ([one for one in variants.values() if one.features == order] for order in orders)
+    depths = F.get(F.array(*(_depths_for(some, len(features)) for some in sharing)), "order_number")
+    groups = roll_up(reorder(cells, features, orders), depths, by=["order_number"])
     rows = (
         {"variant": key, "order_number": orders.index(value.features), "settings": asdict(value)}
         for key, value in variants.items()
@@ -57,3 +51,12 @@ def profiles_per_variant(
         .drop("order_number", "settings")
     )
     return select_profiles(nodes, F.col("min_depth"), by=["variant"])
+
+
+def _depths_for(variants: Sequence[ProfileSettings], cell_depth: int) -> Column:
+    """The layers in which a cell can count towards a profile of any of ``variants``."""
+    wanted = sorted({depth for settings in variants for depth in settings.profile_depths})
+    depths = F.lit(wanted).cast("array<int>")
+    # At its own depth a cell is a whole group, so the many small ones need no shuffle.
+    too_small = F.col("size") < min(settings.min_group_size for settings in variants)
+    return F.when(too_small, F.array_remove(depths, cell_depth)).otherwise(depths)

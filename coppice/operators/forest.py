@@ -2,16 +2,24 @@
 
 Links are followed by pointer jumping. Each node knows an ancestor some way up, and asks that
 ancestor what it knows. A pass does this twice, which triples how far up the node has looked, so two
-passes resolve trees of depth 8 and nine passes those of depth 19,000.
-
-A node never holds its whole path. It lists its nearest ancestors in ``_near``, which for ordinary
-trees is all of them. In deeper trees it also keeps two long links per further pass in ``_far``, as
-in a skip list. No tree, however large or deep, has to fit in a task, and links may dangle or loop.
+passes resolve trees of depth 8 and nine passes those of depth 19,000. No tree, however large or
+deep, has to fit in a task, and links may dangle or loop.
+
+A climbing node has these columns:
+
+``_next``
+    The ancestor to ask next, or null once the climb has ended.
+``root_id``, ``depth``
+    The highest node found so far and the number of links followed. A dangling link makes the depth
+    null.
+``_near``
+    The nearest ancestors, which for ordinary trees is all of them.
+``_far``
+    In deeper trees, two long links per further pass, as in a skip list.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +30,6 @@ from coppice.operators.joins import lookup
 from coppice.operators.pruning import label_fates
 
 _HOPS = 2
-_GROWTH = _HOPS + 1
 # Ancestors are listed one by one during this many passes, which makes 27 of them.
 _LISTING_PASSES = 3
 _REACHED = "_next IS NULL AND depth IS NOT NULL"
@@ -42,12 +49,7 @@ class Forest:
     @classmethod
     def resolve(cls, links: DataFrame, keep: Sequence[str] = ()) -> Self:
         """Follow the links. The columns in ``keep`` stay on the nodes."""
-        for passes, state in enumerate(_climb(links, keep)):
-            # Depths have no gaps. If the deepest that could be known by now does not occur,
-            # whatever is still climbing will never reach a root.
-            deepest = state.totals["deepest"]
-            if not state.totals["climbing"] or deepest is None or deepest < _GROWTH**passes - 1:
-                break
+        state, passes = _climb_to_roots(links, keep)
         return cls(state.derive(state.frame.where(_REACHED)), max(passes - _LISTING_PASSES, 0))
 
     def gather(
@@ -62,37 +64,36 @@ class Forest:
 
     def spanning(self, wanted: Column) -> DataFrame:
         """The ``wanted`` nodes and all their ancestors, with ``is_leaf`` among those."""
-        marked = self.nodes.frame.where(wanted).withColumn("_above", F.lit(True))
-        ancestors = self.nodes.derive(self.gather(marked, ["_above"]))
-        return (
-            self.nodes.frame.join(ancestors.join_side, "node_id", "left")
-            .where(wanted | F.col("_above"))
-            .withColumn("is_leaf", F.col("_above").isNull())
-            .drop("_above")
-        )
+        marked = self.nodes.frame.where(wanted).withColumn("is_leaf", F.lit(False))
+        nodes = self._leaves_unless(self.nodes.frame, self.gather(marked, ["is_leaf"]))
+        return nodes.where(wanted | ~F.col("is_leaf"))
 
     def with_is_leaf(self, some: DataFrame) -> DataFrame:
         """Add whether each of ``some`` nodes has no child among them."""
         parents = some.selectExpr("parent_id AS node_id", "false AS is_leaf").distinct()
-        marked = some.join(self.nodes.derive(parents).join_side, "node_id", "left")
-        return marked.fillna(True, "is_leaf")
+        return self._leaves_unless(some, parents)
 
     def trails(self, some: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The ``trail`` of each of ``some`` nodes: ``columns`` of all nodes from the root to it."""
         starts = some.withColumn("_start", F.col("node_id"))
         stops = self._send_up(starts, ["_start"], lambda rows: rows)
-        stops = stops.union(starts.select("node_id", "_start"))
-        steps = self.nodes.frame.select("node_id", F.struct("depth", *columns).alias("step"))
+        stops = stops.unionByName(starts.select("node_id", "_start"))
+        steps = self.nodes.select(*dict.fromkeys(("node_id", "depth", *columns)))
         return (
-            lookup(stops, self.nodes.derive(steps), ["node_id"], "inner")
-            .groupBy(F.col("_start").alias("node_id"))
-            .agg(F.sort_array(F.collect_list("step")).alias("trail"))
+            lookup(stops, steps, ["node_id"], "inner")
+            .groupBy("_start")
+            .agg(F.sort_array(F.collect_list(F.struct("depth", *columns))).alias("trail"))
+            .withColumnRenamed("_start", "node_id")
         )
 
     def with_fates(self, min_depth: int) -> DataFrame:
         """The nodes, which must have kept ``profile_type``, with the columns of ``label_fates``."""
         return label_fates(self.nodes, "node_id", F.col("parent_id"), self.gather, min_depth)
 
+    def _leaves_unless(self, some: DataFrame, inner_nodes: DataFrame) -> DataFrame:
+        marks = self.nodes.select("node_id", "depth").derive(inner_nodes)
+        return some.join(marks.join_side, "node_id", "left").fillna(True, "is_leaf")
+
     def _send_up(
         self, some: DataFrame, names: Sequence[str], combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -101,11 +102,11 @@ class Forest:
         Every distance is, in one way only, at most one long link per level plus one step along the
         list of near ancestors. ``combine`` may merge the rows that meet at a node on the way.
         """
-        links = self.nodes.derive(self.nodes.frame.select("node_id", "_near", "_far"))
+        links = self.nodes.select("node_id", "_near", "_far")
         for level in range(self.long_link_levels):
             stops = f"array_append(slice(_far, {level * _HOPS + 1}, {_HOPS}), node_id)"
             moved = combine(some.selectExpr(f"explode({stops}) AS node_id", *names))
-            some = lookup(moved, links, ["node_id"], "inner")
+            some = lookup(materialize(moved).frame, links, ["node_id"], "inner")
         return combine(some.selectExpr("explode(_near) AS node_id", *names))
 
 
@@ -116,34 +117,32 @@ def broken_links(links: DataFrame) -> DataFrame:
     hangs below either.
     """
 
-    def targets(state: Measured) -> DataFrame:
+    def targets(state: Measured) -> Measured:
         climbing = state.frame.where("_next IS NOT NULL")
-        return climbing.selectExpr("tree_id", "_next AS node_id").distinct()
-
-    # The nodes that others have climbed to get fewer with every pass, until only loops are left.
-    for before, state in pairwise(_climb(links)):
-        climbing = state.totals["climbing"]
-        if not climbing or (
-            climbing == before.totals["climbing"]
-            and targets(state).count() == targets(before).count()
-        ):
-            break
-
-    unreached = state.frame.where(f"NOT ({_REACHED})")
-    looping = state.derive(targets(state).withColumn("in_loop", F.lit(True)))
+        nodes = climbing.selectExpr("tree_id", "_next AS node_id", "true AS in_loop")
+        return materialize(nodes.distinct())
+
+    # Only the lost nodes climb on. The nodes that they have got to become fewer with every pass,
+    # until only loops are left.
+    everything, _ = _climb_to_roots(links)
+    lost = materialize(everything.frame.where(f"NOT ({_REACHED})"))
+    looping, targets_before = targets(lost), None
+    while looping.rows not in (0, targets_before):
+        lost = materialize(_ask_ancestors(lost, still_listing=False))
+        looping, targets_before = targets(lost), looping.rows
+
     # A node that has found its parent no longer names itself as the highest node it knows.
-    fault = "CASE WHEN in_loop THEN 'loop' WHEN root_id = node_id THEN 'orphan' ELSE 'detached' END"
-    return unreached.join(looping.join_side, ["tree_id", "node_id"], "left").selectExpr(
-        "node_id", f"{fault} AS fault", "tree_id"
+    fault = (
+        F.when(F.col("in_loop"), "loop")
+        .when(F.col("root_id") == F.col("node_id"), "orphan")
+        .otherwise("detached")
     )
+    marked = lost.frame.join(looping.join_side, ["tree_id", "node_id"], "left")
+    return marked.select("node_id", fault.alias("fault"), "tree_id")
 
 
-def _climb(links: DataFrame, keep: Sequence[str] = ()) -> Iterator[Measured]:
-    """Yield what each node knows about its ancestors, at first and after every pass.
-
-    ``_next`` is the ancestor to ask next, and null once the climb has ended. ``depth`` counts the
-    links followed, and is null if one of them dangles.
-    """
+def _climb_to_roots(links: DataFrame, keep: Sequence[str] = ()) -> tuple[Measured, int]:
+    """Climb until every node that can reach a root has. Also gives the number of passes."""
     state = links.selectExpr(
         "tree_id",
         "node_id",
@@ -155,26 +154,39 @@ def _climb(links: DataFrame, keep: Sequence[str] = ()) -> Iterator[Measured]:
         "if(parent_id IS NULL, array(), array(parent_id)) AS _near",
         "CAST(array() AS array<bigint>) AS _far",
     )
-    for passes in count():
-        stored = materialize(
-            state, climbing=F.count("_next"), deepest=F.expr("max(if(_next IS NULL, depth, NULL))")
-        )
-        yield stored
-
-        updates = {
-            "root_id": "coalesce(_up.root_id, root_id)",
-            "depth": "depth + _up.depth",
-            "_next": "_up._next",
-        }
-        if passes < _LISTING_PASSES:
-            updates["_near"] = "concat(_near, _up._near)"
-        else:
-            updates["_far"] = "array_append(_far, _next)"
-        hop = {name: F.expr(f"if(_next IS NULL, {name}, {new})") for name, new in updates.items()}
-        known = stored.frame.selectExpr(
-            "tree_id", "node_id AS _next", f"struct({', '.join(updates)}) AS _up"
-        )
-        state = stored.frame
-        for _ in range(_HOPS):
-            state = lookup(state, stored.derive(known), ["tree_id", "_next"])
-            state = state.withColumns(hop).drop("_up")
+    passes = 0
+    while True:
+        # Depths have no gaps. If no node has the greatest one that can be known by now, whatever
+        # is still climbing will never reach a root.
+        at_the_limit = F.expr(f"_next IS NULL AND depth = {(_HOPS + 1) ** passes - 1}")
+        known = materialize(state, climbing=F.count("_next"), deepest=F.count_if(at_the_limit))
+        if not known.totals["climbing"] or not known.totals["deepest"]:
+            return known, passes
+        state = _ask_ancestors(known, still_listing=passes < _LISTING_PASSES)
+        passes += 1
+
+
+def _ask_ancestors(known: Measured, still_listing: bool) -> DataFrame:
+    """One pass: every node that is still climbing takes over what its ``_next`` ancestors know."""
+    updates = {
+        "root_id": "coalesce(_up.root_id, root_id)",
+        "depth": "depth + _up.depth",
+        "_next": "_up._next",
+    }
+    if still_listing:
+        updates["_near"] = "concat(_near, _up._near)"
+    else:
+        updates["_far"] = "array_append(_far, _next)"
+    step = {name: F.expr(f"if(_next IS NULL, {name}, {new})") for name, new in updates.items()}
+
+    on = ["tree_id", "_next"]
+    told = known.select("tree_id", "node_id", *updates)
+    packed = told.frame.select("tree_id", "node_id", F.struct(*updates))
+    answers = told.derive(packed).renamed(*on, "_up")
+    state = known.frame
+    for hop in range(_HOPS):
+        if hop and not answers.fits_broadcast:
+            # Sampling for hot keys would otherwise run the previous hop's join a second time.
+            state = materialize(state).frame
+        state = lookup(state, answers, on).withColumns(step).drop("_up")
+    return state

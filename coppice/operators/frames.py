@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from coppice.functions.paths import quoted
 from coppice.session import max_broadcast_bytes, shared_folder
 
+_BYTES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -23,32 +25,38 @@ class Measured:
     Attributes:
         frame: The table.
         rows: A bound on its number of rows.
-        size_in_bytes: A bound on the memory that they take.
+        column_bytes: The memory that each column took, by the name under which it was measured.
         totals: The aggregates that were taken while measuring, by name.
     """
 
     frame: DataFrame
     rows: int
-    size_in_bytes: int
+    column_bytes: Mapping[str, int]
     totals: Mapping[str, Any]
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size_in_bytes <= max_broadcast_bytes(self.frame.sparkSession)
+        size = self.rows * _BYTES_PER_ROW + sum(self.column_bytes.values())
+        return size <= max_broadcast_bytes(self.frame.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:
         """The table for a join without hot keys: broadcast if it fits, else shuffled."""
         return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
 
-    def derive(self, smaller: DataFrame) -> Self:
-        """Pass the bound on to a table that has no more rows than this one and is no wider."""
-        return replace(self, frame=smaller)
+    def select(self, *columns: str) -> Self:
+        """Some of the measured columns, with the smaller bound that they have."""
+        kept = {name: self.column_bytes[name] for name in columns}
+        return replace(self, frame=self.frame.select(*columns), column_bytes=kept)
 
     def renamed(self, *columns: str) -> Self:
         """The same table with other column names."""
         return self.derive(self.frame.toDF(*columns))
 
+    def derive(self, smaller: DataFrame) -> Self:
+        """Pass the bound on to a table that has no more rows than this one and is no wider."""
+        return replace(self, frame=smaller)
+
 
 def materialize(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint ``frame`` in the shared folder, so that it outlives any executor.
@@ -56,16 +64,17 @@ def materialize(frame: DataFrame, **totals: Column) -> Measured:
     Its size, and the aggregates given as ``totals``, are taken in the same pass.
     """
     shared_folder(frame.sparkSession)
-    width = " + ".join(_width(quoted(field.name), field.dataType) for field in frame.schema)
+    widths = (_width(quoted(field.name), field.dataType) for field in frame.schema)
+    sizes = ", ".join(f"zeroifnull(sum({width}))" for width in widths)
     observation = Observation()
     stored = frame.observe(
         observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"sum(16L + {width}) AS _bytes"),
+        F.count("*").alias("_rows"),
+        F.expr(f"array({sizes})").alias("_bytes"),
         *(total.alias(name) for name, total in totals.items()),
     ).checkpoint()
     seen = observation.get
-    return Measured(stored, seen.pop("_rows"), seen.pop("_bytes") or 0, seen)
+    return Measured(stored, seen.pop("_rows"), dict(zip(frame.columns, seen.pop("_bytes"))), seen)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -20,16 +20,18 @@ def lookup(
     table: Measured,
     on: Sequence[str],
     how: str = "left",
-    backlog: DataFrame | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
     A table that is measured to be small is broadcast, and ``rows`` do not move. Otherwise both are
-    shuffled, with each hot key salted over as many tasks as it needs. A stream cannot be sampled
-    for hot keys, so it is only salted if its ``backlog`` is given as a table.
+    shuffled, with each hot key salted over as many tasks as it needs.
+
+    Hot keys are found by sampling ``rows``. If those are costly to compute, or are a stream, pass a
+    table with about the same keys as ``keys_like``. Without one, a stream is not salted.
     """
     on = list(on)
-    sampled = rows if backlog is None else backlog
+    sampled = rows if keys_like is None else keys_like
     if table.fits_broadcast or sampled.isStreaming:
         return rows.join(table.join_side, on, how)
     hot = hot_keys(sampled, on)

@@ -49,7 +49,7 @@ def from_listed_sources(reports: DataFrame, sources: DataFrame) -> DataFrame:
 def label_outcomes(
     applications: DataFrame, decisions: DataFrame, reports: DataFrame, sources: Sequence[str]
 ) -> DataFrame:
-    """Turn decided applications into cases, with ``refused``, ``hit`` and a flag per source.
+    """Turn each decided application into one case, with ``refused``, ``hit`` and a flag per source.
 
     A flag is true if the application was approved and the source knows of a later incident. That
     only depends on the person's last incident per source.
@@ -60,10 +60,11 @@ def label_outcomes(
         .groupBy("applicant_id")
         .agg(*(F.max(F.when(source == name, occurred_at)).alias(name) for name in sources))
     )
-    decided = applications.join(verdicts(decisions), "application_id")
+    decided = applications.distinct().join(verdicts(decisions), "application_id")
+    flags = {name: F.expr(f"NOT refused AND ({name} > decided_at) IS TRUE") for name in sources}
     return (
-        lookup(decided, last_incidents, ["applicant_id"])
-        .withColumns({s: F.expr(f"NOT refused AND ({s} > decided_at) IS TRUE") for s in sources})
+        lookup(decided, last_incidents, ["applicant_id"], keys_like=applications)
+        .withColumns(flags)
         .withColumn("hit", F.expr(" OR ".join(sources)))
     )
 
@@ -74,7 +75,8 @@ def reports_after(
     """Count the incidents that occurred strictly after each application's ``time``.
 
     Gives one row per application and value of the reports' ``by`` columns that has any, with the
-    number of distinct ``reports`` and the time of the ``nearest``.
+    number of distinct ``reports`` and the time of the ``nearest``. The applications must be
+    distinct, and are read more than once.
     """
     return _count_reports(applications, time, reports, "occurred_at", by, later=True)
 
@@ -97,6 +99,7 @@ def _count_reports(
     """Put applications and reports on one timeline per person, and read off running totals."""
     group = ["applicant_id", *by]
     events = reports.selectExpr("hit_id AS _id", *group, f"{report_time} AS _at").dropna()
+    # Only applications that have any report to count need a place on the timeline.
     farthest = events.groupBy(*group).agg((F.max if later else F.min)("_at").alias("_farthest"))
     askers = (
         lookup(applications, materialize(farthest), ["applicant_id"], "inner")

@@ -115,8 +115,8 @@ def label_fates(
     linked = nodes.frame.withColumn("_parent", parent_key)
     on_parent = [*by, "_parent"]
 
-    parent_types = nodes.frame.select(*by, key, profile_type).toDF(*on_parent, "_parent_type")
-    typed_nodes = lookup(linked.where(typed), nodes.derive(parent_types), on_parent).withColumns(
+    parent_types = nodes.select(*by, key, "profile_type").renamed(*on_parent, "_parent_type")
+    typed_nodes = lookup(linked.where(typed), parent_types, on_parent).withColumns(
         {"turn": ~profile_type.eqNullSafe(F.col("_parent_type")), "typed_depth": depth}
     )
     # Per node with a typed descendant: whether there is a turn below it, and how deep types go.

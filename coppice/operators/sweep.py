@@ -115,11 +115,12 @@ def _with_profile_mask(nodes: Measured, min_depth: int) -> DataFrame:
     on_parent = ["_word", "_parent_path"]
     typed = nodes.frame.where(f"(_chance | _risk) != 0 AND depth >= {max(min_depth, 1)}")
     parents = typed.select("_word", "path", F.struct("_chance", "_risk")).toDF(*on_parent, "_up")
+    parent_masks = nodes.select("_word", "path", "_chance", "_risk").derive(parents)
     typed = typed.withColumn("_parent_path", parent_path())
 
     turns = F.expr("(_chance & ~coalesce(_up._chance, 0)) | (_risk & ~coalesce(_up._risk, 0))")
     turn_below = materialize(
-        lookup(typed, nodes.derive(parents), on_parent)
+        lookup(typed, parent_masks, on_parent)
         .select("_word", F.explode(ancestor_paths()).alias("path"), turns.alias("_turns"))
         .where(f"_turns != 0 AND size(path) >= {min_depth}")
         .groupBy("_word", "path")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES
+from coppice.functions.fingerprint import fingerprint, row_hash
 from coppice.functions.times import period_start
-from coppice.operators.fingerprint import fingerprint, row_hash
 from coppice.operators.frames import materialize
 from coppice.operators.intake import parse_messages, with_status
 from coppice.operators.validation import with_faults

@@ -36,7 +36,7 @@ def hits_after_approval(spark: SparkSession, data_dir: str) -> DataFrame:
     approved if its latest decision says so. Only applications and sources with a hit are listed.
     """
     arrivals = once_each(read_table(spark, data_dir, "arrivals"), "applicant_id")
-    approvals = approved(arrivals, read_table(spark, data_dir, "decisions"))
+    approvals = materialize(approved(arrivals, read_table(spark, data_dir, "decisions"))).frame
     hits = reports_after(approvals, "approved_at", counted_reports(spark, data_dir), by=["source"])
     return hits.selectExpr(
         "application_id",
@@ -143,18 +143,19 @@ def prior_five_year_rates(
 def _outcomes_per_quarter(
     spark: SparkSession, data_dir: str, applications: DataFrame, by: Sequence[str]
 ) -> DataFrame:
-    """How distinct ``applications`` turned out, per quarter of submission and ``by``."""
+    """How ``applications``, one row per arrival, turned out per quarter and ``by``."""
     last_incidents = materialize(
         counted_reports(spark, data_dir)
         .groupBy("applicant_id")
         .agg(F.max("occurred_at").alias("last_incident"))
     )
+    arrivals = read_table(spark, data_dir, "arrivals")
     decided = verdicts(read_table(spark, data_dir, "decisions"))
     followed = applications.join(decided, "application_id", "left")
     has_hit = ~F.col("refused") & (F.col("last_incident") > F.col("decided_at"))
     seconds = seconds_between(F.col("submitted_at"), F.col("decided_at"))
     totals = (
-        lookup(followed, last_incidents, ["applicant_id"])
+        lookup(followed, last_incidents, ["applicant_id"], keys_like=arrivals)
         .groupBy(period_start("submitted_at", "quarter").alias("quarter_start"), *by)
         .agg(
             F.count("*").alias("cases"),

@@ -65,7 +65,7 @@ def labelled_cases(spark: SparkSession, data_dir: str, window_end: date) -> Data
 
     arrivals = read_table(spark, data_dir, "arrivals").where(in_window)
     labelled = label_outcomes(
-        once_each(arrivals, "applicant_id", "submitted_at", *FEATURES),
+        arrivals.select("application_id", "applicant_id", "submitted_at", *FEATURES),
         read_table(spark, data_dir, "decisions"),
         read_table(spark, data_dir, "hit_reports"),
         SOURCES,

@@ -11,6 +11,7 @@ from coppice.defaults import STANDARD
 from coppice.functions.paths import feature_types
 from coppice.operators.export import number_nodes, saved_form
 from coppice.operators.forest import Forest, broken_links
+from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 from coppice.operators.running import with_position
 from coppice.operators.tree import grow_tree
@@ -147,7 +148,7 @@ def prune_saved_trees(
     saved = read_table(spark, data_dir, "saved_trees")
     forest = Forest.resolve(saved, keep=["profile_type"])
     nodes = forest.with_fates(min_depth)
-    remaining = forest.nodes.derive(nodes.where("remains").select("node_id"))
+    remaining = forest.nodes.select("node_id").derive(nodes.where("remains").select("node_id"))
     pruned = saved.join(remaining.join_side, "node_id", "left_semi")
     save(output_folder(spark, output_dir) / "pruned_trees", pruned)
 
@@ -166,9 +167,11 @@ def export_saved_tree_profiles(
     """
     saved = read_table(spark, data_dir, "saved_trees")
     forest = Forest.resolve(saved, keep=["profile_type", "feature", "feature_value"])
-    leaves = forest.with_fates(min_depth).where("fate = 'profile'")
-    profiles = forest.trails(leaves, ["feature", "feature_value"]).join(saved, "node_id")
-    return with_position(profiles, "profile_index", ["node_id"], by=["tree_id"]).selectExpr(
+    leaves = materialize(forest.with_fates(min_depth).where("fate = 'profile'")).frame
+    numbered = with_position(leaves.select(*_NODE), "profile_index", ["node_id"], by=["tree_id"])
+    rules = forest.trails(leaves, ["feature", "feature_value"])
+    profiles = rules.join(numbered, "node_id").join(saved.drop("tree_id"), "node_id")
+    return profiles.selectExpr(
         "node_id",
         "tree_id",
         "profile_index",
@@ -193,13 +196,14 @@ def absorbed_nodes(spark: SparkSession, data_dir: str, min_depth: int = MIN_DEPT
     # Cutting the link above every remaining node makes it the root of all that it absorbs.
     cut = forest.with_fates(min_depth).withColumn("parent_id", F.when(~remains, F.col("parent_id")))
     pieces = Forest.resolve(cut, keep=["profile_type", "remains", "fate"]).nodes
-    absorbers = pieces.frame.where(remains).selectExpr(
+    roots = pieces.frame.where(remains).selectExpr(
         "root_id",
         "node_id AS absorbed_by",
         "if(fate = 'profile', profile_type, NULL) AS final_type",
     )
+    absorbers = pieces.select("root_id", "node_id", "profile_type").derive(roots)
     return (
-        lookup(pieces.frame.where(~remains), pieces.derive(absorbers), ["root_id"])
+        lookup(pieces.frame.where(~remains), absorbers, ["root_id"])
         .fillna(INBETWEEN, "final_type")
         .selectExpr(
             "node_id",

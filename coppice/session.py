@@ -1,7 +1,8 @@
 """The Spark session, and the session settings that the library reads."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.coppice.maxBroadcastBytes"
 HOT_KEY_ROWS = "spark.coppice.hotKeyRows"
 
-_ONE_MACHINE = ("local", "local-cluster")
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -25,6 +25,27 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run where the application does."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, for checkpoints and unnamed outputs.
 
@@ -34,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] not in _ONE_MACHINE:
+        if not on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="coppice-")
     if context.getCheckpointDir() is None:

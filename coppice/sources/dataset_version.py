@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators.fingerprint import content_version
+from coppice.functions.fingerprint import fingerprint, row_hash
 from coppice.sources.tables import catalog_name, has_table, open_table, written_table
 
 # Datasets whose commit history is not in the table ``NAME_versions``.
@@ -16,6 +16,12 @@ def newest_version(history: DataFrame) -> int | None:
     return newest.version if newest else None
 
 
+def content_version(frame: DataFrame) -> int:
+    """The start of the table's fingerprint as a number, to stand in for a commit version."""
+    digest = frame.select(fingerprint(frame, F.count("*"), F.sum(row_hash(frame)))).first()[0]
+    return int(digest[:15], 16)
+
+
 def dataset_version(spark: SparkSession, data_dir: str, dataset: str) -> int | None:
     """The version to record with profiles that are built from ``dataset`` now.
 

@@ -104,6 +104,9 @@ TABLES = {
     "hit_sources": {"source": "string", "label": "string"},
 }
 
+# Other types that a table may store a declared one in.
+_CONVERTIBLE = {"timestamp_ntz": ("timestamp",), "bigint": ("int",), "double": ("float",)}
+
 # Features are categories. Outcomes are cast to integers, so the same types serve for them.
 _CATEGORICAL = ("string", "boolean", "tinyint", "smallint", "int", "bigint")
 
@@ -117,9 +120,16 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def check_layout(frame: DataFrame, table: str) -> None:
-    """Stop unless ``frame`` has every column that is declared for ``table``."""
-    _check(frame, table, ((name, (data_type,)) for name, data_type in TABLES[table].items()))
+def conform(frame: DataFrame, table: str) -> DataFrame:
+    """``frame`` in the declared layout of ``table``. Stops on a missing or wrongly typed column.
+
+    Times that are stored with a zone become local times in the zone of the session.
+    """
+    declared = list(TABLES[table].items())
+    _check(frame, table, ((name, (kind, *_CONVERTIBLE.get(kind, ()))) for name, kind in declared))
+    if frame.dtypes == declared:
+        return frame
+    return frame.select(*(frame[name].cast(kind) for name, kind in declared))
 
 
 def check_categorical(frame: DataFrame, columns: Iterable[str]) -> None:

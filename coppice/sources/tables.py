@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coppice.functions.paths import quoted
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import VersionedTable
-from coppice.sources.schemas import TABLES, as_ddl, check_layout
+from coppice.sources.schemas import TABLES, as_ddl, conform
 
 _CATALOG = "catalog:"
 
@@ -53,10 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The stored schema is checked rather than overridden, because Parquet would fill a missing
     column with nulls and the jobs take null for a value.
     """
-    frame = open_table(spark, data_dir, name)
-    check_layout(frame, name)
-    declared = list(TABLES[name])
-    return frame if frame.columns == declared else frame.select(*declared)
+    return conform(open_table(spark, data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

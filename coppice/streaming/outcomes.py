@@ -76,7 +76,7 @@ def _approvals(spark: SparkSession, data_dir: str, pace: Pace) -> Side:
     stream = approving(stream_table(spark, data_dir, "decisions", pace.files_per_batch))
     backlog = approving(read_backlog(spark, data_dir, "decisions"))
     return Side(
-        lookup(stream, applicants, ["application_id"], "inner", backlog),
+        lookup(stream, applicants, ["application_id"], "inner", keys_like=backlog),
         "decision_id",
         lookup(backlog, applicants, ["application_id"], "inner"),
     )

@@ -1,15 +1,17 @@
 """Starting streams, and sinks that take each batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from coppice.session import configured, on_one_machine
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +23,13 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream runs: until it has caught up, or, given an ``interval``, until it is stopped."""
+    """How a stream runs.
+
+    Attributes:
+        files_per_batch: The most files that one batch takes from each input.
+        interval: The time between batches, like ``"1 minute"``, for a stream that runs until it is
+            stopped. Without one, it ends when it has caught up.
+    """
 
     files_per_batch: int = 1000
     interval: str | None = None
@@ -69,7 +77,8 @@ def run(spark: SparkSession, pace: Pace, main: Sink, *others: Sink) -> DataFrame
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with ExitStack() as running:
         queries = []
-        with _unless_set(spark, _STATE_ON_DISK):
+        # A stream copies the session's settings when it starts.
+        with configured(spark, _state_settings(spark)):
             for sink in (main, *others):
                 queries.append(sink.writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
@@ -82,14 +91,11 @@ def _checkpointed(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", (folder / "_checkpoint").location)
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    open_settings = {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
-    for key, value in open_settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in open_settings:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on disk unless the session says otherwise."""
+    settings = {key: on for key, on in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    if on_one_machine(spark):
+        # Each partition opens its own database, and a stream never merges small partitions.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from coppice import get_session
+from coppice.session import configured
 from coppice.sources.schemas import TABLES
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, add_file, configured
+from tests.support import AS_IF_LARGE, add_file
 
 
 @pytest.fixture(scope="session")

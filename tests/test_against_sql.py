@@ -29,8 +29,9 @@ from coppice.plans import (
     tuning,
     tuning_sql,
 )
+from coppice.session import configured
 from coppice.streaming import arrivals, arrivals_sql, outcomes, outcomes_sql
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATEMENTS = {
     builds.build_profiles: builds_sql.PROFILES,

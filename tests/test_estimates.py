@@ -13,10 +13,11 @@ import pytest
 from coppice import sql_parts as sql
 from coppice.defaults import FEATURES, STANDARD
 from coppice.plans import challengers, evidence, monitoring, trees, tuning
+from coppice.session import configured
 from coppice.sources.tables import open_table
 from tests import brute_force
 from tests.awkward import text
-from tests.support import add_file, assert_same_rows, configured, run_sql
+from tests.support import add_file, assert_same_rows, run_sql
 
 SPLIT = datetime(2023, 1, 1)
 

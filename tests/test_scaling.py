@@ -17,9 +17,9 @@ from coppice.operators.joins import lookup
 from coppice.operators.running import MAX, MIN, SUM, running, trailing_sums, with_position
 from coppice.plans.assignment import review_sample
 from coppice.plans.inputs import active_book, once_with_profile
-from coppice.session import MAX_BROADCAST_BYTES
+from coppice.session import MAX_BROADCAST_BYTES, configured
 from coppice.sources.tables import read_table
-from tests.support import AS_IF_LARGE, assert_same_rows, configured, frame
+from tests.support import AS_IF_LARGE, assert_same_rows, frame
 
 MANY_TASKS = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "24"}
 

@@ -1,5 +1,6 @@
 """Reading inputs, and outputs that are whole or absent."""
 
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -7,12 +8,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from coppice import SchemaError
-from coppice.session import CHECKPOINT_DIR, shared_folder
+from coppice.operators.frames import materialize
+from coppice.session import CHECKPOINT_DIR, shared_folder, configured
 from coppice.sources.dataset_version import dataset_version
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import VersionedTable, output_folder
+from coppice.sources.schemas import TABLES
 from coppice.sources.tables import read_table
-from tests.support import configured, frame
+from tests.support import frame
 
 CHANGES = "id int, value string, deleted boolean"
 
@@ -67,6 +70,26 @@ def test_a_table_that_departs_from_its_layout_is_refused(spark, tmp_path):
         read_table(spark, tmp_path, "hit_sources")
 
 
+def test_a_table_in_convertible_types_is_read_in_the_declared_ones(spark, tmp_path):
+    schema = "operation string, extra int, committed_at timestamp, version int"
+    noon = datetime(2025, 7, 1, 12)
+    stored = frame(spark, [("write", 0, noon, 3)], schema)
+    stored.write.parquet(str(tmp_path / "dataset_versions.parquet"))
+    table = read_table(spark, tmp_path, "dataset_versions")
+    assert table.dtypes == list(TABLES["dataset_versions"].items())
+    assert table.collect() == [(3, noon, "write")]
+
+
+def test_a_checkpoint_needs_neither_its_input_nor_an_executor_that_kept_it(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "input"))
+    stored = materialize(spark.read.parquet(str(tmp_path / "input")), total=F.sum("id"))
+    spark.range(1).write.parquet(str(tmp_path / "input"), mode="overwrite")
+
+    assert "ReliableCheckpointRDD" in stored.frame.rdd.toDebugString().decode()
+    assert stored.frame.agg(F.count("*"), F.sum("id")).first() == (100, 4950)
+    assert (stored.rows, stored.totals) == (100, {"total": 4950})
+
+
 def test_a_dataset_without_history_is_versioned_by_its_content(spark, tmp_path):
     rows = spark.range(50)
     tables = {"one": rows, "shuffled": rows.repartition(3), "more": spark.range(51)}

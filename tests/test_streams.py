@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from coppice.plans.case_data_sql import MESSAGE_STATUSES
+from coppice.session import configured
 from coppice.sources.folders import Folder
 from coppice.sources.tables import stream_table
 from coppice.streaming import arrivals, arrivals_sql, outcomes, outcomes_sql
 from coppice.streaming.deliveries import first_deliveries
 from coppice.streaming.runner import append_to
-from tests.support import AS_IF_LARGE, add_file, assert_matches_sql, configured
+from tests.support import AS_IF_LARGE, add_file, assert_matches_sql
 
 STREAMS = [
     (arrivals.assign_profiles_stream, ["arrivals"], arrivals_sql.STREAMED_ASSIGNMENTS),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, SOURCES, STANDARD
 from coppice.functions.text import percent_text
-from coppice.operators.fingerprint import content_version
 from coppice.plans import case_data, evidence, trees, trees_sql
+from coppice.sources.dataset_version import content_version
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, frame, run_sql
 
