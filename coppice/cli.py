@@ -24,6 +24,7 @@ from coppice.plans import (
     challengers,
     corrections,
     evidence,
+    feeds,
     follow_up,
     monitoring,
     published,
@@ -41,6 +42,7 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     builds,
     case_data,
+    feeds,
     corrections,
     assignment,
     arrivals,

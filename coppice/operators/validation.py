@@ -1,14 +1,15 @@
-"""The faults that keep a row of the case table out of a build."""
+"""The faults that input rows can have, each with the condition under which a row has it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, SOURCES
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 
-# Each fault, and the condition under which a row has it.
-FAULTS = {
+APPLICATION_FAULTS = {
     "repeated": "copies > 1",
     "null_feature": " OR ".join(f"{name} IS NULL" for name in FEATURES),
     "null_outcome": "hit IS NULL OR refused IS NULL",
@@ -17,15 +18,27 @@ FAULTS = {
     "bad_time": "submitted_at IS NULL OR submitted_at > decided_at",
 }
 
+# These apply to a decision that has been given the ``submitted_at`` of its application.
+DECISION_FAULTS = {
+    "unknown_application": "submitted_at IS NULL",
+    "unknown_outcome": "(outcome IN ('approved', 'refused', 'withdrawn')) IS NOT TRUE",
+    "before_submission": "decided_at < submitted_at",
+    "recorded_early": "recorded_at < decided_at",
+}
+
+
+def faults_found(faults: Mapping[str, str]) -> Column:
+    """The names of those ``faults`` whose condition is true for a row."""
+    return F.expr(" || ".join(f"if({faults[name]}, array('{name}'), array())" for name in faults))
+
 
 def with_faults(applications: DataFrame) -> DataFrame:
     """Add to every row its application's number of ``copies`` and the list of its ``faults``."""
     repeated = (
         applications.groupBy("application_id").agg(F.count("*").alias("copies")).where("copies > 1")
     )
-    faults = (f"if({test}, array('{name}'), array())" for name, test in FAULTS.items())
     return (
         lookup(applications, materialize(repeated), ["application_id"])
-        .withColumn("copies", F.coalesce("copies", F.lit(1)))
-        .withColumn("faults", F.expr(f"concat({', '.join(faults)})"))
+        .fillna(1, "copies")
+        .withColumn("faults", faults_found(APPLICATION_FAULTS))
     )

@@ -16,6 +16,8 @@ from coppice.plans import (
     corrections_sql,
     evidence,
     evidence_sql,
+    feeds,
+    feeds_sql,
     follow_up,
     follow_up_sql,
     monitoring,
@@ -42,6 +44,8 @@ STATEMENTS = {
     case_data.prepare_case_dataset: case_data_sql.PREPARED_CASES,
     case_data.validate_applications: case_data_sql.APPLICATION_FAULTS,
     case_data.ingest_intake_messages: case_data_sql.MESSAGE_STATUSES,
+    feeds.audit_decisions: feeds_sql.FAULTY_DECISIONS,
+    feeds.hit_source_health: feeds_sql.DELIVERIES_PER_SOURCE,
     corrections.merge_application_changes: corrections_sql.MERGED_APPLICATIONS,
     corrections.commit_dataset_versions: corrections_sql.VERSION_HISTORY,
     corrections.profiles_at_earlier_version: corrections_sql.EARLIER_PROFILES,
