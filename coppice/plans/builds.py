@@ -25,7 +25,7 @@ from coppice.operators.tree import count_cells, count_groups, grow_tree
 from coppice.plans.inputs import labelled_cases, once_with_path
 from coppice.settings import INBETWEEN, ProfileSettings, SettingsError
 from coppice.sources.dataset_version import dataset_version
-from coppice.sources.outputs import VersionedTable, output_folder, save
+from coppice.sources.outputs import VersionedTable, output_folder, reserve_for, save
 from coppice.sources.profile_store import ProfileStore, set_key
 from coppice.sources.schemas import check_cases
 from coppice.sources.tables import has_table, open_table, read_table
@@ -234,7 +234,7 @@ def backfill_quarterly_profiles(
         raise SettingsError(f"no quarter starts from {first_date} to {last_date}")
 
     cases = read_table(spark, data_dir, "applications")
-    folder = output_folder(spark, output_dir) / "quarterly_profiles"
+    folder = reserve_for(output_folder(spark, output_dir) / "quarterly_profiles", settings)
     finished = set(folder.names())
     missing = [day for day in dates if f"as_of={day}" not in finished]
     log.info("building %d of %d dates", len(missing), len(dates))

@@ -14,7 +14,7 @@ from coppice.operators.sweep import sweep
 from coppice.operators.tree import count_groups
 from coppice.settings import ProfileSettings
 from coppice.sources.dataset_version import dataset_version
-from coppice.sources.outputs import output_folder, save
+from coppice.sources.outputs import output_folder, reserve_for, save
 from coppice.sources.tables import read_table
 
 
@@ -107,7 +107,8 @@ def refresh_tree_incrementally(
     merged in, and the result equals a full rebuild however they were batched. Groups that were
     nodes before any correction, but have become too small, are listed without a type.
     """
-    statistics = GroupStatistics(output_folder(spark, output_dir) / "group_statistics", settings)
+    folder = reserve_for(output_folder(spark, output_dir) / "group_statistics", settings)
+    statistics = GroupStatistics(folder, settings)
     statistics.start_from(read_table(spark, data_dir, "applications"))
     statistics.apply(read_table(spark, data_dir, "application_changes"))
     return (

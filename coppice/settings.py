@@ -1,7 +1,8 @@
 """The settings of a profile build, checked before any data is read."""
 
+import hashlib
 import json
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 # The types of a group: favourable, unfavourable and neutral.
@@ -74,6 +75,11 @@ class ProfileSettings:
         """The layers that can hold a profile. Shallower ones never affect which profiles exist."""
         return self.all_depths[max(self.min_depth, 1) :]
 
+    @property
+    def digest(self) -> str:
+        """A short name that differs if any of the settings does."""
+        return hashlib.sha256(json.dumps(asdict(self)).encode()).hexdigest()[:20]
+
     @property
     def parameter_set(self) -> str:
         """The JSON stored with a profile set. Equal parameters give equal text."""

@@ -39,6 +39,9 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size_in_bytes(self) -> int:
+        return self._files.getContentSummary(self._path).getLength()
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The folder as a table. A known ``schema`` saves the job that would look it up."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coppice.session import shared_folder
+from coppice.settings import ProfileSettings, SettingsError
 from coppice.sources.folders import Folder
 
 DELETED = "deleted"
 CHANGE_VERSION = "changes"
 _SNAPSHOT = "snapshot"
+_SETTINGS_MARKER = "_settings-"
+# Upserts are folded into a new snapshot once they have this share of the size of the last one.
+_COMPACT_AT_SHARE = 0.25
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
@@ -21,6 +25,15 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     return Folder(spark, output_dir or f"{shared_folder(spark)}/coppice-{uuid.uuid4().hex}")
 
 
+def reserve_for(folder: Folder, settings: ProfileSettings) -> Folder:
+    """Tie the folder of a resumable job to its settings, so that a restart cannot mix in others."""
+    marker = f"{_SETTINGS_MARKER}{settings.digest}"
+    if any(name.startswith(_SETTINGS_MARKER) and name != marker for name in folder.names()):
+        raise SettingsError(f"{folder.location} was started with other settings")
+    (folder / marker).create()
+    return folder
+
+
 def save(folder: Folder, frame: DataFrame) -> DataFrame:
     """Make ``frame`` the newest version of the table in ``folder``, and read it back."""
     table = VersionedTable(folder)
@@ -51,7 +64,8 @@ class VersionedTable:
 
     Version N is a folder ``snapshot=N`` with all rows, or ``changes=N`` with the rows that were
     upserted by ``key``. An upsert therefore costs what the change costs, however large the table
-    is. After ``compact_after`` upserts a snapshot is added, which keeps reading cheap.
+    is. After every ``compact_after`` upserts, a snapshot is added if they have become large enough
+    to be worth rewriting the table for.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str] = (), compact_after: int = 32) -> None:
@@ -127,7 +141,12 @@ class VersionedTable:
         self._compact_if_due(max(versions))
 
     def _compact_if_due(self, version: int) -> None:
-        if version - self._snapshot_for(version) >= self.compact_after:
+        base = self._snapshot_for(version)
+        upserts = [number for number in self._numbers(CHANGE_VERSION) if number > base]
+        if len(upserts) % self.compact_after:
+            return
+        changed = sum((self.folder / f"{CHANGE_VERSION}={n}").size_in_bytes() for n in upserts)
+        if changed >= _COMPACT_AT_SHARE * (self.folder / f"{_SNAPSHOT}={base}").size_in_bytes():
             self.replace(self.read(version), version)
 
     def _snapshot_for(self, version: int) -> int:

@@ -1,8 +1,6 @@
 """The catalog table that holds every published profile set."""
 
 import hashlib
-import json
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ _COLUMNS = {**TABLES["published_profiles"], "profile_index": "bigint"}
 
 def set_key(settings: ProfileSettings, dataset: str, dataset_version: int | None) -> str:
     """A name for a profile set that depends on everything that decides its content."""
-    return _digest(json.dumps([asdict(settings), dataset, dataset_version]))
+    return _digest(f"{settings.digest} {dataset} {dataset_version}")
 
 
 class ProfileStore:

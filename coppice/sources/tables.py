@@ -57,7 +57,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """One of the declared tables, as a stream of the files that arrive in it."""
+    """One of the declared tables, as a stream of the files that arrive in it.
+
+    If it already has files, their layout is checked first, as in ``read_table``.
+    """
+    try:
+        read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(as_ddl(TABLES[name]))
     # A file stream takes a folder or a pattern. The braces make a pattern that fits a file too.
     pattern = f"{data_dir}/{{{name}}}.parquet"

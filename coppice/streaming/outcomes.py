@@ -13,7 +13,7 @@ from coppice.operators.joins import lookup
 from coppice.operators.linkage import from_listed_sources
 from coppice.plans.inputs import once_each
 from coppice.settings import ProfileSettings
-from coppice.sources.outputs import output_folder
+from coppice.sources.outputs import output_folder, reserve_for
 from coppice.sources.tables import read_backlog, read_table, stream_table
 from coppice.streaming.deliveries import first_deliveries
 from coppice.streaming.lanes import Side, join_in_lanes
@@ -42,7 +42,7 @@ def stream_tree_nodes(
         .withColumns(Tally.named().summary(settings))
         .select("path", "size", "hit_rate", "refusal_rate", "profile_type")
     )
-    folder = output_folder(spark, output_dir) / "streamed_tree_nodes"
+    folder = reserve_for(output_folder(spark, output_dir) / "streamed_tree_nodes", settings)
     return run(spark, pace, upsert_into(folder, nodes, ["path"]))
 
 

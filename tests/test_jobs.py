@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pytest
 
+from coppice import SettingsError
 from coppice.defaults import FEATURES, SOURCES, STANDARD
 from coppice.operators.incremental import GroupStatistics
 from coppice.plans import (
@@ -158,6 +159,15 @@ def test_the_backfill_skips_finished_dates(spark, awkward_dir, tmp_path, caplog)
     assert_matches_sql(result, awkward_dir, builds_sql.QUARTERLY_PROFILES)
 
 
+@pytest.mark.parametrize(
+    "job", [builds.backfill_quarterly_profiles, corrections.refresh_tree_incrementally]
+)
+def test_a_job_does_not_resume_under_other_settings(spark, empty_dir, tmp_path, job):
+    job(spark, empty_dir, tmp_path)
+    with pytest.raises(SettingsError, match="was started with other settings"):
+        job(spark, empty_dir, tmp_path, settings=replace(STANDARD, features=FEATURES[::-1]))
+
+
 def test_parameter_sets_are_built_in_passes_or_rejected(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(builds, "_SETS_PER_PASS", 3)
     result = builds.profiles_per_parameter_set(spark, awkward_dir, tmp_path)

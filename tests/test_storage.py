@@ -45,6 +45,15 @@ def test_every_version_stays_readable_through_upserts_and_compaction(spark, tmp_
         reopened.read(5)
 
 
+def test_a_large_table_is_not_rewritten_for_small_upserts(spark, tmp_path):
+    rows = spark.range(20_000).withColumn("value", F.xxhash64("id"))
+    table = VersionedTable(Folder(spark, tmp_path), key=["id"], compact_after=1)
+    table.replace(rows)
+    table.upsert(rows.where("id < 10"))
+    table.upsert(rows.where("id < 10000"))
+    assert sorted(path.name for path in tmp_path.glob("snapshot=*")) == ["snapshot=0", "snapshot=2"]
+
+
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     table = VersionedTable(Folder(spark, tmp_path))
     table.replace(spark.range(3))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from coppice import SchemaError
 from coppice.plans.case_data_sql import MESSAGE_STATUSES
 from coppice.session import configured
 from coppice.sources.folders import Folder
@@ -69,6 +70,13 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_does_not_take_a_missing_column_for_nulls(spark, awkward_dir, tmp_path):
+    cases = spark.read.parquet(f"{awkward_dir}/applications.parquet")
+    cases.drop("office").write.parquet(f"{tmp_path}/applications.parquet")
+    with pytest.raises(SchemaError, match="column office is missing"):
+        outcomes.stream_tree_nodes(spark, tmp_path)
+
+
 def test_a_join_of_streams_can_start_before_their_first_files(spark, awkward, tmp_path):
     for table in ("arrivals", "hit_sources"):
         add_file(tmp_path, table, awkward[table])
