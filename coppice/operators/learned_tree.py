@@ -67,6 +67,7 @@ class ValueRates:
 
     def in_words(self, leaves: Sequence[RateRanges]) -> list[str]:
         """The ranges of each leaf as a rule that names values."""
+        # At most ``_NAMED_VALUES`` rows per feature.
         named = self.named.frame.collect()
 
         def condition(place: int, low: float, high: float) -> str:

@@ -56,10 +56,10 @@ def validate_applications(
     """
     applications = read_table(spark, data_dir, "applications")
     # Telling copies apart lets a join spread an application that was loaded very many times.
-    judged = with_faults(applications.withColumn("_row", row_identity(applications))).drop("_row")
+    marked = with_faults(applications.withColumn("_row", row_identity(applications))).drop("_row")
     table_name = F.when(F.size("faults") == 0, _CHECKED).otherwise(_QUARANTINED)
     folder = output_folder(spark, output_dir)
-    checked, quarantined = save_split(folder, judged, table_name, [_CHECKED, _QUARANTINED])
+    checked, quarantined = save_split(folder, marked, table_name, [_CHECKED, _QUARANTINED])
 
     counts = (checked.count(), quarantined.count())
     log.info("%d rows: %d checked, %d quarantined", sum(counts), *counts)

@@ -39,6 +39,16 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def tag(self, name: str) -> str | None:
+        """The value that ``set_tag`` gave ``name``, if it has."""
+        prefix = f"_{name}-"
+        entries = (entry for entry in self.names() if entry.startswith(prefix))
+        return next((entry.removeprefix(prefix) for entry in entries), None)
+
+    def set_tag(self, name: str, value: str) -> None:
+        """Record a short fact about the folder, once, as the name of a hidden subfolder."""
+        (self / f"_{name}-{value}").create()
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 

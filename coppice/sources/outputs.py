@@ -15,7 +15,6 @@ from coppice.sources.folders import Folder
 DELETED = "deleted"
 CHANGE_VERSION = "changes"
 _SNAPSHOT = "snapshot"
-_SETTINGS_MARKER = "_settings-"
 # Upserts are folded into a new snapshot once they have this share of the size of the last one.
 _COMPACT_AT_SHARE = 0.25
 
@@ -27,10 +26,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 
 def reserve_for(folder: Folder, settings: ProfileSettings) -> Folder:
     """Tie the folder of a resumable job to its settings, so that a restart cannot mix in others."""
-    marker = f"{_SETTINGS_MARKER}{settings.digest}"
-    if any(name.startswith(_SETTINGS_MARKER) and name != marker for name in folder.names()):
+    if folder.tag("settings") not in (None, settings.digest):
         raise SettingsError(f"{folder.location} was started with other settings")
-    (folder / marker).create()
+    folder.set_tag("settings", settings.digest)
     return folder
 
 
@@ -70,10 +68,16 @@ class VersionedTable:
 
     def __init__(self, folder: Folder, key: Sequence[str] = (), compact_after: int = 32) -> None:
         self.folder = folder
-        self.key = list(key)
+        self._key = list(key)
         self.compact_after = compact_after
         self._schemas: dict[int, StructType] = {}
 
+    @property
+    def key(self) -> list[str]:
+        """The columns that upserts go by. They are stored, so a reader need not name them."""
+        stored = self.folder.tag("key")
+        return stored.split(",") if stored else self._key
+
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
         return sorted({*self._numbers(_SNAPSHOT), *self._numbers(CHANGE_VERSION)})
@@ -117,6 +121,8 @@ class VersionedTable:
     def replace(self, frame: DataFrame, version: int | None = None) -> int:
         """Add a version that holds exactly ``frame``, and return its number."""
         version = self.next_version() if version is None else version
+        if self.key:
+            self.folder.set_tag("key", ",".join(self.key))
         self.folder.publish(f"{_SNAPSHOT}={version}", frame)
         self._schemas[version] = frame.schema
         return version

@@ -1,7 +1,7 @@
 """Input tables, read by name.
 
-``data_dir`` is a folder with one Parquet file or folder ``NAME.parquet`` per table. For batch jobs
-a table may also be one that another job wrote there, and ``data_dir`` may be ``catalog:DATABASE``.
+``data_dir`` is a folder with one Parquet file or folder ``NAME.parquet`` per table. It may also be
+``catalog:DATABASE``. Batch jobs can also read a versioned table that another job wrote there.
 """
 
 from pyspark.errors import AnalysisException
@@ -24,7 +24,7 @@ def catalog_name(data_dir: str, name: str) -> str | None:
 
 def written_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable | None:
     """The table of this name that a job wrote in ``data_dir``, if there is one."""
-    table = VersionedTable(Folder(spark, f"{data_dir}/{name}"), key=["application_id"])
+    table = VersionedTable(Folder(spark, f"{data_dir}/{name}"))
     return table if table.versions() else None
 
 
@@ -56,35 +56,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(open_table(spark, data_dir, name), name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """One of the declared tables, as a stream of the files that arrive in it.
-
-    If it already has files, their layout is checked first, as in ``read_table``.
-    """
+def read_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for the input of a stream, whose folder may not have a file yet."""
     try:
-        read_table(spark, data_dir, name)
+        return read_table(spark, data_dir, name)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(as_ddl(TABLES[name]))
-    # A file stream takes a folder or a pattern. The braces make a pattern that fits a file too.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return spark.createDataFrame([], as_ddl(TABLES[name]))
 
 
-def read_backlog(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """What the stream of a declared table holds so far. Its folder may still be empty."""
-    return spark.read.schema(as_ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """One of the declared tables, as a stream of the files that arrive in it."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if in_catalog := catalog_name(data_dir, name):
+        return conform(reader.table(in_catalog), name)
+    # This checks the layout of the files that are already there.
+    read_backlog(spark, data_dir, name)
+    # A file stream takes a folder or a pattern. The braces make a pattern that fits a file too.
+    return reader.schema(as_ddl(TABLES[name])).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def row_identity(table: DataFrame) -> Column:
     """A hash that tells the rows of a table apart, and is the same when a task is retried.
 
-    It comes from a row's place in its file, so even copies differ. The rows of a view, or of a
-    table with upserts, have no such place and are told apart by their content.
+    It comes from a row's place in its Parquet file, so even copies differ. Rows without such a
+    place, like those of a view, are told apart by their content.
     """
     try:
         place = table.metadataColumn("_metadata")
+        identity = F.xxhash64(place["file_name"], place["row_index"])
+        table.select(identity)
     except AnalysisException:
         return F.xxhash64(*map(quoted, table.columns))
-    return F.xxhash64(place["file_name"], place["row_index"])
+    return identity

@@ -47,8 +47,8 @@ class Sink:
 
 
 def append_to(folder: Folder, rows: DataFrame) -> Sink:
-    """Append ``rows`` to a Parquet table, whose log keeps a repeated batch out."""
-    table = folder / "rows"
+    """Append ``rows`` to the table ``FOLDER.parquet``, whose log keeps a repeated batch out."""
+    table = Folder(folder.spark, f"{folder.location}.parquet")
     writer = _checkpointed(rows, folder).format("parquet").option("path", table.create())
     return Sink(writer, lambda: table.read(rows.schema))
 

@@ -9,10 +9,10 @@ from coppice import SchemaError
 from coppice.plans.case_data_sql import MESSAGE_STATUSES
 from coppice.session import configured
 from coppice.sources.folders import Folder
-from coppice.sources.tables import stream_table
+from coppice.sources.tables import open_table, read_table, stream_table
 from coppice.streaming import arrivals, arrivals_sql, outcomes, outcomes_sql
 from coppice.streaming.deliveries import first_deliveries
-from coppice.streaming.runner import append_to
+from coppice.streaming.runner import Pace, append_to
 from tests.support import AS_IF_LARGE, add_file, assert_matches_sql
 
 STREAMS = [
@@ -58,12 +58,26 @@ def test_a_restart_loses_and_repeats_nothing(spark, awkward, tmp_path, job, stre
     assert_matches_sql(job(spark, data_dir, output_dir), data_dir, statement)
 
     if job is arrivals.stream_intake_assignment:
-        quarantine = spark.read.parquet(f"{output_dir}/unreadable_messages/rows")
+        quarantine = open_table(spark, output_dir, "unreadable_messages")
         unreadable = f"""SELECT message_id, status AS reason FROM ({MESSAGE_STATUSES})
             WHERE status NOT IN ('accepted', 'superseded')"""
         assert_matches_sql(quarantine.select("message_id", "reason"), data_dir, unreadable)
 
 
+def test_a_streamed_table_can_be_opened_by_name(spark, awkward_dir, tmp_path):
+    arrivals.stream_daily_type_counts(spark, awkward_dir, tmp_path, Pace(files_per_batch=1))
+    assert (tmp_path / "daily_type_counts" / "changes=1").is_dir()
+    counts = open_table(spark, tmp_path, "daily_type_counts")
+    assert_matches_sql(counts, awkward_dir, arrivals_sql.DAILY_TYPE_COUNTS)
+
+
+def test_a_catalog_table_can_be_streamed(spark, awkward_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE inflow LOCATION '{tmp_path}/inflow'")
+    read_table(spark, awkward_dir, "applications").write.saveAsTable("inflow.applications")
+    nodes = outcomes.stream_tree_nodes(spark, "catalog:inflow")
+    assert_matches_sql(nodes, awkward_dir, outcomes_sql.STREAMED_NODES)
+
+
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     (tmp_path / "applications.parquet").mkdir()
     assert outcomes.stream_tree_nodes(spark, tmp_path).collect() == []
