@@ -101,7 +101,10 @@ def _width(value: str, data_type: T.DataType) -> str:
             return f"24 + {text} + 16 * coalesce(array_size({value}), 0)"
         case T.ArrayType(elementType=T.NumericType()):
             return f"24 + 8 * coalesce(array_size({value}), 0)"
-        case T.ArrayType() | T.MapType() | T.VariantType():
+        case T.ArrayType(elementType=element):
+            total = f"aggregate({value}, 0L, (total, item) -> total + {_width('item', element)})"
+            return f"24 + coalesce({total}, 0)"
+        case T.MapType() | T.VariantType():
             return f"24 + 4 * coalesce(octet_length(to_json({value})), 0)"
         case _:
             return "8"

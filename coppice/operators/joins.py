@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, VariantType
 
 from coppice.functions.paths import quoted
 from coppice.operators.frames import Measured, materialize
@@ -88,9 +88,14 @@ def with_salt_count(rows: DataFrame, hot: DataFrame, on: Sequence[str], name: st
 
 def _hashable_columns(rows: DataFrame) -> list[str]:
     """The columns from which a row's salt is made, so that a retry gives the same salt."""
-    return [
-        quoted(field.name)
-        for field in rows.schema
-        if isinstance(kind := getattr(field.dataType, "elementType", field.dataType), AtomicType)
-        and not isinstance(kind, VariantType)
-    ]
+    return [quoted(field.name) for field in rows.schema if _is_hashable(field.dataType)]
+
+
+def _is_hashable(kind: DataType) -> bool:
+    match kind:
+        case StructType(fields=fields):
+            return all(_is_hashable(field.dataType) for field in fields)
+        case ArrayType(elementType=element):
+            return _is_hashable(element)
+        case _:
+            return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
