@@ -12,7 +12,7 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import NoneType
+from types import ModuleType, NoneType
 
 from pyspark.sql import DataFrame
 
@@ -59,19 +59,19 @@ _MODULES = (
 )
 
 
-def commands() -> dict[str, Job]:
-    """All jobs by their command name."""
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """All jobs of these modules by their command name."""
     return {
         name.replace("_", "-"): job
-        for module in _MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and inspect.getmodule(job) is module and not name.startswith("_")
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one command. Unusable settings or tables end it with a message and exit status 2."""
-    parser = _parser()
+    parser = _parser(jobs or commands())
     given = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("coppice").setLevel(logging.INFO)
@@ -87,10 +87,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="coppice", description="Outcome profiles on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="coppice", description="Run a job on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in commands().items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = subparsers.add_parser(
             name,

@@ -30,18 +30,28 @@ def lookup(
     Hot keys are found by sampling ``rows``. If those are costly to compute, or are a stream, pass a
     table with about the same keys as ``keys_like``. Without one, a stream is not salted.
     """
+    if table.fits_broadcast:
+        return rows.join(table.join_side, list(on), how)
+    return salted_join(rows, table.frame, on, how, keys_like)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffling route of ``lookup``, for a table that should never be broadcast."""
     on = list(on)
     sampled = rows if keys_like is None else keys_like
-    if table.fits_broadcast or sampled.isStreaming:
-        return rows.join(table.join_side, on, how)
-    hot = hot_keys(sampled, on)
-    if not hot.rows:
-        return rows.join(table.join_side, on, how)
+    if sampled.isStreaming or not (hot := hot_keys(sampled, on)).rows:
+        return rows.join(table.hint("merge"), on, how)
 
     spread = with_salt_count(rows, hot.frame, on, "_salt").withColumn(
         "_salt", F.pmod(F.xxhash64(*_hashable_columns(rows)), F.col("_salt"))
     )
-    copied = with_salt_count(table.frame, hot.frame, on, "_salt").withColumn(
+    copied = with_salt_count(table, hot.frame, on, "_salt").withColumn(
         "_salt", F.expr("explode(sequence(0, _salt - 1))")
     )
     return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
