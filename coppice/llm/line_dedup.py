@@ -3,8 +3,8 @@
 A *window* is the shortest run from some line on that is long enough to count. Winnowing (Schleimer
 et al., 2003) takes the line with the least hash in every window as a fingerprint, so two equal runs
 that count are sure to share one. Only the fingerprints are joined. Each one that occurs in several
-places is extended both ways, to the ends of the windows that chose it, and the overlapping
-extensions that match make up the whole repeated run.
+places is extended both ways over the lines around it, and the overlapping extensions that match
+make up the whole repeated run.
 
 Extensions are matched by grouping them. That compares a place with all earlier ones, not only with
 the fingerprint's first, and makes no pairs. Everything here is DataFrame operations.
@@ -41,7 +41,7 @@ def delete_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
     A line goes if it is part of a run that counts and that also began earlier, in the same document
     or an earlier one. So the first occurrence of every line stays. Lines end at line feeds, and are
     compared by 96 bits of hash, without their outer white space. Blank lines neither count nor
-    break a run, and go if they are inside one of its windows.
+    break a run, and go if they are inside one that goes.
 
     A text that loses nothing is returned as it is, also a null one, which has one blank line.
     Repeats of a row are one document, and do not delete each other's lines.
@@ -140,10 +140,17 @@ def _fingerprints(outlines: DataFrame, length: RunLength) -> DataFrame:
 
 
 def _extended(places: DataFrame, length: RunLength) -> DataFrame:
-    """Extend each fingerprint to the left and right, into one ``run`` per window that chose it."""
+    """Extend each fingerprint both ways into every ``run`` that begins with a window that chose it.
+
+    Runs of up to ``min_lines`` are enough, since any longer one consists of those.
+    """
     extensions = (
-        F.when(chooses, F.slice("around", first + 1, size))
+        F.when(
+            chooses & (size <= lines) & F.col("around")[first + lines - 1].isNotNull(),
+            F.slice("around", first + 1, lines),
+        )
         for first, size, chooses in _windows(length)
+        for lines in range(length.min_lines - first, length.min_lines + 1)
     )
     return (
         places.withColumn("lines", F.explode(F.array(*extensions)))
