@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +138,7 @@ def _read_shard(address: str, listed: dict, seed: int | None) -> Iterator[pa.Rec
 
 
 def _shard_path(address: str, shard: int) -> tuple[FileSystem, str]:
-    files, folder = FileSystem.from_uri(address)
+    files, folder = FileSystem.from_uri(quote(address, safe="/:@"))
     return files, f"{folder}/part-{shard:06}"
 
 
