@@ -5,12 +5,14 @@ one minus the product of its instances' chances not to be (Maron and Lozano-Pér
 bags have labels.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _START_BIAS = -9.0
-_STEPS = 400
+_LEAST_WEIGHT = 0.1
+_REFIT_PRICE = 0.2
+_STEPS = 300
 _STEP_SIZE = 0.2
 
 
@@ -43,13 +45,21 @@ def chance(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit_noisy_or(bags: Bags, start: np.ndarray, sparsity: float) -> tuple[np.ndarray, float]:
+def fit_noisy_or(bags: Bags, start: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and the bias that make the labels likely, by projected Adam.
 
     ``start`` has a first guess, from 0 to 1, of how decisive each feature is. Weights are never
-    negative, so that nothing added to a positive instance can hide it, and each unit of weight
-    costs ``sparsity``, so that features which merely accompany better ones drop out.
+    negative, so that nothing added to a positive instance can hide it, and each unit of a weight
+    adds its price in ``prices`` to the loss, so that features which only accompany others drop out.
     """
+    weights, _ = _descend(bags, -_START_BIAS * start, prices)
+    # The prices choose the features, but also shrink their weights. So those are fitted once more.
+    chosen = weights[bags.feature] > _LEAST_WEIGHT
+    narrowed = replace(bags, instance=bags.instance[chosen], feature=bags.feature[chosen])
+    return _descend(narrowed, weights * (weights > _LEAST_WEIGHT), prices * _REFIT_PRICE)
+
+
+def _descend(bags: Bags, weights: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, float]:
     bare = bags.sizes - np.bincount(bags.bag, minlength=len(bags.sizes))
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
@@ -57,11 +67,11 @@ def fit_noisy_or(bags: Bags, start: np.ndarray, sparsity: float) -> tuple[np.nda
         totals = np.bincount(bags.bag, hazards, len(bare)) + bare * hazard(bias)
         slopes = bags.importance * (1 - bags.labels / np.maximum(chance(totals), 1e-12))
         blame = slopes[bags.bag] * chance(hazards)
-        of_weights = np.bincount(bags.feature, blame[bags.instance], len(weights)) + sparsity
+        of_weights = np.bincount(bags.feature, blame[bags.instance], len(weights)) + prices
         of_bias = blame.sum() + slopes @ bare * chance(hazard(bias)) + bias - _START_BIAS
         return np.append(of_weights, of_bias)
 
-    values = np.append(-_START_BIAS * start, _START_BIAS)
+    values = np.append(weights, _START_BIAS)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-1], values[-1])

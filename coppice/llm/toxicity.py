@@ -22,6 +22,7 @@ from coppice.operators.frames import materialize
 
 THRESHOLD = 0.5
 
+_OFFENDING = 0.1
 _JUDGEMENT = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -39,7 +40,7 @@ class ToxicityModel:
         sentence, cue = sentences.matches(self.cues)
         hazards = hazard(self.bias + np.bincount(sentence, self.weights[cue], len(sentences.row)))
         scores = chance(np.bincount(sentences.row, hazards, len(texts)).astype(float))
-        bad = np.flatnonzero(chance(hazards) >= THRESHOLD)
+        bad = np.flatnonzero((scores[sentences.row] >= THRESHOLD) & (chance(hazards) >= _OFFENDING))
         located = pa.StructArray.from_arrays(
             [sentences.starts[bad], sentences.ends[bad], chance(hazards[bad])],
             ["start", "end", "score"],
@@ -58,13 +59,14 @@ def fit_toxicity(
     labels: DataFrame,
     examples_per_class: int = 5000,
     max_cues: int = 5000,
-    sparsity: float = 0.1,
+    sparsity: float = 0.02,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     The fit takes the whole texts of at most ``examples_per_class`` toxic and as many clean
     documents, chosen by a hash of their id and weighted back to the true shares. Spark finds the
     ``max_cues`` features that lean most to the toxic ones; only the places of those are collected.
+    ``sparsity`` scales a penalty on their weights, which is higher the weaker a cue's evidence is.
 
     Null labels and null ids teach nothing. A text counts once however often it occurs, as toxic if
     any of its labels says so. Without toxic examples, the model calls everything clean.
@@ -97,7 +99,9 @@ def fit_toxicity(
     cues = _leaning_features(examples.frame, in_sample, importance, max_cues).sort_by("feature")
     hashes = cues["feature"].to_numpy()
     bags = _bags(examples.frame, hashes, importance)
-    weights, bias = fit_noisy_or(bags, cues["precision"].to_numpy(), sparsity)
+    evidence = cues["z_score"].to_numpy()
+    prices = sparsity * np.sqrt(in_sample[1]) * evidence.max(initial=0) / evidence
+    weights, bias = fit_noisy_or(bags, cues["precision"].to_numpy(), prices)
     return ToxicityModel(hashes[weights > 0], weights[weights > 0], bias)
 
 
@@ -105,9 +109,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and the ``offending`` sentences for every row of ``docs``.
 
     ``score`` is the chance that any sentence of the whole text is toxic, and 0 for a text that is
-    null or has no words. A sentence that reaches ``THRESHOLD`` alone is listed with its ``start``
-    and ``end`` in code points and its own ``score``. Only the text is scored, row by row, so null
-    and repeated ids are passed on.
+    null or has no words. Where it reaches ``THRESHOLD``, the sentences with a ``score`` of 0.1 or
+    more are listed with their ``start`` and ``end`` in code points. Only the text is scored, row by
+    row, so null and repeated ids are passed on.
     """
     judged = docs.select(documents.doc_id(), _judgement(model).alias("judgement"))
     return judged.select("doc_id", "judgement.*")
@@ -152,10 +156,10 @@ def _leaning_features(
         examples.mapInArrow(list_features, "feature long, toxic boolean")
         .groupBy("feature")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
-        .where((toxic >= 2) & (z_score >= 2) & (toxic * (1 - share) >= 2 * clean * share))
+        .where((toxic >= 2) & (z_score >= 3) & (toxic * (1 - share) >= 2 * clean * share))
         .orderBy(z_score.desc(), "feature")
         .limit(limit)
-        .select("feature", precision.alias("precision"))
+        .select("feature", z_score.alias("z_score"), precision.alias("precision"))
         .toArrow()
     )
 
