@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from coppice.llm.batches import matrix_rows
 from coppice.llm.words import Words, mix, non_spaces
 
-PARITY_WORDS = 32
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Sketcher:
         row, shingles = self._distinct_shingles(texts)
         signatures = self._signatures(row, shingles, len(texts))
         bands = mix(signatures ^ self._salts).reshape(len(texts), self._similarity.bands, -1)
-        bits = 64 * PARITY_WORDS
+        bits = 64 * _PARITY_WORDS
         flipped = row * bits + (shingles & np.uint64(bits - 1)).astype(np.int64)
         parity = np.bincount(flipped, minlength=len(texts) * bits).astype(np.uint8) & 1
         return {

@@ -20,9 +20,11 @@ from coppice.llm import documents
 from coppice.llm.batches import slices
 from coppice.llm.components import connected_components
 from coppice.llm.documents import IDENTITY_TYPE
-from coppice.llm.minhash import PARITY_WORDS, Similarity, Sketcher, shingle_set
+from coppice.llm.minhash import Similarity, Sketcher, shingle_set
 from coppice.operators.frames import Measured, materialize
-from coppice.operators.joins import lookup
+from coppice.operators.joins import lookup, salted_join
+
+_MEMBERS_PER_TASK = 256
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -57,6 +59,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("digest")
         .agg(
             F.min("doc").alias("doc"),
+            F.count("*").alias("copies"),
             F.first("buckets").alias("buckets"),
             F.first(F.struct("n_shingles", "parity")).alias("sketch"),
         )
@@ -64,11 +67,13 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     ).frame
 
     roots = _link(texts, distinct, similarity).renamed("doc", "root")
-    per_text = distinct.join(roots.join_side, "doc", "left").select(
-        "digest", F.coalesce("root", "doc").alias("root")
+    grouped = materialize(
+        distinct.join(roots.join_side, "doc", "left")
+        .where("root IS NOT NULL OR copies > 1")
+        .select("digest", F.coalesce("root", "doc").alias("root"))
     )
     rows = sketches.select("doc", "digest", "n_shingles")
-    return lookup(rows, materialize(per_text), ["digest"]).select(
+    return lookup(rows, grouped, ["digest"]).select(
         "doc", "n_shingles", F.coalesce("root", "doc").alias("root")
     )
 
@@ -101,16 +106,16 @@ def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> Meas
         texts.join(suspects.select("doc").join_side, "doc")
         .dropDuplicates(["doc"])
         .select("doc", F.col("text").cast("binary"))
-    )
+    ).frame
 
     spokes = members.where("number != centre").select("number", "centre").distinct()
-    spokes = spokes.join(suspects.join_side, "number")
-    hubs = suspects.renamed("centre", "other", "other_sketch")
-    spokes = lookup(spokes, hubs, ["centre"], "inner", keys_like=members)
+    spokes = spokes.join(suspects.frame, "number")
+    hubs = suspects.frame.toDF("centre", "other", "other_sketch")
+    spokes = salted_join(spokes, hubs, ["centre"], "inner", keys_like=members)
     stars = materialize(spokes.where(_may_link(similarity)).select("doc", "other")).frame
     roots = connected_components(_confirmed(stars, bodies, similarity))
 
-    further = materialize(_further_stars(members, suspects, roots, similarity))
+    further = materialize(_further_stars(members, suspects.frame, roots, similarity))
     if not further.rows:
         return roots
     links = materialize(_confirmed(further.frame, bodies, similarity))
@@ -118,11 +123,11 @@ def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> Meas
 
 
 def _further_stars(
-    members: DataFrame, suspects: Measured, roots: Measured, similarity: Similarity
+    members: DataFrame, suspects: DataFrame, roots: Measured, similarity: Similarity
 ) -> DataFrame:
     """The edges that could still join two groups which share a bucket."""
     labelled = materialize(
-        suspects.frame.join(roots.renamed("doc", "root").join_side, "doc", "left").select(
+        suspects.join(roots.renamed("doc", "root").join_side, "doc", "left").select(
             "number", "doc", "sketch", F.coalesce("root", "doc").alias("root")
         )
     )
@@ -131,19 +136,27 @@ def _further_stars(
         .groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups"))
+        .agg(
+            F.max_by("root", "count").alias("largest"),
+            F.ceil(F.sum("count") / _MEMBERS_PER_TASK).alias("parts"),
+            F.count("*").alias("groups"),
+        )
         .where("groups > 1")
         .drop("groups")
     )
     inside = lookup(members.drop("centre"), mixed, ["bucket"], "inner")
-    inside = inside.join(labelled.join_side, "number")
-    outsiders = materialize(
-        inside.where("root != largest").selectExpr(
-            "bucket", "doc AS other", "sketch AS other_sketch", "root AS other_root"
-        )
+    inside = materialize(inside.join(labelled.frame, "number")).frame
+    # A large bucket is dealt over several tasks, each of which gets all of its new centres.
+    leaves = inside.withColumn("part", F.pmod(F.xxhash64("number"), "parts"))
+    outsiders = inside.where("root != largest").selectExpr(
+        "bucket",
+        "explode(sequence(0, parts - 1)) AS part",
+        "doc AS other",
+        "sketch AS other_sketch",
+        "root AS other_root",
     )
     return (
-        lookup(inside, outsiders, ["bucket"], "inner", keys_like=members)
+        outsiders.join(leaves, ["bucket", "part"])
         .where(F.expr("root = largest OR root < other_root") & _may_link(similarity))
         .selectExpr("greatest(doc, other) AS doc", "least(doc, other) AS other")
         .distinct()
@@ -154,14 +167,13 @@ def _may_link(similarity: Similarity) -> Column:
     """False only if ``sketch`` and ``other_sketch`` prove that their sets differ too much."""
     shared, whole = similarity.ratio
     size, other_size = F.col("sketch.n_shingles"), F.col("other_sketch.n_shingles")
-    flips = " + ".join(
-        f"bit_count(sketch.parity[{at}] ^ other_sketch.parity[{at}])" for at in range(PARITY_WORDS)
-    )
-    difference = F.greatest(F.abs(size - other_size), F.expr(flips))
-    return difference * (whole + shared) <= (size + other_size) * (whole - shared)
+    flips = F.zip_with("sketch.parity", "other_sketch.parity", lambda a, b: a.bitwiseXOR(b))
+    differing = F.aggregate(flips, F.lit(0), lambda total, word: total + F.bit_count(word))
+    allowed = F.floor((size + other_size) * (whole - shared) / (whole + shared))
+    return (F.abs(size - other_size) <= allowed) & (differing <= allowed)
 
 
-def _confirmed(edges: DataFrame, bodies: Measured, similarity: Similarity) -> DataFrame:
+def _confirmed(edges: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``edges`` between ``doc`` and ``other`` whose full sets reach the threshold."""
     shared, whole = similarity.ratio
     width = similarity.shingle_words
@@ -176,6 +188,6 @@ def _confirmed(edges: DataFrame, bodies: Measured, similarity: Similarity) -> Da
             linked = pa.array(map(is_link, batch["text"], batch["other_text"]), pa.bool_())
             yield batch.select(["doc", "other"]).filter(linked)
 
-    paired = lookup(edges, bodies, ["doc"], "inner")
-    paired = lookup(paired, bodies.renamed("other", "other_text"), ["other"], "inner", edges)
+    paired = salted_join(edges, bodies, ["doc"], "inner")
+    paired = salted_join(paired, bodies.toDF("other", "other_text"), ["other"], "inner", edges)
     return paired.mapInArrow(confirm, f"doc {IDENTITY_TYPE}, other {IDENTITY_TYPE}")
