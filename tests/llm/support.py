@@ -19,7 +19,8 @@ CLASHING = (
 
 
 def words(dice: random.Random, count: int) -> list[str]:
-    return ["".join(dice.choices("abcdefghiklmnoprstuéü", k=dice.randint(3, 8))) for _ in range(count)]
+    letters = "abcdefghiklmnoprstuéü"
+    return ["".join(dice.choices(letters, k=dice.randint(3, 8))) for _ in range(count)]
 
 
 def prose(dice: random.Random, count: int) -> str:

@@ -27,7 +27,8 @@ def grouped_by_text(rows):
 def with_copies():
     dice = random.Random(2)
     texts = [prose(dice, 5) for _ in range(60)]
-    spaced = (dice.choice(texts).replace(" ", dice.choice(["", " ", "\n", " \t"])) for _ in range(150))
+    gaps = dice.choices(["", " ", "\n", " \t"], k=150)
+    spaced = (dice.choice(texts).replace(" ", gap) for gap in gaps)
     return [*enumerate([*spaced, *["a hot text"] * 120, "A hot text", "a hot\u00a0text"])]
 
 
@@ -57,7 +58,8 @@ def test_only_overfull_buckets_are_split(spark):
     keys = materialize(frame(spark, [(0b0000,), (0b0001,), (0b0010,), (0b1000,)], "key long"))
     directory = Directory.grow(keys, key_bits=4, capacity=2)
     assert directory.global_depth == 3
-    assert [slot.depth for slot in sorted(directory.slots.frame.collect())] == [3, 3, 2, 2] + [1] * 4
+    depths = [slot.depth for slot in sorted(directory.slots.frame.collect())]
+    assert depths == [3, 3, 2, 2, 1, 1, 1, 1]
     assert dict(bag(directory.locate(keys.frame).select("key", "bucket")).keys()) == {
         0b0000: 0b0000,
         0b0001: 0b0000,

@@ -80,7 +80,8 @@ def test_members_that_are_unlike_their_centre_still_find_each_other(spark):
     one_bucket_each = Similarity(shingle_words=2, bands=1, band_size=1)
     rows = hard_cases()
     texts = [text for _, text in rows]
-    keys = dict(zip(texts, Sketcher(one_bucket_each).sketch(pa.array(texts))["buckets"].to_pylist()))
+    sketches = Sketcher(one_bucket_each).sketch(pa.array(texts))
+    keys = dict(zip(texts, sketches["buckets"].to_pylist()))
     expected = by_all_pairs(rows, 2, lambda one, other: keys[one] == keys[other])
     assert bag(find_near_duplicates(corpus(spark, rows), one_bucket_each)) == bag(expected)
 

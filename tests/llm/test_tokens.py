@@ -59,7 +59,8 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, max_common):
     tokenizer = Tokenizer(tokenizer_path(COUNTING_TOKENIZER))
     expected = encoded(COUNTING_TOKENIZER, (text for _, text in rows))
     assert bag(count_tokens(corpus(spark, rows), tokenizer, max_common)) == bag(
-        (doc_id, len((text or "").encode()), len(ids)) for (doc_id, text), ids in zip(rows, expected)
+        (doc_id, len((text or "").encode()), len(ids))
+        for (doc_id, text), ids in zip(rows, expected)
     )
 
 

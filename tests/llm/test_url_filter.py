@@ -62,11 +62,9 @@ def test_scores_solve_the_pagerank_equations(spark):
     links = {tuple(dice.sample(range(hosts), 2)) for _ in range(70)}
     seeds = np.zeros((hosts, 2))
     seeds[[0, 1, 2, 2], [0, 0, 0, 1]] = 1, 0.5, 0.25, 0.75
-    scores = propagate(
-        frame(spark, links, "source int, target int"),
-        frame(spark, zip(range(hosts), *seeds.T.tolist()), "host int, trust double, distrust double"),
-        damping,
-    )
+    weights = zip(range(hosts), *seeds.T.tolist())
+    seeded = frame(spark, weights, "host int, trust double, distrust double")
+    scores = propagate(frame(spark, links, "source int, target int"), seeded, damping)
     found = np.zeros((hosts, 2))
     for host, *both in scores.collect():
         found[host] = both
@@ -84,11 +82,13 @@ def test_an_empty_table_has_no_verdicts(spark):
 
 
 def test_the_sample_pages(spark, sample_dir):
-    rules = dict.fromkeys(defaults.ALLOWED_URLS, ALLOW) | dict.fromkeys(defaults.BLOCKED_URLS, BLOCK)
+    rules = dict.fromkeys(defaults.ALLOWED_URLS, ALLOW)
+    rules |= dict.fromkeys(defaults.BLOCKED_URLS, BLOCK)
     urls = dict(sample_rows(sample_dir, "pages", "page_id", "url"))
     judged = queries.url_verdicts(spark, sample_dir).collect()
     assert sorted(row.page_id for row in judged) == sorted(urls)
     for row in judged:
-        rule = max((each for each in rules if f".{each}" in urls[row.page_id]), key=len, default=None)
+        fitting = (each for each in rules if f".{each}" in urls[row.page_id])
+        rule = max(fitting, key=len, default=None)
         by_links = BLOCK if row.distrust > row.trust and row.distrust >= 0.01 else ALLOW
         assert (row.rule, row.verdict) == (rule, rules.get(rule, by_links))
