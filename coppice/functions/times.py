@@ -6,6 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coppice.functions.search import last_not_after
+
 SECONDS_PER_DAY = 24 * 60 * 60
 
 
@@ -48,10 +50,4 @@ def latest_not_after(moments: Sequence[datetime], time: Column) -> Column:
         return moment(None)
     texts = ",".join(value.isoformat() for value in moments)
     values = F.split(F.lit(texts), ",").cast("array<timestamp_ntz>")
-    steps = [2**power for power in reversed(range(len(moments).bit_length()))]
-    place = F.aggregate(
-        F.lit(steps),
-        F.lit(-1),
-        lambda at, step: F.when(F.get(values, at + step) <= time, at + step).otherwise(at),
-    )
-    return F.get(values, place)
+    return F.get(values, last_not_after(values, time, len(moments)))

@@ -109,11 +109,11 @@ def _count_reports(
     counted = events.distinct().selectExpr("*", "false AS _asks", "1 AS reports", "_at AS nearest")
     # A report of the same instant is met before the application going forwards, and after it
     # going backwards, so it is known by then but is not later.
-    direction = F.desc if later else F.asc
     totals = running(
         askers.unionByName(counted, allowMissingColumns=True),
         group,
-        [direction("_at"), direction("_asks"), "_id"],
+        ["_at", "_asks", "_id"],
+        descending=later,
         reports=SUM,
         nearest=MIN if later else MAX,
     )

@@ -1,12 +1,18 @@
 """Running totals over groups of any size, the whole table included."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from coppice.operators.frames import materialize
+from coppice.functions.search import last_not_after
+from coppice.operators.frames import Measured, materialize
+from coppice.session import hot_key_rows
+
+_PARTS_PER_PARTITION = 4
+_SAMPLED_ROWS_PER_PART = 20
 
 
 class Fold(NamedTuple):
@@ -22,54 +28,51 @@ MAX = Fold(F.max, F.greatest)
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **folds: Fold
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    descending: bool = False,
+    **folds: Fold,
 ) -> DataFrame:
     """Replace each named column by its fold over the group's rows up to and including this one.
 
-    A plain window would sort a whole group in one task. Here the rows are cut into ranges of equal
-    size, whatever their groups; a window runs within each range, and a group that spans several is
-    given the totals of its earlier ranges. Rows with equal ``order`` stay together, so end it with
-    an identifier.
+    A plain window would sort a whole group in one task. Here large groups are cut into parts, and
+    each part is given the totals of the earlier ones. The rows are shuffled once, for a window
+    within the parts. Rows with equal ``order`` stay together, so end it with an identifier.
     """
-    # The ranges come from a sample, so they are checkpointed to be the same for every reader.
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()),
-        last_range=F.max("_range"),
-    )
-    so_far = (
-        Window.partitionBy(*by, "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    result = ranged.frame.withColumns(
-        {name: fold.aggregate(name).over(so_far) for name, fold in folds.items()}
+    # Without groups, a constant column stands in, so that the joins below have a key.
+    stored, by = materialize(rows if by else rows.withColumn("_all", F.lit(0))), by or ["_all"]
+    direction = F.desc if descending else F.asc
+    group, rank = _sortable(by), _sortable(order)
+    so_far = Window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
+
+    def folded(window: WindowSpec) -> dict[str, Column]:
+        return {name: fold.aggregate(name).over(window) for name, fold in folds.items()}
+
+    is_small = stored.rows <= hot_key_rows(rows.sparkSession)
+    if is_small or not (cuts := _cuts(stored, group, rank)).rows:
+        return stored.frame.withColumns(folded(so_far.partitionBy(*by))).drop("_all")
+
+    # Both broadcasts have at most a few rows per shuffle partition.
+    parted = (
+        stored.frame.withColumn("_group", group)
+        .join(F.broadcast(cuts.frame), "_group", "left")
+        .withColumn("_part", last_not_after(F.col("_cuts"), rank, cuts.totals["most"]))
     )
-    if not ranged.totals["last_range"]:
-        return result.drop("_range")
-
-    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.struct("_range", *by)
+    earlier = Window.partitionBy("_group").orderBy(direction("_part"))
+    before = folded(earlier.rowsBetween(Window.unboundedPreceding, -1))
     carried = (
-        ranged.frame.groupBy("_range", *by)
+        parted.where("_cuts IS NOT NULL")
+        .groupBy("_group", "_part")
         .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
-        .select(
-            place.alias("_place"),
-            F.count("*").over(earlier).alias("_ranges_before"),
-            F.struct(
-                *(fold.aggregate(name).over(earlier).alias(name) for name, fold in folds.items())
-            ).alias("_carried"),
-        )
-        .where("_ranges_before > 0")
+        .select("_group", "_part", *(before[name].alias(f"_before_{name}") for name in folds))
     )
-    totals = {
-        name: fold.combine(F.col(name), F.col("_carried")[name]) for name, fold in folds.items()
-    }
-    # Only one group can cross into a range, so the broadcast has at most one row per partition.
+    own = folded(so_far.partitionBy(*by, "_part"))
+    totals = {name: folds[name].combine(own[name], F.col(f"_before_{name}")) for name in folds}
     return (
-        result.withColumn("_place", place)
-        .join(F.broadcast(carried), "_place", "left")
+        parted.join(F.broadcast(carried), ["_group", "_part"], "left")
         .withColumns(totals)
-        .drop("_range", *carried.columns)
+        .select(*rows.columns)
     )
 
 
@@ -105,3 +108,31 @@ def trailing_sums(
         **dict.fromkeys(values, SUM),
     )
     return totals.where("NOT _changes").select(*by, row_id, *values)
+
+
+def _cuts(stored: Measured, group: Column, rank: Column) -> Measured:
+    """Per ``_group`` that is too large for one task, the ascending ranks at which it is cut.
+
+    A part has ``hot_key_rows`` rows, or more if a few per partition would not do. The sample
+    has a fixed number of rows per part, and only steers where rows go.
+    """
+    spark = stored.frame.sparkSession
+    even_share = stored.rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part_rows = max(hot_key_rows(spark), even_share / _PARTS_PER_PARTITION)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PART / part_rows)
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("_rank"))
+    return materialize(
+        stored.frame.sample(fraction, seed=0)
+        .select(group.alias("_group"), rank.alias("_rank"))
+        .withColumn("_place", place)
+        .where(F.col("_place") % math.ceil(fraction * part_rows) == 0)
+        .groupBy("_group")
+        .agg(F.sort_array(F.collect_list("_rank")).alias("_cuts")),
+        most=F.max(F.size("_cuts")),
+    )
+
+
+def _sortable(columns: Sequence[Column | str]) -> Column:
+    """The columns as one value that is never null."""
+    parts = (F.col(part) if isinstance(part, str) else part for part in columns)
+    return F.struct(*(part.alias(f"part_{at}") for at, part in enumerate(parts)))
