@@ -1,50 +1,64 @@
-"""A logistic regression of hits on the features, trained on cells instead of cases."""
+"""A logistic regression of hits on the features, trained on cells instead of cases.
 
-from collections.abc import Sequence
+Its inputs are the log odds of each value's smoothed hit rate, so it has one weight per feature and
+no two values are ever confused, however many there are.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.operators.frames import materialize
+from coppice.operators.frames import literal_rows, materialize
+from coppice.operators.logistic import fit_logistic, with_chance
 from coppice.operators.running import SUM, running
+from coppice.operators.value_rates import ValueRates, measure_cells
 
-# Hashing keeps the model at this many weights, however many values the features have.
-_WEIGHTS = 2**15
-# The precision of a normal prior on each weight. It keeps rare values near the average.
-_PENALTY = 3.0
-_MAX_ITERATIONS = 20
+_NUMBERS_SCHEMA = "width int, overall double, prior_cases int, coefficients array<double>"
 
 
-def train_hit_model(cells: DataFrame, features: Sequence[str]) -> PipelineModel:
-    """Fit the model to cells with a ``size`` and ``hits``.
+@dataclass(frozen=True)
+class HitModel:
+    """The rates of the feature values, and the coefficients of a constant and of each feature."""
 
-    A cell is two weighted examples, so iterations cost the same for any number of cases. Half a
-    case of each outcome is added, so that there is a model even without hits or without cases.
-    """
-    prior = cells.sparkSession.sql("SELECT explode(array(0, 1)) AS label, 0.5D AS weight")
-    observed = cells.selectExpr("path", "stack(2, 1, hits, 0, size - hits) AS (label, weight)")
-    examples = materialize(
-        observed.where("weight > 0").unionByName(prior, allowMissingColumns=True),
-        weight=F.sum("weight"),
-    )
-    hasher = FeatureHasher(inputCols=_inputs(features), outputCol="features", numFeatures=_WEIGHTS)
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=_PENALTY / examples.totals["weight"],
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-    )
-    return Pipeline(stages=[hasher, regression]).fit(_with_inputs(examples.frame, features))
+    rates: ValueRates
+    coefficients: list[float]
+
+    @classmethod
+    def train(cls, cells: DataFrame, width: int, prior_cases: int = 25) -> Self:
+        """Fit the model to cells with a ``size`` and ``hits``.
 
+        A cell is two examples, its hits and the rest, so steps cost the same for any number of
+        cases. A case is left out of the rates that it is trained on, or rare values would seem to
+        foretell it.
+        """
+        stored = measure_cells(cells)
+        rates = ValueRates.of(stored, width, min_size=1, prior_cases=prior_cases)
+        by_outcome = "stack(2, 1, hits, 0, size - hits) AS (hit, cases)"
+        outcomes = stored.frame.selectExpr("path", by_outcome).where("cases > 0")
+        examples = _with_inputs(outcomes, rates, own_cases=1, own_hits=F.col("hit"))
+        examples = materialize(examples.selectExpr("inputs", "cases", "hit * cases AS positive"))
+        return cls(rates, fit_logistic(examples.frame, width + 1))
 
-def with_score(rows: DataFrame, model: PipelineModel, features: Sequence[str]) -> DataFrame:
-    """Add the probability of a hit, ``score``, to rows with a ``path``."""
-    scored = model.transform(_with_inputs(rows, features))
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> Self:
+        counts = materialize(spark.read.parquet(f"{location}/counts"))
+        *numbers, coefficients = spark.read.parquet(f"{location}/numbers").first()
+        return cls(ValueRates(counts, *numbers), coefficients)
+
+    def save(self, location: str) -> None:
+        numbers = vars(self.rates) | {"coefficients": self.coefficients}
+        counts = numbers.pop("counts").frame
+        counts.write.parquet(f"{location}/counts")
+        stored = literal_rows(counts.sparkSession, [numbers], _NUMBERS_SCHEMA)
+        stored.write.parquet(f"{location}/numbers")
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add the probability of a hit, ``score``, to rows with a ``path``."""
+        scored = with_chance(_with_inputs(rows, self.rates), self.coefficients)
+        return scored.select(*rows.columns, F.col("chance").alias("score"))
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
@@ -57,14 +71,11 @@ def area_under_roc(scored: DataFrame) -> float | None:
     return ranked.selectExpr(area).first()[0]
 
 
-def _inputs(features: Sequence[str]) -> list[str]:
-    return [f"value_{place}" for place in range(len(features))]
+def _with_inputs(
+    rows: DataFrame, rates: ValueRates, own_cases: int = 0, own_hits: Column | int = 0
+) -> DataFrame:
+    def log_odds_ratio(size: Column, hits: Column) -> Column:
+        rate = rates.rate(size - own_cases, hits - own_hits)
+        return F.log(rate / (1 - rate)) - math.log(rates.overall / (1 - rates.overall))
 
-
-def _with_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One text column per feature, in which null is a value like any other."""
-    values = (
-        f"coalesce('=' || path[{place}], 'null') AS {name}"
-        for place, name in enumerate(_inputs(features))
-    )
-    return rows.selectExpr("*", *values)
+    return rates.encode(rows, log_odds_ratio).withColumn("inputs", F.array_prepend("inputs", 1.0))

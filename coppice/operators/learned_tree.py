@@ -5,140 +5,130 @@ each value is replaced by its hit rate, and Spark ML learns thresholds on those.
 on cells, weighted by their size, finds the same splits as a Gini tree on the cases would.
 """
 
-import json
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from coppice.operators.frames import Measured, literal_rows, materialize
-from coppice.operators.joins import lookup
-from coppice.operators.marginals import sum_per_value
+from coppice.operators.frames import literal_rows, materialize
+from coppice.operators.value_rates import ValueRates, measure_cells
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import save_model
 
-# A rule can name this many of a feature's commonest values, which bounds the size of the model.
-# All others are treated as one, which is also how values that training never saw find their leaf.
-_NAMED_VALUES = 1000
-_BINS = 64
-_LEAF_SCHEMA = "leaf_id bigint, rule string, leaf_size bigint, leaf_hit_rate double"
+# A condition on more values than this is no longer readable, and refers to their table instead.
+_SPELLED_VALUES = 500
 
 # Per place in the path, the rates that reach a node: above the first and up to the second.
 RateRanges = Mapping[int, tuple[float, float]]
 
 
-@dataclass(frozen=True)
-class ValueRates:
-    """The hit rate that stands for each ``named`` feature value, and ``overall`` for the rest."""
-
-    features: Sequence[str]
-    named: Measured
-    overall: float
-
-    @classmethod
-    def of(cls, cells: Measured, features: Sequence[str], min_size: int) -> Self:
-        """Rate the values with ``min_size`` cases, pulling small ones towards the overall rate."""
-        overall = cells.totals["hits"] / cells.totals["size"] if cells.rows else 0.0
-        commonest_first = Window.partitionBy("place").orderBy(F.desc("size"), "value")
-        rate = (F.col("hits") + min_size * overall) / (F.col("size") + min_size)
-        named = (
-            sum_per_value(cells.frame)
-            .where(F.col("size") >= min_size)
-            .withColumn("rank", F.row_number().over(commonest_first))
-            .where(F.col("rank") <= _NAMED_VALUES)
-            .select(F.struct("place", "value").alias("term"), rate.alias("rate"))
-        )
-        return cls(features, materialize(named), overall)
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features`` to rows with a ``path``."""
-        rates = [f"_rate_{place}" for place in range(len(self.features))]
-        for place, name in enumerate(rates):
-            term = F.expr(f"struct({place} AS place, get(path, {place}) AS value)")
-            rows = rows.withColumn("_term", term)
-            rows = lookup(rows, self.named.renamed("_term", name), ["_term"])
-        assembler = VectorAssembler(inputCols=rates, outputCol="features")
-        return assembler.transform(rows.fillna(self.overall, rates)).drop("_term", *rates)
-
-    def in_words(self, leaves: Sequence[RateRanges]) -> list[str]:
-        """The ranges of each leaf as a rule that names values."""
-        # At most ``_NAMED_VALUES`` rows per feature.
-        named = self.named.frame.collect()
-
-        def condition(place: int, low: float, high: float) -> str:
-            takes_the_rest = low < self.overall <= high
-            exceptions = sorted(
-                json.dumps(term.value, ensure_ascii=False)
-                for term, rate in named
-                if term.place == place and (low < rate <= high) != takes_the_rest
-            )
-            quantifier = "none" if takes_the_rest else "one"
-            return f"{self.features[place]} is {quantifier} of {', '.join(exceptions)}"
-
-        rules = (
-            " and ".join(condition(place, *ranges[place]) for place in sorted(ranges))
-            for ranges in leaves
-        )
-        return [rule or "all cases" for rule in rules]
-
-
 @dataclass(frozen=True)
 class LearnedTree:
     """A trained tree.
 
     Attributes:
+        features: The names of the places in a path.
         rates: How feature values are presented to the model.
         model: The model, or None if there were too few cases for any split.
-        leaves: One row per ``leaf_id``, with its ``rule``, ``leaf_size`` and ``leaf_hit_rate``.
+        leaves: Each leaf's node and the rates that reach it, in the model's order of leaves.
     """
 
+    features: Sequence[str]
     rates: ValueRates
     model: DecisionTreeRegressionModel | None
-    leaves: DataFrame
+    leaves: Sequence[tuple[Row, RateRanges]]
 
     @classmethod
     def train(
-        cls, cells: DataFrame, features: Sequence[str], min_size: int, models: Folder
+        cls, cells: DataFrame, features: Sequence[str], min_size: int, bins: int, models: Folder
     ) -> Self:
         """Learn a tree as deep as there are features, with ``min_size`` cases in every leaf.
 
-        ``cells`` has ``path``, ``size`` and ``hits``. The model is saved in ``models``.
+        ``cells`` has ``path``, ``size`` and ``hits``. Every value with ``min_size`` cases has a
+        rate of its own; rarer and unseen ones have the overall rate. Splits are tried between
+        ``bins`` quantiles of each feature's rates. The model is saved in ``models``.
         """
-        stored = materialize(
-            cells.select("path", "size", "hits"),
-            size=F.zeroifnull(F.sum("size")),
-            hits=F.sum("hits"),
-        )
-        rates = ValueRates.of(stored, features, min_size)
+        stored = measure_cells(cells)
+        rates = ValueRates.of(stored, len(features), min_size, prior_cases=min_size)
         cases = stored.totals["size"]
         if cases < 2 * min_size:
-            return cls(rates, None, _leaf_table({0: Row(left=-1, **stored.totals)}, rates))
+            return cls(features, rates, None, [(Row(**stored.totals), {})])
 
         regressor = DecisionTreeRegressor(
             weightCol="size",
             leafCol="leaf_id",
             maxDepth=len(features),
-            maxBins=_BINS,
+            maxBins=bins,
             minWeightFractionPerNode=(min_size - 0.5) / cases,
             seed=0,
         )
-        examples = rates.encode(stored.frame).withColumn("label", F.col("hits") / F.col("size"))
-        model = regressor.fit(examples)
+        examples = _with_features(stored.frame, rates)
+        labelled = examples.selectExpr("features", "size", "hits / size AS label")
+        model = regressor.fit(materialize(labelled).frame)
         saved = cells.sparkSession.read.parquet(f"{save_model(models, model.save)}/data")
-        return cls(rates, model, _leaf_table(_nodes_by_id(saved), rates))
+        return cls(features, rates, model, list(_leaves(_nodes_by_id(saved), 0, {})))
 
     def with_leaf(self, rows: DataFrame) -> DataFrame:
         """Add ``leaf_id`` to rows with a ``path``."""
         if self.model is None:
             return rows.withColumn("leaf_id", F.lit(0).cast("bigint"))
-        placed = self.model.transform(self.rates.encode(rows))
+        placed = self.model.transform(_with_features(rows, self.rates))
         return placed.select(*rows.columns, F.col("leaf_id").cast("bigint"))
 
+    def listed_values(self) -> DataFrame:
+        """Per ``leaf_id`` and ``feature``, the values that its cases have one or none of."""
+        conditions = (
+            {"leaf_id": number, "place": place, "feature": self.features[place], "range": bounds}
+            for number, (_, ranges) in enumerate(self.leaves)
+            for place, bounds in ranges.items()
+        )
+        counts = self.rates.counts.frame
+        schema = "leaf_id bigint, place int, feature string, range array<double>"
+        rate, overall = self.rates.rate(F.col("size"), F.col("hits")), F.lit(self.rates.overall)
+        low, high = F.col("range")[0], F.col("range")[1]
+        takes_value, takes_the_rest = ((low < each) & (each <= high) for each in (rate, overall))
+        quantifier = F.when(takes_the_rest, "none").otherwise("one").alias("quantifier")
+        # The broadcast side has at most a row per leaf and feature.
+        return (
+            counts.join(F.broadcast(literal_rows(counts.sparkSession, conditions, schema)), "place")
+            .where(takes_value != takes_the_rest)
+            .select("leaf_id", "place", "feature", quantifier, "value")
+        )
+
+    def rules(self, listed: DataFrame) -> DataFrame:
+        """Per ``leaf_id``, its ``rule`` in words, ``leaf_size`` and ``leaf_hit_rate``."""
+        condition = ["leaf_id", "place", "feature", "quantifier"]
+        sizes = listed.groupBy(*condition).count()
+        as_json = F.btrim(F.to_json(F.array("value")), F.lit("[]"))
+        spelled = (
+            listed.join(F.broadcast(sizes.where(F.col("count") <= _SPELLED_VALUES)), condition)
+            .groupBy(*condition)
+            .agg(F.array_join(F.sort_array(F.collect_list(as_json)), ", ").alias("values"))
+        )
+        values = F.coalesce("values", F.format_string("its %d listed values", "count"))
+        text = F.format_string("%s is %s of %s", "feature", "quantifier", values).alias("text")
+        worded = (
+            sizes.join(spelled, condition, "left")
+            .groupBy("leaf_id")
+            .agg(F.sort_array(F.collect_list(F.struct("place", text)))["text"].alias("texts"))
+        )
+        nodes = ({"leaf_id": at, **node.asDict()} for at, (node, _) in enumerate(self.leaves))
+        figures = literal_rows(listed.sparkSession, nodes, "leaf_id long, size long, hits long")
+        return figures.join(worded, "leaf_id", "left").selectExpr(
+            "leaf_id",
+            "coalesce(array_join(texts, ' and '), 'all cases') AS rule",
+            "size AS leaf_size",
+            "try_divide(hits, size) AS leaf_hit_rate",
+        )
+
+
+def _with_features(rows: DataFrame, rates: ValueRates) -> DataFrame:
+    return rates.encode(rows, rates.rate).withColumn("features", array_to_vector(F.col("inputs")))
+
 
 def _nodes_by_id(saved: DataFrame) -> dict[int, Row]:
     """The nodes of a saved model, which Python has no other way to see."""
@@ -154,25 +144,13 @@ def _nodes_by_id(saved: DataFrame) -> dict[int, Row]:
     return {node.id: node for node in nodes.collect()}
 
 
-def _leaf_table(nodes: Mapping[int, Row], rates: ValueRates) -> DataFrame:
-    """The leaves, numbered from left to right as the model does."""
-
-    def descend(node: Row, ranges: RateRanges) -> Iterator[tuple[Row, RateRanges]]:
-        if node.left < 0:
-            yield node, ranges
-            return
-        low, high = ranges.get(node.place, (-math.inf, math.inf))
-        yield from descend(nodes[node.left], {**ranges, node.place: (low, node.threshold)})
-        yield from descend(nodes[node.right], {**ranges, node.place: (node.threshold, high)})
-
-    leaves, ranges = zip(*descend(nodes[0], {}))
-    rows = (
-        {
-            "leaf_id": number,
-            "rule": rule,
-            "leaf_size": leaf.size,
-            "leaf_hit_rate": leaf.hits / leaf.size if leaf.size else None,
-        }
-        for number, (leaf, rule) in enumerate(zip(leaves, rates.in_words(ranges)))
-    )
-    return literal_rows(rates.named.frame.sparkSession, rows, _LEAF_SCHEMA)
+def _leaves(
+    nodes: Mapping[int, Row], below: int, ranges: RateRanges
+) -> Iterator[tuple[Row, RateRanges]]:
+    node = nodes[below]
+    if node.left < 0:
+        yield node, ranges
+        return
+    low, high = ranges.get(node.place, (0.0, 1.0))
+    yield from _leaves(nodes, node.left, {**ranges, node.place: (low, node.threshold)})
+    yield from _leaves(nodes, node.right, {**ranges, node.place: (node.threshold, high)})

@@ -3,13 +3,12 @@
 import logging
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, STANDARD
 from coppice.functions.times import moment
-from coppice.operators.hit_model import area_under_roc, train_hit_model, with_score
+from coppice.operators.hit_model import HitModel, area_under_roc
 from coppice.operators.learned_tree import LearnedTree
 from coppice.operators.tree import count_cells
 from coppice.plans.inputs import once_each, once_with_path
@@ -33,11 +32,11 @@ def learned_hit_scores(
     """
     applications = read_table(spark, data_dir, "applications")
     folder = output_folder(spark, output_dir)
-    trained = train_hit_model(_training_cells(applications, split), FEATURES)
-    model = PipelineModel.load(save_model(folder / "hit_model", trained.save))
+    trained = HitModel.train(_training_cells(applications, split), len(FEATURES))
+    model = HitModel.load(spark, save_model(folder / "hit_model", trained.save))
 
     later = applications.where(F.col("submitted_at") >= moment(split))
-    scored = with_score(once_with_path(later, FEATURES, "hit"), model, FEATURES)
+    scored = model.with_score(once_with_path(later, FEATURES, "hit"))
     scores = save(folder / "hit_scores", scored.drop("path"))
     log.info("area under the ROC curve from %s on: %s", split, area_under_roc(scores))
     return scores
@@ -48,18 +47,22 @@ def learned_tree_profiles(
     data_dir: str,
     output_dir: str | None = None,
     split: date = date(2023, 1, 1),
+    bins: int = 64,
 ) -> DataFrame:
     """Learn a tree on the cases before ``split``, and give every application its leaf.
 
-    The tree has the group size and depth of the standard one, but chooses its own splits.
+    The tree has the group size and depth of the standard one, but chooses its own splits. It ranks
+    all values of a feature by their hit rate, and tries to cut that order at ``bins`` quantiles.
     ``learned_leaves`` lists each leaf's rule in words, with the number of training cases in it and
-    their hit rate.
+    their hit rate. ``learned_leaf_values`` has the values of each rule as rows.
     """
     applications = read_table(spark, data_dir, "applications")
     folder = output_folder(spark, output_dir)
     cells = _training_cells(applications, split)
-    tree = LearnedTree.train(cells, FEATURES, STANDARD.min_group_size, folder / "learned_tree")
-    leaves = save(folder / "learned_leaves", tree.leaves)
+    models = folder / "learned_tree"
+    tree = LearnedTree.train(cells, FEATURES, STANDARD.min_group_size, bins, models)
+    listed = save(folder / "learned_leaf_values", tree.listed_values())
+    leaves = save(folder / "learned_leaves", tree.rules(listed))
 
     marked = applications.withColumn("is_training", _trains(split).eqNullSafe(True))
     # The broadcast side has at most 128 rows, the leaves of a tree of this depth.
