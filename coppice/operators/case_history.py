@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from coppice.functions.times import moment, period_start
 from coppice.operators.changes import deciding_changes, effect_per_version, usable_changes
-from coppice.operators.frames import literal_rows
+from coppice.operators.frames import literal_rows, materialize
+from coppice.operators.joins import lookup
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import CHANGE_VERSION, VersionedTable
 
@@ -45,19 +46,25 @@ class CaseHistory:
             self.cases.replace(cases.distinct(), version)
 
     def commit_months(self, changes: DataFrame, before: date | None = None) -> DataFrame:
-        """Add a version per new month that is over by the date ``before``, and return the log."""
+        """Add a version per new month that is over by the date ``before``, and return the log.
+
+        Corrections that came too late for their month go into the next new version, or into one of
+        their own, unless a newer correction of the same case has been applied.
+        """
         entries = self._entries()
+        entries += self._describe(entries[-1])
         last = entries[-1]
         pending = usable_changes(changes).withColumn("month", period_start("changed_at", "month"))
-        if last.month_start:
-            pending = pending.where(F.col("month") > moment(last.month_start))
         if before:
             pending = pending.where(F.col("changed_at") < moment(before.replace(day=1)))
+        if last.month_start:
+            pending = materialize(self._unapplied(pending, entries[0].version, last.version)).frame
 
-        months = sorted(row.month for row in pending.select("month").distinct().collect())
-        if versions := dict(enumerate(months, last.version + 1)):
-            self._write(pending, versions)
-            entries += self._describe(last, versions)
+        found = sorted(row.month for row in pending.select("month").distinct().collect())
+        if found:
+            months = [month for month in found if month > (last.month_start or date.min)]
+            self._write(pending, dict(enumerate(months or [last.month_start], last.version + 1)))
+            entries += self._describe(last)
         if self.log.latest_version() != entries[-1].version:
             rows = literal_rows(self.spark, map(_Entry._asdict, entries), _LOG_SCHEMA)
             self.log.replace(rows, entries[-1].version)
@@ -70,28 +77,40 @@ class CaseHistory:
         cases, hits = self.cases.read(base).agg(F.count("*"), F.count_if("hit")).first()
         return [_Entry(base, None, cases, hits)]
 
+    def _stored_changes(self, after: int, up_to: int) -> DataFrame:
+        """Each version keeps the stamp of the correction that decided a case in it."""
+        return self.cases.changes(after, up_to, changed_at="timestamp_ntz", change_id="long")
+
+    def _unapplied(self, changes: DataFrame, base: int, newest: int) -> DataFrame:
+        """The corrections that are newer than the last one that their case has been given."""
+        stamp = F.struct("changed_at", "change_id")
+        stored = self._stored_changes(base, newest)
+        applied = materialize(stored.groupBy("application_id").agg(F.max(stamp).alias("applied")))
+        marked = lookup(changes, applied, ["application_id"])
+        return marked.where(F.col("applied").isNull() | (stamp > F.col("applied")))
+
     def _write(self, changes: DataFrame, months: Mapping[int, date]) -> None:
-        """Store, in a single job, those versions that an earlier run has not."""
-        unwritten = sorted(set(months) - set(self.cases.versions()))
-        if not unwritten:
-            return
-        rows = ({CHANGE_VERSION: version, "month": months[version]} for version in unwritten)
+        """Store a version per month in a single job. The first also takes all earlier changes."""
+        rows = ({CHANGE_VERSION: version, "month": month} for version, month in months.items())
         calendar = literal_rows(self.spark, rows, f"{CHANGE_VERSION} bigint, month date")
+        booked = changes.withColumn("month", F.greatest("month", F.lit(min(months.values()))))
         # The broadcast side has one row per month.
-        numbered = changes.join(F.broadcast(calendar), "month")
+        numbered = booked.join(F.broadcast(calendar), "month")
         monthly = deciding_changes(numbered, self.cases.read().columns, by=[CHANGE_VERSION])
-        self.cases.upsert_each(monthly, unwritten)
-
-    def _describe(self, last: _Entry, months: Mapping[int, date]) -> list[_Entry]:
-        """The entries after ``last``. Their totals follow from what each version changed."""
-        changes = self.cases.changes(after=last.version, up_to=max(months))
-        effects = effect_per_version(
-            self.cases.read(last.version), changes.withColumnRenamed(CHANGE_VERSION, "version")
-        )
-        entries, cases, hits = [], last.cases, last.hits
-        for effect in sorted(effects.collect()):
-            cases += effect.inserted - effect.deleted
-            hits += effect.hits
+        self.cases.upsert_each(monthly, list(months))
+
+    def _describe(self, last: _Entry) -> list[_Entry]:
+        """The entries of the versions after ``last``, from what each of them changed."""
+        if (newest := self.cases.latest_version()) == last.version:
+            return []
+        changes = self._stored_changes(last.version, newest)
+        changes = changes.withColumnRenamed(CHANGE_VERSION, "version")
+        latest = F.max(period_start("changed_at", "month"))
+        months = dict(changes.groupBy("version").agg(latest).collect())
+        entries = []
+        for effect in sorted(effect_per_version(self.cases.read(last.version), changes).collect()):
+            month = max(months[effect.version], last.month_start or date.min)
+            totals = (last.cases + effect.inserted - effect.deleted, last.hits + effect.hits)
             moves = (effect.inserted, effect.deleted, effect.replaced)
-            entries.append(_Entry(effect.version, months[effect.version], cases, hits, *moves))
+            entries.append(last := _Entry(effect.version, month, *totals, *moves))
         return entries

@@ -40,9 +40,10 @@ def commit_dataset_versions(
     """Commit each month's corrections as the next version of the case table.
 
     ``versioned_applications`` keeps every version readable, so that a profile set can cite the one
-    it was built from. A month is committed once, so pass ``before`` to leave out the month of that
-    date and later ones while they are still filling. A restart goes on after the last complete
-    version.
+    it was built from. Pass ``before`` to leave out the month of that date and later ones while they
+    are still filling. A committed version never changes: a correction that comes too late for its
+    month goes into the next version, unless a newer one has overtaken it. A restart goes on after
+    the last complete version.
 
     Returns ``version_history``: the ``cases`` and ``hits`` in each version, and how many cases it
     ``inserted``, ``deleted`` and ``replaced``.

@@ -15,6 +15,7 @@ from coppice.sources.folders import Folder
 DELETED = "deleted"
 CHANGE_VERSION = "changes"
 _SNAPSHOT = "snapshot"
+_MERGED = "merged"
 # Upserts are folded into a new snapshot once they have this share of the size of the last one.
 _COMPACT_AT_SHARE = 0.25
 
@@ -63,20 +64,30 @@ class VersionedTable:
     Version N is a folder ``snapshot=N`` with all rows, or ``changes=N`` with the rows that were
     upserted by ``key``. An upsert therefore costs what the change costs, however large the table
     is. After every ``compact_after`` upserts, a snapshot is added if they have become large enough
-    to be worth rewriting the table for.
+    to be worth rewriting the table for. Otherwise they are merged with each other in ``merged=N``,
+    so a read never spans more folders than that. A ``sole_writer``, such as a stream, lists the
+    folder once and then remembers what it adds.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str] = (), compact_after: int = 32) -> None:
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str] = (),
+        compact_after: int = 32,
+        sole_writer: bool = False,
+    ) -> None:
         self.folder = folder
         self._key = list(key)
         self.compact_after = compact_after
         self._schemas: dict[int, StructType] = {}
+        self._remembered = folder.names() if sole_writer else None
 
     @property
     def key(self) -> list[str]:
         """The columns that upserts go by. They are stored, so a reader need not name them."""
-        stored = self.folder.tag("key")
-        return stored.split(",") if stored else self._key
+        if not self._key and (stored := self.folder.tag("key")):
+            self._key = stored.split(",")
+        return self._key
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
@@ -98,18 +109,18 @@ class VersionedTable:
         rows = self._snapshot(base)
         if base == version:
             return rows
-        changes = self.changes(after=base, up_to=version)
+        changes = self._changes_since(base, version)
         untouched = rows.join(changes, self.key, "left_anti").select(*rows.columns)
         if version > base + 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(CHANGE_VERSION))
-            ranked = changes.withColumn("_age", F.row_number().over(newest_first))
-            changes = ranked.where("_age = 1")
+            changes = self._newest_per_key(changes)
         return untouched.unionByName(changes.where(f"{DELETED} IS NOT TRUE").select(*rows.columns))
 
-    def changes(self, after: int, up_to: int) -> DataFrame:
-        """The rows upserted in a range of versions, with ``DELETED`` and ``CHANGE_VERSION``."""
-        columns = self._snapshot(self._snapshot_for(after)).schema.fields
-        schema = StructType(list(columns)).add(DELETED, "boolean").add(CHANGE_VERSION, "long")
+    def changes(self, after: int, up_to: int, **extra: str) -> DataFrame:
+        """The rows upserted in a range of versions, with ``DELETED`` and ``CHANGE_VERSION``.
+
+        ``extra`` names the types of further columns that were upserted along with the table's own.
+        """
+        schema = self._change_schema(after, **extra)
         locations = [
             f"{self.folder.location}/{CHANGE_VERSION}={number}"
             for number in self._numbers(CHANGE_VERSION)
@@ -123,7 +134,7 @@ class VersionedTable:
         version = self.next_version() if version is None else version
         if self.key:
             self.folder.set_tag("key", ",".join(self.key))
-        self.folder.publish(f"{_SNAPSHOT}={version}", frame)
+        self._publish(f"{_SNAPSHOT}={version}", frame)
         self._schemas[version] = frame.schema
         return version
 
@@ -136,7 +147,7 @@ class VersionedTable:
         if not self.versions():
             return self.replace(frame, version)
         version = self.next_version() if version is None else version
-        self.folder.publish(f"{CHANGE_VERSION}={version}", frame)
+        self._publish(f"{CHANGE_VERSION}={version}", frame)
         self._compact_if_due(version)
         return version
 
@@ -144,16 +155,53 @@ class VersionedTable:
         """Add several versions in one job. ``CHANGE_VERSION`` tells which a row belongs to."""
         names = {version: f"{CHANGE_VERSION}={version}" for version in sorted(versions)}
         self.folder.publish_each(frame, CHANGE_VERSION, names)
+        self._remember(*names.values())
         self._compact_if_due(max(versions))
 
     def _compact_if_due(self, version: int) -> None:
         base = self._snapshot_for(version)
-        upserts = [number for number in self._numbers(CHANGE_VERSION) if number > base]
-        if len(upserts) % self.compact_after:
+        merged_at = self._merge_for(base, version)
+        upserts = [number for number in self._numbers(CHANGE_VERSION) if number > merged_at]
+        if len(upserts) < self.compact_after:
             return
-        changed = sum((self.folder / f"{CHANGE_VERSION}={n}").size_in_bytes() for n in upserts)
+        names = [f"{CHANGE_VERSION}={number}" for number in upserts]
+        if merged_at > base:
+            names.append(f"{_MERGED}={merged_at}")
+        changed = sum((self.folder / name).size_in_bytes() for name in names)
         if changed >= _COMPACT_AT_SHARE * (self.folder / f"{_SNAPSHOT}={base}").size_in_bytes():
             self.replace(self.read(version), version)
+        else:
+            merged = self._newest_per_key(self._changes_since(base, version))
+            self._publish(f"{_MERGED}={version}", merged)
+
+    def _changes_since(self, base: int, version: int) -> DataFrame:
+        """The upserts after a snapshot, from their newest merge and the folders that follow it."""
+        merged_at = self._merge_for(base, version)
+        if merged_at == base:
+            return self.changes(base, version)
+        merged = (self.folder / f"{_MERGED}={merged_at}").read(self._change_schema(base))
+        return merged if merged_at == version else merged.union(self.changes(merged_at, version))
+
+    def _newest_per_key(self, changes: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(CHANGE_VERSION)))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _change_schema(self, version: int, **extra: str) -> StructType:
+        schema = StructType(list(self._snapshot(self._snapshot_for(version)).schema.fields))
+        for name, kind in {**extra, DELETED: "boolean", CHANGE_VERSION: "long"}.items():
+            schema.add(name, kind)
+        return schema
+
+    def _publish(self, name: str, frame: DataFrame) -> None:
+        self.folder.publish(name, frame)
+        self._remember(name)
+
+    def _remember(self, *names: str) -> None:
+        if self._remembered is not None:
+            self._remembered += names
+
+    def _merge_for(self, base: int, version: int) -> int:
+        return max(number for number in (base, *self._numbers(_MERGED)) if number <= version)
 
     def _snapshot_for(self, version: int) -> int:
         return max(number for number in self._numbers(_SNAPSHOT) if number <= version)
@@ -164,5 +212,6 @@ class VersionedTable:
         return rows
 
     def _numbers(self, kind: str) -> list[int]:
-        matches = (re.fullmatch(rf"{kind}=(-?\d+)", name) for name in self.folder.names())
+        names = self.folder.names() if self._remembered is None else self._remembered
+        matches = (re.fullmatch(rf"{kind}=(-?\d+)", name) for name in names)
         return sorted(int(match[1]) for match in matches if match)
