@@ -7,7 +7,6 @@ are the command's options, with one option per field for a settings object.
 import argparse
 import dataclasses
 import inspect
-import json
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
@@ -28,11 +27,12 @@ from coppice.plans import (
     follow_up,
     monitoring,
     published,
+    releasing,
     saved_trees,
     trees,
     tuning,
 )
-from coppice.session import get_session
+from coppice.session import PROFILE_STORE, configured, get_session
 from coppice.settings import SettingsError
 from coppice.sources.schemas import SchemaError
 from coppice.streaming import arrivals, outcomes
@@ -41,6 +41,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     builds,
+    releasing,
     case_data,
     feeds,
     corrections,
@@ -78,7 +79,9 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     job = given["job"]
     try:
         options = {option.name: _value_of(option, given) for option in _options_of(job)}
-        result = job(get_session(), given["data_dir"], **options)
+        spark, store = get_session(), given["store_table"]
+        with configured(spark, {PROFILE_STORE: store} if store else {}):
+            result = job(spark, given["data_dir"], **options)
     except (SettingsError, SchemaError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
     if given["result_dir"]:
@@ -101,14 +104,16 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables, or catalog:DATABASE")
         command.add_argument("--result-dir", help="write the result to this new folder")
+        command.add_argument("--store-table", help="the catalog table of profile sets")
         for option in _options_of(job):
             _add_option(command, option.name, option.annotation, option.default)
     return parser
 
 
 def _options_of(job: Job) -> list[inspect.Parameter]:
-    """The parameters after ``spark`` and ``data_dir``."""
-    return list(inspect.signature(job).parameters.values())[2:]
+    """The parameters after ``spark`` and ``data_dir``, but for the store, which all jobs take."""
+    options = list(inspect.signature(job).parameters.values())[2:]
+    return [option for option in options if option.name != "store_table"]
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
@@ -127,8 +132,6 @@ def _add_option(command: argparse.ArgumentParser, name: str, hint: type, default
 
 def _converter(hint: type) -> Callable[[str], object]:
     """How to read one word of the command line, for a value, an optional one or a list of them."""
-    if typing.get_origin(hint) is Mapping:
-        return json.loads
     item = next((part for part in typing.get_args(hint) if part is not NoneType), hint)
     return date.fromisoformat if item is date else item
 

@@ -3,7 +3,7 @@
 The thresholds suit the synthetic sample tables. They are no advice for any real data.
 """
 
-from coppice.settings import ProfileSettings
+from coppice.settings import CHANCE, RISK, ProfileSettings
 
 FEATURES = ("purpose", "channel", "office", "sponsored", "stay_band", "entry_type", "sector")
 SOURCES = tuple(f"src_{number}" for number in range(1, 9))
@@ -17,6 +17,11 @@ STANDARD = ProfileSettings(
     source_columns=SOURCES,
 )
 
+# For weighing without the tables of weights. The profile alone decides when no source knows the
+# applicant, and an applicant whom any source knows is never on the fast track.
+EXAMPLE_POINTS = {CHANCE: -1, RISK: 2, **dict.fromkeys(SOURCES, 2)}
+EXAMPLE_TRACKS = {"fast": None, "regular": 0, "intensive": 2}
+
 # How far back cases count, in calendar years and as a fixed number of days.
 HISTORY_YEARS = 5
 HISTORY_DAYS = 1826

@@ -15,7 +15,7 @@ from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 from coppice.operators.pruning import with_is_leaf
 from coppice.operators.running import with_position
-from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings
+from coppice.settings import CHANCE, INBETWEEN, RISK, STORED_COLUMNS, ProfileSettings
 
 FeatureTypes = Mapping[str, DataType]
 
@@ -158,13 +158,15 @@ def run_time() -> Column:
 def with_provenance(
     profiles: DataFrame, settings: ProfileSettings, dataset: str, dataset_version: int | None
 ) -> DataFrame:
-    """Add when, with which parameters and from which data the profiles were made."""
+    """Add when, with which settings and from which data the profiles were made."""
+    values = vars(settings) | {"source_columns": list(settings.source_columns)}
     return profiles.withColumns(
         {
             "created_at": run_time(),
             "parameter_set": F.lit(settings.parameter_set),
             "dataset": F.lit(dataset),
             "dataset_version": F.lit(dataset_version).cast("bigint"),
+            **{name: F.lit(values[name]).cast(kind) for name, kind in STORED_COLUMNS.items()},
         }
     )
 

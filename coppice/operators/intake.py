@@ -1,16 +1,12 @@
-"""Strict parsing of intake messages.
-
-Spark's usual JSON readers are forgiving: they read ``"7"`` and ``7`` alike and ignore what follows
-the first value. Payloads are therefore parsed as variants, which keep each value's JSON type, and
-held against the declared schema field by field.
-"""
+"""Strict parsing of intake messages: payloads are held to the declared schema field by field."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.strict_json import with_json_object
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
-from coppice.sources.schemas import FEATURE_COLUMNS, INTAKE_PAYLOAD, as_ddl
+from coppice.sources.schemas import FEATURE_COLUMNS, INTAKE_PAYLOAD
 
 # The variant type that a JSON value must have to be read as each declared type.
 _JSON_TYPES = {
@@ -40,11 +36,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # A filter on ``problem`` would be pushed down as a second copy of all the parsing. It cannot
     # pass a generator, hence the explosion of a single element.
     return (
-        messages.withColumn("_values", _values_and_end_mark())
-        .withColumn("_fields", _only_object(F.col("_values")))
+        with_json_object(messages, "_fields", "payload", INTAKE_PAYLOAD)
         .withColumns(values)
         .withColumn("problem", F.explode(F.array(problem)))
-        .drop("_values", "_fields")
+        .drop("_fields")
     )
 
 
@@ -69,20 +64,6 @@ def with_status(parsed: DataFrame) -> DataFrame:
     return marked.withColumn("status", status).drop("_newest_id")
 
 
-def _values_and_end_mark() -> Column:
-    """Parse ``[PAYLOAD, {"end_mark": HASH}]``, where the hash is that of the payload."""
-    end_mark = F.concat(F.lit('{"end_mark":'), F.xxhash64("payload").cast("string"), F.lit("}"))
-    text = F.concat(F.lit("["), "payload", F.lit(","), end_mark, F.lit("]"))
-    fields = as_ddl(dict.fromkeys((*INTAKE_PAYLOAD, "end_mark"), "variant"))
-    return F.try_parse_json(text).try_cast(f"array<struct<{fields}>>")
-
-
-def _only_object(values: Column) -> Column:
-    """The payload's fields. The end mark comes second only if the payload was exactly one value."""
-    end_mark = F.get(values, 1)["end_mark"].try_cast("bigint")
-    return F.when(end_mark == F.xxhash64("payload"), F.get(values, 0))
-
-
 def _read_as(value: Column, data_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == _JSON_TYPES[data_type], value.try_cast(data_type))
 

@@ -7,7 +7,7 @@ the newest is called *active*.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.functions.times import latest_not_after, moment
@@ -30,9 +30,22 @@ def release(published: DataFrame, created_at: datetime | None) -> DataFrame:
     return published.where(F.col("created_at") == moment(created_at))
 
 
-def active_rules(published: DataFrame, features: Sequence[str]) -> RuleBook:
-    """The rules of the newest set."""
-    return RuleBook.of_published(release(published, newest_release(published)), features)
+def active_set(published: DataFrame) -> DataFrame:
+    """The profiles of the newest set."""
+    return release(published, newest_release(published))
+
+
+def release_times(published: DataFrame) -> list[datetime]:
+    """When each set was created, oldest first."""
+    return sorted(row.created_at for row in published.select("created_at").distinct().collect())
+
+
+def in_force_at(published: DataFrame, time: str) -> Column:
+    """When the set was created that was in force at ``time``; null before the first.
+
+    The release times become a constant that each row searches, so no range join is needed.
+    """
+    return latest_not_after(release_times(published), F.col(time))
 
 
 def assign_as_of(
@@ -44,13 +57,11 @@ def assign_as_of(
 ) -> DataFrame:
     """Like ``assign_once``, under the set that was in force at each case's ``time``.
 
-    Also adds ``set_created_at``, which is null before the first set. The release times, one per
-    publication, become a constant that each case searches, so no range join is needed.
+    Also adds ``set_created_at``, which is null before the first set.
     """
-    times = sorted(row.created_at for row in published.select("created_at").distinct().collect())
     sets = published.withColumnRenamed("created_at", "set_created_at")
     book = RuleBook.of_published(sets, features, by=["set_created_at"])
-    dated = cases.withColumn("set_created_at", latest_not_after(times, F.col(time)))
+    dated = cases.withColumn("set_created_at", in_force_at(published, time))
     return assign_once(dated, book, features, [*columns, "set_created_at"])
 
 

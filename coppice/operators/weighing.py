@@ -1,67 +1,49 @@
 """Weighing a profile and source matches into a handling track."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.settings import CHANCE, RISK, SettingsError
+from coppice.settings import SettingsError
 
 
 @dataclass(frozen=True)
 class Weights:
     """Points per finding, and the scores at which the track changes.
 
-    A track estimates the effort that an application will take; it is no decision. The defaults are
-    only an example. Under them the profile alone decides when no source knows the applicant, and
-    an applicant whom any source knows is never on the fast track.
+    A track estimates the effort that an application will take; it is no decision.
 
     Attributes:
-        chance: The points for a chance profile. An inbetween application gets none.
-        risk: The points for a risk profile.
-        per_source: The points for each source that has reported the applicant.
-        source_overrides: Other points for some sources, by their names.
-        fast_up_to: The highest score on the fast track.
-        intensive_from: The lowest score on the intensive track.
+        points: What a profile type adds to the score, or a source that has reported the applicant,
+            by its name. Any other type or source adds nothing.
+        tracks: The score at which each track begins. The lowest track has None.
     """
 
-    chance: float = -1
-    risk: float = 2
-    per_source: float = 2
-    source_overrides: Mapping[str, float] = field(default_factory=dict)
-    fast_up_to: float = -1
-    intensive_from: float = 2
+    points: Mapping[str, int]
+    tracks: Mapping[str, int | None]
 
     def __post_init__(self) -> None:
-        if self.fast_up_to >= self.intensive_from:
-            raise SettingsError("fast_up_to must lie below intensive_from")
-
-
-EXAMPLE_WEIGHTS = Weights()
+        if len(set(self.tracks.values())) < len(self.tracks):
+            raise SettingsError(f"two tracks begin at the same score: {dict(self.tracks)}")
 
 
 def weigh(matches: DataFrame, weights: Weights) -> DataFrame:
     """Add both kinds of points, ``score`` and ``track`` to rows with a type and ``sources``."""
 
-    def add_source(total: Column, source: Column) -> Column:
-        overrides = (F.when(source == name, pts) for name, pts in weights.source_overrides.items())
-        return total + F.coalesce(*overrides, F.lit(weights.per_source))
+    def points_of(factor: Column) -> Column:
+        listed = (F.when(factor == name, points) for name, points in weights.points.items())
+        return F.coalesce(*listed, F.lit(0)).cast("bigint")
 
-    profile_type, score = F.col("profile_type"), F.col("score")
-    profile_points = (
-        F.when(profile_type == CHANCE, weights.chance)
-        .when(profile_type == RISK, weights.risk)
-        .otherwise(0.0)
-    )
-    track = (
-        F.when(score <= weights.fast_up_to, "fast")
-        .when(score >= weights.intensive_from, "intensive")
-        .otherwise("regular")
-    )
+    nothing = F.lit(0).cast("bigint")
+    source_points = F.aggregate("sources", nothing, lambda total, name: total + points_of(name))
+    starts = {start: name for name, start in weights.tracks.items()}
+    lowest = F.lit(starts.pop(None, None)).cast("string")
+    reached = (F.when(F.col("score") >= start, starts[start]) for start in sorted(starts)[::-1])
     return (
-        matches.withColumn("profile_points", profile_points)
-        .withColumn("source_points", F.aggregate("sources", F.lit(0.0), add_source))
+        matches.withColumn("profile_points", points_of(F.col("profile_type")))
+        .withColumn("source_points", source_points)
         .withColumn("score", F.col("profile_points") + F.col("source_points"))
-        .withColumn("track", track)
+        .withColumn("track", F.coalesce(*reached, lowest))
     )

@@ -1,51 +1,44 @@
 """Jobs that attach profiles to incoming applications, and weigh them into handling tracks."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, STANDARD
 from coppice.functions.times import moment
 from coppice.operators.frames import materialize
-from coppice.operators.linkage import reports_known_by
 from coppice.operators.matching import RuleBook
 from coppice.operators.pruning import with_fates
-from coppice.operators.releases import assign_as_of, newest_release, release
+from coppice.operators.releases import newest_release, release
+from coppice.operators.running import with_position
+from coppice.operators.standing import StandingAssignments
 from coppice.operators.tree import grow_tree
-from coppice.operators.weighing import EXAMPLE_WEIGHTS, Weights, weigh
+from coppice.operators.weighing import weigh
 from coppice.plans.inputs import (
     active_book,
-    counted_reports,
-    once_each,
+    assigned_at_submission,
     once_with_path,
     once_with_profile,
+    score_weights,
+    with_source_matches,
 )
 from coppice.settings import INBETWEEN, ProfileSettings
-from coppice.sources.outputs import VersionedTable, output_folder, save
+from coppice.sources.outputs import output_folder, save
+from coppice.sources.profile_store import published_sets
 from coppice.sources.tables import read_table
 
+_TOP_K_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-def assign_profiles(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    store_table: str | None = None,
-) -> DataFrame:
+
+def assign_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every incoming application the active profile that it matches, or the neutral type.
 
     A profile matches if the application has exactly the values that its rule names; null equals
-    only null. Of several matches the longest rule wins, then the lowest ``profile_id``. Profiles
-    come from ``published_profiles``, or from the catalog table ``store_table``.
+    only null. Of several matches the longest rule wins, then the lowest ``profile_id``.
 
     Returns each application once, with its ``profile_id``, ``profile_type`` and the ``depth`` of
     the rule. The table ``assignments`` also records when the set that was used was created.
     """
-    arrivals = read_table(spark, data_dir, "arrivals")
-    if store_table:
-        published = spark.table(store_table)
-    else:
-        published = read_table(spark, data_dir, "published_profiles")
+    arrivals, published = read_table(spark, data_dir, "arrivals"), published_sets(spark, data_dir)
     created_at = newest_release(published)
     book = RuleBook.of_published(release(published, created_at), FEATURES)
     dated = once_with_profile(arrivals, book).withColumn("set_created_at", moment(created_at))
@@ -58,9 +51,7 @@ def assign_as_of_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     Later sets never alter a row, which makes this the record to audit past handling against.
     Applications from before the first set have no ``set_created_at`` and are inbetween.
     """
-    arrivals = read_table(spark, data_dir, "arrivals")
-    published = read_table(spark, data_dir, "published_profiles")
-    assigned = assign_as_of(arrivals, published, FEATURES, "submitted_at", ["application_id"])
+    assigned = assigned_at_submission(spark, data_dir)
     return assigned.select("application_id", "set_created_at", "profile_id", "profile_type")
 
 
@@ -75,28 +66,12 @@ def reassign_open_applications(
 
     Returns the table as it stands afterwards.
     """
-    published = read_table(spark, data_dir, "published_profiles")
-    arrivals = read_table(spark, data_dir, "arrivals")
-    decided = once_each(read_table(spark, data_dir, "decisions"), F.lit(True).alias("decided"))
-
-    def assigned_under(created_at: datetime | None) -> DataFrame:
-        book = RuleBook.of_published(release(published, created_at), FEATURES)
-        assigned = once_with_profile(arrivals, book).join(decided, "application_id", "left")
-        return assigned.selectExpr(
-            "application_id",
-            "decided IS NULL AS is_open",
-            "profile_type AS old_type",
-            "profile_id",
-            "profile_type",
-        )
-
-    folder = output_folder(spark, output_dir) / "standing_assignments"
-    table = VersionedTable(folder, key=["application_id"])
+    published = published_sets(spark, data_dir)
+    tables = (read_table(spark, data_dir, name) for name in ("arrivals", "decisions"))
+    standing = StandingAssignments(output_folder(spark, output_dir), *tables)
     newest = newest_release(published)
-    if not table.versions():
-        table.replace(assigned_under(newest_release(published, before=newest)))
-    table.upsert(_reassignments(table.read(), assigned_under(newest)))
-    return table.read()
+    standing.start_under(release(published, newest_release(published, before=newest)))
+    return standing.move_to(release(published, newest))
 
 
 def explain_assignments(
@@ -138,37 +113,20 @@ def match_arrivals_to_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     arrivals, book = read_table(spark, data_dir, "arrivals"), active_book(spark, data_dir)
     assigned = once_with_profile(arrivals, book, "applicant_id", "received_at")
-    applications = materialize(assigned.drop("profile_id", "depth")).frame
-    reports = counted_reports(spark, data_dir)
-    # An application has one row per listed source here.
-    known = (
-        reports_known_by(applications.drop("profile_type"), "received_at", reports, by=["source"])
-        .groupBy("application_id")
-        .agg(
-            F.sum("reports").alias("reports"),
-            F.sort_array(F.collect_list("source")).alias("sources"),
-            F.max("nearest").alias("last_reported_at"),
-        )
-    )
-    return applications.join(known, "application_id", "left").selectExpr(
-        "application_id",
-        "coalesce(reports, 0) AS reports",
-        "coalesce(sources, array()) AS sources",
-        "last_reported_at",
-        "profile_type",
-        "last_reported_at IS NULL AS profile_decides",
-    )
+    matched = with_source_matches(spark, data_dir, assigned.drop("profile_id", "depth"))
+    known = ("reports", "sources", "last_reported_at")
+    return matched.select("application_id", *known, "profile_type", "profile_decides")
 
 
-def weigh_handling_tracks(
-    spark: SparkSession, data_dir: str, weights: Weights = EXAMPLE_WEIGHTS
-) -> DataFrame:
+def weigh_handling_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh source matches and profile into a score and a fast, regular or intensive track.
 
     A track tells a case worker how much effort to expect; it is no decision. Each row shows the
-    points from either side, so that its ``score`` can be explained.
+    points from either side, so that its ``score`` can be explained. The points are those of
+    ``score_weights``, and ``track_limits`` says at which score each track begins.
     """
-    return weigh(match_arrivals_to_sources(spark, data_dir).drop("last_reported_at"), weights)
+    matches = match_arrivals_to_sources(spark, data_dir).drop("last_reported_at")
+    return weigh(matches, score_weights(spark, data_dir))
 
 
 def review_sample(
@@ -182,37 +140,21 @@ def review_sample(
     arrivals = read_table(spark, data_dir, "arrivals")
     assigned = once_with_profile(arrivals, active_book(spark, data_dir))
     strata = assigned.groupBy(F.col("profile_id").alias("stratum")).count()
-    by_digest = Window.partitionBy("profile_id").orderBy("digest")
     quota = F.when(F.col("profile_id").isNull(), unmatched).otherwise(per_profile)
-    # With a constant bound on the rank, each task passes on only its own best rows per stratum.
-    drawn = (
-        assigned.withColumn("digest", F.sha2(F.col("application_id").cast("string"), 256))
-        .withColumn("draw_rank", F.row_number().over(by_digest))
-        .where(F.col("draw_rank") <= max(per_profile, unmatched))
-        .where(F.col("draw_rank") <= quota)
-    )
+    digested = assigned.withColumn("digest", F.sha2(F.col("application_id").cast("string"), 256))
+    most = max(per_profile, unmatched)
+    if most <= int(spark.conf.get(_TOP_K_LIMIT)):
+        # With a small bound on the rank, each task passes on only its own best rows per stratum.
+        rank = F.row_number().over(Window.partitionBy("profile_id").orderBy("digest"))
+        ranked = digested.withColumn("draw_rank", rank).where(F.col("draw_rank") <= most)
+    else:
+        placed = with_position(digested, "place", ["digest"], by=["profile_id"])
+        ranked = placed.withColumn("draw_rank", F.col("place") + 1)
+    drawn = ranked.where(F.col("draw_rank") <= quota)
     return drawn.join(strata, F.col("profile_id").eqNullSafe(F.col("stratum"))).select(
         "application_id",
         "profile_id",
         "profile_type",
-        "draw_rank",
+        F.col("draw_rank").cast("int"),
         (F.col("count") / F.least("count", quota)).alias("weight"),
     )
-
-
-def _reassignments(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The rows that change: open and unknown applications take their ``fresh`` assignment."""
-    old = F.col("stored")
-    moves = F.col("is_open") | old.isNull()
-    profile = (
-        F.when(moves, F.col(name)).otherwise(old[name]).alias(name)
-        for name in ("profile_id", "profile_type")
-    )
-    old_type = F.coalesce(old["old_type"], "old_type").alias("old_type")
-    standing = stored.select("application_id", F.struct("*").alias("stored"))
-    return (
-        fresh.join(standing, "application_id", "left")
-        .withColumn("wanted", F.struct("application_id", "is_open", old_type, *profile))
-        .where(~F.col("wanted").eqNullSafe(old))
-        .select("wanted.*")
-    )

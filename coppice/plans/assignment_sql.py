@@ -41,22 +41,15 @@ LEFT JOIN deepest n USING (application_id)
 """
 
 SOURCE_MATCHES = f"""
-WITH {sql.assigned("arrivals")}, {sql.LISTED_REPORTS}
-SELECT application_id, count(hit_id) AS reports,
-    list_sort(list_distinct(list(source))) AS sources, max(reported_at) AS last_reported_at,
-    profile_type, count(hit_id) = 0 AS profile_decides
-FROM assigned a
-LEFT JOIN reports r ON r.applicant_id = a.applicant_id AND reported_at <= received_at
-GROUP BY application_id, profile_type
+WITH {sql.assigned("arrivals")}, {sql.LISTED_REPORTS}, {sql.SOURCE_MATCHES}
+SELECT application_id, reports, sources, last_reported_at, profile_type, profile_decides FROM known
 """
 
 HANDLING_TRACKS = f"""
-SELECT * EXCLUDE (last_reported_at),
-    (CASE profile_type WHEN 'chance' THEN -1 WHEN 'risk' THEN 2 ELSE 0 END)::DOUBLE
-        AS profile_points,
-    2 * len(sources)::DOUBLE AS source_points, profile_points + source_points AS score,
-    CASE WHEN score <= -1 THEN 'fast' WHEN score >= 2 THEN 'intensive' ELSE 'regular' END AS track
-FROM ({SOURCE_MATCHES})
+WITH {sql.assigned("arrivals")}, {sql.LISTED_REPORTS}, {sql.SOURCE_MATCHES}, {sql.TRACKS}
+SELECT application_id, reports, sources, profile_type, profile_decides, profile_points,
+    source_points, score, track
+FROM tracked
 """
 
 WEIGHTED_SAMPLE = f"""

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES, HISTORY_YEARS, STANDARD
 from coppice.functions.outcomes import Tally, count_outcomes
-from coppice.functions.paths import feature_types
 from coppice.functions.times import in_years_before, moment, quarter_starts
-from coppice.operators.export import published_form, run_time, with_provenance
+from coppice.operators.export import run_time, with_provenance
 from coppice.operators.feature_orders import profiles_per_variant
 from coppice.operators.frames import literal_rows, materialize
 from coppice.operators.matching import RuleBook
 from coppice.operators.pruning import find_profiles, with_fates
+from coppice.operators.publishing import publish_set
 from coppice.operators.sweep import sweep
 from coppice.operators.tree import count_cells, count_groups, grow_tree
 from coppice.plans.inputs import labelled_cases, once_with_path
@@ -28,7 +28,7 @@ from coppice.sources.dataset_version import dataset_version
 from coppice.sources.outputs import VersionedTable, output_folder, reserve_for, save
 from coppice.sources.profile_store import ProfileStore, set_key
 from coppice.sources.schemas import check_cases
-from coppice.sources.tables import has_table, open_table, read_table
+from coppice.sources.tables import open_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -86,28 +86,15 @@ def publish_profile_set(
 
     A new store starts with the sets in ``published_profiles``, if there is such a table. Readers
     see the whole new set or none of it. If the store already holds a set for this dataset version
-    and these settings, nothing is built, so the job is safe to run again after a stop.
+    and these settings, nothing is built, so the job is safe to run again after a stop. A store that
+    exists stays where it is, and an ``output_dir`` that says otherwise is refused.
 
     Returns the set as it is read back, with its rule and source counts as maps.
     """
-    cases = open_table(spark, data_dir, dataset)
-    check_cases(cases, settings)
-    store = ProfileStore(output_folder(spark, output_dir) / "profile_store", store_table)
-    if store.is_empty() and has_table(spark, data_dir, "published_profiles"):
-        earlier = read_table(spark, data_dir, "published_profiles")
-        store.add("imported", earlier.withColumn("profile_index", F.lit(None)))
-
-    version = dataset_version(spark, data_dir, dataset)
-    key = set_key(settings, dataset, version)
-    if store.has(key):
-        log.info("%s already holds the set for %s at version %s", store.table, dataset, version)
-    else:
-        types = feature_types(cases, settings.features)
-        profiles = published_form(find_profiles(cases, settings), settings, types).withColumn(
-            "profile_id", F.col("profile_index") + store.next_profile_id()
-        )
-        store.add(key, with_provenance(profiles, settings, dataset, version))
-        log.info("published set %s in %s", key, store.table)
+    check_cases(open_table(spark, data_dir, dataset), settings)
+    store = ProfileStore.open(spark, output_dir, store_table)
+    store.start_from(data_dir)
+    key = publish_set(store, data_dir, dataset, settings)
     return store.read(key).select(
         "profile_index",
         F.map_from_entries("features").alias("features"),

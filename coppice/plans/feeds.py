@@ -28,30 +28,34 @@ def hit_source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month what each source delivered, how much of it was usable, and how late it came.
 
     A source that falls silent or slows down lowers recent hit rates, and so turns risk groups into
-    chance groups. ``deliveries`` counts rows and ``reports`` distinct ids. Reports by one source
-    about the same person and time are one of the ``incidents``, counted in the month in which it
-    was first reported. An incident without a person or a time cannot be linked and is ``unusable``.
+    chance groups. ``deliveries`` counts the rows and ``reports`` the distinct ids of a month.
+    Reports by one source about the same person and time are one of the ``incidents``, which counts,
+    with its delay, in the month in which it was first reported. An incident without a person or a
+    time cannot be linked and is ``unusable``.
     """
     is_unusable = F.col("applicant_id").isNull() | F.col("occurred_at").isNull()
-    incidents = (
+    reports = (
         read_table(spark, data_dir, "hit_reports")
         .groupBy("hit_id", "source", "applicant_id", "occurred_at", "reported_at")
         .agg(F.count("*").alias("deliveries"))
-        .groupBy("source", "applicant_id", "occurred_at", F.when(is_unusable, F.col("hit_id")))
+    )
+    delay = seconds_between(F.col("occurred_at"), F.col("reported_at"))
+    incident = ("source", "applicant_id", "occurred_at", F.when(is_unusable, F.col("hit_id")))
+    incidents = (
+        reports.groupBy(*incident)
+        .agg(F.min("reported_at").alias("reported_at"))
+        .select("source", "reported_at", is_unusable.alias("is_unusable"), delay.alias("delay"))
+    )
+    monthly = (
+        reports.unionByName(incidents, allowMissingColumns=True)
+        .groupBy("source", period_start("reported_at", "month").alias("month_start"))
         .agg(
             F.sum("deliveries").alias("deliveries"),
-            F.count("*").alias("reports"),
-            F.min("reported_at").alias("reported_at"),
+            F.count("deliveries").alias("reports"),
+            F.count("is_unusable").alias("incidents"),
+            F.count_if("is_unusable").alias("unusable"),
+            (F.avg("delay").cast("double") / SECONDS_PER_DAY).alias("mean_delay_days"),
         )
     )
-    delay = seconds_between(F.col("occurred_at"), F.col("reported_at"))
-    month = period_start("reported_at", "month").alias("month_start")
-    monthly = incidents.groupBy("source", month).agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.sum("reports").alias("reports"),
-        F.count("*").alias("incidents"),
-        F.count_if(is_unusable).alias("unusable"),
-        (F.avg(delay).cast("double") / SECONDS_PER_DAY).alias("mean_delay_days"),
-    )
     sources = read_table(spark, data_dir, "hit_sources").selectExpr("source", "true AS is_listed")
     return lookup(monthly, materialize(sources), ["source"]).fillna(False, "is_listed")

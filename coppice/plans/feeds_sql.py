@@ -16,16 +16,18 @@ WHERE fault IS NOT NULL
 """
 
 DELIVERIES_PER_SOURCE = """
-WITH incidents AS (
-    SELECT source, applicant_id, occurred_at,
-        CASE WHEN applicant_id IS NULL OR occurred_at IS NULL THEN hit_id END AS unusable_id,
-        count(*) AS deliveries, count(DISTINCT hit_id) AS reports, min(reported_at) AS known_at
-    FROM hit_reports GROUP BY ALL
+WITH numbered AS (
+    SELECT *, applicant_id IS NULL OR occurred_at IS NULL AS is_unusable,
+        1 = row_number() OVER (
+            PARTITION BY source, applicant_id, occurred_at, if(is_unusable, hit_id, NULL)
+            ORDER BY reported_at) AS is_first
+    FROM hit_reports
 )
-SELECT source, date_trunc('month', known_at)::DATE AS month_start,
-    sum(deliveries)::BIGINT AS deliveries, sum(reports)::BIGINT AS reports, count(*) AS incidents,
-    count(unusable_id) AS unusable,
-    avg(epoch_us(known_at) - epoch_us(occurred_at)) / 86400e6 AS mean_delay_days,
+SELECT source, date_trunc('month', reported_at)::DATE AS month_start, count(*) AS deliveries,
+    count(DISTINCT hit_id) AS reports, count(*) FILTER (is_first) AS incidents,
+    count(*) FILTER (is_first AND is_unusable) AS unusable,
+    avg(epoch_us(reported_at) - epoch_us(occurred_at)) FILTER (is_first) / 86400e6
+        AS mean_delay_days,
     label IS NOT NULL AS is_listed
-FROM incidents LEFT JOIN hit_sources USING (source) GROUP BY ALL
+FROM numbered LEFT JOIN hit_sources USING (source) GROUP BY ALL
 """

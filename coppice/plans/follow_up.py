@@ -1,12 +1,13 @@
 """Reports on what happened to applications over time."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.defaults import FEATURES, HISTORY_DAYS, STANDARD
+from coppice.defaults import HISTORY_DAYS, STANDARD
 from coppice.functions.outcomes import COUNTS, Tally, own_counts
 from coppice.functions.paths import feature_path
 from coppice.functions.times import (
@@ -16,16 +17,21 @@ from coppice.functions.times import (
     seconds_between,
     whole_seconds_between,
 )
-from coppice.operators.frames import materialize
+from coppice.operators.frames import literal_rows, materialize
 from coppice.operators.joins import lookup
 from coppice.operators.linkage import approved, reports_after, verdicts
-from coppice.operators.releases import assign_as_of
+from coppice.operators.logistic import fit_logistic
 from coppice.operators.running import trailing_sums
 from coppice.operators.timelines import life_table
-from coppice.operators.weighing import EXAMPLE_WEIGHTS, Weights
-from coppice.plans.assignment import weigh_handling_tracks
-from coppice.plans.inputs import counted_reports, once_each
-from coppice.settings import ProfileSettings
+from coppice.operators.weighing import weigh
+from coppice.plans.inputs import (
+    assigned_at_submission,
+    counted_reports,
+    once_each,
+    score_weights,
+    with_source_matches,
+)
+from coppice.settings import CHANCE, RISK, ProfileSettings
 from coppice.sources.tables import read_table
 
 
@@ -55,29 +61,60 @@ def realised_outcomes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     row per quarter of submission and type. Rates and ``mean_days`` are over the ``decided``
     applications, those that end up approved or refused.
     """
-    assigned = assign_as_of(
-        read_table(spark, data_dir, "arrivals"),
-        read_table(spark, data_dir, "published_profiles"),
-        FEATURES,
-        time="submitted_at",
-        columns=["application_id", "applicant_id", "submitted_at"],
-    )
+    assigned = assigned_at_submission(spark, data_dir, "applicant_id", "submitted_at")
     return _outcomes_per_quarter(spark, data_dir, assigned, ["profile_type"])
 
 
-def realised_outcomes_by_track(
-    spark: SparkSession, data_dir: str, weights: Weights = EXAMPLE_WEIGHTS
-) -> DataFrame:
+def realised_outcomes_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow up refusals, later hits and handling time per handling track, to calibrate weights.
 
-    Has the figures of ``realised_outcomes_by_type``. Tracks that the ``profile_decides`` alone are
-    listed apart from those in which a source had a say.
+    Has the figures of ``realised_outcomes_by_type``, and like it takes each application's type from
+    the set in force at its submission. Tracks that the ``profile_decides`` alone are listed apart
+    from those in which a source had a say.
     """
-    arrivals = once_each(read_table(spark, data_dir, "arrivals"), "applicant_id", "submitted_at")
-    tracked = weigh_handling_tracks(spark, data_dir, weights).join(arrivals, "application_id")
+    tracked = weigh(_known_at_intake(spark, data_dir), score_weights(spark, data_dir))
     return _outcomes_per_quarter(spark, data_dir, tracked, ["track", "profile_decides"])
 
 
+def fit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how strongly each source match and profile type foretells a refusal or later hit.
+
+    This is evidence for the points in ``score_weights``. A logistic regression with a small ridge
+    is fitted to the decided applications, on what was known when each came in. Returns per
+    ``factor`` the ``cases`` that have it, how many were ``adverse``, and the ``odds_factor`` by
+    which it multiplies the odds of that. Whether the fit converged is logged.
+    """
+    listed = sorted(row.source for row in read_table(spark, data_dir, "hit_sources").collect())
+    factors = {
+        ("base", "all"): F.lit(True),
+        **{("profile", name): F.col("profile_type") == name for name in (CHANCE, RISK)},
+        **{("source", name): F.array_contains("sources", name) for name in listed},
+    }
+    patterns = materialize(
+        _with_outcomes(spark, data_dir, _known_at_intake(spark, data_dir))
+        .where("decided_at IS NOT NULL")
+        .groupBy(F.array(*factors.values()).cast("array<int>").alias("inputs"))
+        .agg(F.expr("count(*) AS cases"), F.expr("count_if(refused OR has_hit) AS positive"))
+    ).frame
+    coefficients = fit_logistic(patterns, len(factors))
+    rows = (
+        {"number": number, "kind": kind, "factor": factor, "odds_factor": math.exp(coefficient)}
+        for number, ((kind, factor), coefficient) in enumerate(zip(factors, coefficients))
+    )
+    counts = (
+        patterns.selectExpr("cases", "positive AS adverse", "posexplode(inputs) AS (number, has)")
+        .where("has = 1")
+        .groupBy("number")
+        .agg(F.sum("cases").alias("cases"), F.sum("adverse").alias("adverse"))
+    )
+    return (
+        literal_rows(spark, rows, "number int, kind string, factor string, odds_factor double")
+        .join(counts, "number", "left")
+        .select("kind", "factor", "cases", "adverse", "odds_factor")
+        .fillna(0)
+    )
+
+
 def hit_maturity_curve(
     spark: SparkSession,
     data_dir: str,
@@ -140,10 +177,16 @@ def prior_five_year_rates(
     )
 
 
-def _outcomes_per_quarter(
-    spark: SparkSession, data_dir: str, applications: DataFrame, by: Sequence[str]
-) -> DataFrame:
-    """How ``applications``, one row per arrival, turned out per quarter and ``by``."""
+def _known_at_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each arrival with its type under the set of its day, and its source matches."""
+    columns = ("applicant_id", "submitted_at", "received_at")
+    assigned = assigned_at_submission(spark, data_dir, *columns)
+    typed = assigned.select("application_id", *columns, "profile_type")
+    return with_source_matches(spark, data_dir, typed)
+
+
+def _with_outcomes(spark: SparkSession, data_dir: str, applications: DataFrame) -> DataFrame:
+    """Add ``decided_at``, ``refused`` and ``has_hit`` to ``applications``, one row per arrival."""
     last_incidents = materialize(
         counted_reports(spark, data_dir)
         .groupBy("applicant_id")
@@ -152,16 +195,23 @@ def _outcomes_per_quarter(
     arrivals = read_table(spark, data_dir, "arrivals")
     decided = verdicts(read_table(spark, data_dir, "decisions"))
     followed = applications.join(decided, "application_id", "left")
-    has_hit = ~F.col("refused") & (F.col("last_incident") > F.col("decided_at"))
+    followed = lookup(followed, last_incidents, ["applicant_id"], keys_like=arrivals)
+    return followed.withColumn("has_hit", F.expr("NOT refused AND last_incident > decided_at"))
+
+
+def _outcomes_per_quarter(
+    spark: SparkSession, data_dir: str, applications: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """How ``applications``, one row per arrival, turned out per quarter and ``by``."""
     seconds = seconds_between(F.col("submitted_at"), F.col("decided_at"))
     totals = (
-        lookup(followed, last_incidents, ["applicant_id"], keys_like=arrivals)
+        _with_outcomes(spark, data_dir, applications)
         .groupBy(period_start("submitted_at", "quarter").alias("quarter_start"), *by)
         .agg(
             F.count("*").alias("cases"),
             F.count("decided_at").alias("decided"),
             F.count_if("refused").alias("refused"),
-            F.count_if(has_hit).alias("with_hit"),
+            F.count_if("has_hit").alias("with_hit"),
             (F.sum(seconds).cast("double") / SECONDS_PER_DAY).alias("days"),
         )
     )

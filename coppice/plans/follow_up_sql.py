@@ -1,7 +1,6 @@
 """What the reports in ``coppice.plans.follow_up`` return, in DuckDB SQL."""
 
 from coppice import sql_parts as sql
-from coppice.plans.assignment_sql import HANDLING_TRACKS
 
 _APPROVALS = f"""{sql.once_each("arrivals")}, {sql.LATEST_DECISIONS}, {sql.LISTED_REPORTS},
 approvals AS (FROM incoming JOIN latest USING (application_id) WHERE outcome = 'approved')"""
@@ -36,9 +35,16 @@ SELECT quarter_start, profile_type, {_OUTCOME_FIGURES} FROM followed GROUP BY AL
 """
 
 OUTCOMES_PER_TRACK = f"""
-WITH {sql.once_each("arrivals")},
-assigned AS (FROM ({HANDLING_TRACKS}) JOIN incoming USING (application_id)), {_FOLLOWED}
-SELECT quarter_start, track, profile_decides, {_OUTCOME_FIGURES} FROM followed GROUP BY ALL
+WITH {sql.ASSIGNED_AS_OF}, {_FOLLOWED}, {sql.SOURCE_MATCHES}, {sql.TRACKS}
+SELECT quarter_start, track, profile_decides, {_OUTCOME_FIGURES}
+FROM followed JOIN tracked USING (application_id) GROUP BY ALL
+"""
+
+# The cases that the score weights are fitted to. SQL cannot state the fit itself.
+FACTORS_PER_CASE = f"""
+WITH {sql.ASSIGNED_AS_OF}, {_FOLLOWED}, {sql.SOURCE_MATCHES}
+SELECT f.profile_type, sources, was_refused OR had_hit AS is_adverse
+FROM followed f JOIN known USING (application_id) WHERE decided_at IS NOT NULL
 """
 
 HIT_MATURITY = f"""

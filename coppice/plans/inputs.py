@@ -4,16 +4,20 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coppice.defaults import FEATURES, HISTORY_YEARS, SOURCES
+from coppice.defaults import EXAMPLE_POINTS, EXAMPLE_TRACKS, FEATURES, HISTORY_YEARS, SOURCES
 from coppice.functions.paths import feature_path
 from coppice.functions.times import in_years_before
+from coppice.operators.frames import materialize
 from coppice.operators.joins import without_keys
-from coppice.operators.linkage import from_listed_sources, label_outcomes
+from coppice.operators.linkage import from_listed_sources, label_outcomes, reports_known_by
 from coppice.operators.matching import RuleBook, assign_once
-from coppice.operators.releases import active_rules
+from coppice.operators.releases import active_set, assign_as_of
 from coppice.operators.tree import count_cells
-from coppice.sources.tables import read_table
+from coppice.operators.weighing import Weights
+from coppice.sources.profile_store import published_sets
+from coppice.sources.tables import has_table, read_table
 
 
 def once_each(applications: DataFrame, *columns: Column | str) -> DataFrame:
@@ -38,7 +42,21 @@ def once_with_profile(applications: DataFrame, book: RuleBook, *columns: str) ->
 
 def active_book(spark: SparkSession, data_dir: str) -> RuleBook:
     """The rules of the newest published set."""
-    return active_rules(read_table(spark, data_dir, "published_profiles"), FEATURES)
+    return RuleBook.of_published(active_set(published_sets(spark, data_dir)), FEATURES)
+
+
+def assigned_at_submission(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each arrival once, with ``columns`` and its profile under the set in force at submission."""
+    arrivals, published = read_table(spark, data_dir, "arrivals"), published_sets(spark, data_dir)
+    return assign_as_of(arrivals, published, FEATURES, "submitted_at", ["application_id", *columns])
+
+
+def score_weights(spark: SparkSession, data_dir: str) -> Weights:
+    """The settings in ``score_weights`` and ``track_limits``, or an example if there are none."""
+    if not has_table(spark, data_dir, "score_weights"):
+        return Weights(EXAMPLE_POINTS, EXAMPLE_TRACKS)
+    tables = (read_table(spark, data_dir, name) for name in ("score_weights", "track_limits"))
+    return Weights(*(dict(table.collect()) for table in tables))
 
 
 def application_cells(applications: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -52,6 +70,33 @@ def counted_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_listed_sources(reports, read_table(spark, data_dir, "hit_sources"))
 
 
+def with_source_matches(spark: SparkSession, data_dir: str, applications: DataFrame) -> DataFrame:
+    """Add to distinct applications what the sources knew of the applicant at ``received_at``.
+
+    That is the number of distinct ``reports``, their ``sources``, ``last_reported_at``, and whether
+    there were none, so that the ``profile_decides``.
+    """
+    stored = materialize(applications).frame
+    asking = stored.select("application_id", "applicant_id", "received_at")
+    # An application has one row per listed source here.
+    known = (
+        reports_known_by(asking, "received_at", counted_reports(spark, data_dir), by=["source"])
+        .groupBy("application_id")
+        .agg(
+            F.sum("reports").alias("reports"),
+            F.sort_array(F.collect_list("source")).alias("sources"),
+            F.max("nearest").alias("last_reported_at"),
+        )
+    )
+    return stored.join(known, "application_id", "left").selectExpr(
+        *stored.columns,
+        "coalesce(reports, 0) AS reports",
+        "coalesce(sources, array()) AS sources",
+        "last_reported_at",
+        "last_reported_at IS NULL AS profile_decides",
+    )
+
+
 def labelled_cases(spark: SparkSession, data_dir: str, window_end: date) -> DataFrame:
     """Each application of the five years before ``window_end`` once, with its outcomes.
 

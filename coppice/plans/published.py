@@ -15,15 +15,16 @@ from coppice.operators.joins import lookup
 from coppice.operators.matching import RuleBook, figures_per_profile, with_rule_key
 from coppice.operators.pruning import find_profiles
 from coppice.operators.releases import (
+    active_set,
     before_and_after,
     newest_release,
-    release,
     release_calendar,
     rules_per_release,
 )
 from coppice.operators.tree import count_cells
 from coppice.plans.inputs import active_book, application_cells
 from coppice.settings import CHANCE, INBETWEEN, RISK, ProfileSettings
+from coppice.sources.profile_store import published_sets
 from coppice.sources.tables import read_table
 
 
@@ -33,7 +34,7 @@ def profile_sets_by_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     Sets with the same ``parameter_set`` differ only in their data, so they can be compared.
     ``is_latest`` marks the last run of its parameters and ``is_active`` the newest of all.
     """
-    published = read_table(spark, data_dir, "published_profiles")
+    published = published_sets(spark, data_dir)
     weight = F.when((F.col("size") > 0) & F.col("hit_percentage").isNotNull(), F.col("size"))
     totals = published.groupBy("parameter_set", "created_at").agg(
         F.count("*").alias("profiles"),
@@ -60,7 +61,7 @@ def profile_set_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Every set but the oldest is compared with the one before it. A rule is the same if it has the
     same conditions in any order. A removed rule is listed under its old ``profile_id``.
     """
-    rules = rules_per_release(read_table(spark, data_dir, "published_profiles"))
+    rules = rules_per_release(published_sets(spark, data_dir))
     states = rules.withColumn("state", F.struct("profile_id", "profile_type", "size"))
     old, new = F.col("old"), F.col("new")
     change_kind = (
@@ -86,7 +87,7 @@ def profile_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     A set that lacks the rule, or gives it another type, ends the period. ``valid_to`` is null for
     a rule that is still in force.
     """
-    rules = rules_per_release(read_table(spark, data_dir, "published_profiles"))
+    rules = rules_per_release(published_sets(spark, data_dir))
     appearances = Window.partitionBy("rule", "profile_type").orderBy("created_at")
     # The number of sets that a rule has missed so far is constant within a period.
     return (
@@ -108,7 +109,7 @@ def profile_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Built profiles exclude each other, so any pair points to a rule that was added by hand. Copies
     of a rule are a pair too. ``cases`` counts the applications that match both.
     """
-    published = read_table(spark, data_dir, "published_profiles")
+    published = published_sets(spark, data_dir)
     book = RuleBook.of_published(published, FEATURES, by=["created_at"])
     cells = application_cells(read_table(spark, data_dir, "arrivals"))
     # A case matches at most one distinct rule per shape, so its list of rules is short. Pairs are
@@ -146,8 +147,7 @@ def profile_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     A profile with no ``matched_cases`` is dead weight. One with fewer ``assigned_cases`` than that
     is overshadowed by a longer rule, or by a copy of itself with a lower id.
     """
-    published = read_table(spark, data_dir, "published_profiles")
-    active = release(published, newest_release(published))
+    active = active_set(published_sets(spark, data_dir))
     book = RuleBook.of_published(active, FEATURES)
     cells = application_cells(read_table(spark, data_dir, "arrivals"))
     # The window holds one cell's matches, at most one per shape.
@@ -172,7 +172,7 @@ def assignment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     All arrivals are held against every set, whenever they came in, so that only the rules differ.
     Returns the ``cases`` and their share per release, ``old_type`` and ``new_type``.
     """
-    published = read_table(spark, data_dir, "published_profiles")
+    published = published_sets(spark, data_dir)
     calendar = release_calendar(published)
     arrivals = read_table(spark, data_dir, "arrivals")
     cells = materialize(application_cells(arrivals), cases=F.sum("size"))
@@ -230,8 +230,7 @@ def recheck_active_profiles(
     A profile is measured on all cases that it matches, whether or not another would win them.
     ``type_now`` is ``too_small`` if they are fewer than a group needs.
     """
-    published = read_table(spark, data_dir, "published_profiles")
-    active = release(published, newest_release(published))
+    active = active_set(published_sets(spark, data_dir))
     cases = read_table(spark, data_dir, "applications")
     per_rule = (
         RuleBook.of_published(active, settings.features)

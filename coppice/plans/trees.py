@@ -20,7 +20,7 @@ from coppice.operators.pruning import with_fates
 from coppice.operators.tree import count_cells, count_groups, grow_tree, roll_up
 from coppice.settings import ProfileSettings
 from coppice.sources.outputs import output_folder, save
-from coppice.sources.tables import read_table, row_identity
+from coppice.sources.tables import read_table, row_place
 
 _BANDED = replace(STANDARD, features=("purpose", "band", "office", "sponsored"))
 _ROOT_CAPTION = "All applications"
@@ -235,11 +235,14 @@ def sampled_tree_preview(
 
     Groups with ``min_drawn`` rows in the sample are listed, with their estimated ``size``. A row is
     drawn by a hash of its place in the files, so a rerun draws the same rows however the files are
-    split into tasks.
+    split into tasks. The rows of a view have no such place, and are drawn by a seeded sample.
     """
     cases = read_table(spark, data_dir, "applications")
-    lot = F.pmod(F.xxhash64(F.lit(seed), "application_id", row_identity(cases)), F.lit(one_in))
-    drawn = cases.withColumn("_lot", lot).where("_lot = 0")
+    if (place := row_place(cases)) is None:
+        drawn = cases.sample(1 / one_in, seed)
+    else:
+        lot = F.pmod(F.xxhash64(F.lit(seed), "application_id", place), F.lit(one_in))
+        drawn = cases.withColumn("_lot", lot).where("_lot = 0")
     top = replace(settings, features=settings.features[:layers], min_group_size=min_drawn)
     return count_groups(drawn, top, top.all_depths[1:]).select(
         "path",

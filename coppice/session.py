@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = "spark.coppice.maxBroadcastBytes"
 HOT_KEY_ROWS = "spark.coppice.hotKeyRows"
+PROFILE_STORE = "spark.coppice.profileStore"
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -63,6 +64,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def profile_store_name(spark: SparkSession) -> str | None:
+    """The catalog table that sets are published to and read from, if the session names one."""
+    return spark.conf.get(PROFILE_STORE, None)
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The measured, uncompressed size up to which a table is sent to every executor."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))

@@ -2,8 +2,9 @@
 
 import hashlib
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 # The types of a group: favourable, unfavourable and neutral.
 CHANCE = "chance"
@@ -13,6 +14,22 @@ INBETWEEN = "inbetween"
 # The number of features that a profile must name, unless a build says otherwise.
 MIN_DEPTH = 3
 
+# The keys under which a stored parameter set has these settings, as in sets already published.
+STORED_KEYS = {
+    "features": "features_ordered",
+    "chance_max_hit": "chance_max_hit_percentage_threshold",
+    "chance_max_refusal": "chance_max_refusal_percentage_threshold",
+    "risk_min_hit": "risk_min_hit_percentage_threshold",
+    "min_group_size": "minimal_groupsize",
+}
+# The other settings, which are stored beside it as columns.
+STORED_COLUMNS = {
+    "min_depth": "int",
+    "hit_column": "string",
+    "refusal_column": "string",
+    "source_columns": "array<string>",
+}
+
 _THRESHOLDS = ("chance_max_hit", "chance_max_refusal", "risk_min_hit")
 
 
@@ -61,6 +78,13 @@ class ProfileSettings:
             if not isinstance(value, int) or value < lowest:
                 raise SettingsError(f"{name} must be a whole number from {lowest}, not {value!r}")
 
+    @classmethod
+    def from_stored(cls, provenance: Mapping[str, Any]) -> Self:
+        """The settings of a stored profile, from its ``parameter_set`` and ``STORED_COLUMNS``."""
+        parameters = json.loads(provenance["parameter_set"])
+        named = {name: parameters[key] for name, key in STORED_KEYS.items()}
+        return cls(**named, **{name: provenance[name] for name in STORED_COLUMNS})
+
     def without_sources(self) -> Self:
         """Settings for the same profiles, which leave the source columns unread."""
         return replace(self, source_columns=())
@@ -83,16 +107,7 @@ class ProfileSettings:
     @property
     def parameter_set(self) -> str:
         """The JSON stored with a profile set. Equal parameters give equal text."""
-        # The keys of the stored format, shared with sets that are already published.
-        return json.dumps(
-            {
-                "features_ordered": self.features,
-                "chance_max_hit_percentage_threshold": self.chance_max_hit,
-                "chance_max_refusal_percentage_threshold": self.chance_max_refusal,
-                "risk_min_hit_percentage_threshold": self.risk_min_hit,
-                "minimal_groupsize": self.min_group_size,
-            }
-        )
+        return json.dumps({key: getattr(self, name) for name, key in STORED_KEYS.items()})
 
 
 def _column_names(setting: str, names: tuple[str, ...]) -> tuple[str, ...]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.fingerprint import fingerprint, row_hash
-from coppice.sources.tables import catalog_name, has_table, open_table, written_table
+from coppice.sources.tables import catalog_name, has_table, open_table, table_details, written_table
 
 # Datasets whose commit history is not in the table ``NAME_versions``.
 _HISTORY_TABLES = {"applications": "dataset_versions"}
@@ -29,7 +29,7 @@ def dataset_version(spark: SparkSession, data_dir: str, dataset: str) -> int | N
     table. A dataset without one is identified by a number derived from its content.
     """
     if table := catalog_name(data_dir, dataset):
-        if _provider(spark, table) == "delta":
+        if _is_delta(spark, table):
             return newest_version(spark.sql(f"DESCRIBE HISTORY {table}"))
     elif written := written_table(spark, data_dir, dataset):
         return written.latest_version()
@@ -40,6 +40,23 @@ def dataset_version(spark: SparkSession, data_dir: str, dataset: str) -> int | N
     return content_version(open_table(spark, data_dir, dataset))
 
 
-def _provider(spark: SparkSession, table: str) -> str | None:
-    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": table})
-    return {row.col_name: row.data_type.lower() for row in details.collect()}.get("Provider")
+def open_version(
+    spark: SparkSession, data_dir: str, dataset: str, version: int | None
+) -> DataFrame:
+    """``dataset`` as it was at ``version``. A table that keeps no old ones must still be at it."""
+    if table := catalog_name(data_dir, dataset):
+        if has_table(spark, data_dir, dataset) and _is_delta(spark, table):
+            return spark.read.option("versionAsOf", version).table(table)
+    elif written := written_table(spark, data_dir, dataset):
+        return written.read(version)
+
+    cases = open_table(spark, data_dir, dataset)
+    if (present := dataset_version(spark, data_dir, dataset)) != version:
+        raise FileNotFoundError(
+            f"version {version} of {dataset} cannot be read: {data_dir} is at version {present}"
+        )
+    return cases
+
+
+def _is_delta(spark: SparkSession, table: str) -> bool:
+    return table_details(spark, table).get("Provider", "").lower() == "delta"

@@ -25,13 +25,22 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.location}/{name}")
 
+    @property
+    def parent(self) -> Self:
+        return type(self)(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
+    @property
+    def address(self) -> str:
+        """The location with its file system, which means the same from anywhere."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def create(self) -> str:
         """Make the folder if it is missing, and return its full address."""
         self._files.mkdirs(self._path)
-        return self._files.makeQualified(self._path).toString()
+        return self.address
 
     def names(self) -> list[str]:
         """The names of what the folder holds."""

@@ -1,16 +1,39 @@
 """The catalog table that holds every published profile set."""
 
 import hashlib
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.functions.paths import quoted
-from coppice.settings import ProfileSettings
+from coppice.session import profile_store_name
+from coppice.settings import STORED_COLUMNS, ProfileSettings, SettingsError
 from coppice.sources.folders import Folder
-from coppice.sources.schemas import TABLES, as_ddl
+from coppice.sources.outputs import output_folder
+from coppice.sources.schemas import TABLES, as_ddl, conform
+from coppice.sources.tables import has_table, read_table, table_details
 
-_COLUMNS = {**TABLES["published_profiles"], "profile_index": "bigint"}
+# Sets that were built elsewhere have nulls in the columns beyond those of ``published_profiles``.
+_COLUMNS = {
+    **TABLES["published_profiles"],
+    "profile_index": "bigint",
+    **STORED_COLUMNS,
+    "dataset_location": "string",
+}
+
+
+def published_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile sets as they are now. Every job, stream and report gets its sets from here.
+
+    They are those of the store that the session names, or else the table ``published_profiles``.
+    """
+    if not (table := profile_store_name(spark)):
+        return read_table(spark, data_dir, "published_profiles")
+    if not spark.catalog.tableExists(table):
+        raise FileNotFoundError(f"there is no profile store {table} in the catalog")
+    spark.catalog.refreshTable(table)
+    return conform(spark.table(table), "published_profiles")
 
 
 def set_key(settings: ProfileSettings, dataset: str, dataset_version: int | None) -> str:
@@ -30,6 +53,8 @@ class ProfileStore:
         self.folder = folder
         self.table = table or f"profile_store_{_digest(location)}"
         self._sql_name = ".".join(quoted(part) for part in self.table.split("."))
+        if (registered := _folder_of(folder.spark, self.table)) and registered.address != location:
+            raise SettingsError(f"{self.table} is kept in {registered.location}, not in {location}")
         folder.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({as_ddl(_COLUMNS)}, set_key string) "
             "USING parquet PARTITIONED BY (set_key) LOCATION {location}",
@@ -38,6 +63,22 @@ class ProfileStore:
         if not self.is_empty():
             self._register_sets()
 
+    @classmethod
+    def open(cls, spark: SparkSession, output_dir: str | None, table: str | None = None) -> Self:
+        """The store ``table``, by default the session's. A new one is kept in ``output_dir``.
+
+        One that exists stays where the catalog says it is, and another ``output_dir`` is refused.
+        """
+        table = table or profile_store_name(spark)
+        existing = _folder_of(spark, table) if table and not output_dir else None
+        return cls(existing or output_folder(spark, output_dir) / "profile_store", table)
+
+    def start_from(self, data_dir: str) -> None:
+        """Give a new store the sets in ``published_profiles``, if there is such a table."""
+        spark = self.folder.spark
+        if self.is_empty() and has_table(spark, data_dir, "published_profiles"):
+            self.add("imported", read_table(spark, data_dir, "published_profiles"))
+
     def is_empty(self) -> bool:
         return not any(name.startswith("set_key=") for name in self.folder.names())
 
@@ -46,7 +87,10 @@ class ProfileStore:
 
     def add(self, key: str, profiles: DataFrame) -> None:
         """Append ``profiles`` as the partition ``key``."""
-        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _COLUMNS.items()]
+        columns = [
+            f"CAST({name if name in profiles.columns else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in _COLUMNS.items()
+        ]
         self.folder.publish(f"set_key={key}", profiles.selectExpr(*columns))
         self._register_sets()
 
@@ -55,13 +99,15 @@ class ProfileStore:
         profiles = self.folder.spark.table(self._sql_name)
         return profiles if key is None else profiles.where(F.col("set_key") == key)
 
-    def next_profile_id(self) -> int:
-        """An id above all that are in use."""
-        return self.read().agg(F.zeroifnull(F.max("profile_id"))).first()[0] + 1
-
     def _register_sets(self) -> None:
         self.folder.spark.catalog.recoverPartitions(self._sql_name)
 
 
+def _folder_of(spark: SparkSession, table: str) -> Folder | None:
+    if not spark.catalog.tableExists(table):
+        return None
+    return Folder(spark, table_details(spark, table)["Location"])
+
+
 def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:20]

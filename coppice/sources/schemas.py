@@ -102,6 +102,8 @@ TABLES = {
         "operation": "string",
     },
     "hit_sources": {"source": "string", "label": "string"},
+    "score_weights": {"factor": "string", "weight": "int"},
+    "track_limits": {"track": "string", "min_score": "int"},
 }
 
 # Other types that a table may store a declared one in.

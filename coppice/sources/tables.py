@@ -22,6 +22,17 @@ def catalog_name(data_dir: str, name: str) -> str | None:
     return f"{location.removeprefix(_CATALOG)}.{name}" if location.startswith(_CATALOG) else None
 
 
+def full_address(spark: SparkSession, data_dir: str) -> str:
+    """``data_dir`` in a form that can be stored and used from another working directory."""
+    return str(data_dir) if catalog_name(data_dir, "any") else Folder(spark, data_dir).address
+
+
+def table_details(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says about a table, such as its ``Provider`` and ``Location``."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": table})
+    return {row.col_name: row.data_type for row in details.collect()}
+
+
 def written_table(spark: SparkSession, data_dir: str, name: str) -> VersionedTable | None:
     """The table of this name that a job wrote in ``data_dir``, if there is one."""
     table = VersionedTable(Folder(spark, f"{data_dir}/{name}"))
@@ -77,16 +88,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.schema(as_ddl(TABLES[name])).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
-def row_identity(table: DataFrame) -> Column:
-    """A hash that tells the rows of a table apart, and is the same when a task is retried.
-
-    It comes from a row's place in its Parquet file, so even copies differ. Rows without such a
-    place, like those of a view, are told apart by their content.
-    """
+def row_place(table: DataFrame) -> Column | None:
+    """A hash of each row's place in its Parquet file, or None if rows have none, as in a view."""
     try:
         place = table.metadataColumn("_metadata")
         identity = F.xxhash64(place["file_name"], place["row_index"])
         table.select(identity)
     except AnalysisException:
-        return F.xxhash64(*map(quoted, table.columns))
+        return None
     return identity
+
+
+def row_identity(table: DataFrame) -> Column:
+    """A hash that spreads the rows of a table, and is the same when a task is retried.
+
+    It is the ``row_place``, so that even copies differ, or else a hash of the row's content.
+    """
+    place = row_place(table)
+    return F.xxhash64(*map(quoted, table.columns)) if place is None else place

@@ -160,3 +160,27 @@ LATEST_DECISIONS = """latest AS (
 LISTED_REPORTS = """reports AS (
     SELECT DISTINCT * FROM hit_reports SEMI JOIN hit_sources USING (source)
 )"""
+
+# ``known``: the ``assigned`` applications, with what the ``reports`` said when they were received.
+SOURCE_MATCHES = """known AS (
+    SELECT application_id, profile_type, count(hit_id) AS reports,
+        list_sort(list_distinct(list(source))) AS sources, max(reported_at) AS last_reported_at,
+        count(hit_id) = 0 AS profile_decides
+    FROM assigned a
+    LEFT JOIN reports r ON r.applicant_id = a.applicant_id AND reported_at <= received_at
+    GROUP BY application_id, profile_type
+)"""
+
+TRACKS = """scored AS (
+    SELECT *, profile_points + source_points AS score FROM (
+        SELECT *,
+            (SELECT coalesce(sum(weight), 0)::BIGINT FROM score_weights WHERE factor = profile_type)
+                AS profile_points,
+            (SELECT coalesce(sum(weight), 0)::BIGINT FROM score_weights WHERE factor IN sources)
+                AS source_points
+        FROM known)
+), tracked AS (
+    SELECT *, (SELECT track FROM track_limits WHERE coalesce(min_score <= score, true)
+               ORDER BY min_score DESC NULLS LAST LIMIT 1) AS track
+    FROM scored
+)"""
