@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, Varia
 
 from coppice.functions.paths import quoted
 from coppice.operators.frames import Measured, materialize
-from coppice.session import hot_key_rows
+from coppice.session import configured, hot_key_rows
 
 # Any key outside the most frequent ones holds less than one in this many rows.
 MAX_HOT_KEYS = 10_000
@@ -46,7 +46,7 @@ def salted_join(
     on = list(on)
     sampled = rows if keys_like is None else keys_like
     if sampled.isStreaming or not (hot := hot_keys(sampled, on)).rows:
-        return rows.join(table.hint("merge"), on, how)
+        return _merge_join(rows, table, on, how)
 
     spread = with_salt_count(rows, hot.frame, on, "_salt").withColumn(
         "_salt", F.pmod(F.xxhash64(*_hashable_columns(rows)), F.col("_salt"))
@@ -54,7 +54,7 @@ def salted_join(
     copied = with_salt_count(table, hot.frame, on, "_salt").withColumn(
         "_salt", F.expr("explode(sequence(0, _salt - 1))")
     )
-    return spread.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return _merge_join(spread, copied, [*on, "_salt"], how).drop("_salt")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -96,6 +96,15 @@ def with_salt_count(rows: DataFrame, hot: DataFrame, on: Sequence[str], name: st
     )
 
 
+def _merge_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    """For a stream, ``table`` is shuffled and sorted once, instead of in every batch."""
+    if rows.isStreaming:
+        # Only the checkpoint of a plan that is not adaptive remembers how its rows are laid out.
+        with configured(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            table = materialize(table.repartition(*on).sortWithinPartitions(*on)).frame
+    return rows.join(table.hint("merge"), on, how)
+
+
 def _hashable_columns(rows: DataFrame) -> list[str]:
     """The columns from which a row's salt is made, so that a retry gives the same salt."""
     return [quoted(field.name) for field in rows.schema if _is_hashable(field.dataType)]

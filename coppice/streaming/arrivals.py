@@ -1,7 +1,7 @@
 """Streams that attach profiles to applications as they come in.
 
-They match as ``assign_profiles`` does. The set that is active when a stream starts is used until it
-is started again.
+They match as ``assign_profiles`` does. Each batch is assigned under the set that is active when it
+runs, so a newly published set is taken up without a restart.
 """
 
 from datetime import timedelta
@@ -10,13 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.defaults import FEATURES
+from coppice.functions.times import moment
 from coppice.operators.intake import parse_messages
-from coppice.operators.matching import assign
-from coppice.plans.inputs import active_book
+from coppice.operators.releases import release, release_times
+from coppice.sources.folders import Folder
 from coppice.sources.outputs import output_folder
-from coppice.sources.tables import stream_table
-from coppice.streaming.deliveries import first_deliveries
-from coppice.streaming.runner import CATCH_UP, Pace, append_to, run, upsert_into
+from coppice.sources.profile_store import ProfileStore, published_sets
+from coppice.sources.tables import read_table, stream_table
+from coppice.streaming.deliveries import deliveries_by_key
+from coppice.streaming.live_rules import LiveRules
+from coppice.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    Sink,
+    append_to,
+    catch_up,
+    run,
+    started,
+    upsert_into,
+)
 
 
 def assign_profiles_stream(
@@ -24,14 +36,47 @@ def assign_profiles_stream(
 ) -> DataFrame:
     """Attach the active profile to each application as it comes in, exactly once.
 
-    Applications are appended to ``streamed_assignments``. Neither a repeated delivery nor a restart
-    doubles one, and none is dropped for being late.
+    Applications are added to ``streamed_assignments``, with the creation time of the set that was
+    used. Neither a repeated delivery, a later set nor a restart doubles or alters one, and none is
+    dropped for being late.
     """
-    assigned = _assigned_arrivals(spark, data_dir, pace).select(
-        "application_id", "submitted_at", "profile_id", "profile_type"
-    )
+    arrivals = stream_table(spark, data_dir, "arrivals", pace.files_per_batch)
     folder = output_folder(spark, output_dir) / "streamed_assignments"
-    return run(spark, pace, append_to(folder, first_deliveries(assigned, "application_id")))
+    sink = _first_assignments(arrivals, "submitted_at", _active_rules(spark, data_dir), folder)
+    return run(spark, pace, sink).drop("set_created_at")
+
+
+def stream_across_releases(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay past arrivals and releases, in their order, through one running assignment stream.
+
+    The sets enter an empty store one by one, each after all that was received before its creation
+    has been assigned. The stream is that of ``assign_profiles_stream`` and is never restarted for
+    a set. ``replayed_assignments`` thus holds what each application got on receipt. After a stop,
+    the replay goes on from the sets and deliveries that are already there.
+    """
+    folder = output_folder(spark, output_dir)
+    store, inbox = ProfileStore(folder / "replayed_sets"), folder / "replayed_arrivals"
+    published = published_sets(spark, data_dir)
+    arrivals = read_table(spark, data_dir, "arrivals")
+    arrivals = arrivals.select("application_id", "received_at", *FEATURES)
+    delivered = spark.readStream.schema(arrivals.schema).parquet(f"{inbox.create()}/period-*")
+    table = folder / "replayed_assignments"
+    sink = _first_assignments(delivered, "received_at", LiveRules(store.read), table)
+
+    times, received_at = release_times(published), F.col("received_at")
+    with started(spark, Pace(interval="0 seconds"), sink) as (query,):
+        for number, (start, end) in enumerate(zip([None, *times], [*times, None])):
+            name = f"period-{number}"
+            if start and not store.has(name):
+                store.add(name, release(published, start))
+            if not (inbox / name).exists():
+                received = arrivals.where(received_at >= moment(start)) if start else arrivals
+                inbox.publish(name, received.where(received_at < moment(end)) if end else received)
+            catch_up(query)
+    columns = ("application_id", "received_at", "set_created_at", "profile_id", "profile_type")
+    return sink.read().select(*columns)
 
 
 def stream_daily_type_counts(
@@ -47,19 +92,21 @@ def stream_daily_type_counts(
     for its date in ``daily_type_counts``, but as ``late`` rather than ``on_time``.
     """
     deadline = F.col("submitted_at") + timedelta(days=late_after_days)
-    assigned = _assigned_arrivals(spark, data_dir, pace).select(
+    arrivals = stream_table(spark, data_dir, "arrivals", pace.files_per_batch).select(
         "application_id",
         F.to_date("submitted_at").alias("submit_date"),
-        "profile_type",
         (F.col("received_at") > deadline).alias("is_late"),
+        *FEATURES,
     )
-    counts = (
-        first_deliveries(assigned, "application_id")
-        .groupBy("submit_date", "profile_type")
-        .agg(F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late"))
-    )
+    rules, key = _active_rules(spark, data_dir), ["submit_date", "profile_type"]
+
+    def count_new(batch: DataFrame) -> DataFrame:
+        counts = F.expr("count_if(NOT is_late) AS on_time"), F.expr("count_if(is_late) AS late")
+        return rules.assign(batch.where("is_first")).groupBy(*key).agg(*counts)
+
     folder = output_folder(spark, output_dir) / "daily_type_counts"
-    return run(spark, pace, upsert_into(folder, counts, ["submit_date", "profile_type"]))
+    deliveries = deliveries_by_key(arrivals, "application_id")
+    return run(spark, pace, upsert_into(folder, deliveries, key, count_new, additive=True))
 
 
 def stream_application_status(
@@ -69,9 +116,12 @@ def stream_application_status(
 
     The ``status`` is ``open`` without a decision, and otherwise the outcome of the one that was
     made last, whenever it was recorded. Arrivals and decisions feed one aggregate of fixed size per
-    application, so either may come first.
+    application, so either may come first. A row has its type under the set that was active when it
+    was last delivered or decided on; the table also records when that set was created.
     """
-    arrivals = _assigned_arrivals(spark, data_dir, pace).select("application_id", "profile_type")
+    arrivals = stream_table(spark, data_dir, "arrivals", pace.files_per_batch).select(
+        "application_id", F.struct(*FEATURES).alias("features")
+    )
     decisions = stream_table(spark, data_dir, "decisions", pace.files_per_batch).select(
         "application_id", F.struct("decided_at", "decision_id", "outcome").alias("decision")
     )
@@ -79,14 +129,14 @@ def stream_application_status(
         arrivals.unionByName(decisions, allowMissingColumns=True)
         .groupBy("application_id")
         .agg(
-            F.max("profile_type").alias("profile_type"),
+            F.max("features").alias("features"),
             F.count("decision").alias("decision_count"),
             F.max("decision").alias("latest"),
         )
-        .where("profile_type IS NOT NULL")
+        .where("features IS NOT NULL")
         .selectExpr(
             "application_id",
-            "profile_type",
+            "features.*",
             "if(latest IS NULL, 'open', coalesce(latest.outcome, 'unknown')) AS status",
             "decision_count",
             "latest.decision_id",
@@ -94,7 +144,10 @@ def stream_application_status(
         )
     )
     folder = output_folder(spark, output_dir) / "application_status"
-    return run(spark, pace, upsert_into(folder, status, ["application_id"]))
+    sink = upsert_into(folder, status, ["application_id"], _active_rules(spark, data_dir).assign)
+    return run(spark, pace, sink).select(
+        "application_id", "profile_type", "status", "decision_count", "decision_id", "decided_at"
+    )
 
 
 def stream_intake_assignment(
@@ -116,20 +169,28 @@ def stream_intake_assignment(
             F.count("*").alias("messages"),
             F.max(F.struct("received_at", "message_id", *FEATURES)).alias("newest"),
         )
-        .select("application_id", "messages", "newest.*")
-    )
-    assignments = assign(applications, active_book(spark, data_dir), FEATURES).select(
-        "application_id", "message_id", "messages", "profile_id", "profile_type"
+        .select("application_id", "newest.*", "messages")
+        .drop("received_at")
     )
-    folder = output_folder(spark, output_dir)
+    folder, rules = output_folder(spark, output_dir), _active_rules(spark, data_dir)
     return run(
         spark,
         pace,
-        upsert_into(folder / "intake_assignments", assignments, ["application_id"]),
+        upsert_into(folder / "intake_assignments", applications, ["application_id"], rules.assign),
         append_to(folder / "unreadable_messages", unreadable),
-    )
+    ).drop("set_created_at")
 
 
-def _assigned_arrivals(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    arrivals = stream_table(spark, data_dir, "arrivals", pace.files_per_batch)
-    return assign(arrivals, active_book(spark, data_dir), FEATURES)
+def _active_rules(spark: SparkSession, data_dir: str) -> LiveRules:
+    return LiveRules(lambda: published_sets(spark, data_dir))
+
+
+def _first_assignments(arrivals: DataFrame, time: str, rules: LiveRules, folder: Folder) -> Sink:
+    """Write each application's ``time`` and profile when it is first delivered, and never again."""
+
+    def assign_new(batch: DataFrame) -> DataFrame:
+        return rules.assign(batch.where("is_first").drop("is_first"))
+
+    wanted = arrivals.select("application_id", time, *FEATURES)
+    deliveries = deliveries_by_key(wanted, "application_id")
+    return upsert_into(folder, deliveries, ["application_id"], assign_new)

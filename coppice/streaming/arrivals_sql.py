@@ -8,6 +8,15 @@ WITH {sql.assigned("arrivals")}
 SELECT application_id, submitted_at, profile_id, profile_type FROM assigned
 """
 
+ASSIGNMENTS_ON_RECEIPT = f"""
+WITH {sql.once_each("arrivals")}, {sql.matching()}
+SELECT application_id, received_at, created_at AS set_created_at, profile_id,
+    coalesce(profile_type, 'inbetween') AS profile_type
+FROM (SELECT *, (SELECT max(created_at) FROM published_profiles WHERE created_at <= received_at)
+          AS created_at FROM incoming)
+LEFT JOIN winners USING (full_path, created_at)
+"""
+
 DAILY_TYPE_COUNTS = f"""
 WITH {sql.assigned("arrivals")}
 SELECT submitted_at::DATE AS submit_date, profile_type,

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
@@ -21,3 +22,18 @@ def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
             yield batch.take(first_places)
 
     return rows.mapInArrow(merge_copies, rows.schema).dropDuplicates([key])
+
+
+def deliveries_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """An update per ``key`` and batch that delivers it, with whether that batch ``is_first``.
+
+    This serves a sink that takes updates. An aggregate merges copies before they are shuffled, so
+    nothing leaves the JVM. A batch is known by its time, which stays the same if it is repeated.
+    """
+    row = F.struct(*(name for name in rows.columns if name != key))
+    return (
+        rows.withColumn("_batch", F.current_timestamp())
+        .groupBy(key)
+        .agg(F.first(row).alias("row"), (F.min("_batch") == F.max("_batch")).alias("is_first"))
+        .select(key, "row.*", "is_first")
+    )

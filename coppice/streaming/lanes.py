@@ -1,8 +1,9 @@
 """A join of two streams in which the state of a hot key is spread over many tasks.
 
-A hot key gets a grid of *lanes*. A row of the left stream takes one row of the grid, and a row of
-the right stream one column, so that every pair meets in exactly one lane. Other keys have a single
-lane. Rows in the state cannot move, so the grids are fixed from the backlog at the first start.
+Every key has a grid of *lanes*. A row of the left stream takes one row of the grid, and a row of
+the right stream one column, so that every pair meets in exactly one lane. Rows in the state cannot
+move, so the grids are fixed at the first start: keys that are hot in the backlog get as many lanes
+as they need, and all others a base grid, which spreads them if they turn hot later.
 """
 
 from typing import NamedTuple
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.operators.joins import hot_keys, with_salt_count
+from coppice.settings import SettingsError
 from coppice.sources.folders import Folder
 
 
@@ -26,8 +28,14 @@ class Side(NamedTuple):
         return f"{self.row_id}_lane"
 
 
-def join_in_lanes(left: Side, right: Side, key: str, grids: Folder) -> DataFrame:
-    """The inner join of both streams on ``key``. ``grids`` must be kept with the checkpoint."""
+def join_in_lanes(left: Side, right: Side, key: str, grids: Folder, base: int) -> DataFrame:
+    """The inner join of both streams on ``key``. ``grids`` must be kept with the checkpoint.
+
+    A grid has at least ``base`` rows and columns, at the price of as many copies of each row.
+    """
+    if base < 1 or grids.tag("base") not in (None, str(base)):
+        raise SettingsError(f"{grids.location} cannot be given a base grid of {base}")
+    grids.set_tag("base", str(base))
     for side in (left, right):
         if not (grids / side.row_id).exists():
             grids.publish(side.row_id, hot_keys(side.backlog, [key]).frame)
@@ -37,6 +45,7 @@ def join_in_lanes(left: Side, right: Side, key: str, grids: Folder) -> DataFrame
         for side in (own, other):
             counts = (grids / side.row_id).read("key_hash bigint, salts bigint")
             rows = with_salt_count(rows, counts, [key], side.lane)
+            rows = rows.withColumn(side.lane, F.greatest(side.lane, F.lit(base)))
         one_of_its_own = F.pmod(F.xxhash64(own.row_id), F.col(own.lane))
         all_of_the_others = F.explode(F.sequence(F.lit(0), F.col(other.lane) - 1))
         return rows.withColumn(own.lane, one_of_its_own).withColumn(other.lane, all_of_the_others)

@@ -47,18 +47,23 @@ def stream_tree_nodes(
 
 
 def stream_hits_after_approval(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    base_lanes: int = 3,
 ) -> DataFrame:
     """Append to ``approval_hits`` each incident within five years after an approval of that person.
 
     Decisions and hit reports are both streams. A pair is written once, as soon as both halves are
-    known, in whichever order they came. An approval counts even if it is revised later.
+    known, in whichever order they came. An approval counts even if it is revised later. Every
+    person's state is spread over at least ``base_lanes`` squared keys, fixed at the first start.
     """
     approvals, reports = _approvals(spark, data_dir, pace), _reports(spark, data_dir, pace)
     folder = output_folder(spark, output_dir) / "approval_hits"
     occurred_at, decided_at = F.col("occurred_at"), F.col("decided_at")
     pairs = (
-        join_in_lanes(approvals, reports, "applicant_id", folder / "_lanes")
+        join_in_lanes(approvals, reports, "applicant_id", folder / "_lanes", base_lanes)
         .where((occurred_at > decided_at) & (occurred_at <= decided_at + timedelta(HISTORY_DAYS)))
         .select("decision_id", "hit_id", "application_id", "source", "decided_at", "occurred_at")
     )

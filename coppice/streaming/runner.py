@@ -1,11 +1,12 @@
 """Starting streams, and sinks that take each batch exactly once."""
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coppice.session import configured, on_one_machine
 from coppice.sources.folders import Folder
@@ -53,40 +54,80 @@ def append_to(folder: Folder, rows: DataFrame) -> Sink:
     return Sink(writer, lambda: table.read(rows.schema))
 
 
-def upsert_into(folder: Folder, updates: DataFrame, key: Sequence[str]) -> Sink:
-    """Upsert the changed rows of a streaming aggregate. The batch number is the table's version."""
-    table = VersionedTable(folder, key)
+def upsert_into(
+    folder: Folder,
+    updates: DataFrame,
+    key: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    additive: bool = False,
+) -> Sink:
+    """Upsert the changed rows of a streaming aggregate. The batch number is the table's version.
+
+    ``prepare`` makes the table's rows from those of a batch. If they are ``additive``, they are
+    added to the stored values instead of replacing them.
+    """
+    table = VersionedTable(folder, key, sole_writer=True)
 
     def write(batch: DataFrame, number: int) -> None:
-        if number in table.versions():
+        if number < table.next_version():
             # Spark stopped before it recorded this batch. The batch must still run, for the state.
             batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, number)
+            return
+        rows = prepare(batch)
+        if additive and table.versions():
+            rows = _added_to(table.read(), rows, key)
+        table.upsert(rows, number)
 
     def read() -> DataFrame:
         if not table.versions():
-            return folder.spark.createDataFrame([], updates.schema)
+            return prepare(folder.spark.createDataFrame([], updates.schema))
         return table.read()
 
     return Sink(_checkpointed(updates, folder).outputMode("update").foreachBatch(write), read)
 
 
-def run(spark: SparkSession, pace: Pace, main: Sink, *others: Sink) -> DataFrame:
-    """Run the sinks side by side and return the table of ``main``. If one fails, all stop."""
+@contextmanager
+def started(spark: SparkSession, pace: Pace, *sinks: Sink) -> Iterator[list[StreamingQuery]]:
+    """Run the sinks side by side for as long as the block lasts."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with ExitStack() as running:
         queries = []
         # A stream copies the session's settings when it starts.
         with configured(spark, _state_settings(spark)):
-            for sink in (main, *others):
+            for sink in sinks:
                 queries.append(sink.writer.trigger(**trigger).start())
                 running.callback(queries[-1].stop)
+        yield queries
+
+
+def run(spark: SparkSession, pace: Pace, main: Sink, *others: Sink) -> DataFrame:
+    """Run the sinks to their end and return the table of ``main``. If one fails, all stop."""
+    with started(spark, pace, main, *others) as queries:
         while queries:
             queries = [query for query in queries if not query.awaitTermination(1)]
     return main.read()
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Wait until a running stream has taken all files that are there now."""
+    # The first wait can end on a listing that began before the last file came. The second cannot.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+def _added_to(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows``, with the stored values of the same key added to all their other columns."""
+    sums = (F.sum(name).alias(name) for name in rows.columns if name not in key)
+    return (
+        rows.withColumn("_changes", F.lit(True))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*sums, F.max("_changes").alias("_changes"))
+        .where("_changes")
+        .drop("_changes")
+    )
+
+
 def _checkpointed(rows: DataFrame, folder: Folder) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", (folder / "_checkpoint").location)
 
