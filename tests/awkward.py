@@ -55,6 +55,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "hit_sources": [
             {"source": name, "label": f"List {name}"} for name in (*SOURCES[1:], "extra")
         ],
+        "score_weights": [
+            {"factor": name, "weight": weight}
+            for name, weight in {"chance": -20, "risk": 20, "src_1": 9, "src_2": 15}.items()
+        ],
+        "track_limits": [
+            {"track": name, "min_score": start}
+            for name, start in {"regular": -5, "fast": None, "intensive": 20}.items()
+        ],
     }
 
 

@@ -1,5 +1,6 @@
 """The definitions of growing and pruning a tree, followed step by step in plain Python."""
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 
@@ -85,5 +86,6 @@ def profiles(rows: Iterable[dict], settings: ProfileSettings) -> dict[tuple, lis
 
 def area_under_roc(scored: Iterable[tuple[float, bool]]) -> float:
     pairs = list(scored)
-    hits, others = ([score for score, hit in pairs if hit is wanted] for wanted in (True, False))
-    return sum((a > b) + (a == b) / 2 for a in hits for b in others) / (len(hits) * len(others))
+    hits, others = (sorted(score for score, hit in pairs if hit is side) for side in (True, False))
+    below = sum(bisect_left(others, score) + bisect_right(others, score) for score in hits) / 2
+    return below / (len(hits) * len(others))

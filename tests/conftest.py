@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 
 from coppice import get_session
 from coppice.session import configured
-from coppice.sources.schemas import TABLES
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, add_file
+from tests.support import AS_IF_LARGE, add_file, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +56,5 @@ def awkward_dir(awkward: dict[str, list[dict]], tmp_path_factory: pytest.TempPat
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for table in TABLES:
-        add_file(folder, table, [])
+    write_tables(folder)
     return str(folder)

@@ -1,17 +1,21 @@
 """Helpers to write small tables and to compare results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
 from coppice.operators.frames import literal_rows
 from coppice.session import HOT_KEY_ROWS, MAX_BROADCAST_BYTES
+from coppice.sources.folders import Folder
 from coppice.sources.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -46,7 +50,25 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Mapping]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
     number = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{number}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{number}.parquet")
+
+
+def write_tables(data_dir: Path, **rows: Iterable[Mapping]) -> None:
+    """Write all declared tables. Those that are not named are empty."""
+    for table in TABLES:
+        add_file(data_dir, table, rows.get(table, []))
+
+
+def profile(number: int, profile_type: str, created_at: datetime, **rule: str | None) -> dict:
+    """A row of ``published_profiles``."""
+    return {
+        "profile_id": number,
+        "features": [{"name": name, "value": value} for name, value in rule.items()],
+        "profile_type": profile_type,
+        "created_at": created_at,
+    }
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -55,6 +77,21 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return literal_rows(spark, (dict(zip(names, row)) for row in rows), schema)
 
 
+@contextmanager
+def stopped_before(ending: str) -> Iterator[None]:
+    """Expect the job to be cut off just before it gives a written folder this name."""
+    rename = Folder._rename
+
+    def rename_or_stop(source: Folder, target: Folder) -> None:
+        if ending in target.location:
+            raise InterruptedError
+        rename(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "_rename", rename_or_stop)
+        yield
+
+
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run DuckDB on the tables in ``data_dir``."""
     with duckdb.connect() as connection:

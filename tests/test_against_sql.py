@@ -24,6 +24,8 @@ from coppice.plans import (
     monitoring_sql,
     published,
     published_sql,
+    releasing,
+    releasing_sql,
     saved_trees,
     saved_trees_sql,
     trees,
@@ -37,6 +39,10 @@ from tests.support import AS_IF_LARGE, assert_matches_sql
 
 STATEMENTS = {
     builds.build_profiles: builds_sql.PROFILES,
+    releasing.activate_profile_set: releasing_sql.ASSIGNMENTS_AFTER_RELEASE,
+    releasing.reproduce_stored_sets: releasing_sql.REPRODUCED_PROFILES,
+    releasing.audit_published_profiles: releasing_sql.PROFILE_FAULTS,
+    releasing.release_effect_on_refusals: releasing_sql.REFUSALS_AROUND_RELEASES,
     builds.profiles_from_raw_feeds: builds_sql.PROFILES_OF_PREPARED_CASES,
     builds.rebuild_and_assign: builds_sql.FRESH_ASSIGNMENTS,
     builds.profiles_per_parameter_set: builds_sql.PROFILES_PER_PARAMETER_SET,
@@ -104,6 +110,7 @@ STATEMENTS = {
     audits.feature_value_census: audits_sql.VALUE_CENSUS,
     audits.single_feature_flips: audits_sql.FEATURE_FLIPS,
     arrivals.assign_profiles_stream: arrivals_sql.STREAMED_ASSIGNMENTS,
+    arrivals.stream_across_releases: arrivals_sql.ASSIGNMENTS_ON_RECEIPT,
     arrivals.stream_daily_type_counts: arrivals_sql.DAILY_TYPE_COUNTS,
     arrivals.stream_application_status: arrivals_sql.APPLICATION_STATUS,
     arrivals.stream_intake_assignment: arrivals_sql.INTAKE_ASSIGNMENTS,
@@ -121,14 +128,20 @@ SIZE_DEPENDENT = [
     assignment.assign_as_of_submission,
     assignment.match_arrivals_to_sources,
     published.profile_overlaps,
+    releasing.release_effect_on_refusals,
     follow_up.hits_after_approval,
     follow_up.prior_five_year_rates,
     evidence.profile_concentration,
     tuning.source_ablation,
 ]
 
-# These list the root, or the table as a whole, even if there are no cases.
-ALWAYS_ONE_ROW = [trees.tree_drawing, trees.tree_node_hashes, case_data.dataset_fingerprint]
+# These list the root, the table as a whole, or the fixed factors, even if there are no cases.
+ROWS_WITHOUT_CASES = {
+    trees.tree_drawing: 1,
+    trees.tree_node_hashes: 1,
+    case_data.dataset_fingerprint: 1,
+    follow_up.fit_score_weights: 3,
+}
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -153,4 +166,4 @@ def test_on_empty_tables(spark, empty_dir, job):
     if job in STATEMENTS:
         assert_matches_sql(result, empty_dir, STATEMENTS[job])
     else:
-        assert len(result.collect()) == (1 if job in ALWAYS_ONE_ROW else 0)
+        assert len(result.collect()) == ROWS_WITHOUT_CASES.get(job, 0)

@@ -9,11 +9,13 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from coppice import sql_parts as sql
 from coppice.defaults import FEATURES, STANDARD
 from coppice.plans import challengers, evidence, monitoring, trees, tuning
 from coppice.session import configured
+from coppice.sources.schemas import TABLES
 from coppice.sources.tables import open_table
 from tests import brute_force
 from tests.awkward import text
@@ -179,3 +181,46 @@ def test_learned_leaves_hold_the_cases_that_their_rules_name(spark, awkward, awk
         assert {row.application_id: row[2:] for row in placed if row.leaf_id == leaf.leaf_id} == {
             case["application_id"]: figures for case in named
         }
+
+
+def many_offices(spark, data_dir, offices: int, cases_each: int) -> float:
+    """Write cases whose risk depends only on their office, and return the office baseline."""
+    given = {
+        "application_id": "id",
+        "office": f"id % {offices}",
+        "submitted_at": f"if(id < {offices * cases_each}, '2022-01-01', '2023-01-01')",
+        "hit": f"pmod(xxhash64(id), 100) < if(id % {offices} % 4 = 0, 45, 3)",
+    }
+    declared = TABLES["applications"].items()
+    columns = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in declared)
+    cases = spark.range(offices * cases_each + 40_000).selectExpr(*columns)
+    cases.write.parquet(f"{data_dir}/applications.parquet")
+    rates = cases.where("year(submitted_at) = 2022").groupBy("office").agg(F.expr("avg(int(hit))"))
+    later = rates.join(cases.where("year(submitted_at) = 2023").select("office", "hit"), "office")
+    return brute_force.area_under_roc(later.drop("office").collect())
+
+
+def test_the_hit_model_tells_very_many_offices_apart(spark, tmp_path):
+    baseline = many_offices(spark, tmp_path, offices=80_000, cases_each=8)
+    scores = challengers.learned_hit_scores(spark, tmp_path).select("score", "hit").collect()
+    assert brute_force.area_under_roc(scores) >= baseline - 0.005
+    assert abs(sum(score - hit for score, hit in scores) / len(scores)) < 0.01
+
+
+def test_the_learned_tree_tells_thousands_of_offices_apart(spark, tmp_path):
+    baseline = many_offices(spark, tmp_path, offices=4000, cases_each=40)
+    placed = challengers.learned_tree_profiles(spark, tmp_path, tmp_path).where("NOT is_training")
+    later = placed.join(open_table(spark, tmp_path, "applications"), "application_id")
+    scores = later.select("leaf_hit_rate", "hit").collect()
+    assert brute_force.area_under_roc(scores) >= baseline - 0.01
+    listed = open_table(spark, tmp_path, "learned_leaf_values")
+    assert listed.select("value").distinct().count() > 3000
+
+
+def test_copies_in_a_view_are_drawn_one_by_one(spark, tmp_path):
+    add_file(tmp_path, "applications", [{"application_id": 1}] * 5000)
+    spark.sql(f"CREATE DATABASE copies LOCATION '{tmp_path}/copies'")
+    rows = f"SELECT * FROM parquet.`{tmp_path}/applications.parquet`"
+    spark.sql(f"CREATE VIEW copies.applications AS {rows}")
+    preview = trees.sampled_tree_preview(spark, "catalog:copies", layers=1)
+    assert preview.first().size == pytest.approx(5000, rel=0.15)

@@ -2,10 +2,8 @@
 
 import json
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -25,27 +23,19 @@ from coppice.plans import (
     saved_trees,
     trees,
 )
+from coppice.session import PROFILE_STORE, configured
 from coppice.sources.folders import Folder
 from coppice.sources.outputs import VersionedTable
 from coppice.sources.schemas import TABLES
 from coppice.sources.tables import open_table, read_table
 from tests import brute_force
-from tests.support import add_file, assert_matches_sql, assert_same_rows
-
-
-@contextmanager
-def stopped_before(ending: str) -> Iterator[None]:
-    """Expect the job to be cut off just before it gives a written folder this name."""
-    rename = Folder._rename
-
-    def rename_or_stop(source: Folder, target: Folder) -> None:
-        if ending in target.location:
-            raise InterruptedError
-        rename(source, target)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "_rename", rename_or_stop)
-        yield
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    stopped_before,
+    write_tables,
+)
 
 
 def files_in(folder: Path) -> set[Path]:
@@ -107,7 +97,8 @@ def test_publishing_adds_a_whole_set_once(spark, awkward, awkward_dir, tmp_path)
         (published[0].created_at, STANDARD.parameter_set, "applications", 11)
     }
 
-    assignment.assign_profiles(spark, awkward_dir, tmp_path, store_table="rule_store")
+    with configured(spark, {PROFILE_STORE: "rule_store"}):
+        assignment.assign_profiles(spark, awkward_dir, tmp_path)
     matched = open_table(spark, tmp_path, "assignments").where("depth > 0").collect()
     assert {row.set_created_at for row in matched} == {published[0].created_at}
     assert {row.profile_id for row in matched} <= set(sorted(ids)[-len(published) :])
@@ -220,6 +211,25 @@ def test_versions_are_committed_onwards_from_the_last_complete_one(spark, awkwar
         assert totals == (entry.cases, entry.hits)
 
 
+def test_late_corrections_reach_a_later_version_unless_overtaken(spark, tmp_path):
+    def commit(*changes):
+        names = ("change_id", "application_id", "change_type", "changed_at")
+        add_file(tmp_path, "application_changes", [dict(zip(names, each)) for each in changes])
+        history = corrections.commit_dataset_versions(spark, tmp_path, tmp_path / "out")
+        return sorted(history.select("version", "month_start", "cases", "deleted").collect())
+
+    write_tables(tmp_path, applications=[{"application_id": number} for number in range(4)])
+    july = commit((1, 0, "upsert", datetime(2025, 7, 20)))
+    assert july == [(0, None, 4, 0), (1, date(2025, 7, 1), 4, 0)]
+
+    overtaken, late = ((2 + case, case, "delete", datetime(2025, 7, 10)) for case in (0, 1))
+    august = commit(overtaken, late, (4, 2, "upsert", datetime(2025, 8, 1)))
+    assert august == [*july, (2, date(2025, 8, 1), 3, 1)]
+
+    only_late = commit((5, 3, "delete", datetime(2025, 6, 1)))
+    assert only_late == [*august, (3, date(2025, 8, 1), 2, 1)] == commit()
+
+
 def test_statistics_do_not_depend_on_how_corrections_are_batched(spark, awkward_dir, tmp_path):
     changes = read_table(spark, awkward_dir, "application_changes")
     statistics = GroupStatistics(Folder(spark, tmp_path / "group_statistics"), STANDARD)

@@ -74,17 +74,18 @@ def test_cases_without_a_feature_are_rejected(spark):
         assign(frame(spark, [], "a string"), book_of(spark, {}, "ab"), "ab")
 
 
-def test_the_profile_decides_the_track_unless_a_source_knows_the_applicant(spark):
+def test_points_add_up_to_the_highest_track_that_they_reach(spark):
     expected = [
-        ("chance", [], -1.0, "fast"),
-        ("inbetween", [], 0.0, "regular"),
-        ("risk", [], 2.0, "intensive"),
-        ("chance", ["usual"], 1.0, "regular"),
-        ("inbetween", ["minor"], 0.5, "regular"),
-        ("inbetween", ["minor", "usual"], 2.5, "intensive"),
+        ("chance", [], -2, "fast"),
+        ("inbetween", ["unweighted"], 0, "regular"),
+        ("risk", [], 4, "intensive"),
+        ("chance", ["usual"], 2, "regular"),
+        ("inbetween", ["minor"], 1, "regular"),
+        ("inbetween", ["minor", "usual"], 5, "intensive"),
     ]
+    points = {"chance": -2, "risk": 4, "usual": 4, "minor": 1}
     matches = frame(spark, expected, "profile_type string, sources array<string>")
-    weighed = weigh(matches, Weights(source_overrides={"minor": 0.5}))
+    weighed = weigh(matches, Weights(points, {"intensive": 4, "fast": None, "regular": 0}))
     assert_same_rows(weighed.select(*matches.columns, "score", "track").collect(), expected)
     with pytest.raises(SettingsError):
-        Weights(fast_up_to=2)
+        Weights(points, {"fast": 2, "regular": 2})

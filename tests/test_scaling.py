@@ -68,10 +68,19 @@ def test_running_totals_equal_a_plain_window(spark):
     folds = (aggregate("a").over(window) for aggregate in (F.sum, F.min, F.max))
     expected = rows.select("key", "n", *folds).collect()
     with configured(spark, MANY_TASKS):
-        totals = running(rows, ["key"], [F.desc("n")], a=SUM, b=MIN, c=MAX)
+        totals = running(rows, ["key"], ["n"], descending=True, a=SUM, b=MIN, c=MAX)
         assert_same_rows(totals.collect(), expected)
 
 
+def test_running_totals_shuffle_the_rows_once(spark, capsys):
+    rows = spark.range(5000).selectExpr("id % 2 AS key", "id", "1 AS total", "uuid() AS payload")
+    with configured(spark, MANY_TASKS):
+        totals = running(rows, ["key"], ["id"], total=SUM)
+        shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan_of(totals, capsys))
+        assert sum("payload" in columns for columns in shuffled) == 1
+        assert totals.where("total = id div 2 + 1").count() == 5000
+
+
 def test_numbering_a_whole_table_uses_many_tasks(spark):
     with configured(spark, MANY_TASKS):
         numbered = materialize(with_position(spark.range(5000), "position", ["id"])).frame
@@ -122,6 +131,16 @@ def test_the_sample_is_cut_down_before_a_stratum_meets_in_one_task(spark, sample
     assert "row_number(), 100, Partial" in plan_of(review_sample(spark, sample_dir), capsys)
 
 
+def test_a_large_sample_ranks_its_stratum_in_many_parts(spark, sample_dir, capsys):
+    expected = review_sample(spark, sample_dir, unmatched=1000).drop("weight").collect()
+    with configured(spark, MANY_TASKS):
+        drawn = review_sample(spark, sample_dir, unmatched=2000)
+        assert re.search(r"windowspecdefinition\(profile_id#\w+, _part", plan_of(drawn, capsys))
+        rows = drawn.drop("weight").collect()
+    assert max(row.draw_rank for row in rows) == 2000
+    assert_same_rows([row for row in rows if row.draw_rank <= 1000], expected)
+
+
 def test_copies_are_merged_before_they_reach_a_join(spark, sample_dir, capsys):
     names = ("applications", "application_changes")
     tables = (read_table(spark, sample_dir, name) for name in names)

@@ -54,6 +54,19 @@ def test_a_large_table_is_not_rewritten_for_small_upserts(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("snapshot=*")) == ["snapshot=0", "snapshot=2"]
 
 
+def test_small_upserts_are_merged_so_that_a_read_spans_few_folders(spark, tmp_path):
+    table = VersionedTable(Folder(spark, tmp_path), ["id"], compact_after=3, sole_writer=True)
+    table.replace(spark.range(50_000).selectExpr("int(id) AS id", "md5(string(id)) AS value"))
+    for number in range(1, 8):
+        table.upsert(frame(spark, [(0, str(number)), (number, None, True)], CHANGES))
+
+    for version in (3, 6, 7):
+        rows = VersionedTable(Folder(spark, tmp_path)).read(version)
+        assert rows.where(f"id <= {version}").collect() == [(0, str(version))]
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"snapshot=0", "merged=6", "changes=7"}
+
+
 def test_a_failed_write_leaves_the_old_version(spark, tmp_path):
     table = VersionedTable(Folder(spark, tmp_path))
     table.replace(spark.range(3))

@@ -1,19 +1,24 @@
 """Streams reach the same table whatever the order, batches and stops."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from coppice import SchemaError
+from coppice import SchemaError, SettingsError
+from coppice.operators.frames import materialize
+from coppice.operators.joins import lookup
 from coppice.plans.case_data_sql import MESSAGE_STATUSES
 from coppice.session import configured
 from coppice.sources.folders import Folder
 from coppice.sources.tables import open_table, read_table, stream_table
 from coppice.streaming import arrivals, arrivals_sql, outcomes, outcomes_sql
 from coppice.streaming.deliveries import first_deliveries
-from coppice.streaming.runner import Pace, append_to
-from tests.support import AS_IF_LARGE, add_file, assert_matches_sql
+from coppice.streaming.lanes import Side, join_in_lanes
+from coppice.streaming.runner import Pace, append_to, run
+from tests.support import AS_IF_LARGE, add_file, assert_matches_sql, write_tables
 
 STREAMS = [
     (arrivals.assign_profiles_stream, ["arrivals"], arrivals_sql.STREAMED_ASSIGNMENTS),
@@ -111,3 +116,38 @@ def test_repeated_deliveries_are_merged_before_they_reach_the_state(spark, tmp_p
     assert sorted(row.hit_id for row in sink.read().collect()) == [2**62, 2**62 + 1]
     metrics = [batch.stateOperators[0].customMetrics for batch in query.recentProgress]
     assert [batch["numDroppedDuplicateRows"] for batch in metrics] == [0, 1]
+
+
+def test_a_key_that_turns_hot_after_an_empty_start_is_spread(spark, tmp_path):
+    def join(base):
+        reports = stream_table(spark, tmp_path, "hit_reports", 9)
+        people = stream_table(spark, tmp_path, "arrivals", 9)
+        nobody = spark.range(0).toDF("applicant_id")
+        sides = Side(reports, "hit_id", nobody), Side(people, "application_id", nobody)
+        pairs = join_in_lanes(*sides, "applicant_id", Folder(spark, tmp_path / "grids"), base)
+        tasks = pairs.withColumn("task", F.spark_partition_id())
+        return run(spark, Pace(), append_to(Folder(spark, tmp_path / "out"), tasks))
+
+    write_tables(tmp_path)
+    assert join(base=4).isEmpty()
+    add_file(tmp_path, "hit_reports", [{"hit_id": n, "applicant_id": 7} for n in range(100)])
+    add_file(tmp_path, "arrivals", [{"application_id": n, "applicant_id": 7} for n in range(100)])
+    pairs = join(base=4).collect()
+    assert len(pairs) == len({(row.hit_id, row.application_id) for row in pairs}) == 10_000
+    assert max(Counter(row.task for row in pairs).values()) < 5000
+    with pytest.raises(SettingsError, match="base grid"):
+        join(base=2)
+
+
+def test_a_large_lookup_table_is_not_shuffled_or_sorted_per_batch(spark, awkward_dir, capsys):
+    with configured(spark, AS_IF_LARGE):
+        table = spark.range(4000).selectExpr("id AS application_id", "-id AS looked_up")
+        decisions = stream_table(spark, awkward_dir, "decisions", 9)
+        backlog = read_table(spark, awkward_dir, "decisions")
+        joined = lookup(decisions, materialize(table), ["application_id"], "inner", backlog)
+        query = joined.writeStream.format("noop").trigger(availableNow=True).start()
+        query.awaitTermination()
+    query.explain()
+    plan, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    assert "SortMergeJoin" in plan and "_salt" in plan
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
