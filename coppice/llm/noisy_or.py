@@ -1,15 +1,21 @@
 """Multiple-instance learning: a bag is positive if any of its instances is.
 
-An instance is positive with the logistic of a bias plus the weights of its features, and a bag with
-one minus the product of its instances' chances not to be (Maron and Lozano-Pérez, 1998). Only the
-bags have labels.
+An instance's chance is a logistic function of the weights of its features, and a bag's is one minus
+the product of its instances' chances not to be (Maron and Lozano-Pérez, 1998). Only the bags have
+labels. Chances are handled as *hazards*, minus the log of their complement, which simply add up.
+
+An instance without features has no hazard. What no instance explains is put down to a *leak* that
+all bags share, so that a bag does not turn positive by its size alone.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-_START_BIAS = -9.0
+# The sum of weights at which an instance is as likely positive as not.
+_EVEN_ODDS = 6.0
+_USUAL_LEAK_LOGIT = -4.0
+_HIDDEN_SHARE = 0.3
 _LEAST_WEIGHT = 0.1
 _REFIT_PRICE = 0.2
 _STEPS = 300
@@ -18,41 +24,37 @@ _STEP_SIZE = 0.2
 
 @dataclass(frozen=True)
 class Bags:
-    """Labelled bags. Only instances that have a feature are listed; the others are counted.
+    """Labelled bags, with those of their instances that have a feature.
 
     Attributes:
-        labels, importance, sizes: Per bag: whether it is positive, the weight of its loss, and its
-            number of instances.
-        bag: The bag of each listed instance.
-        instance, feature: The pairs of a listed instance and a feature that it has.
+        labels, importance: Per bag, whether it is positive and the weight of its loss.
+        bag: The bag of each instance.
+        instance, feature: The pairs of an instance and a feature that it has.
     """
 
     labels: np.ndarray
     importance: np.ndarray
-    sizes: np.ndarray
     bag: np.ndarray
     instance: np.ndarray
     feature: np.ndarray
 
 
-def hazard(logits: np.ndarray | float) -> np.ndarray:
-    """Minus the log of an instance's chance to be negative. Those of a bag add up."""
-    return np.logaddexp(0, logits)
+def hazard(weight_sums: np.ndarray) -> np.ndarray:
+    return np.logaddexp(0, weight_sums - _EVEN_ODDS) - np.logaddexp(0, -_EVEN_ODDS)
 
 
 def chance(hazards: np.ndarray) -> np.ndarray:
-    """The chance that an instance or a bag with this hazard is positive."""
     return -np.expm1(-hazards)
 
 
 def fit_noisy_or(bags: Bags, start: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and the bias that make the labels likely, by projected Adam.
+    """The weights and the hazard of the leak that make the labels likely, by projected Adam.
 
     ``start`` has a first guess, from 0 to 1, of how decisive each feature is. Weights are never
     negative, so that nothing added to a positive instance can hide it, and each unit of a weight
     adds its price in ``prices`` to the loss, so that features which only accompany others drop out.
     """
-    weights, _ = _descend(bags, -_START_BIAS * start, prices)
+    weights, _ = _descend(bags, _EVEN_ODDS * start, prices)
     # The prices choose the features, but also shrink their weights. So those are fitted once more.
     chosen = weights[bags.feature] > _LEAST_WEIGHT
     narrowed = replace(bags, instance=bags.instance[chosen], feature=bags.feature[chosen])
@@ -60,18 +62,23 @@ def fit_noisy_or(bags: Bags, start: np.ndarray, prices: np.ndarray) -> tuple[np.
 
 
 def _descend(bags: Bags, weights: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, float]:
-    bare = bags.sizes - np.bincount(bags.bag, minlength=len(bags.sizes))
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = hazard(bias + np.bincount(bags.instance, weights[bags.feature], len(bags.bag)))
-        totals = np.bincount(bags.bag, hazards, len(bare)) + bare * hazard(bias)
-        slopes = bags.importance * (1 - bags.labels / np.maximum(chance(totals), 1e-12))
-        blame = slopes[bags.bag] * chance(hazards)
+    dice = np.random.default_rng(0)
+
+    def slopes(hazards: np.ndarray, leak: float) -> np.ndarray:
+        totals = np.bincount(bags.bag, hazards, len(bags.labels)) + leak
+        return bags.importance * (1 - bags.labels / chance(totals))
+
+    def gradient(weights: np.ndarray, leak_logit: float) -> np.ndarray:
+        sums = np.bincount(bags.instance, weights[bags.feature], len(bags.bag))
+        hazards, leak = hazard(sums), np.logaddexp(0, leak_logit)
+        # Each step hides some instances, or a feature that never comes alone would get no weight.
+        shown = dice.random(len(sums)) >= _HIDDEN_SHARE
+        blame = slopes(hazards * shown, leak)[bags.bag] * shown / (1 + np.exp(_EVEN_ODDS - sums))
         of_weights = np.bincount(bags.feature, blame[bags.instance], len(weights)) + prices
-        of_bias = blame.sum() + slopes @ bare * chance(hazard(bias)) + bias - _START_BIAS
-        return np.append(of_weights, of_bias)
+        of_leak = slopes(hazards, leak).sum() * chance(leak) + leak_logit - _USUAL_LEAK_LOGIT
+        return np.append(of_weights, of_leak)
 
-    values = np.append(weights, _START_BIAS)
+    values = np.append(weights, _USUAL_LEAK_LOGIT)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-1], values[-1])
@@ -79,4 +86,4 @@ def _descend(bags: Bags, weights: np.ndarray, prices: np.ndarray) -> tuple[np.nd
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values -= _STEP_SIZE * (1 - step / _STEPS) * direction
         values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+    return values[:-1], float(np.logaddexp(0, values[-1]))

@@ -28,18 +28,18 @@ _JUDGEMENT = "score double, offending array<struct<start: long, end: long, score
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``cues`` that make a sentence toxic, their weights, and the bias."""
+    """The sorted hashes of the ``cues`` that make a sentence toxic, their weights, and the leak."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
 
     def judge(self, texts: list[str], alphabet: np.ndarray) -> pa.StructArray:
         """The ``score`` of each text, and its ``offending`` sentences."""
         sentences = Sentences(texts, alphabet)
         sentence, cue = sentences.matches(self.cues)
-        hazards = hazard(self.bias + np.bincount(sentence, self.weights[cue], len(sentences.row)))
-        scores = chance(np.bincount(sentences.row, hazards, len(texts)).astype(float))
+        hazards = hazard(np.bincount(sentence, self.weights[cue], len(sentences.row)))
+        scores = chance(np.bincount(sentences.row, hazards, len(texts)) + self.leak)
         bad = np.flatnonzero((scores[sentences.row] >= THRESHOLD) & (chance(hazards) >= _OFFENDING))
         located = pa.StructArray.from_arrays(
             [sentences.starts[bad], sentences.ends[bad], chance(hazards[bad])],
@@ -59,7 +59,7 @@ def fit_toxicity(
     labels: DataFrame,
     examples_per_class: int = 5000,
     max_cues: int = 5000,
-    sparsity: float = 0.02,
+    sparsity: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
@@ -99,19 +99,19 @@ def fit_toxicity(
     cues = _leaning_features(examples.frame, in_sample, importance, max_cues).sort_by("feature")
     hashes = cues["feature"].to_numpy()
     bags = _bags(examples.frame, hashes, importance)
-    evidence = cues["z_score"].to_numpy()
-    prices = sparsity * np.sqrt(in_sample[1]) * evidence.max(initial=0) / evidence
-    weights, bias = fit_noisy_or(bags, cues["precision"].to_numpy(), prices)
-    return ToxicityModel(hashes[weights > 0], weights[weights > 0], bias)
+    evidence, precision = cues["z_score"].to_numpy(), cues["precision"].to_numpy()
+    doubt = (1 - precision) * evidence.max(initial=0) / evidence
+    weights, leak = fit_noisy_or(bags, precision, sparsity * np.sqrt(in_sample[1]) * doubt)
+    return ToxicityModel(hashes[weights > 0], weights[weights > 0], leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and the ``offending`` sentences for every row of ``docs``.
 
-    ``score`` is the chance that any sentence of the whole text is toxic, and 0 for a text that is
-    null or has no words. Where it reaches ``THRESHOLD``, the sentences with a ``score`` of 0.1 or
-    more are listed with their ``start`` and ``end`` in code points. Only the text is scored, row by
-    row, so null and repeated ids are passed on.
+    ``score`` is the chance that any sentence of the whole text is toxic. All texts without a cue,
+    null and empty ones too, have the same low score. Where it reaches ``THRESHOLD``, the sentences
+    with a ``score`` of 0.1 or more are listed with their ``start`` and ``end`` in code points. Only
+    the text is scored, row by row, so null and repeated ids are passed on.
     """
     judged = docs.select(documents.doc_id(), _judgement(model).alias("judgement"))
     return judged.select("doc_id", "judgement.*")
@@ -176,13 +176,12 @@ def _bags(examples: DataFrame, cues: np.ndarray, importance: np.ndarray) -> Bags
                 {
                     "order": batch["order"],
                     "toxic": batch["toxic"],
-                    "size": np.bincount(sentences.row, minlength=batch.num_rows),
                     "sentence": lists(sentence, sentences.row[sentence], batch.num_rows),
                     "cue": lists(cue, sentences.row[sentence], batch.num_rows),
                 }
             )
 
-    schema = "order long, toxic boolean, size long, sentence array<long>, cue array<long>"
+    schema = "order long, toxic boolean, sentence array<long>, cue array<long>"
     found = examples.withColumn("order", F.xxhash64("text")).mapInArrow(find_cues, schema)
     table = found.toArrow().sort_by("order")
     labels = table["toxic"].to_numpy().astype(int)
@@ -190,4 +189,4 @@ def _bags(examples: DataFrame, cues: np.ndarray, importance: np.ndarray) -> Bags
     listed = owner << 32 | pc.list_flatten(table["sentence"]).to_numpy()
     listed, instance = np.unique(listed, return_inverse=True)
     cue = pc.list_flatten(table["cue"]).to_numpy()
-    return Bags(labels, importance[labels], table["size"].to_numpy(), listed >> 32, instance, cue)
+    return Bags(labels, importance[labels], listed >> 32, instance, cue)

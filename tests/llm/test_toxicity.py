@@ -54,9 +54,11 @@ def test_one_insult_at_the_end_of_a_long_text_is_enough(spark, model):
     assert bag(staying.select("doc_id", "text")) == bag(clean)
 
 
-def test_texts_without_words_score_zero(spark, model):
-    scored = score_toxicity(corpus(spark, [(1, None), (2, ""), (3, "?! ...")]), model)
-    assert [(row.score, row.offending) for row in scored.collect()] == [(0, [])] * 3
+def test_texts_without_a_cue_score_the_same_whatever_their_length(spark, model):
+    rows = [(1, None), (2, ""), (3, "?! ..."), (4, "Fine. " * 200_000)]
+    scored = score_toxicity(corpus(spark, rows), model).collect()
+    assert [(row.score, row.offending) for row in scored] == [(scored[0].score, [])] * 4
+    assert 0 < scored[0].score < 0.05
     assert score_toxicity(corpus(spark, []), model).collect() == []
 
 
