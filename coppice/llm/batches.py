@@ -5,6 +5,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+MAX_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a few megabytes at a time, unless the session has a limit of its own.
+
+    Its default is tens of megabytes of text, of which a task keeps several copies outside the heap.
+    The setting stays, because it is read when a result is computed, not when it is declared.
+    """
+    if spark.conf.get(MAX_BATCH_BYTES, None) is None:
+        spark.conf.set(MAX_BATCH_BYTES, "4m")
 
 
 def slices(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm import documents
-from coppice.llm.batches import slices
+from coppice.llm.batches import limit_batches, slices
 from coppice.llm.leak_search import LeakRule, LeakSearch
 from coppice.operators.frames import Measured, materialize
 
@@ -56,6 +56,7 @@ def without_leaks(
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> Measured:
+    limit_batches(docs.sparkSession)
     texts = docs.select(documents.identity(), documents.text())
     listed = benchmark.select(F.col("item_id").cast("long"), documents.text())
     items = materialize(listed.distinct())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm import documents
-from coppice.llm.batches import slices
+from coppice.llm.batches import limit_batches, slices
 from coppice.llm.components import connected_components
 from coppice.llm.documents import IDENTITY_TYPE
 from coppice.llm.minhash import Similarity, Sketcher, shingle_set
@@ -52,6 +52,7 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc``, ``n_shingles`` and the ``root`` of its group for every row."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(documents.identity(), documents.text())
     sketches = materialize(_sketches(texts, similarity)).frame
     distinct = materialize(

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm import documents
-from coppice.llm.batches import lists, owners, slices
+from coppice.llm.batches import limit_batches, lists, owners, slices
 from coppice.llm.tokenizer import Tokenizer
 from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 5 * 2**20
 _SLICE_ROWS = 2**16
 _SAMPLED_DOCUMENTS = 30_000
 _LONGEST_COMMON_BYTES = 32
@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 400_00
     Rows are counted one by one, so null and repeated ids are passed on. Null and empty texts have
     no tokens, and texts of any length are counted whole.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(documents.doc_id(), documents.text())
     common = _with_pieces(_common_pretokens(texts, tokenizer, max_common), tokenizer).toArrow()
     tallies = _tally(texts, tokenizer, common).withColumn("row", F.monotonically_increasing_id())

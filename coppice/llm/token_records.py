@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import documents
-from coppice.llm.batches import offsets, slices
+from coppice.llm.batches import MAX_BATCH_BYTES, offsets, slices
 from coppice.llm.record_format import INDEX_ENTRY, CorruptRecordError, from_frame, to_frame
 from coppice.llm.tokenizer import Tokenizer
 from coppice.operators.frames import materialize
 from coppice.operators.running import SUM, running
+from coppice.session import configured
 from coppice.sources.folders import Folder
 
 _MANIFEST = "manifest"
@@ -64,13 +65,16 @@ def write_token_records(
 
     # The partition that a row comes from breaks ties, so that repeats of one row are spread too.
     order = ["doc", "origin"]
-    written = materialize(
+    shards = (
         docs.select(documents.identity(), documents.text(), F.spark_partition_id().alias("origin"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc.doc_id", "text")
         .mapInArrow(write_shard, "shard long, n_records long, n_tokens long")
     )
+    # The larger a batch, the more of its pre-tokens are repeats that need no encoding.
+    with configured(docs.sparkSession, {MAX_BATCH_BYTES: str(_ENCODED_BYTES)}):
+        written = materialize(shards)
     totals = running(written.frame.withColumn("start", F.col("n_tokens")), [], ["shard"], start=SUM)
     folder.publish(_MANIFEST, totals.withColumn("start", F.expr("start - n_tokens")))
     return (folder / _MANIFEST).read()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm import documents
-from coppice.llm.batches import lists, slices
+from coppice.llm.batches import limit_batches, lists, slices
 from coppice.llm.noisy_or import Bags, chance, fit_noisy_or, hazard
 from coppice.llm.sentences import Sentences
 from coppice.llm.words import letters_and_digits
@@ -71,6 +71,7 @@ def fit_toxicity(
     Null labels and null ids teach nothing. A text counts once however often it occurs, as toxic if
     any of its labels says so. Without toxic examples, the model calls everything clean.
     """
+    limit_batches(docs.sparkSession)
     known = materialize(
         labels.select(documents.doc_id(), (F.col("toxic").cast("int") > 0).alias("toxic"))
         .dropna()
@@ -113,12 +114,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     with a ``score`` of 0.1 or more are listed with their ``start`` and ``end`` in code points. Only
     the text is scored, row by row, so null and repeated ids are passed on.
     """
+    limit_batches(docs.sparkSession)
     judged = docs.select(documents.doc_id(), _judgement(model).alias("judgement"))
     return judged.select("doc_id", "judgement.*")
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows of ``docs`` that ``score_toxicity`` scores under ``THRESHOLD``."""
+    limit_batches(docs.sparkSession)
     return docs.where(_judgement(model)["score"] < THRESHOLD)
 
 
