@@ -13,6 +13,7 @@ from coppice.functions.paths import quoted
 from coppice.session import max_broadcast_bytes, shared_folder
 
 _BYTES_PER_ROW = 16
+_LEAST_BYTES_PER_TASK = 2**21
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,13 @@ class Measured:
     column_bytes: Mapping[str, int]
     totals: Mapping[str, Any]
 
+    @property
+    def size(self) -> int:
+        return self.rows * _BYTES_PER_ROW + sum(self.column_bytes.values())
+
     @property
     def fits_broadcast(self) -> bool:
-        size = self.rows * _BYTES_PER_ROW + sum(self.column_bytes.values())
-        return size <= max_broadcast_bytes(self.frame.sparkSession)
+        return self.size <= max_broadcast_bytes(self.frame.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:
@@ -61,7 +65,8 @@ class Measured:
 def materialize(frame: DataFrame, **totals: Column) -> Measured:
     """Checkpoint ``frame`` in the shared folder, so that it outlives any executor.
 
-    Its size, and the aggregates given as ``totals``, are taken in the same pass.
+    Its size, and the aggregates given as ``totals``, are taken in the same pass. A table that turns
+    out to be far smaller than its partitions suggest is read by fewer tasks, down to one per core.
     """
     shared_folder(frame.sparkSession)
     widths = (_width(quoted(field.name), field.dataType) for field in frame.schema)
@@ -74,7 +79,9 @@ def materialize(frame: DataFrame, **totals: Column) -> Measured:
         *(total.alias(name) for name, total in totals.items()),
     ).checkpoint()
     seen = observation.get
-    return Measured(stored, seen.pop("_rows"), dict(zip(frame.columns, seen.pop("_bytes"))), seen)
+    table = Measured(stored, seen.pop("_rows"), dict(zip(frame.columns, seen.pop("_bytes"))), seen)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return table.derive(stored.coalesce(max(cores, table.size // _LEAST_BYTES_PER_TASK)))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, Varia
 
 from coppice.functions.paths import quoted
 from coppice.operators.frames import Measured, materialize
-from coppice.session import configured, hot_key_rows
+from coppice.session import configured, hot_key_rows, shared_folder
 
 # Any key outside the most frequent ones holds less than one in this many rows.
 MAX_HOT_KEYS = 10_000
@@ -101,7 +101,8 @@ def _merge_join(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> D
     if rows.isStreaming:
         # Only the checkpoint of a plan that is not adaptive remembers how its rows are laid out.
         with configured(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-            table = materialize(table.repartition(*on).sortWithinPartitions(*on)).frame
+            shared_folder(table.sparkSession)
+            table = table.repartition(*on).sortWithinPartitions(*on).checkpoint()
     return rows.join(table.hint("merge"), on, how)
 
 

@@ -46,6 +46,13 @@ def test_only_a_table_that_was_measured_to_be_small_is_broadcast(spark, capsys):
         assert "Broadcast" not in plan_of(lookup(rows, wide, ["id"]), capsys)
 
 
+def test_a_checkpoint_is_read_by_as_many_tasks_as_its_size_calls_for(spark):
+    rows = spark.range(20_000, numPartitions=20)
+    small, large = (materialize(rows.withColumn("text", F.lit("x" * size))) for size in (1, 3000))
+    assert small.frame.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert large.frame.rdd.getNumPartitions() == 20
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_spreads_hot_and_null_keys_without_changing_the_result(spark, how):
     rows = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
@@ -83,7 +90,7 @@ def test_running_totals_shuffle_the_rows_once(spark, capsys):
 
 def test_numbering_a_whole_table_uses_many_tasks(spark):
     with configured(spark, MANY_TASKS):
-        numbered = materialize(with_position(spark.range(5000), "position", ["id"])).frame
+        numbered = with_position(spark.range(5000), "position", ["id"]).checkpoint()
     assert numbered.where("position = id").count() == 5000
     assert largest_task_share(numbered) < 0.25
 
