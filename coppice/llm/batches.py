@@ -51,9 +51,3 @@ def lists(values: pa.Array | np.ndarray, owner: np.ndarray, rows: int) -> pa.Lis
     """One list per row, from ``values`` that are sorted by the row that is their ``owner``."""
     bounds = np.searchsorted(owner, np.arange(rows + 1))
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
-
-
-def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix of 64-bit words, as lists of Spark's signed longs."""
-    bounds = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, matrix.ravel().view(np.int64))

@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coppice.llm.batches import matrix_rows
+from coppice.llm.batches import offsets
 from coppice.llm.words import Words, mix, non_spaces
 
-_PARITY_WORDS = 32
+# The least number of bits per shingle in a parity bitmap.
+_PARITY_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -69,18 +70,23 @@ class Sketcher:
         """``n_shingles``, a key per band in ``buckets``, and ``parity`` for each text.
 
         ``parity`` is a bitmap in which each shingle flips one bit (Sandes et al., 2020). Two of
-        them cannot differ in more bits than their sets differ in shingles.
+        them cannot differ in more bits than their sets differ in shingles. Its length is a power of
+        two that grows with the set, and folding it in half gives the next shorter bitmap.
         """
+        rows = len(texts)
         row, shingles = self._distinct_shingles(texts)
-        signatures = self._signatures(row, shingles, len(texts))
-        bands = mix(signatures ^ self._salts).reshape(len(texts), self._similarity.bands, -1)
-        bits = 64 * _PARITY_WORDS
-        flipped = row * bits + (shingles & np.uint64(bits - 1)).astype(np.int64)
-        parity = np.bincount(flipped, minlength=len(texts) * bits).astype(np.uint8) & 1
+        sizes = np.bincount(row, minlength=rows)
+        salted = mix(self._signatures(row, shingles, rows) ^ self._salts)
+        keys = salted.reshape(-1, self._similarity.band_size).sum(axis=1)
+
+        words = 2 ** np.ceil(np.log2(np.maximum(sizes * _PARITY_BITS / 64, 1))).astype(np.int64)
+        bounds = offsets(words)
+        flipped = 64 * bounds[row] + (shingles.view(np.int64) & (64 * words[row] - 1))
+        parity = np.packbits(np.bincount(flipped, minlength=64 * bounds[-1]).astype(np.uint8) & 1)
         return {
-            "n_shingles": pa.array(np.bincount(row, minlength=len(texts))),
-            "buckets": matrix_rows(bands.sum(axis=2)),
-            "parity": matrix_rows(np.packbits(parity).view(np.uint64).reshape(len(texts), -1)),
+            "n_shingles": pa.array(sizes),
+            "buckets": _long_lists(keys, offsets([self._similarity.bands] * rows)),
+            "parity": _long_lists(parity, bounds),
         }
 
     def _distinct_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,3 +118,7 @@ class Sketcher:
             minima[empty[found]] = minima[chosen[found]]
             empty, tried = empty[~found], 2 * tried + 2
         return minima.reshape(rows, bins)
+
+
+def _long_lists(data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), data.view(np.int64))

@@ -97,8 +97,8 @@ def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> Meas
     """The connected components of the ``distinct`` texts."""
     placed = distinct.select("number", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(F.min("number").alias("centre"), F.count("*").alias("n"))
-    centres = materialize(buckets.where("n > 1").drop("n"))
-    members = materialize(lookup(placed, centres, ["bucket"], "inner")).frame
+    centres = materialize(buckets.where("n > 1").drop("n")).frame
+    members = materialize(salted_join(placed, centres, ["bucket"], "inner")).frame
 
     # From here on, only the texts that share a bucket with another are looked at.
     sharing = members.select("number").distinct()
@@ -168,10 +168,18 @@ def _may_link(similarity: Similarity) -> Column:
     """False only if ``sketch`` and ``other_sketch`` prove that their sets differ too much."""
     shared, whole = similarity.ratio
     size, other_size = F.col("sketch.n_shingles"), F.col("other_sketch.n_shingles")
-    flips = F.zip_with("sketch.parity", "other_sketch.parity", lambda a, b: a.bitwiseXOR(b))
-    differing = F.aggregate(flips, F.lit(0), lambda total, word: total + F.bit_count(word))
     allowed = F.floor((size + other_size) * (whole - shared) / (whole + shared))
-    return (F.abs(size - other_size) <= allowed) & (differing <= allowed)
+    one, other = F.col("sketch.parity"), F.col("other_sketch.parity")
+    shorter = F.when(size <= other_size, one).otherwise(other)
+    longer = F.when(size <= other_size, other).otherwise(one)
+
+    def flips(word: Column, at: Column) -> Column:
+        folded = F.get(longer, at).bitwiseXOR(F.zeroifnull(F.get(longer, at + F.size(shorter))))
+        return F.bit_count(word.bitwiseXOR(folded))
+
+    differing = F.aggregate(F.transform(shorter, flips), F.lit(0), lambda total, n: total + n)
+    comparable = F.size(longer) <= 2 * F.size(shorter)
+    return (F.abs(size - other_size) <= allowed) & (~comparable | (differing <= allowed))
 
 
 def _confirmed(edges: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:

@@ -86,6 +86,17 @@ def test_members_that_are_unlike_their_centre_still_find_each_other(spark):
     assert bag(find_near_duplicates(corpus(spark, rows), one_bucket_each)) == bag(expected)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.2])
+def test_pairs_exactly_at_the_threshold_are_linked_at_any_size(spark, threshold):
+    rows = []
+    for pair, size in enumerate(range(5, 1500, 35)):
+        union, shared = [f"{pair}-{at}" for at in range(size)], round(size * threshold)
+        rows += [(2 * pair, " ".join(union)), (2 * pair + 1, " ".join(union[:shared]))]
+    similarity = Similarity(1, threshold, bands=200, band_size=1)
+    found = find_near_duplicates(corpus(spark, rows), similarity).collect()
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in found)
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     assert bag(queries.near_duplicates(spark, sample_dir)) == bag(by_all_pairs(rows, 2))
