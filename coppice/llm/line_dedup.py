@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm import documents
 from coppice.operators.frames import Measured, materialize
-from coppice.operators.joins import lookup
+from coppice.operators.joins import salted_join
 
 
 @dataclass(frozen=True)
@@ -85,17 +85,18 @@ def _cleaned(docs: DataFrame, length: RunLength) -> DataFrame:
 
 def _deletions(docs: DataFrame, length: RunLength) -> Measured:
     """Per ``doc`` that loses lines, their numbers, and whether only blank ones are left."""
-    outlines = materialize(docs.select(documents.identity(), _hashed_lines(length).alias("lines")))
-    places = _fingerprints(outlines.frame, length)
+    outlines = docs.select(documents.identity(), _hashed_lines(length).alias("lines"))
+    places = materialize(_fingerprints(outlines, length)).frame
     shared = materialize(places.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    runs = materialize(_extended(lookup(places, shared, ["fingerprint"], "inner"), length)).frame
+    matches = salted_join(places, shared.frame, ["fingerprint"], "inner")
+    runs = materialize(_extended(matches, length)).frame
 
     place = F.struct("doc", "first_line")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
-    repeated = materialize(earliest.where("count > 1").drop("count"))
+    repeated = materialize(earliest.where("count > 1").drop("count")).frame
     filled = F.when(F.array_contains("numbers", F.col("number")), F.col("number"))
     return materialize(
-        lookup(runs, repeated, ["run"], "inner")
+        salted_join(runs, repeated, ["run"], "inner")
         .where(place > F.col("earliest"))
         .selectExpr("*", "explode(sequence(first_line, array_max(numbers))) AS number")
         .groupBy("doc", "n_filled")
