@@ -18,7 +18,7 @@ from coppice.llm import documents
 from coppice.llm.batches import limit_batches, lists, owners, slices
 from coppice.llm.tokenizer import Tokenizer
 from coppice.operators.frames import materialize
-from coppice.operators.joins import lookup
+from coppice.operators.joins import salted_join
 
 _SLICE_BYTES = 5 * 2**20
 _SLICE_ROWS = 2**16
@@ -40,9 +40,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, max_common: int = 400_00
     tallies = materialize(tallies).frame
 
     rare = tallies.select("row", F.inline(F.arrays_zip("pretoken", "uses")))
-    vocabulary = materialize(_with_pieces(rare.select("pretoken").distinct(), tokenizer))
+    vocabulary = materialize(_with_pieces(rare.select("pretoken").distinct(), tokenizer)).frame
     rare_tokens = (
-        lookup(rare, vocabulary, ["pretoken"], "inner")
+        salted_join(rare, vocabulary, ["pretoken"], "inner")
         .groupBy("row")
         .agg(F.sum(F.col("uses") * F.col("pieces")).alias("rare_tokens"))
     )
