@@ -16,7 +16,7 @@ from coppice.llm.batches import offsets
 from coppice.llm.words import Words, mix, non_spaces
 
 # The least number of bits per shingle in a parity bitmap.
-_PARITY_BITS = 3
+_PARITY_BITS = 4
 
 
 @dataclass(frozen=True)

@@ -102,7 +102,7 @@ def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> Meas
 
     # From here on, only the texts that share a bucket with another are looked at.
     sharing = members.select("number").distinct()
-    suspects = materialize(distinct.select("number", "doc", "sketch").join(sharing, "number"))
+    suspects = materialize(distinct.drop("digest", "copies").join(sharing, "number"))
     bodies = materialize(
         texts.join(suspects.select("doc").join_side, "doc")
         .dropDuplicates(["doc"])
@@ -111,7 +111,7 @@ def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> Meas
 
     spokes = members.where("number != centre").select("number", "centre").distinct()
     spokes = spokes.join(suspects.frame, "number")
-    hubs = suspects.frame.toDF("centre", "other", "other_sketch")
+    hubs = suspects.frame.selectExpr("number AS centre", "doc AS other", "sketch AS other_sketch")
     spokes = salted_join(spokes, hubs, ["centre"], "inner", keys_like=members)
     stars = materialize(spokes.where(_may_link(similarity)).select("doc", "other")).frame
     roots = connected_components(_confirmed(stars, bodies, similarity))
@@ -126,10 +126,10 @@ def _link(texts: DataFrame, distinct: DataFrame, similarity: Similarity) -> Meas
 def _further_stars(
     members: DataFrame, suspects: DataFrame, roots: Measured, similarity: Similarity
 ) -> DataFrame:
-    """The edges that could still join two groups which share a bucket."""
+    """The edges that could still join two groups, each made in the first bucket its ends share."""
     labelled = materialize(
         suspects.join(roots.renamed("doc", "root").join_side, "doc", "left").select(
-            "number", "doc", "sketch", F.coalesce("root", "doc").alias("root")
+            "number", "doc", "buckets", "sketch", F.coalesce("root", "doc").alias("root")
         )
     )
     mixed = materialize(
@@ -146,7 +146,9 @@ def _further_stars(
         .drop("groups")
     )
     inside = lookup(members.drop("centre"), mixed, ["bucket"], "inner")
-    inside = materialize(inside.join(labelled.frame, "number")).frame
+    earlier = F.expr("slice(buckets, 1, int(array_position(buckets, bucket)) - 1)")
+    inside = inside.join(labelled.frame, "number").withColumn("earlier", earlier).drop("buckets")
+    inside = materialize(inside).frame
     # A large bucket is dealt over several tasks, each of which gets all of its new centres.
     leaves = inside.withColumn("part", F.pmod(F.xxhash64("number"), "parts"))
     outsiders = inside.where("root != largest").selectExpr(
@@ -155,13 +157,11 @@ def _further_stars(
         "doc AS other",
         "sketch AS other_sketch",
         "root AS other_root",
+        "earlier AS other_earlier",
     )
-    return (
-        outsiders.join(leaves, ["bucket", "part"])
-        .where(F.expr("root = largest OR root < other_root") & _may_link(similarity))
-        .selectExpr("greatest(doc, other) AS doc", "least(doc, other) AS other")
-        .distinct()
-    )
+    are_apart = F.expr("root = largest OR root < other_root")
+    is_edge = are_apart & ~F.arrays_overlap("earlier", "other_earlier") & _may_link(similarity)
+    return outsiders.join(leaves, ["bucket", "part"]).where(is_edge).select("doc", "other")
 
 
 def _may_link(similarity: Similarity) -> Column:
