@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from coppice.llm import documents
 from coppice.llm.hash_directory import Directory
 from coppice.operators.frames import materialize
-from coppice.operators.joins import lookup
+from coppice.operators.joins import lookup, salted_join
 from coppice.sources.outputs import output_folder
 
 
@@ -59,7 +59,7 @@ def find_exact_copies(
     entries = (folder / "buckets").read()
 
     chains = entries.where("bytes IS NOT NULL").select("key", "bytes", "keeper", "group_size")
-    compared = lookup(rows.where("bytes IS NOT NULL"), materialize(chains), ["key", "bytes"])
+    compared = salted_join(rows.where("bytes IS NOT NULL"), chains, ["key", "bytes"])
     alone = entries.where("bytes IS NULL").withColumn("rank", F.col("keeper"))
     verdict = (
         "rank.doc.doc_id",
