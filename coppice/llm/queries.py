@@ -22,7 +22,7 @@ from coppice.llm.pii import find_personal_data, fit_pii_model
 from coppice.llm.pii_examples import made_up_examples
 from coppice.llm.token_counts import count_tokens
 from coppice.llm.token_records import read_token_records, write_token_records
-from coppice.llm.tokenizer import Tokenizer, tokenizer_path
+from coppice.llm.tokenizer import open_tokenizer
 from coppice.llm.toxicity import THRESHOLD, fit_toxicity, is_held_out, score_toxicity
 from coppice.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from coppice.sources.outputs import output_folder
@@ -40,7 +40,7 @@ def packed_sequences(
     Returns a row per piece of a document, with its place in a sequence.
     """
     docs = open_table(spark, data_dir, "documents")
-    return pack_documents(docs, Tokenizer(tokenizer_path(tokenizer)), transformer_costs(lengths))
+    return pack_documents(docs, open_tokenizer(tokenizer), transformer_costs(lengths))
 
 
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def token_counts(
 ) -> DataFrame:
     """Count the bytes and tokens of each document, and mark those of more than ``limit`` tokens."""
     docs = open_table(spark, data_dir, "documents")
-    counted = count_tokens(docs, Tokenizer(tokenizer_path(tokenizer)))
+    counted = count_tokens(docs, open_tokenizer(tokenizer))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
@@ -112,7 +112,7 @@ def token_records(
     """
     location = output_folder(spark, output_dir).location
     docs = open_table(spark, data_dir, "documents")
-    write_token_records(docs, Tokenizer(tokenizer_path(tokenizer)), location, end_id)
+    write_token_records(docs, open_tokenizer(tokenizer), location, end_id)
     records = read_token_records(spark, location)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -1,12 +1,13 @@
-"""Byte-level BPE tokenizers, applied once per distinct pre-token.
+"""Tokenizers, applied once per distinct pre-token.
 
-Such a tokenizer first splits a text into pre-tokens, which are about words, and no token spans two
-of them. Most pre-tokens of a corpus are repeats, so encoding only the distinct ones gives the
+A tokenizer first splits a text into pre-tokens, which are about words, and no token spans two of
+them. Most pre-tokens of a corpus are repeats, so encoding only the distinct ones gives the
 library's ids for a small part of its work.
 """
 
 import os
 import string
+from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Iterable
 from functools import cached_property
@@ -14,13 +15,77 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
+from sentencepiece import SentencePieceProcessor
 
 from coppice.llm.documents import WHITESPACE
 
 _UNICODE_SPACES = [chr(code) for code in range(0x3001) if chr(code).isspace()]
 _SHORT_LETTERS = [chr(code) for code in range(0x800) if chr(code).isalpha()]
 _PROBE = "It's  a Café,\nNo. 12:\tİ... Straße \n\n end  "
+# The sign that SentencePiece writes for a space.
+_PIECE_SPACE = "▁"
+# Appended to a serialised SentencePiece model, this protocol buffer overrides two of its settings:
+# normalizer_spec { add_dummy_prefix: false remove_extra_whitespaces: false }
+_LEAVE_SPACES_ALONE = b"\x1a\x04\x18\x00\x20\x00"
+
+
+class Tokenizer(ABC):
+    """A tokenizer file. It is read once, and sent along with the tasks that use it.
+
+    Texts are encoded without truncation, padding or added special tokens. The strings of special
+    tokens inside a text are treated as the file's library does by default.
+    """
+
+    vocabulary_size: int
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "_library"}
+
+    def pretokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all ``texts`` in a row, and the place where each text's begin."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, buffer = texts.buffers()
+        origins = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
+        buffer = buffer.slice(origins[0], origins[-1] - origins[0])
+        data, origins = np.frombuffer(buffer, np.uint8), origins - origins[0]
+
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[self._cuts(data)] = cuts[origins] = True
+        edges = np.flatnonzero(cuts)
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), buffer)
+        return pieces, np.searchsorted(edges, origins)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in a row, and the place where each text's begin."""
+        pieces, bounds = self.pretokens(texts)
+        pieces = pieces.dictionary_encode()
+        ids, ends = array("I"), array("q", [0])
+        for pretoken in pieces.dictionary.to_numpy(zero_copy_only=False):
+            ids.fromlist(self.ids(pretoken))
+            ends.append(len(ids))
+        spelled = pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        spelled = spelled.take(pieces.indices)
+        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds]
+
+    @abstractmethod
+    def ids(self, pretoken: str) -> list[int]:
+        """The ids of a pre-token."""
+
+    @abstractmethod
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Places in these UTF-8 bytes that no token can span."""
+
+    def _verify(self, path: str, ids_of_probe: list[int]) -> None:
+        if self.encode(pa.array([_PROBE]))[0].tolist() != ids_of_probe:
+            raise ValueError(f"{path} does not encode a text word by word")
+
+
+def open_tokenizer(name: str) -> Tokenizer:
+    """The SentencePiece ``.model`` or ``tokenizers`` JSON file at ``tokenizer_path(name)``."""
+    path = tokenizer_path(name)
+    return _PieceTokenizer(path) if path.endswith(".model") else _ByteTokenizer(path)
 
 
 def tokenizer_path(name: str) -> str:
@@ -28,12 +93,36 @@ def tokenizer_path(name: str) -> str:
     return str(Path(os.environ.get("TOKENIZER_DIR", "")) / name)
 
 
-class Tokenizer:
-    """A ``tokenizers`` JSON file. It is read here and sent along with the tasks that use it.
+class _PieceTokenizer(Tokenizer):
+    """A SentencePiece model. Texts are normalised whole, and then cut before each run of spaces."""
 
-    Texts are encoded without truncation, padding or added special tokens. The strings of special
-    tokens inside a text become those tokens, as the library does by default.
-    """
+    def __init__(self, path: str) -> None:
+        self._whole_texts = model = SentencePieceProcessor(model_proto=Path(path).read_bytes())
+        self.vocabulary_size = model.vocab_size()
+        pieces = model.id_to_piece(list(range(self.vocabulary_size)))
+        if any(_PIECE_SPACE in piece.lstrip(_PIECE_SPACE) for piece in pieces):
+            raise ValueError(f"{path} has pieces that span words")
+        self._verify(path, model.encode(_PROBE))
+
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        definition = self._whole_texts.serialized_model_proto()
+        return SentencePieceProcessor(model_proto=definition + _LEAVE_SPACES_ALONE)
+
+    def pretokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        normalised = pa.array(self._whole_texts.normalize(texts.to_pylist()), pa.large_string())
+        return super().pretokens(pc.replace_substring(normalised, _PIECE_SPACE, " "))
+
+    def ids(self, pretoken: str) -> list[int]:
+        return self._library.encode(pretoken)
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        is_space = data == ord(" ")
+        return np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+
+
+class _ByteTokenizer(Tokenizer):
+    """A byte-level BPE in a JSON file of the ``tokenizers`` library."""
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
@@ -47,13 +136,7 @@ class Tokenizer:
         self._is_mark = _endings(set(string.punctuation) - set(in_special_tokens))
         self._ends_space = _endings(_UNICODE_SPACES)
         self._ends_letter = _endings(self._letters)
-
-        pieces, _ = self.pretokens(pa.array([_PROBE]))
-        if [i for piece in pieces.to_pylist() for i in self.ids(piece)] != self._encode(_PROBE):
-            raise ValueError(f"{path} does not encode a text word by word")
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_library"}
+        self._verify(path, self._encode(_PROBE))
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
@@ -62,50 +145,25 @@ class Tokenizer:
         library.no_padding()
         return library
 
-    def pretokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The pre-tokens of all ``texts`` in a row, and the place where each text's begin.
+    def ids(self, pretoken: str) -> list[int]:
+        """A plain word goes straight to the model, which is far quicker."""
+        word = pretoken.removeprefix(" ")
+        if not word or not self._letters.issuperset(word):
+            return self._encode(pretoken)
+        return [each.id for each in self._library.model.tokenize(pretoken.translate(self._symbols))]
 
-        Texts are cut where a pre-token is sure to end: before white space, between a letter and
-        punctuation, and after a lone line break. Rarer boundaries are left to ``ids``.
-        """
-        texts = texts.cast(pa.large_string())
-        _, offsets, buffer = texts.buffers()
-        origins = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
-        buffer = buffer.slice(origins[0], origins[-1] - origins[0])
-        data, origins = np.frombuffer(buffer, np.uint8), origins - origins[0]
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        """Before white space, between a letter and punctuation, and after a lone line break.
 
+        Rarer boundaries are left to ``ids``.
+        """
         at = np.flatnonzero((self._is_space | self._is_mark)[data])
         last, second_last = (data.take(at - back, mode="clip").astype("u2") for back in (1, 2))
         before = np.where(last < 0x80, last, second_last << 8 | last)
         is_space = self._is_space[data[at]]
         at = at[np.where(is_space, ~self._ends_space[before], self._ends_letter[before])]
         line_starts = at[data[at] == ord("\n")] + 1
-
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[at] = cuts[origins] = True
-        cuts[line_starts[self._ends_letter[data.take(line_starts, mode="clip")]]] = True
-        edges = np.flatnonzero(cuts)
-        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), buffer)
-        return pieces, np.searchsorted(edges, origins)
-
-    def ids(self, pretoken: str) -> list[int]:
-        """The ids of a pre-token. A plain word goes straight to the model, which is far quicker."""
-        word = pretoken.removeprefix(" ")
-        if not word or not self._letters.issuperset(word):
-            return self._encode(pretoken)
-        return [each.id for each in self._library.model.tokenize(pretoken.translate(self._symbols))]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` in a row, and the place where each text's begin."""
-        pieces, bounds = self.pretokens(texts)
-        pieces = pieces.dictionary_encode()
-        ids, ends = array("I"), array("q", [0])
-        for pretoken in pieces.dictionary.to_numpy(zero_copy_only=False):
-            ids.fromlist(self.ids(pretoken))
-            ends.append(len(ids))
-        spelled = pa.LargeListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-        spelled = spelled.take(pieces.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds]
+        return np.append(at, line_starts[self._ends_letter[data.take(line_starts, mode="clip")]])
 
     def _encode(self, text: str) -> list[int]:
         return self._library.encode(text, add_special_tokens=False).ids

@@ -13,7 +13,7 @@ from coppice.llm.decontamination import without_leaks
 from coppice.llm.line_dedup import without_repeated_runs
 from coppice.llm.near_dedup import without_near_duplicates
 from coppice.llm.packing import pack_documents, transformer_costs
-from coppice.llm.tokenizer import Tokenizer, tokenizer_path
+from coppice.llm.tokenizer import open_tokenizer
 from coppice.llm.toxicity import fit_toxicity, is_held_out, without_toxic
 from coppice.sources.outputs import output_folder
 from coppice.sources.tables import open_table
@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every token a place in a training sequence; returns a row per piece of a document."""
-    tokenizer = Tokenizer(tokenizer_path(defaults.COUNTING_TOKENIZER))
+    tokenizer = open_tokenizer(defaults.COUNTING_TOKENIZER)
     return pack_documents(docs, tokenizer, transformer_costs(defaults.SEQUENCE_LENGTHS))
 
 

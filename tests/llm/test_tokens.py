@@ -9,24 +9,29 @@ import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.errors import PythonException
+from sentencepiece import SentencePieceProcessor
 
 from coppice.llm import queries
 from coppice.llm.defaults import COUNTING_TOKENIZER, RECORD_TOKENIZER
 from coppice.llm.record_format import CorruptRecordError, from_frame, to_frame
 from coppice.llm.token_counts import count_tokens
 from coppice.llm.token_records import read_token_records, write_token_records
-from coppice.llm.tokenizer import Tokenizer, tokenizer_path
+from coppice.llm.tokenizer import open_tokenizer, tokenizer_path
 from tests.llm.support import bag, corpus, id_order, odd_documents, sample_rows
 
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\u0085\u00a0\u1680\u2003\u2028\u3000'.,!<|>_-09",
     *"aZséßİΣςЖǅªאع漢😀²\u0301\u0338\u030c\u1100\u1161\U0001e4d0\u0378",
     *("  ", " ", "\n\n", "'s", "'ll", "'T", "word", "Word", "J"),
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>", "</s>", "<unk>", "▁", "\x00"),
 ]
 
 
 def encoded(name, texts):
+    if name == PIECE_TOKENIZER:
+        return SentencePieceProcessor(tokenizer_path(name)).encode([text or "" for text in texts])
     library = tokenizers.Tokenizer.from_file(tokenizer_path(name))
     return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
@@ -36,9 +41,9 @@ def tangled_texts(count):
     return ["".join(dice.choices(FRAGMENTS, k=dice.randint(0, 12))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, RECORD_TOKENIZER])
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, RECORD_TOKENIZER, PIECE_TOKENIZER])
 def test_encoding_by_pretoken_changes_no_id(name):
-    tokenizer = Tokenizer(tokenizer_path(name))
+    tokenizer = open_tokenizer(name)
     every_short_character = [f"a{chr(code)}. {chr(code) * 2}\n{chr(code)}" for code in range(0x900)]
     for texts in (tangled_texts(20_000), every_short_character, [""], ["", "\n", ""]):
         ids, bounds = tokenizer.encode(pa.array(["skipped", *texts]).slice(1))
@@ -49,14 +54,14 @@ def test_a_tokenizer_whose_tokens_span_words_is_refused(tmp_path):
     whole_texts = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0}, unk_token="?"))
     whole_texts.save(f"{tmp_path}/whole.json")
     with pytest.raises(ValueError, match="word by word"):
-        Tokenizer(f"{tmp_path}/whole.json")
+        open_tokenizer(f"{tmp_path}/whole.json")
 
 
 @pytest.mark.usefixtures("either_size")
 @pytest.mark.parametrize("max_common", [0, 30])
 def test_counts_do_not_depend_on_what_is_broadcast(spark, max_common):
     rows = [*enumerate(tangled_texts(500)), *odd_documents()]
-    tokenizer = Tokenizer(tokenizer_path(COUNTING_TOKENIZER))
+    tokenizer = open_tokenizer(COUNTING_TOKENIZER)
     expected = encoded(COUNTING_TOKENIZER, (text for _, text in rows))
     assert bag(count_tokens(corpus(spark, rows), tokenizer, max_common)) == bag(
         (doc_id, len((text or "").encode()), len(ids))
@@ -66,7 +71,7 @@ def test_counts_do_not_depend_on_what_is_broadcast(spark, max_common):
 
 def test_records_come_back_in_order_or_shuffled(spark, tmp_path):
     rows = [*enumerate(tangled_texts(300)), *odd_documents()]
-    tokenizer = Tokenizer(tokenizer_path(RECORD_TOKENIZER))
+    tokenizer = open_tokenizer(RECORD_TOKENIZER)
     write_token_records(corpus(spark, rows), tokenizer, f"{tmp_path}/my records", end_id=70_000)
     plain, shuffled, again = (
         read_token_records(spark, f"{tmp_path}/my records", seed).collect() for seed in (None, 1, 1)
@@ -101,7 +106,7 @@ def test_any_damage_to_a_frame_is_noticed():
 
 
 def test_folders_are_never_overwritten_nor_read_when_damaged(spark, tmp_path):
-    docs, tokenizer = corpus(spark, [(1, "text")]), Tokenizer(tokenizer_path(RECORD_TOKENIZER))
+    docs, tokenizer = corpus(spark, [(1, "text")]), open_tokenizer(RECORD_TOKENIZER)
     with pytest.raises(FileNotFoundError):
         read_token_records(spark, str(tmp_path))
     write_token_records(docs, tokenizer, str(tmp_path), end_id=1)
@@ -114,17 +119,18 @@ def test_folders_are_never_overwritten_nor_read_when_damaged(spark, tmp_path):
 
 
 def test_empty_tables_have_no_tokens(spark, tmp_path):
-    tokenizer = Tokenizer(tokenizer_path(RECORD_TOKENIZER))
+    tokenizer = open_tokenizer(RECORD_TOKENIZER)
     assert count_tokens(corpus(spark, []), tokenizer).collect() == []
     assert write_token_records(corpus(spark, []), tokenizer, str(tmp_path), 1).collect() == []
     assert read_token_records(spark, str(tmp_path)).collect() == []
 
 
-def test_counts_of_the_sample_corpus(spark, sample_dir):
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PIECE_TOKENIZER])
+def test_counts_of_the_sample_corpus(spark, sample_dir, name):
     doc_ids, texts = zip(*sample_rows(sample_dir, "documents", "doc_id", "text"))
-    assert bag(queries.token_counts(spark, sample_dir)) == bag(
+    assert bag(queries.token_counts(spark, sample_dir, tokenizer=name)) == bag(
         (doc_id, len(text.encode()), len(ids), len(ids) > 1024)
-        for doc_id, text, ids in zip(doc_ids, texts, encoded(COUNTING_TOKENIZER, texts))
+        for doc_id, text, ids in zip(doc_ids, texts, encoded(name, texts))
     )
 
 
