@@ -48,8 +48,10 @@ def salted_join(
     if sampled.isStreaming or not (hot := hot_keys(sampled, on)).rows:
         return _merge_join(rows, table, on, how)
 
+    # Repeats of a row hash alike, so only the partitions that they come from can spread them.
+    origin = [] if rows.isStreaming else [F.spark_partition_id()]
     spread = with_salt_count(rows, hot.frame, on, "_salt").withColumn(
-        "_salt", F.pmod(F.xxhash64(*_hashable_columns(rows)), F.col("_salt"))
+        "_salt", F.pmod(F.xxhash64(*_hashable_columns(rows), *origin), F.col("_salt"))
     )
     copied = with_salt_count(table, hot.frame, on, "_salt").withColumn(
         "_salt", F.expr("explode(sequence(0, _salt - 1))")

@@ -64,6 +64,16 @@ def test_lookup_spreads_hot_and_null_keys_without_changing_the_result(spark, how
         assert largest_task_share(joined) < 0.15
 
 
+def test_lookup_spreads_the_repeats_of_one_row(spark):
+    rows = spark.range(6000, numPartitions=32).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    table = spark.range(6000).selectExpr("id AS key", "-id AS value")
+    expected = rows.join(table, "key").collect()
+    with configured(spark, MANY_TASKS):
+        joined = lookup(rows, materialize(table), ["key"])
+        assert_same_rows(joined.collect(), expected)
+        assert largest_task_share(joined) < 0.15
+
+
 def test_running_totals_equal_a_plain_window(spark):
     rng = random.Random(5)
     values = [
