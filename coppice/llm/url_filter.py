@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from coppice.llm.documents import ascii_lower
 from coppice.llm.link_graph import propagate
 from coppice.operators.frames import literal_structs, materialize
-from coppice.operators.joins import lookup
+from coppice.operators.joins import lookup, without_keys
 
 ALLOW = "allow"
 BLOCK = "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_USER_OR_PORT = r"(?s)^.*@|\.?(?::[0-9]*+)?\z"
 # Comments are matched too, with an empty group, so that the links inside them are passed over.
 _LINKED_HOST = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
@@ -48,6 +49,7 @@ def judge_urls(
     min_distrust: float = 0.01,
     damping: float = 0.85,
     tolerance: float = 1e-4,
+    host_list: DataFrame | None = None,
 ) -> DataFrame:
     """A verdict on every row of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -55,7 +57,12 @@ def judge_urls(
     also seed ``link_graph.propagate``: a host is trusted by the share of its pages that they allow,
     and distrusted by the share that they block. A host that is only linked to is seeded by its
     front page. A page without a rule is blocked if its host has at least ``min_distrust``, and more
-    distrust than trust.
+    distrust than trust. In the graph, a user name, a port or a final dot makes no other host.
+
+    ``host_list`` (``host``, ``verdict``) is for allow and block lists of any size. An entry covers
+    its subdomains too, the longest one counts, and of two for one host the blocking one. It makes a
+    full seed, and decides on the pages that no rule fits. Entries without a host or with another
+    verdict are ignored.
 
     Returns ``page_id``, ``host``, ``path``, the ``rule`` or null, ``verdict``, and the host's
     ``trust`` and ``distrust``. A url that is null or lacks ``://`` has an empty host and path, is
@@ -68,24 +75,37 @@ def judge_urls(
         "html",
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    )
+    ).withColumn("site", _site("host"))
     ruled = located.drop("html").withColumn("fitting", _longest_fitting(rules))
     edges = materialize(_host_edges(located)).frame
-    scores = materialize(propagate(edges, _seeds(ruled, edges, rules), damping, tolerance))
+    seeds = _seeds(ruled, edges, rules)
+    if host_list is None:
+        scores = propagate(edges, seeds, damping, tolerance)
+        scores = scores.withColumn("listed", F.lit(None).cast("string"))
+    else:
+        seeds = _with_listed(seeds, host_list)
+        scores = propagate(edges, seeds, damping, tolerance)
+        scores = scores.join(seeds.select("host", "listed").hint("merge"), "host", "left")
+    scores = materialize(scores.withColumnRenamed("host", "site"))
 
     is_distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     by_links = F.when(is_distrusted, BLOCK).otherwise(ALLOW)
-    return lookup(ruled, scores, ["host"]).select(
+    return lookup(ruled, scores, ["site"]).select(
         "page_id",
         "host",
         "path",
         F.concat("fitting.host", "fitting.path").alias("rule"),
-        F.coalesce("fitting.verdict", by_links).alias("verdict"),
+        F.coalesce("fitting.verdict", "listed", by_links).alias("verdict"),
         F.zeroifnull("trust").alias("trust"),
         F.zeroifnull("distrust").alias("distrust"),
     )
 
 
+def _site(host: str) -> Column:
+    """The name that a host has in the graph."""
+    return F.regexp_replace(ascii_lower(F.col(host)), _USER_OR_PORT, "")
+
+
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict == ALLOW))
     listed = literal_structs(
@@ -104,8 +124,8 @@ def _host_edges(located: DataFrame) -> DataFrame:
     """Which host links to which other. Many links count as one, so repeating them gains nothing."""
     targets = F.array_distinct(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1))
     return (
-        located.select(F.col("host").alias("source"), F.explode(targets).alias("target"))
-        .withColumn("target", ascii_lower(F.col("target")))
+        located.select(F.col("site").alias("source"), F.explode(targets).alias("target"))
+        .withColumn("target", _site("target"))
         .where("source != '' AND target != '' AND source != target")
         .distinct()
     )
@@ -119,7 +139,32 @@ def _seeds(ruled: DataFrame, edges: DataFrame, rules: Sequence[UrlRule]) -> Data
             F.avg(verdict.eqNullSafe(BLOCK).cast("int")).alias("distrust"),
         )
 
-    crawled = shares(ruled)
+    crawled = shares(ruled.selectExpr("site AS host", "fitting"))
     front_pages = edges.selectExpr("target AS host", "'/' AS path").distinct()
     linked = shares(front_pages.withColumn("fitting", _longest_fitting(rules)))
-    return crawled.union(linked.join(crawled, "host", "left_anti"))
+    return crawled.union(without_keys(linked, crawled, "host"))
+
+
+def _with_listed(seeds: DataFrame, host_list: DataFrame) -> DataFrame:
+    """Add the verdict with which each host is ``listed``, which replaces its weights as a seed."""
+    seeds = materialize(seeds).frame
+    entries = materialize(
+        host_list.select(_site("host").alias("domain"), "verdict")
+        .where((F.col("domain") != "") & F.col("verdict").isin(ALLOW, BLOCK))
+        .groupBy("domain")
+        .agg(F.max_by("verdict", F.col("verdict") == BLOCK).alias("listed")),
+        most_dots=F.expr("zeroifnull(max(regexp_count(domain, '[.]')))"),
+    )
+    labels = f"1 + least(regexp_count(host, '[.]'), {entries.totals['most_dots']})"
+    domains = seeds.selectExpr("host", f"explode(sequence(1, {labels})) AS labels")
+    domains = domains.withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
+    covered = materialize(
+        lookup(domains, entries, ["domain"], "inner")
+        .groupBy("host")
+        .agg(F.max_by("listed", "labels").alias("listed"))
+    )
+    weights = {
+        name: F.coalesce((F.col("listed") == verdict).cast("double"), name)
+        for name, verdict in (("trust", ALLOW), ("distrust", BLOCK))
+    }
+    return seeds.join(covered.join_side, "host", "left").withColumns(weights)

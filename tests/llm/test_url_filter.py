@@ -57,6 +57,37 @@ def test_linking_to_blocked_hosts_blocks_but_being_linked_does_not(spark):
     }
 
 
+def test_a_port_user_or_final_dot_does_not_hide_a_blocked_host(spark):
+    links = ["bad.test:8080", "good.test@bad.test", "BAD.test.", "bad.test@good.test"]
+    rows = [(at, f"http://{at}.test/", f'<a href="//{host}/">') for at, host in enumerate(links)]
+    rows += [(4, "http://0.test:81/", None)]
+    judged = judge_urls(pages(spark, rows), [UrlRule(BLOCK, "bad.test")]).collect()
+    blocked = {row.host for row in judged if row.verdict == BLOCK}
+    assert blocked == {"0.test", "1.test", "2.test", "0.test:81"}
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_host_list_seeds_the_graph_and_yields_to_rules(spark):
+    entries = [("Bad.test", BLOCK), ("bad.test", ALLOW), ("fine.bad.test", ALLOW)] * 2
+    entries += [(None, BLOCK), ("", BLOCK), ("other.test", None), ("other.test", "maybe")]
+    host_list = table(spark, entries, host=pa.string(), verdict=pa.string())
+    link = '<a href="http://uncrawled.bad.test">'
+    expected = {
+        ("http://bad.test/", None): BLOCK,
+        ("http://bad.test/open/1", None): ALLOW,
+        (f"http://{'x.' * 20_000}bad.test/", None): BLOCK,
+        ("http://www.fine.bad.test/", link): ALLOW,
+        ("http://farm.test/", link): BLOCK,
+        ("http://notbad.test/", None): ALLOW,
+        ("http://other.test/", None): ALLOW,
+        (None, link): ALLOW,
+        **{(f"http://{at}.bad.test/", None): BLOCK for at in range(100)},
+    }
+    crawl = pages(spark, [(at, *page) for at, page in enumerate(expected)])
+    judged = judge_urls(crawl, [UrlRule.parse(ALLOW, "bad.test/open/")], host_list=host_list)
+    assert bag(judged.select("page_id", "verdict")) == bag(enumerate(expected.values()))
+
+
 def test_scores_solve_the_pagerank_equations(spark):
     dice, hosts, damping = random.Random(18), 30, 0.5
     links = {tuple(dice.sample(range(hosts), 2)) for _ in range(70)}
@@ -79,6 +110,8 @@ def test_scores_solve_the_pagerank_equations(spark):
 
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_urls(pages(spark, []), []).collect() == []
+    host_list = table(spark, [], host=pa.string(), verdict=pa.string())
+    assert judge_urls(pages(spark, []), [], host_list=host_list).collect() == []
 
 
 def test_the_sample_pages(spark, sample_dir):
