@@ -2,7 +2,7 @@
 
 Cleaning: ``toxicity``, ``pii``, ``url_filter``, ``decontamination``.
 Removing repeats: ``exact_dedup``, ``near_dedup``, ``line_dedup``.
-Feeding a trainer: ``token_counts``, ``packing``, ``token_records``.
+Feeding a trainer: ``token_counts``, ``packing``, ``sequences``, ``token_records``.
 
 ``queries`` applies each of them to a folder of tables, and ``documents`` says what they all take a
 document to be.

@@ -5,6 +5,8 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 RECORD_TOKENIZER = "word_bpe_49k.json"
 
 END_ID = 1
+# The id of <|endoftext|> in the counting tokenizer, which ends and pads what is packed with it.
+END_OF_TEXT_ID = 50_256
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 
 ALLOWED_URLS = ("org/", "com/fr/")

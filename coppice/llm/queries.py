@@ -20,11 +20,17 @@ from coppice.llm.near_dedup import find_near_duplicates
 from coppice.llm.packing import pack_documents, transformer_costs
 from coppice.llm.pii import find_personal_data, fit_pii_model
 from coppice.llm.pii_examples import made_up_examples
+from coppice.llm.sequences import fill_sequences
 from coppice.llm.token_counts import count_tokens
-from coppice.llm.token_records import read_token_records, write_token_records
+from coppice.llm.token_records import (
+    read_token_records,
+    write_sequence_records,
+    write_token_records,
+)
 from coppice.llm.tokenizer import open_tokenizer
 from coppice.llm.toxicity import THRESHOLD, fit_toxicity, is_held_out, score_toxicity
 from coppice.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from coppice.operators.frames import materialize
 from coppice.sources.outputs import output_folder
 from coppice.sources.tables import open_table
 
@@ -43,6 +49,27 @@ def packed_sequences(
     return pack_documents(docs, open_tokenizer(tokenizer), transformer_costs(lengths))
 
 
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    lengths: Sequence[int] = defaults.SEQUENCE_LENGTHS,
+    tokenizer: str = defaults.COUNTING_TOKENIZER,
+    end_id: int = defaults.END_OF_TEXT_ID,
+    pad_id: int = defaults.END_OF_TEXT_ID,
+    records_dir: str | None = None,
+) -> DataFrame:
+    """Pack all documents and return the sequences themselves, with their padded token ids.
+
+    With ``records_dir``, a new folder, they are also written there as binary records.
+    """
+    docs, costs = open_table(spark, data_dir, "documents"), transformer_costs(lengths)
+    sequences = fill_sequences(docs, open_tokenizer(tokenizer), costs, end_id, pad_id)
+    if records_dir:
+        sequences = materialize(sequences).frame
+        write_sequence_records(sequences, records_dir)
+    return sequences
+
+
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Group the documents that are equal but for white space, and name the one that stays."""
     return find_exact_copies(open_table(spark, data_dir, "documents"), index_dir)

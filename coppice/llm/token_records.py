@@ -6,7 +6,7 @@ folder through ``pyarrow.fs``: it can be a shared mount, HDFS or an object store
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import chain
 from urllib.parse import quote
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm import documents
-from coppice.llm.batches import MAX_BATCH_BYTES, offsets, slices
+from coppice.llm.batches import MAX_BATCH_BYTES, limit_batches, offsets, slices
 from coppice.llm.record_format import INDEX_ENTRY, CorruptRecordError, from_frame, to_frame
 from coppice.llm.tokenizer import Tokenizer
 from coppice.operators.frames import materialize
@@ -32,6 +32,8 @@ _ENCODED_BYTES = 24 * 2**20
 _ENCODED_ROWS = 2**16
 _READ_BYTES = 2**22
 
+Records = Iterator[tuple[int | None, np.ndarray]]
+
 
 def write_token_records(
     docs: DataFrame, tokenizer: Tokenizer, location: str, end_id: int
@@ -46,23 +48,14 @@ def write_token_records(
     Returns the manifest: ``shard``, ``n_records``, ``n_tokens`` and ``start``, the number of ids in
     all earlier shards.
     """
-    folder = Folder(docs.sparkSession, location)
-    if folder.names():
-        raise FileExistsError(f"{location} is not empty")
-    address = folder.create()
     id_type = "<u2" if max(tokenizer.vocabulary_size, end_id + 1) <= 2**16 else "<u4"
 
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Records:
         for batch in slices(batches, _ENCODED_BYTES, _ENCODED_ROWS):
             ids, bounds = tokenizer.encode(batch["text"])
             for doc_id, start, end in zip(batch["doc_id"].to_pylist(), bounds, bounds[1:]):
                 yield doc_id, np.append(ids[start:end], end_id).astype(id_type)
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = sequences(batches)
-        if first := next(records, None):
-            yield _write_shard(address, TaskContext.get().partitionId(), chain([first], records))
-
     # The partition that a row comes from breaks ties, so that repeats of one row are spread too.
     order = ["doc", "origin"]
     shards = (
@@ -70,14 +63,28 @@ def write_token_records(
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("doc.doc_id", "text")
-        .mapInArrow(write_shard, "shard long, n_records long, n_tokens long")
     )
     # The larger a batch, the more of its pre-tokens are repeats that need no encoding.
     with configured(docs.sparkSession, {MAX_BATCH_BYTES: str(_ENCODED_BYTES)}):
-        written = materialize(shards)
-    totals = running(written.frame.withColumn("start", F.col("n_tokens")), [], ["shard"], start=SUM)
-    folder.publish(_MANIFEST, totals.withColumn("start", F.expr("start - n_tokens")))
-    return (folder / _MANIFEST).read()
+        return _write_shards(shards, sequences, location)
+
+
+def write_sequence_records(sequences: DataFrame, location: str) -> DataFrame:
+    """As ``write_token_records``, with a record per row of ``sequences.fill_sequences``.
+
+    ``sequence_id`` takes the place of ``doc_id``. Each record has all ``input_ids``, padding
+    included, in two bytes each if they fit.
+    """
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Records:
+        for batch in batches:
+            for sequence_id, listed in zip(batch["sequence_id"].to_pylist(), batch["input_ids"]):
+                ids = listed.values.to_numpy()
+                yield sequence_id, ids.astype("<u2" if ids.max(initial=0) < 2**16 else "<u4")
+
+    limit_batches(sequences.sparkSession)
+    shards = sequences.select("sequence_id", "input_ids").repartitionByRange("sequence_id")
+    return _write_shards(shards.sortWithinPartitions("sequence_id"), records, location)
 
 
 def read_token_records(spark: SparkSession, location: str, seed: int | None = None) -> DataFrame:
@@ -101,9 +108,27 @@ def read_token_records(spark: SparkSession, location: str, seed: int | None = No
     return dealt.mapInArrow(read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _write_shard(
-    address: str, shard: int, records: Iterator[tuple[int | None, np.ndarray]]
-) -> pa.RecordBatch:
+def _write_shards(
+    shards: DataFrame, records_of: Callable[[Iterator[pa.RecordBatch]], Records], location: str
+) -> DataFrame:
+    """Write each partition of ``shards`` that has records, and then the manifest."""
+    folder = Folder(shards.sparkSession, location)
+    if folder.names():
+        raise FileExistsError(f"{location} is not empty")
+    address = folder.create()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = records_of(batches)
+        if first := next(records, None):
+            yield _write_shard(address, TaskContext.get().partitionId(), chain([first], records))
+
+    written = materialize(shards.mapInArrow(write, "shard long, n_records long, n_tokens long"))
+    totals = running(written.frame.withColumn("start", F.col("n_tokens")), [], ["shard"], start=SUM)
+    folder.publish(_MANIFEST, totals.withColumn("start", F.expr("start - n_tokens")))
+    return (folder / _MANIFEST).read()
+
+
+def _write_shard(address: str, shard: int, records: Records) -> pa.RecordBatch:
     """Write a shard and its index, and return its row of the manifest."""
     n_bytes = n_records = n_tokens = 0
     with _new_file(address, shard, "records") as out, _new_file(address, shard, "index") as index:
