@@ -5,12 +5,16 @@ Trust is personalised PageRank from trusted hosts: it flows along links (TrustRa
 to but not who links to it (Anti-TrustRank, Krishnan and Raj, 2006).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.operators.frames import materialize
+from coppice.operators.frames import Measured, materialize
 from coppice.operators.joins import lookup
 
+_LINKS_PER_CHUNK = 1024
+# A leap is made only if it shrinks the gains' sum of squares by this factor.
+_WORTH_A_LEAP = 10
+
 
 def propagate(
     edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
@@ -19,35 +23,94 @@ def propagate(
 
     ``edges`` has distinct ``source`` and ``target`` hosts. ``seeds`` has a ``host`` with weights
     ``trust`` and ``distrust``, which are not scaled to a sum of 1, so that a score means the same
-    in a graph of any size. A host hands ``damping`` of its score on in equal shares. Both scores
-    spread in the same checkpointed steps, until no host gains more than ``tolerance`` in one.
+    in a graph of any size. A host hands ``damping`` of its score on in equal shares. Each score
+    spreads in checkpointed steps, until no host's changes by more than ``tolerance`` in one.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and under 1, and the tolerance positive")
-    key = ["is_trust", "host"]
-    routes = materialize(
-        edges.selectExpr(
-            "stack(2, true, source, target, false, target, source) AS (is_trust, host, receiver)"
-        )
+    seeds = materialize(seeds.where("trust > 0 OR distrust > 0")).frame
+    names = seeds.select("host").union(edges.selectExpr("explode(array(source, target))"))
+    hosts = materialize(names.distinct().withColumn("node", F.monotonically_increasing_id()))
+    links = lookup(edges, hosts.renamed("source", "node"), ["source"], "inner")
+    links = lookup(links, hosts.renamed("target", "receiver"), ["target"], "inner", edges)
+    along = materialize(links.select("node", "receiver")).frame
+    seeds = seeds.join(hosts.join_side, "host")
+
+    trust, distrust = (
+        _page_rank(routes, seeds.selectExpr("node", f"{name} AS weight"), damping, tolerance)
+        for name, routes in (("trust", along), ("distrust", along.toDF("receiver", "node")))
+    )
+    return (
+        trust.toDF("node", "trust")
+        .join(distrust.toDF("node", "distrust"), "node", "full")
+        .join(hosts.join_side, "node")
+        .selectExpr("host", "zeroifnull(trust) AS trust", "zeroifnull(distrust) AS distrust")
+    )
+
+
+def _page_rank(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """``node`` and ``score``. In each step, a node hands on the ``gain`` of the one before."""
+    degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")))
+    chunks = materialize(
+        lookup(links, degrees, ["node"], "inner")
+        .groupBy("node", F.pmod(F.xxhash64("receiver"), _chunk_count()).alias("chunk"))
+        .agg(F.collect_list("receiver").alias("receivers"))
     ).frame
-    degrees = materialize(routes.groupBy(*key).agg(F.count("*").alias("degree")))
-    scores = seeds.selectExpr("host", "stack(2, true, trust, false, distrust) AS (is_trust, seed)")
-    start = F.col("seed").cast("double") * (1 - damping)
-    scores = scores.where("seed > 0").select(*key, start.alias("score"), start.alias("gain"))
+
+    state = _credit(
+        degrees.frame.selectExpr("node", "degree", "0D AS score", "0D AS gain"),
+        seeds.select("node", (F.col("weight").cast("double") * (1 - damping)).alias("share")),
+    )
+    least_squares = state.totals["squares"]
     while True:
-        step = materialize(
-            scores.groupBy(*key).agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")),
-            largest_gain=F.zeroifnull(F.max("gain")),
-        )
-        if step.totals["largest_gain"] <= tolerance:
-            break
-        shares = step.frame.where("gain > 0").join(degrees.join_side, key)
-        shares = shares.select(*key, (damping * F.col("gain") / F.col("degree")).alias("share"))
-        received = lookup(routes, step.derive(shares), key, "inner")
-        scores = step.frame.withColumn("gain", F.lit(0.0)).union(
-            received.select("is_trust", "receiver", "share", "share")
-        )
-    return step.frame.groupBy("host").agg(
-        F.expr("sum(if(is_trust, score, 0))").alias("trust"),
-        F.expr("sum(if(is_trust, 0, score))").alias("distrust"),
+        state = _credit(state.frame, _handed_on(state, chunks, damping))
+        if state.totals["largest_gain"] <= tolerance:
+            return state.frame.where("score > 0").select("node", "score")
+        least_squares = min(least_squares, state.totals["squares"])
+        further, squares = _leap(state)
+        # Each leap must beat every state so far, so leaps cannot keep the steps from converging.
+        if squares * _WORTH_A_LEAP < least_squares:
+            state, least_squares = further, squares
+
+
+def _credit(state: DataFrame, received: DataFrame) -> Measured:
+    """Add the shares that each node ``received``. ``trend`` is how its gain has changed."""
+    return materialize(
+        state.selectExpr("node", "degree", "score", "0D AS gain", "-gain AS trend")
+        .union(received.selectExpr("node", "0L", "share", "share", "share"))
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(name) for name in ("degree", "score", "gain", "trend"))),
+        largest_gain=F.expr("zeroifnull(max(abs(gain)))"),
+        squares=F.expr("sum(gain * gain)"),
+        products=F.expr("sum(gain * trend)"),
+        trend_squares=F.expr("sum(trend * trend)"),
     )
+
+
+def _leap(state: Measured) -> tuple[Measured, float]:
+    """The last step, extended to where it leaves the least gains, and their sum of squares.
+
+    Gains soon just shrink by a common factor, and a leap adds up all steps of that kind at once
+    (Anderson, 1965). Any point on the line through two states leads to the same final scores.
+    """
+    totals = state.totals
+    leap = -totals["products"] / totals["trend_squares"]
+    score, gain = F.col("score") + leap * F.col("gain"), F.col("gain") + leap * F.col("trend")
+    further = state.frame.withColumns({"score": score, "gain": gain})
+    return state.derive(further), max(totals["squares"] + leap * totals["products"], 0.0)
+
+
+def _handed_on(state: Measured, chunks: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` that each link brings a ``node``. The chunks of a hub go to different tasks."""
+    senders = state.frame.where("gain != 0 AND degree > 0")
+    share = (damping * F.col("gain") / F.col("degree")).alias("share")
+    if state.fits_broadcast:
+        sent = chunks.join(state.derive(senders.select("node", share)).join_side, "node")
+    else:
+        chunk = F.explode(F.sequence(F.lit(0), _chunk_count() - 1)).alias("chunk")
+        sent = chunks.join(senders.select("node", share, chunk).hint("merge"), ["node", "chunk"])
+    return sent.select(F.explode("receivers").alias("node"), "share")
+
+
+def _chunk_count() -> Column:
+    return F.ceil(F.col("degree") / _LINKS_PER_CHUNK)

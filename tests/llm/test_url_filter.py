@@ -1,12 +1,13 @@
 """Rules and link scores decide on pages. All hosts here are made up."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from coppice.llm import defaults, queries
+from coppice.llm import defaults, link_graph, queries
 from coppice.llm.link_graph import propagate
 from coppice.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tests.llm.support import bag, sample_rows, table
@@ -88,7 +89,9 @@ def test_a_host_list_seeds_the_graph_and_yields_to_rules(spark):
     assert bag(judged.select("page_id", "verdict")) == bag(enumerate(expected.values()))
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+@pytest.mark.usefixtures("either_size")
+def test_scores_solve_the_pagerank_equations(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "_LINKS_PER_CHUNK", 2)
     dice, hosts, damping = random.Random(18), 30, 0.5
     links = {tuple(dice.sample(range(hosts), 2)) for _ in range(70)}
     seeds = np.zeros((hosts, 2))
@@ -108,6 +111,18 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found[:, side] == pytest.approx(exact, abs=3e-4)
 
 
+def test_scores_that_circle_for_long_are_summed_up_in_leaps(spark):
+    links = [(one, other) for one in range(5) for other in range(5) if one != other]
+    seeded = frame(spark, [(0, 1.0, 0.0)], "host int, trust double, distrust double")
+    with patch.object(link_graph, "_credit", wraps=link_graph._credit) as steps:
+        scores = propagate(frame(spark, links, "source int, target int"), seeded, 0.99, 1e-7)
+    # Without leaps it takes about a thousand.
+    assert steps.call_count < 30
+    others = 0.99 / (4 + 0.99)
+    trust = [row.trust for row in sorted(scores.collect())]
+    assert trust == pytest.approx([1 - 4 * others] + [others] * 4, abs=1e-5)
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_urls(pages(spark, []), []).collect() == []
     host_list = table(spark, [], host=pa.string(), verdict=pa.string())
