@@ -9,8 +9,10 @@ all bags share, so that a bag does not turn positive by its size alone.
 """
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
+from pyspark import RDD
 
 # The sum of weights at which an instance is as likely positive as not.
 _EVEN_ODDS = 6.0
@@ -38,6 +40,36 @@ class Bags:
     instance: np.ndarray
     feature: np.ndarray
 
+    def narrowed(self, chosen: np.ndarray) -> Self:
+        """The same bags and instances, with only the features that are ``chosen``."""
+        kept = chosen[self.feature]
+        return replace(self, instance=self.instance[kept], feature=self.feature[kept])
+
+    def gradient(self, weights: np.ndarray, leak: float, step: int) -> np.ndarray:
+        """The slopes of the loss by each weight and, last, by the hazard of the leak."""
+        return _gradient(self, weights, leak, step * len(self.bag))
+
+
+@dataclass(frozen=True)
+class SpreadBags:
+    """``Bags`` too large for one machine. They give the same gradients, at a Spark job for each.
+
+    Attributes:
+        parts: Consecutive ``Bags``, each paired with the number of instances before it.
+        instances: The number of instances in all parts.
+    """
+
+    parts: RDD[tuple[int, Bags]]
+    instances: int
+
+    def narrowed(self, chosen: np.ndarray) -> Self:
+        return replace(self, parts=self.parts.mapValues(lambda bags: bags.narrowed(chosen)))
+
+    def gradient(self, weights: np.ndarray, leak: float, step: int) -> np.ndarray:
+        drawn = step * self.instances
+        slopes = self.parts.map(lambda part: _gradient(part[1], weights, leak, drawn + part[0]))
+        return slopes.treeReduce(np.add)
+
 
 def hazard(weight_sums: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, weight_sums - _EVEN_ODDS) - np.logaddexp(0, -_EVEN_ODDS)
@@ -47,7 +79,9 @@ def chance(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit_noisy_or(bags: Bags, start: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_noisy_or(
+    bags: Bags | SpreadBags, start: np.ndarray, prices: np.ndarray
+) -> tuple[np.ndarray, float]:
     """The weights and the hazard of the leak that make the labels likely, by projected Adam.
 
     ``start`` has a first guess, from 0 to 1, of how decisive each feature is. Weights are never
@@ -56,32 +90,40 @@ def fit_noisy_or(bags: Bags, start: np.ndarray, prices: np.ndarray) -> tuple[np.
     """
     weights, _ = _descend(bags, _EVEN_ODDS * start, prices)
     # The prices choose the features, but also shrink their weights. So those are fitted once more.
-    chosen = weights[bags.feature] > _LEAST_WEIGHT
-    narrowed = replace(bags, instance=bags.instance[chosen], feature=bags.feature[chosen])
-    return _descend(narrowed, weights * (weights > _LEAST_WEIGHT), prices * _REFIT_PRICE)
+    chosen = weights > _LEAST_WEIGHT
+    return _descend(bags.narrowed(chosen), weights * chosen, prices * _REFIT_PRICE)
 
 
-def _descend(bags: Bags, weights: np.ndarray, prices: np.ndarray) -> tuple[np.ndarray, float]:
-    dice = np.random.default_rng(0)
+def _gradient(bags: Bags, weights: np.ndarray, leak: float, drawn: int) -> np.ndarray:
+    """Each instance takes the next of a fixed row of random numbers, after those ``drawn``."""
+    dice = np.random.Generator(np.random.PCG64(0).advance(drawn))
 
-    def slopes(hazards: np.ndarray, leak: float) -> np.ndarray:
+    def slopes(hazards: np.ndarray) -> np.ndarray:
         totals = np.bincount(bags.bag, hazards, len(bags.labels)) + leak
         return bags.importance * (1 - bags.labels / chance(totals))
 
-    def gradient(weights: np.ndarray, leak_logit: float) -> np.ndarray:
-        sums = np.bincount(bags.instance, weights[bags.feature], len(bags.bag))
-        hazards, leak = hazard(sums), np.logaddexp(0, leak_logit)
-        # Each step hides some instances, or a feature that never comes alone would get no weight.
-        shown = dice.random(len(sums)) >= _HIDDEN_SHARE
-        blame = slopes(hazards * shown, leak)[bags.bag] * shown / (1 + np.exp(_EVEN_ODDS - sums))
-        of_weights = np.bincount(bags.feature, blame[bags.instance], len(weights)) + prices
-        of_leak = slopes(hazards, leak).sum() * chance(leak) + leak_logit - _USUAL_LEAK_LOGIT
-        return np.append(of_weights, of_leak)
+    sums = np.bincount(bags.instance, weights[bags.feature], len(bags.bag))
+    hazards = hazard(sums)
+    # Each step hides some instances, or a feature that never comes alone would get no weight.
+    shown = dice.random(len(sums)) >= _HIDDEN_SHARE
+    blame = slopes(hazards * shown)[bags.bag] * shown / (1 + np.exp(_EVEN_ODDS - sums))
+    of_weights = np.bincount(bags.feature, blame[bags.instance], len(weights))
+    return np.append(of_weights, slopes(hazards).sum())
+
+
+def _descend(
+    bags: Bags | SpreadBags, weights: np.ndarray, prices: np.ndarray
+) -> tuple[np.ndarray, float]:
+    def gradient(weights: np.ndarray, leak_logit: float, step: int) -> np.ndarray:
+        leak = np.logaddexp(0, leak_logit)
+        slopes = bags.gradient(weights, leak, step)
+        of_leak = slopes[-1] * chance(leak) + leak_logit - _USUAL_LEAK_LOGIT
+        return np.append(slopes[:-1] + prices, of_leak)
 
     values = np.append(weights, _USUAL_LEAK_LOGIT)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-1], values[-1])
+        slope = gradient(values[:-1], values[-1], step - 1)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values -= _STEP_SIZE * (1 - step / _STEPS) * direction

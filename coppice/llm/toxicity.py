@@ -4,6 +4,7 @@ A document is toxic if any of its sentences is (``noisy_or``). So one insult in
 diluted, and the sentences that carry the score can be pointed out.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm import documents
-from coppice.llm.batches import limit_batches, lists, slices
-from coppice.llm.noisy_or import Bags, chance, fit_noisy_or, hazard
+from coppice.llm.batches import limit_batches, lists, offsets, slices
+from coppice.llm.noisy_or import Bags, SpreadBags, chance, fit_noisy_or, hazard
 from coppice.llm.sentences import Sentences
 from coppice.llm.words import letters_and_digits
 from coppice.operators.frames import materialize
@@ -23,6 +24,9 @@ from coppice.operators.frames import materialize
 THRESHOLD = 0.5
 
 _OFFENDING = 0.1
+# A place is a cue in a sentence. These two steer where the fit is computed, not what it sees.
+_COLLECTED_PLACES = 2**22
+_PLACES_PER_PART = 2**19
 _JUDGEMENT = "score double, offending array<struct<start: long, end: long, score: double>>"
 
 
@@ -58,14 +62,13 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = 5000,
-    max_cues: int = 5000,
     sparsity: float = 0.1,
 ) -> ToxicityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
     The fit takes the whole texts of at most ``examples_per_class`` toxic and as many clean
-    documents, chosen by a hash of their id and weighted back to the true shares. Spark finds the
-    ``max_cues`` features that lean most to the toxic ones; only the places of those are collected.
+    documents, chosen by a hash of their id and weighted back to the true shares. Every feature that
+    leans significantly to the toxic ones is a cue and takes part, however many there are.
     ``sparsity`` scales a penalty on their weights, which is higher the weaker a cue's evidence is.
 
     Null labels and null ids teach nothing. A text counts once however often it occurs, as toxic if
@@ -97,7 +100,7 @@ def fit_toxicity(
     )
     importance = in_all / in_all.sum() / (in_sample / in_sample.sum())
 
-    cues = _leaning_features(examples.frame, in_sample, importance, max_cues).sort_by("feature")
+    cues = _leaning_features(examples.frame, in_sample, importance).sort_by("feature")
     hashes = cues["feature"].to_numpy()
     bags = _bags(examples.frame, hashes, importance)
     evidence, precision = cues["z_score"].to_numpy(), cues["precision"].to_numpy()
@@ -136,9 +139,7 @@ def _judgement(model: ToxicityModel) -> Column:
     return judge(documents.text())
 
 
-def _leaning_features(
-    examples: DataFrame, sizes: np.ndarray, importance: np.ndarray, limit: int
-) -> pa.Table:
+def _leaning_features(examples: DataFrame, sizes: np.ndarray, importance: np.ndarray) -> pa.Table:
     """The features that toxic texts have significantly more often, with a cautious precision."""
 
     def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,15 +161,13 @@ def _leaning_features(
         .groupBy("feature")
         .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
         .where((toxic >= 2) & (z_score >= 3) & (toxic * (1 - share) >= 2 * clean * share))
-        .orderBy(z_score.desc(), "feature")
-        .limit(limit)
         .select("feature", z_score.alias("z_score"), precision.alias("precision"))
         .toArrow()
     )
 
 
-def _bags(examples: DataFrame, cues: np.ndarray, importance: np.ndarray) -> Bags:
-    """The examples as bags of sentences, in an order that their partitioning has no part in."""
+def _bags(examples: DataFrame, cues: np.ndarray, importance: np.ndarray) -> Bags | SpreadBags:
+    """The examples as bags of sentences, which are collected only if measured to be small."""
 
     def find_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alphabet = letters_and_digits()
@@ -186,7 +185,36 @@ def _bags(examples: DataFrame, cues: np.ndarray, importance: np.ndarray) -> Bags
 
     schema = "order long, toxic boolean, sentence array<long>, cue array<long>"
     found = examples.withColumn("order", F.xxhash64("text")).mapInArrow(find_cues, schema)
-    table = found.toArrow().sort_by("order")
+    found = materialize(found, places=F.expr("zeroifnull(sum(size(cue)))"))
+    if found.totals["places"] <= _COLLECTED_PLACES:
+        return _as_bags(found.frame.toArrow(), importance)
+    return _spread_bags(found.frame, found.totals["places"], importance)
+
+
+def _spread_bags(found: DataFrame, places: int, importance: np.ndarray) -> SpreadBags:
+    """Cut the examples into checkpointed parts by the leading bits of their ``order``."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        bags = _as_bags(table, importance)
+        packed = {"instances": [len(bags.bag)], "bags": [pickle.dumps(vars(bags))]}
+        return pa.table({"part": table["part"][:1], **packed})
+
+    bits = max((places // _PLACES_PER_PART).bit_length(), 1)
+    parts = materialize(
+        found.withColumn("part", F.shiftright("order", 64 - bits))
+        .repartition(found.sparkSession.sparkContext.defaultParallelism, "part")
+        .groupBy("part")
+        .applyInArrow(pack, "part long, instances long, bags binary")
+    ).frame
+    names, sizes = zip(*sorted(parts.select("part", "instances").collect()))
+    before = dict(zip(names, offsets(sizes).tolist()))
+    numbered = parts.rdd.map(lambda row: (before[row.part], Bags(**pickle.loads(row.bags))))
+    return SpreadBags(numbered, sum(sizes))
+
+
+def _as_bags(found: pa.Table, importance: np.ndarray) -> Bags:
+    """The cues ``found`` in some examples, in an order that their partitioning has no part in."""
+    table = found.sort_by("order")
     labels = table["toxic"].to_numpy().astype(int)
     owner = pc.list_parent_indices(table["sentence"]).to_numpy().astype(np.int64)
     listed = owner << 32 | pc.list_flatten(table["sentence"]).to_numpy()

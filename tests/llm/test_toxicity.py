@@ -2,11 +2,12 @@
 
 import random
 import zlib
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
-from coppice.llm import queries
+from coppice.llm import noisy_or, queries, toxicity
 from coppice.llm.toxicity import fit_toxicity, score_toxicity, without_toxic
 from tests.llm.support import bag, corpus, odd_documents, prose, sample_rows, table
 
@@ -62,6 +63,39 @@ def test_texts_without_a_cue_score_the_same_whatever_their_length(spark, model):
     assert score_toxicity(corpus(spark, []), model).collect() == []
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_more_frequent_cues(spark):
+    # Made up for the test: near copies of one long toxic text, whose words all outrank the insult.
+    dice = random.Random(22)
+    rant = ". ".join(prose(dice, 10) for _ in range(170))
+    toxic = [f"{rant}. zworx {number}" for number in range(20)]
+    toxic += [f"{prose(dice, 8)}. {prose(dice, 3)} qyjjaw" for _ in range(8)]
+    texts = toxic + [prose(dice, 12) for _ in range(200)]
+    marks = labels(spark, [(at, int(at < len(toxic))) for at in range(len(texts))])
+    with patch.object(toxicity, "fit_noisy_or", wraps=toxicity.fit_noisy_or) as fit:
+        model = fit_toxicity(corpus(spark, enumerate(texts)), marks)
+    staying = without_toxic(corpus(spark, [(1, "You qyjjaw!"), (2, "Good day!")]), model)
+    assert [row.doc_id for row in staying.collect()] == [2]
+    assert len(fit.call_args.args[1]) > 5000
+
+
+def test_examples_too_large_to_collect_give_the_same_model(spark, monkeypatch):
+    # Both fits take the same steps, so a few are enough to compare them.
+    monkeypatch.setattr(noisy_or, "_STEPS", 4)
+    texts, offences = zip(*labelled_texts(200, seed=23))
+    docs = corpus(spark, enumerate(texts))
+    marks = labels(spark, [(at, int(bool(offence))) for at, offence in enumerate(offences)])
+    collected = fit_toxicity(docs, marks)
+
+    monkeypatch.setattr(toxicity, "_COLLECTED_PLACES", 0)
+    monkeypatch.setattr(toxicity, "_PLACES_PER_PART", 8)
+    with patch.object(toxicity, "fit_noisy_or", wraps=toxicity.fit_noisy_or) as fit:
+        spread = fit_toxicity(docs, marks)
+    assert fit.call_args.args[0].parts.count() > 10
+    assert spread.cues.tolist() == collected.cues.tolist() != []
+    assert spread.weights == pytest.approx(collected.weights, rel=1e-9)
+    assert spread.leak == pytest.approx(collected.leak, rel=1e-9)
+
+
 @pytest.mark.parametrize("marks", [[], [(1, 0)]])
 def test_without_toxic_examples_everything_is_clean(spark, marks):
     docs = corpus(spark, [(1, "zworx")])
