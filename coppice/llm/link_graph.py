@@ -5,6 +5,7 @@ Trust is personalised PageRank from trusted hosts: it flows along links (TrustRa
 to but not who links to it (Anti-TrustRank, Krishnan and Raj, 2006).
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ def propagate(
     ``edges`` has distinct ``source`` and ``target`` hosts. ``seeds`` has a ``host`` with weights
     ``trust`` and ``distrust``, which are not scaled to a sum of 1, so that a score means the same
     in a graph of any size. A host hands ``damping`` of its score on in equal shares. Each score
-    spreads in checkpointed steps, until no host's changes by more than ``tolerance`` in one.
+    spreads in checkpointed steps, until all that further steps could add comes to at most
+    ``tolerance`` over all hosts together. So no host's score is off by more than that.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and under 1, and the tolerance positive")
@@ -57,14 +59,18 @@ def _page_rank(links: DataFrame, seeds: DataFrame, damping: float, tolerance: fl
         .agg(F.collect_list("receiver").alias("receivers"))
     ).frame
 
+    at_rest = {"stride": F.lit(0.0), "trend": F.lit(0.0)}
     state = _credit(
-        degrees.frame.selectExpr("node", "degree", "0D AS score", "0D AS gain"),
+        degrees.frame.selectExpr("*", "0D AS score", "0D AS gain").withColumns(at_rest),
         seeds.select("node", (F.col("weight").cast("double") * (1 - damping)).alias("share")),
     )
+    # Seeding is no step that a leap may extend, since that would scale the seeds.
+    state = state.derive(state.frame.withColumns(at_rest))
     least_squares = state.totals["squares"]
     while True:
         state = _credit(state.frame, _handed_on(state, chunks, damping))
-        if state.totals["largest_gain"] <= tolerance:
+        # Each step hands on at most ``damping`` of the one before: a geometric series bounds all.
+        if state.totals["pending"] * damping / (1 - damping) <= tolerance:
             return state.frame.where("score > 0").select("node", "score")
         least_squares = min(least_squares, state.totals["squares"])
         further, squares = _leap(state)
@@ -74,30 +80,51 @@ def _page_rank(links: DataFrame, seeds: DataFrame, damping: float, tolerance: fl
 
 
 def _credit(state: DataFrame, received: DataFrame) -> Measured:
-    """Add the shares that each node ``received``. ``trend`` is how its gain has changed."""
+    """Add the shares that each node ``received``.
+
+    ``stride`` and ``trend`` are how that changes its score and its gain, and ``old_stride`` and
+    ``old_trend`` how the step before did. ``pending`` sums the gains that are yet to be handed on.
+    """
+    summed = ("degree", "score", "gain", "trend", "old_stride", "old_trend")
     return materialize(
-        state.selectExpr("node", "degree", "score", "0D AS gain", "-gain AS trend")
-        .union(received.selectExpr("node", "0L", "share", "share", "share"))
+        state.selectExpr("node", "degree", "score", "0D", "-gain", "stride", "trend")
+        .toDF("node", *summed)
+        .union(received.selectExpr("node", "0L", "share", "share", "share", "0D", "0D"))
         .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in ("degree", "score", "gain", "trend"))),
-        largest_gain=F.expr("zeroifnull(max(abs(gain)))"),
+        .agg(*(F.sum(name).alias(name) for name in summed))
+        .withColumn("stride", F.col("gain")),
+        pending=F.expr("zeroifnull(sum(if(degree > 0, abs(gain), 0)))"),
         squares=F.expr("sum(gain * gain)"),
         products=F.expr("sum(gain * trend)"),
+        old_products=F.expr("sum(gain * old_trend)"),
         trend_squares=F.expr("sum(trend * trend)"),
+        trend_products=F.expr("sum(trend * old_trend)"),
+        old_trend_squares=F.expr("sum(old_trend * old_trend)"),
     )
 
 
 def _leap(state: Measured) -> tuple[Measured, float]:
-    """The last step, extended to where it leaves the least gains, and their sum of squares.
+    """The last two steps, extended to where they leave the least gains, and their sum of squares.
 
-    Gains soon just shrink by a common factor, and a leap adds up all steps of that kind at once
-    (Anderson, 1965). Any point on the line through two states leads to the same final scores.
+    Gains soon just shrink by a common factor or two, and a leap adds up all steps of that kind at
+    once (Anderson, 1965). Any multiples of earlier steps lead to the same final scores.
     """
     totals = state.totals
-    leap = -totals["products"] / totals["trend_squares"]
-    score, gain = F.col("score") + leap * F.col("gain"), F.col("gain") + leap * F.col("trend")
-    further = state.frame.withColumns({"score": score, "gain": gain})
-    return state.derive(further), max(totals["squares"] + leap * totals["products"], 0.0)
+    products = np.array([totals["products"], totals["old_products"]])
+    trends = [
+        [totals["trend_squares"], totals["trend_products"]],
+        [totals["trend_products"], totals["old_trend_squares"]],
+    ]
+    # Steps that are all but parallel count as one, or rounding would decide the leap.
+    leaps = np.linalg.lstsq(trends, -products, rcond=1e-10)[0]
+    leap, old_leap = leaps.tolist()
+    further = state.frame.withColumns(
+        {
+            name: F.col(name) + leap * F.col(change) + old_leap * F.col(f"old_{change}")
+            for name, change in (("score", "stride"), ("gain", "trend"))
+        }
+    )
+    return state.derive(further), max(totals["squares"] + float(leaps @ products), 0.0)
 
 
 def _handed_on(state: Measured, chunks: DataFrame, damping: float) -> DataFrame:

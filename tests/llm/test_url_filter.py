@@ -123,6 +123,19 @@ def test_scores_that_circle_for_long_are_summed_up_in_leaps(spark):
     assert trust == pytest.approx([1 - 4 * others] + [others] * 4, abs=1e-5)
 
 
+def test_distrust_that_a_hub_spreads_thin_is_still_handed_on(spark):
+    farms, damping = [f"farm{at}.test" for at in range(2000)], 0.85
+    html = {"bad.test": None, **dict.fromkeys(farms, '<a href="//bad.test">')}
+    html["portal.test"] = "".join(f'<a href="//{farm}">' for farm in farms)
+    rows = [(at, f"http://{host}/", body) for at, (host, body) in enumerate(html.items())]
+    judged = judge_urls(pages(spark, rows), [UrlRule(BLOCK, "bad.test")]).collect()
+
+    exact = dict.fromkeys(farms, (1 - damping) * damping / len(farms))
+    exact |= {"bad.test": 1 - damping, "portal.test": (1 - damping) * damping**2}
+    assert {row.host: row.distrust for row in judged} == pytest.approx(exact)
+    assert {row.host for row in judged if row.verdict == BLOCK} == {"bad.test", "portal.test"}
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_urls(pages(spark, []), []).collect() == []
     host_list = table(spark, [], host=pa.string(), verdict=pa.string())
