@@ -1,8 +1,9 @@
-"""Finding equal texts through an extendible hash index on shared files.
+"""Finding equal texts, and keeping their groups in an extendible hash index on shared files.
 
-The index has an entry per distinct text. Entries whose texts hash to the same key form a chain, and
-are told apart by their bytes, so no result rests on a hash. A text whose key nobody shares needs no
-comparison, and its bytes are not kept. Everything here is DataFrame operations.
+A grouping by key and bytes decides which texts are equal, so no result rests on a hash. The index
+stores an entry per distinct text, and entries with the same key form a chain. A text whose key
+nobody shares needs no comparison, and its bytes are not kept. Everything here is DataFrame
+operations.
 """
 
 from pyspark.sql import Column, DataFrame, Window
