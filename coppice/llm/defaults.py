@@ -11,3 +11,6 @@ SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+
+# A line that so many documents have is boilerplate, however short it is.
+BOILERPLATE_DOCS = 10

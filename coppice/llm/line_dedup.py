@@ -8,6 +8,9 @@ make up the whole repeated run.
 
 Extensions are matched by grouping them. That compares a place with all earlier ones, not only with
 the fingerprint's first, and makes no pairs. Everything here is DataFrame operations.
+
+*Boilerplate*, such as a navigation line, is too short to be a run. It is found by an exact count of
+the documents that have each short line.
 """
 
 from dataclasses import dataclass
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from coppice.llm import documents
 from coppice.operators.frames import Measured, materialize
-from coppice.operators.joins import salted_join
+from coppice.operators.joins import lookup, salted_join
 
 
 @dataclass(frozen=True)
@@ -35,7 +38,9 @@ class RunLength:
             raise ValueError("a run has at least one line and one word")
 
 
-def delete_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, length: RunLength = RunLength(), boilerplate_docs: int | None = None
+) -> DataFrame:
     """``doc_id``, the cleaned ``text``, ``n_lines`` and ``n_deleted`` for every row of ``docs``.
 
     A line goes if it is part of a run that counts and that also began earlier, in the same document
@@ -43,15 +48,20 @@ def delete_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
     compared by 96 bits of hash, without their outer white space. Blank lines neither count nor
     break a run, and go if they are inside one that goes.
 
+    With ``boilerplate_docs``, a line that at least so many documents have also stays only where it
+    first occurs, however short it is.
+
     A text that loses nothing is returned as it is, also a null one, which has one blank line.
     Repeats of a row are one document, and do not delete each other's lines.
     """
-    return _cleaned(docs, length).selectExpr(
+    return _cleaned(docs, length, boilerplate_docs).selectExpr(
         "doc.doc_id", "text", "bigint(n_lines) AS n_lines", "bigint(n_deleted) AS n_deleted"
     )
 
 
-def without_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame:
+def without_repeated_runs(
+    docs: DataFrame, length: RunLength = RunLength(), boilerplate_docs: int | None = None
+) -> DataFrame:
     """``docs`` with the texts of ``delete_repeated_runs``, less the documents that it empties.
 
     A column ``n_chars`` is brought up to date for the texts that change.
@@ -61,16 +71,16 @@ def without_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> D
     if "n_chars" in docs.columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, recounted).otherwise(F.col("row.n_chars")))
-    staying = _cleaned(docs, length).where("emptied IS NOT TRUE")
+    staying = _cleaned(docs, length, boilerplate_docs).where("emptied IS NOT TRUE")
     return staying.select(row.alias("row")).select("row.*")
 
 
-def _cleaned(docs: DataFrame, length: RunLength) -> DataFrame:
+def _cleaned(docs: DataFrame, length: RunLength, boilerplate_docs: int | None) -> DataFrame:
     lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "deleted")
     rest = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return (
-        documents.with_facts(docs, _deletions(docs, length))
+        documents.with_facts(docs, _deletions(docs, length, boilerplate_docs))
         .withColumn("lines", lines)
         .select(
             "doc",
@@ -83,13 +93,17 @@ def _cleaned(docs: DataFrame, length: RunLength) -> DataFrame:
     )
 
 
-def _deletions(docs: DataFrame, length: RunLength) -> Measured:
+def _deletions(docs: DataFrame, length: RunLength, boilerplate_docs: int | None) -> Measured:
     """Per ``doc`` that loses lines, their numbers, and whether only blank ones are left."""
     outlines = docs.select(documents.identity(), _hashed_lines(length).alias("lines"))
+    outlines = materialize(outlines).frame
     places = materialize(_fingerprints(outlines, length)).frame
     shared = materialize(places.groupBy("fingerprint").count().where("count > 1").drop("count"))
     matches = salted_join(places, shared.frame, ["fingerprint"], "inner")
-    runs = materialize(_extended(matches, length)).frame
+    runs = _extended(matches, length)
+    if boilerplate_docs is not None:
+        runs = runs.union(_boilerplate(outlines, length, boilerplate_docs))
+    runs = materialize(runs).frame
 
     place = F.struct("doc", "first_line")
     earliest = runs.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
@@ -153,16 +167,30 @@ def _extended(places: DataFrame, length: RunLength) -> DataFrame:
         for first, size, chooses in _windows(length)
         for lines in range(length.min_lines - first, length.min_lines + 1)
     )
-    return (
-        places.withColumn("lines", F.explode(F.array(*extensions)))
-        .where("lines IS NOT NULL")
-        .selectExpr(
-            "doc",
-            "n_filled",
-            "struct(xxhash64(lines.hash), xxhash64(lines.check)) AS run",
-            "lines[0].number AS first_line",
-            "lines.number AS numbers",
-        )
+    extended = places.withColumn("lines", F.explode(F.array(*extensions)))
+    return _as_runs(extended.where("lines IS NOT NULL"))
+
+
+def _boilerplate(outlines: DataFrame, length: RunLength, min_docs: int) -> DataFrame:
+    """Each place of a short line that ``min_docs`` or more documents have, as a run of its own."""
+    short = (
+        outlines.selectExpr("doc", "size(lines) AS n_filled", "explode(lines) AS line")
+        .where(F.col("line.words") < length.min_words)
+        .select("*", "line.hash", "line.check")
+    )
+    counts = short.groupBy("hash", "check").agg(F.count_distinct("doc").alias("docs"))
+    common = materialize(counts.where(F.col("docs") >= min_docs).drop("docs"))
+    places = lookup(short, common, ["hash", "check"], "inner")
+    return _as_runs(places.withColumn("lines", F.array("line")))
+
+
+def _as_runs(places: DataFrame) -> DataFrame:
+    return places.selectExpr(
+        "doc",
+        "n_filled",
+        "struct(xxhash64(lines.hash), xxhash64(lines.check)) AS run",
+        "lines[0].number AS first_line",
+        "lines.number AS numbers",
     )
 
 

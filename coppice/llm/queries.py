@@ -120,10 +120,13 @@ def near_duplicates(
 
 
 def deduplicated_lines(
-    spark: SparkSession, data_dir: str, length: RunLength = RunLength()
+    spark: SparkSession,
+    data_dir: str,
+    length: RunLength = RunLength(),
+    boilerplate_docs: int = defaults.BOILERPLATE_DOCS,
 ) -> DataFrame:
-    """Return each document without the runs of lines that occurred before."""
-    return delete_repeated_runs(open_table(spark, data_dir, "documents"), length)
+    """Return each document without the runs of lines and the boilerplate that occurred before."""
+    return delete_repeated_runs(open_table(spark, data_dir, "documents"), length, boilerplate_docs)
 
 
 def token_records(

@@ -35,6 +35,10 @@ WITH lines AS (
 ), deleted AS (
     SELECT DISTINCT doc_id, unnest(generate_series(number, numbers[size])) AS number, true AS gone
     FROM later
+    UNION
+    SELECT doc_id, number, true FROM filled
+    QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY content) >= 10
+        AND row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
 ), rest AS (
     SELECT doc_id, count(*) AS n_lines, count(gone) AS n_deleted,
         string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL) AS joined

@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and drop the documents that have no others."""
-    return without_repeated_runs(docs)
+    """Delete repeated runs of lines and boilerplate, and drop the documents that this empties."""
+    return without_repeated_runs(docs, boilerplate_docs=defaults.BOILERPLATE_DOCS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

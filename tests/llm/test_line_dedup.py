@@ -6,6 +6,8 @@ from itertools import combinations, takewhile
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
+from coppice.llm import queries
 from coppice.llm.line_dedup import RunLength, delete_repeated_runs, without_repeated_runs
 from tests.llm.support import bag, corpus, odd_documents, physical_plan, prose
 
@@ -46,6 +48,20 @@ def test_a_run_that_most_documents_share(spark):
     assert "Python" not in physical_plan(cleaned)
 
 
+@pytest.mark.usefixtures("either_size")
+def test_short_lines_that_many_documents_have_stay_only_once(spark, tmp_path):
+    # "menu" is in ten documents. "thanks" occurs more often, but only in nine.
+    rests = [(at, f"a{at}\nthanks\nb{at}\nthanks") for at in (*range(9), 8)]
+    rows = [(at, f" menu\n{rest}") for at, rest in rests] + [(None, "menu\nmenu")]
+    expected = [rows[0], *rests[1:]]
+    docs = corpus(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = queries.deduplicated_lines(spark, str(tmp_path))
+    assert bag(cleaned.select("doc_id", "text")) == bag([*expected, (None, "")])
+    staying = corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path))
+    assert bag(staying.select("doc_id", "text")) == bag(expected)
+
+
 def test_blank_lines_and_outer_spaces_do_not_hide_a_run(spark):
     rows = [(1, "a\nb\nc"), (2, "own\n\n a\r\n\nb\t\n \nc\n\nend\n"), (3, "\n\n\n"), (4, "\n\n\n")]
     cleaned = delete_repeated_runs(corpus(spark, rows)).select("doc_id", "text")
