Shuffle the tree's layers with text paths

Symptom: explain_assignments wrote and read 161 MB of shuffle for 0.09 GB of input.
Evidence: summing the layers shuffled 886,636 partial groups in 54 MB, each keyed by an array of strings with an offset and padding per value.
Fix: the layers are grouped by one escaped text such as /study/desk, and only the groups that are large enough get their array back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 694 s, shuffle 3.76 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 520 -> 189 MB; at 6 GB of input CPU 2728 -> 1867 s, shuffle 16.58 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 520 -> 377 MB; with hot keys, at 1 GB of input CPU 837 -> 729 s, shuffle 3.58 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 487 -> 189 MB.

@@ -5,12 +5,29 @@ at the same place in two arrays for equal, so grouping and joining on paths trea
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
 
 
+class PathForm(NamedTuple):
+    """SQL for the number of values in ``path``, its first ``depth`` values, and the root's path."""
+
+    length: str
+    prefix: str
+    root: str
+
+
+AS_ARRAY = PathForm(length="size(path)", prefix="slice(path, 1, depth)", root="array()")
+AS_TEXT = PathForm(
+    length="octet_length(path) - octet_length(replace(path, '/', ''))",
+    prefix="substring_index(path, '/', depth + 1)",
+    root="''",
+)
+
+
 def quoted(name: str) -> str:
     """A column name as Spark must be given it if it may hold dots or spaces."""
     return "`" + name.replace("`", "``") + "`"
@@ -32,6 +49,25 @@ def feature_path(cases: DataFrame, features: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
+def path_to_text(length: int) -> Column:
+    """A ``path`` of ``length`` values as one text like ``/study/desk``, which takes less room.
+
+    Slashes and percent signs are escaped as in a URL, and null is a lone ``%``, so different paths
+    always give different texts.
+    """
+    values = (F.get("path", place) for place in range(length))
+    escaped = (_replaced(_replaced(value, "%", "%25"), "/", "%2F") for value in values)
+    return F.concat_ws("/", F.lit(""), *(F.coalesce(value, F.lit("%")) for value in escaped))
+
+
+def path_from_text(max_length: int) -> Column:
+    """The array that a ``path`` in text form stands for."""
+    starts = (F.substring_index("path", "/", depth + 1) for depth in range(1, max_length + 1))
+    escaped = (F.nullif(F.substring_index(start, "/", -1), F.lit("%")) for start in starts)
+    values = (_replaced(_replaced(value, "%2F", "/"), "%25", "%") for value in escaped)
+    return F.slice(F.array(*values), 1, F.expr(AS_TEXT.length))
+
+
 def typed_values(types: Sequence[DataType]) -> list[Column]:
     """The values of ``path`` in their own types, so that 2 sorts before 12; null past the end."""
     return [F.get("path", place).cast(data_type) for place, data_type in enumerate(types)]
@@ -66,3 +102,7 @@ def ancestor_paths() -> Column:
 def own_and_ancestor_paths() -> Column:
     """Every prefix of ``path``, from the root down to the path itself."""
     return F.array_append(ancestor_paths(), F.col("path"))
+
+
+def _replaced(text: Column, old: str, new: str) -> Column:
+    return F.replace(text, F.lit(old), F.lit(new))

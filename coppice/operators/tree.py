@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.outcomes import Tally, count_outcomes, indicator
-from coppice.functions.paths import feature_path, quoted
+from coppice.functions.paths import (
+    AS_ARRAY,
+    AS_TEXT,
+    feature_path,
+    path_from_text,
+    path_to_text,
+    quoted,
+)
 from coppice.settings import INBETWEEN, ProfileSettings
 from coppice.sources.schemas import check_cases, check_categorical
 
@@ -43,26 +50,28 @@ def roll_up(
     ``depths`` may be an array column, which gives each ``by`` its own layers. With ``min_size``,
     cells must be distinct and groups of a smaller ``size`` are left out. The root, at depth 0, is
     exempt. Without ``by`` it is there even if there are no cells. A column that is not to be
-    summed is given another aggregate by its name.
+    summed is given another aggregate by its name. Paths keep their form, be it array or text.
     """
+    form = AS_TEXT if dict(cells.dtypes)["path"] == "string" else AS_ARRAY
     measures = [name for name in cells.columns if name not in (*by, "path")]
     layers = depths if isinstance(depths, Column) else F.lit(list(depths)).cast("array<int>")
-    wanted = "depth <= size(path)"
+    wanted = "depth <= _length"
     if min_size is not None:
         # A cell is a whole group of the deepest layer, so the many small ones need no shuffle.
-        wanted = f"depth < size(path) OR (depth = size(path) AND size >= {min_size})"
+        wanted = f"depth < _length OR (depth = _length AND size >= {min_size})"
     parts = (
-        cells.withColumn("depth", F.explode(layers))
+        cells.withColumn("_length", F.expr(form.length))
+        .withColumn("depth", F.explode(layers))
         .where(wanted)
-        .selectExpr(*by, "slice(path, 1, depth) AS path", *measures)
+        .selectExpr(*by, f"{form.prefix} AS path", *measures)
     )
     if not by and 0 in depths:
         zeros = ", ".join(f"0 AS {name}" for name in measures)
-        parts = parts.unionByName(cells.sparkSession.sql(f"SELECT array() AS path, {zeros}"))
+        parts = parts.unionByName(cells.sparkSession.sql(f"SELECT {form.root} AS path, {zeros}"))
     groups = (
         parts.groupBy(*by, "path")
         .agg(*(merge_with.get(name, F.sum)(name).alias(name) for name in measures))
-        .withColumn("depth", F.size("path"))
+        .withColumn("depth", F.expr(form.length))
     )
     return groups if min_size is None else groups.where(f"size >= {min_size} OR depth = 0")
 
@@ -73,9 +82,15 @@ def count_groups(
     depths: Sequence[int],
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """The outcome counts, and any ``extra`` sums, of the large enough groups at ``depths``."""
+    """The outcome counts, and any ``extra`` sums, of the large enough groups at ``depths``.
+
+    Paths are most of what the layers shuffle, so they are text until the small groups are gone.
+    """
+    length = len(settings.features)
     cells = count_cells(cases, settings.features, [*count_outcomes(settings), *extra])
-    return roll_up(cells, depths, settings.min_group_size)
+    as_text = cells.withColumn("path", path_to_text(length))
+    groups = roll_up(as_text, depths, settings.min_group_size)
+    return groups.withColumn("path", path_from_text(length))
 
 
 def grow_tree(

@@ -1,6 +1,8 @@
 """Grouping, rates and types of the unpruned tree."""
 
+from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,22 @@ def test_null_is_a_feature_value_but_no_outcome(spark):
     )
 
 
+def test_values_that_look_alike_or_hold_separators_stay_apart(spark):
+    # The last two values are made up for the test, and are deliberately no valid UTF-8.
+    values = [None, b"", b"/", b"//", b"%", b"%25", b"%2F", b"%252F", b"a/", b"a", b"\xe8", b"\xe9"]
+    codes = [None if value is None else value.hex().upper() for value in values]
+    rows = [*product(codes, repeat=2)] * 2 + [("62", "62")]
+    cases = frame(spark, rows, "a string, b string").selectExpr(
+        "string(unhex(a)) AS a", "string(unhex(b)) AS b", "true AS hit", "true AS refused", "1 AS s"
+    )
+    nodes = grow_tree(cases, replace(SETTINGS, features=("a", "b")))
+    sizes = Counter(row[:depth] for row in rows for depth in range(3))
+    assert_same_rows(
+        nodes.select(F.transform("path", F.hex), "depth", "size").collect(),
+        [(list(path), len(path), size) for path, size in sizes.items() if size >= 2],
+    )
+
+
 def test_any_column_names_and_integer_outcomes_will_do(spark):
     schema = "size smallint, path boolean, `a.b c` string, depth int, hits int"
     cases = frame(spark, [(-3, True, "é", 1, 0)] * 2, schema)

@@ -128,6 +128,13 @@ def test_growing_reads_the_needed_rows_and_columns_once(spark, sample_dir, capsy
     assert plan.count("hashpartitioning") == 2
 
 
+def test_the_layers_are_shuffled_with_text_paths(spark, sample_dir, capsys):
+    nodes = grow_tree(read_table(spark, sample_dir, "applications"), STANDARD)
+    cut_by = re.findall(r"(\w+)\(path#\d+, [^,]+, \(?depth#", plan_of(nodes, capsys))
+    assert cut_by == ["substring_index"]
+    assert dict(nodes.dtypes)["path"] == "array<string>"
+
+
 def test_assigning_shuffles_nothing_and_reads_no_other_columns(spark, sample_dir, capsys):
     arrivals = read_table(spark, sample_dir, "arrivals")
     assigned = assign(arrivals, active_book(spark, sample_dir), FEATURES)
