Match a large tree layer by layer

Symptom: once its tree is too large to broadcast, explain_assignments shuffles 508 MB for 0.09 GB of input (broadcast limit set to 10 MB for both runs, to reach that route).
Evidence: every distinct path was copied once per layer and joined to the nodes, and its wide matches were shuffled again to pick the deepest.
Fix: a path is looked up in the deepest layer only and otherwise inherits the winner of its start, so each layer is matched once per distinct prefix.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 720 -> 694 s, shuffle 3.76 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 520 -> 189 MB; at 6 GB of input CPU 2728 -> 1867 s, shuffle 16.58 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 520 -> 377 MB; with hot keys, at 1 GB of input CPU 837 -> 729 s, shuffle 3.58 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 487 -> 189 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coppice.functions.paths import feature_path
 from coppice.operators.frames import Measured, materialize
-from coppice.operators.joins import lookup
+from coppice.operators.joins import lookup, salted_join
 from coppice.settings import INBETWEEN
 from coppice.sources.schemas import check_categorical
 
@@ -55,11 +55,13 @@ class RuleBook:
             after a ``rank``. Of several matches, the least struct wins.
         keys: Per shape, a function that turns a path into the key to look it up by.
         by: Columns in which a row must agree with a rule, such as the set that it is held against.
+        depths: For tree nodes, the ascending depths that ``keys`` stand for.
     """
 
     rules: Measured
     keys: tuple[Callable[[Column | str], Column], ...]
     by: tuple[str, ...]
+    depths: tuple[int, ...] = ()
 
     @classmethod
     def of_published(
@@ -85,7 +87,8 @@ class RuleBook:
             depths=F.collect_set(F.size("rule_key")),
         )
         depths = sorted(rules.totals["depths"]) or [0]
-        return cls(rules, tuple(partial(F.slice, start=1, length=n) for n in depths), tuple(by))
+        keys = tuple(partial(F.slice, start=1, length=n) for n in depths)
+        return cls(rules, keys, tuple(by), tuple(depths))
 
     def across_sets(self) -> Self:
         """A book whose ``all_matches`` tries rows on every value of ``by`` and adds that value."""
@@ -125,16 +128,46 @@ class RuleBook:
         if is_small or rows.isStreaming:
             return self._join_per_shape(rows, name, path)
 
+        if self.depths:
+            path = self.keys[-1](path)
         rows = rows.withColumn("_path", F.col(path) if isinstance(path, str) else path)
         cell = [*self.by, "_path"]
-        winners = self.best_per(rows.select(*cell), cell, "_path").where("rule IS NOT NULL")
-        return lookup(rows, materialize(winners.toDF(*cell, name)), cell).drop("_path")
+        winners = self._winners(rows.select(*cell)).renamed(*cell, name)
+        return lookup(rows, winners, cell).drop("_path")
 
     def with_type(self, rows: DataFrame, name: str = "profile_type") -> DataFrame:
         """Add the winning rule's type as ``name``, inbetween without a match."""
         profile_type = F.coalesce(F.col(name)["profile_type"], F.lit(INBETWEEN))
         return self.with_best(rows, name).withColumn(name, profile_type)
 
+    def _winners(self, paths: DataFrame) -> Measured:
+        """The winning ``rule`` of each distinct ``by`` and ``_path`` that has one.
+
+        For a tree, paths must not go beyond its deepest layer. A path is only looked up in that
+        layer, and otherwise inherits the winner of its start, which it shares with many others.
+        """
+        cell = paths.columns
+        if len(self.depths) < 2 or self.rules.fits_broadcast:
+            return materialize(self.best_per(paths, cell, "_path").where("rule IS NOT NULL"))
+
+        is_deepest = F.size("rule_key") == self.depths[-1]
+        deepest = self.rules.derive(self.rules.frame.where(is_deepest))
+        others = self.rules.derive(self.rules.frame.where(~is_deepest))
+        above = replace(self, rules=others, keys=self.keys[:-1], depths=self.depths[:-1])
+        start, on_start = above.keys[-1]("_path"), [*self.by, "_start"]
+
+        distinct = materialize(paths.distinct()).frame
+        inherited = above._winners(distinct.withColumn("_path", start))
+        own = distinct.join(deepest.renamed(*cell, "rule").join_side, cell, "left")
+        matched = salted_join(
+            own.withColumn("_start", start),
+            inherited.frame.toDF(*on_start, "_inherited"),
+            on_start,
+            keys_like=distinct.withColumn("_start", start),
+        )
+        winners = matched.select(*cell, F.coalesce("rule", "_inherited").alias("rule"))
+        return materialize(winners.where("rule IS NOT NULL"))
+
     def _probes(self, rows: DataFrame, path: Column | str) -> DataFrame:
         keys = F.array(*(key(path) for key in self.keys))
         return rows.select("*", F.posexplode(keys).alias("_shape", "rule_key"))

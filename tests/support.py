@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from coppice.operators.frames import literal_rows
@@ -92,6 +94,22 @@ def stopped_before(ending: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def checkpointed_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of every table that is checkpointed meanwhile."""
+    plans, checkpoint = [], ClassicDataFrame.checkpoint
+
+    def explain_and_checkpoint(table: DataFrame) -> DataFrame:
+        with redirect_stdout(StringIO()) as plan:
+            table.explain("formatted")
+        plans.append(plan.getvalue())
+        return checkpoint(table)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", explain_and_checkpoint)
+        yield plans
+
+
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """Run DuckDB on the tables in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -1,14 +1,16 @@
 """Which published rule a case gets."""
 
 import random
+import re
 from itertools import product
 
 import pytest
 
 from coppice import RuleBook, SchemaError, SettingsError, assign, assign_once
 from coppice.operators.weighing import Weights, weigh
+from coppice.session import configured
 from tests.awkward import text
-from tests.support import assert_same_rows, frame
+from tests.support import AS_IF_LARGE, assert_same_rows, checkpointed_plans, frame
 
 RULES = "profile_id long, profile_type string, features array<struct<name string, value string>>"
 
@@ -69,6 +71,37 @@ def test_rules_of_every_shape_agree_with_brute_force(spark):
     assert_same_rows(assigned.collect(), [(*row, winner(row)) for row in rows])
 
 
+@pytest.mark.usefixtures("either_size")
+def test_the_deepest_node_wins_whatever_the_length_of_the_path(spark):
+    nodes = [(1, []), (1, ["a"]), (1, ["a", None, "c"]), (1, [None, "", "c"]), (2, ["a"])]
+    expected = [
+        *[(1, ["a", None, "c", "d"], ["a", None, "c"])] * 50,
+        *((1, ["a", str(number), "c"], ["a"]) for number in range(100)),
+        (1, ["a", None], ["a"]),
+        (1, ["a"], ["a"]),
+        (1, [None, "", "c"], [None, "", "c"]),
+        (1, [None, None, "c"], []),
+        (1, [], []),
+        (1, None, None),
+        (2, ["a", None, "c"], ["a"]),
+        (2, ["b", None, "c"], None),
+        (None, ["a"], None),
+    ]
+    schema = "tree int, path array<string>"
+    book = RuleBook.of_paths(frame(spark, nodes, schema), ["path"], by=["tree"])
+    for rows in (expected, []):
+        matched = book.with_best(frame(spark, rows, schema), "node")
+        assert_same_rows(matched.select("tree", "path", "node.path").collect(), rows)
+
+
+def test_paths_are_not_copied_for_each_layer_of_a_large_tree(spark):
+    nodes = frame(spark, [([],), (["a"],), (["a", "b"],)], "path array<string>")
+    with configured(spark, AS_IF_LARGE), checkpointed_plans() as plans:
+        RuleBook.of_paths(nodes, ["path"]).with_best(nodes, "node")
+    copies = [keys.count("slice(") for keys in re.findall(r"posexplode.*", "".join(plans))]
+    assert set(copies) == {1}
+
+
 def test_cases_without_a_feature_are_rejected(spark):
     with pytest.raises(SchemaError, match="column b is missing"):
         assign(frame(spark, [], "a string"), book_of(spark, {}, "ab"), "ab")
