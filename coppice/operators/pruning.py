Count the cases once for sets with the same features

Symptom: reproduce_stored_sets wrote and read 824 MB of shuffle for 0.07 GB of input.
Evidence: three builds and three rebuilds each scanned and grouped all cases, 14.5 million rows read, although their groups are the same.
Fix: sets with the same dataset version and features share one count. Publishing takes one pass, and rebuilding takes its own from the stored provenance.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1120 -> 614 s, shuffle 4.50 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3474 -> 1769 s, shuffle 23.05 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 1.28 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 972 -> 736 s, shuffle 4.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.21 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -34,10 +34,13 @@ MaxBelow = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def find_profiles(
-    cases: DataFrame, settings: ProfileSettings, extra: Sequence[Column] = ()
+    cases: DataFrame,
+    settings: ProfileSettings,
+    extra: Sequence[Column] = (),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Grow, prune and filter in one go. Profiles have the columns that ``grow_tree`` gives."""
-    nodes = grow_tree(cases, settings, settings.profile_depths, extra)
+    nodes = grow_tree(cases, settings, settings.profile_depths, extra, counted)
     return select_profiles(nodes, settings.min_depth)
 
 

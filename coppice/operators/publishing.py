@@ -1,15 +1,19 @@
 """Adding a profile set to the store, and building it again from what the store says about it."""
 
 import logging
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coppice.functions.paths import feature_types
 from coppice.functions.times import moment
 from coppice.operators.export import published_form, with_provenance
 from coppice.operators.pruning import find_profiles
+from coppice.operators.tree import count_together
 from coppice.settings import ProfileSettings, SettingsError
 from coppice.sources.dataset_version import dataset_version, open_version
 from coppice.sources.profile_store import ProfileStore, set_key
@@ -20,11 +24,31 @@ log = logging.getLogger(__name__)
 _FIGURES = ("profile_type", "size", "hit_rate", "refusal_rate", "source_counts")
 
 
-def publish_set(store: ProfileStore, data_dir: str, dataset: str, settings: ProfileSettings) -> str:
+def publish_sets(
+    store: ProfileStore, data_dir: str, dataset: str, builds: Sequence[ProfileSettings]
+) -> list[str]:
+    """``publish_set`` for each of ``builds``. Those with the same features are counted together."""
+    spark = store.folder.spark
+    cases, version = open_table(spark, data_dir, dataset), dataset_version(spark, data_dir, dataset)
+    keys = {build: set_key(build, dataset, version) for build in builds}
+    missing = [build for build, key in keys.items() if not store.has(key)]
+    counted = {keys[build]: groups for build, groups in count_together(cases, missing).items()}
+    return [publish_set(store, data_dir, dataset, build, counted) for build in builds]
+
+
+def publish_set(
+    store: ProfileStore,
+    data_dir: str,
+    dataset: str,
+    settings: ProfileSettings,
+    counted: Mapping[str, DataFrame] | None = None,
+) -> str:
     """Build and add the set for the present version of ``dataset``, and return its key.
 
     Nothing is built if the store has that set. It is dated after all others whatever the clock
     says, so it becomes the active one, unless it has no profiles.
+
+    Groups that are already ``counted`` go by set key, so those of an older version are never used.
     """
     spark = store.folder.spark
     cases, version = open_table(spark, data_dir, dataset), dataset_version(spark, data_dir, dataset)
@@ -36,7 +60,8 @@ def publish_set(store: ProfileStore, data_dir: str, dataset: str, settings: Prof
     last_id, newest = store.read().agg(F.max("profile_id"), F.max("created_at")).first()
     now = datetime.now(UTC).replace(tzinfo=None)
     types = feature_types(cases, settings.features)
-    profiles = published_form(find_profiles(cases, settings), settings, types)
+    groups = counted.get(key) if counted else None
+    profiles = published_form(find_profiles(cases, settings, counted=groups), settings, types)
     entry = {
         "profile_id": F.col("profile_index") + (last_id or 0) + 1,
         "created_at": moment(max(now, newest + timedelta(microseconds=1)) if newest else now),
@@ -47,16 +72,32 @@ def publish_set(store: ProfileStore, data_dir: str, dataset: str, settings: Prof
     return key
 
 
-def rebuild_set(store: ProfileStore, key: str) -> DataFrame:
+def rebuild_sets(store: ProfileStore, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``rebuild_set`` for each of ``keys``.
+
+    The cases are read afresh, once for all sets that cite the same version and the same features.
+    """
+    citing = defaultdict(dict)
+    for key in keys:
+        origin = _origin(store, key)
+        cited = (origin.dataset_location, origin.dataset, origin.dataset_version)
+        citing[cited][key] = ProfileSettings.from_stored(origin.asDict())
+    counted = {}
+    for cited, builds in citing.items():
+        if len(builds) > 1:
+            shared = count_together(open_version(store.folder.spark, *cited), builds.values())
+            counted |= {key: shared.get(build) for key, build in builds.items()}
+    return reduce(DataFrame.union, (rebuild_set(store, key, counted.get(key)) for key in keys))
+
+
+def rebuild_set(store: ProfileStore, key: str, counted: DataFrame | None = None) -> DataFrame:
     """Build the set ``key`` again from its stored provenance alone, and compare the two.
 
     Returns a row per ``path`` in either, with the provenance, the figures that are ``stored`` and
     ``rebuilt``, and the ``outcome``: reproduced, changed, missing from the rebuild, or new in it.
+    The cases are read unless the set's groups are already ``counted``.
     """
-    stored = store.read(key)
-    origin = stored.first()
-    if origin is None or origin.dataset_location is None:
-        raise SettingsError(f"{store.table} has no set {key} that records how it was built")
+    stored, origin = store.read(key), _origin(store, key)
     settings = ProfileSettings.from_stored(origin.asDict())
     cited = (origin.dataset, origin.dataset_version)
     cases = open_version(store.folder.spark, origin.dataset_location, *cited)
@@ -69,7 +110,8 @@ def rebuild_set(store: ProfileStore, key: str) -> DataFrame:
         "refusal_percentage AS refusal_rate",
         "hit_counts.hits AS source_counts",
     ).select("path", F.struct(*_FIGURES).alias("stored"))
-    now = find_profiles(cases, settings).select("path", F.struct(*_FIGURES).alias("rebuilt"))
+    profiles = find_profiles(cases, settings, counted=counted)
+    now = profiles.select("path", F.struct(*_FIGURES).alias("rebuilt"))
     outcome = (
         F.when(F.col("rebuilt").isNull(), "missing")
         .when(F.col("stored").isNull(), "new")
@@ -78,3 +120,11 @@ def rebuild_set(store: ProfileStore, key: str) -> DataFrame:
     )
     compared = was.join(now, "path", "full").withColumn("outcome", outcome)
     return with_provenance(compared, settings, *cited).withColumn("set_key", F.lit(key))
+
+
+def _origin(store: ProfileStore, key: str) -> Row:
+    """Any profile of the set ``key``, for the provenance that they all have."""
+    origin = store.read(key).first()
+    if origin is None or origin.dataset_location is None:
+        raise SettingsError(f"{store.table} has no set {key} that records how it was built")
+    return origin

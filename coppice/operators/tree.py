@@ -5,7 +5,7 @@ of the tree is then summed from the cells in one aggregation. Both steps combine
 shuffle, so a feature value that most cases share costs no more than a rare one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from coppice.functions.paths import (
     path_to_text,
     quoted,
 )
+from coppice.operators.frames import materialize
 from coppice.settings import INBETWEEN, ProfileSettings
 from coppice.sources.schemas import check_cases, check_categorical
 
@@ -93,26 +94,86 @@ def count_groups(
     return groups.withColumn("path", path_from_text(length))
 
 
+def count_together(
+    cases: DataFrame, builds: Collection[ProfileSettings]
+) -> dict[ProfileSettings, DataFrame]:
+    """Per build, the ``counted`` groups at its profile depths, for ``grow_tree``.
+
+    Builds with the same features have the same groups, so one pass over the cases serves them all.
+    A build that shares its features with no other has nothing to gain, and is left out.
+    """
+    counted = {}
+    for features in dict.fromkeys(build.features for build in builds):
+        alike = [build for build in dict.fromkeys(builds) if build.features == features]
+        if len(alike) > 1:
+            counted |= _count_in_one_pass(cases, alike)
+    return counted
+
+
 def grow_tree(
     cases: DataFrame,
     settings: ProfileSettings,
     depths: Sequence[int] | None = None,
     extra: Sequence[Column] = (),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """The unpruned tree, or only its layers at ``depths``, with one row per node.
 
     A node has its ``path``, ``depth``, outcome counts, rates, ``source_counts``, ``profile_type``
     and the ``extra`` sums. The root stands for all cases; it is inbetween and has no rates.
+
+    If the groups are already ``counted``, at these depths and with these sums, no case is read.
     """
     check_cases(cases, settings)
-    sources = {f"_source_{place}": name for place, name in enumerate(settings.source_columns)}
-    source_sums = [F.sum(indicator(name)).alias(key) for key, name in sources.items()]
-    depths = settings.all_depths if depths is None else depths
-    groups = count_groups(cases, settings, depths, [*source_sums, *extra])
+    sources = _source_keys(settings)
+    if counted is None:
+        source_sums = [F.sum(indicator(name)).alias(key) for key, name in sources.items()]
+        depths = settings.all_depths if depths is None else depths
+        counted = count_groups(cases, settings, depths, [*source_sums, *extra])
 
     statistics = Tally.named().summary(settings)
     statistics["source_counts"] = F.expr(f"CAST(array({', '.join(sources)}) AS array<bigint>)")
     below_root = F.col("depth") > 0
     columns = {name: F.when(below_root, value) for name, value in statistics.items()}
     columns["profile_type"] = columns["profile_type"].otherwise(INBETWEEN)
-    return groups.withColumns(columns).drop(*sources)
+    return counted.withColumns(columns).drop(*sources)
+
+
+def _source_keys(settings: ProfileSettings) -> dict[str, str]:
+    """The source columns, by the names that their sums have in a group."""
+    return {f"_source_{place}": name for place, name in enumerate(settings.source_columns)}
+
+
+def _count_in_one_pass(
+    cases: DataFrame, builds: Sequence[ProfileSettings]
+) -> dict[ProfileSettings, DataFrame]:
+    """Count each outcome column once, in all groups that any build needs, and deal them out."""
+    rated, sources = set(), set()
+    for build in builds:
+        check_cases(cases, build)
+        rated |= {build.hit_column, build.refusal_column}
+        sources |= set(build.source_columns)
+    known = {name: f"_known_{place}" for place, name in enumerate(sorted(rated))}
+    total = {name: f"_total_{place}" for place, name in enumerate(sorted(rated | sources))}
+    counts = [F.count(indicator(name)).alias(key) for name, key in known.items()]
+    counts += [F.sum(indicator(name)).alias(key) for name, key in total.items()]
+
+    finest = min(builds, key=lambda build: build.min_group_size)
+    depths = sorted({depth for build in builds for depth in build.profile_depths})
+    columns = ("path", "depth", "size", *known.values(), *total.values())
+    groups = materialize(count_groups(cases, finest, depths, counts).select(*columns)).frame
+
+    def groups_of(build: ProfileSettings) -> DataFrame:
+        wanted = (F.col("size") >= build.min_group_size) & (F.col("depth") >= build.min_depth)
+        return groups.where(wanted).select(
+            "path",
+            "size",
+            F.col(known[build.hit_column]).alias("hit_known"),
+            F.zeroifnull(total[build.hit_column]).alias("hits"),
+            F.col(known[build.refusal_column]).alias("refusal_known"),
+            F.zeroifnull(total[build.refusal_column]).alias("refusals"),
+            *(F.col(total[name]).alias(key) for key, name in _source_keys(build).items()),
+            "depth",
+        )
+
+    return {build: groups_of(build) for build in builds}

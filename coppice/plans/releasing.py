@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from coppice.operators.frames import literal_rows, materialize
 from coppice.operators.joins import lookup
 from coppice.operators.linkage import verdicts
 from coppice.operators.matching import RuleBook
-from coppice.operators.publishing import publish_set, rebuild_set
+from coppice.operators.publishing import publish_set, publish_sets, rebuild_sets
 from coppice.operators.releases import active_set, in_force_at, release_calendar
 from coppice.operators.standing import StandingAssignments
 from coppice.plans.inputs import once_with_path
@@ -87,14 +86,13 @@ def reproduce_stored_sets(
         store = ProfileStore(folder / "trial_store")
         deeper = replace(settings, min_depth=settings.min_depth + 2)
         variants = (settings, deeper, replace(settings, hit_column=SOURCES[0]))
-        keys = [publish_set(store, data_dir, "applications", variant) for variant in variants]
+        keys = publish_sets(store, data_dir, "applications", variants)
         set_keys = [key for key in dict.fromkeys(keys) if not store.read(key).isEmpty()]
     if not set_keys:
         return literal_rows(spark, [], _REPRODUCED_SCHEMA)
 
     differs = F.col("outcome") != "reproduced"
-    rebuilds = (rebuild_set(store, key) for key in set_keys)
-    compared = materialize(reduce(DataFrame.union, rebuilds), differences=F.count_if(differs))
+    compared = materialize(rebuild_sets(store, set_keys), differences=F.count_if(differs))
     save(folder / "reproduction_differences", compared.frame.where(differs))
     log.info("%d of %d profiles differ", compared.totals["differences"], compared.rows)
     return compared.frame.where("rebuilt IS NOT NULL").select(

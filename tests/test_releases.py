@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 from coppice import SettingsError
 from coppice.cli import main
 from coppice.defaults import STANDARD
-from coppice.operators.publishing import publish_set, rebuild_set
+from coppice.operators.pruning import find_profiles
+from coppice.operators.publishing import publish_set, publish_sets, rebuild_set, rebuild_sets
+from coppice.operators.tree import count_together
 from coppice.plans import assignment, builds, published, releasing, releasing_sql
 from coppice.session import PROFILE_STORE, configured
 from coppice.sources.profile_store import ProfileStore
 from coppice.sources.tables import open_table
 from coppice.streaming import arrivals, arrivals_sql
 from coppice.streaming.runner import Pace, catch_up
-from tests.support import add_file, assert_matches_sql, profile, stopped_before, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    checkpointed_plans,
+    profile,
+    stopped_before,
+    write_tables,
+)
 
 ONE_FEATURE = replace(STANDARD, features=("purpose",), min_depth=1)
 
@@ -129,3 +139,33 @@ def test_a_set_is_rebuilt_from_its_provenance_alone(spark, data_dir, tmp_path):
         rebuild_set(store, key)
     with pytest.raises(SettingsError, match="has no set unknown"):
         rebuild_set(store, "unknown")
+
+
+def test_the_cases_are_read_once_to_publish_and_once_to_rebuild(spark, data_dir):
+    with checkpointed_plans() as plans:
+        result = releasing.reproduce_stored_sets(spark, data_dir)
+    assert sum("ReadSchema: struct<purpose" in plan for plan in plans) == 2
+    assert_matches_sql(result, data_dir, releasing_sql.REPRODUCED_PROFILES)
+
+
+def test_builds_that_are_counted_together_equal_those_counted_alone(spark, awkward_dir):
+    cases = open_table(spark, awkward_dir, "applications")
+    outcomes = {"hit_column": "src_8", "refusal_column": "hit", "source_columns": ("src_2", "hit")}
+    other = replace(STANDARD, min_group_size=5, min_depth=0, **outcomes)
+    counted = count_together(cases, [STANDARD, ONE_FEATURE, other])
+    assert list(counted) == [STANDARD, other]
+    for build, groups in counted.items():
+        together, alone = find_profiles(cases, build, counted=groups), find_profiles(cases, build)
+        assert together.dtypes == alone.dtypes
+        assert_same_rows(together.collect(), alone.collect())
+
+
+def test_sets_that_cite_other_cases_are_not_counted_together(spark, data_dir, tmp_path):
+    visits = [{"purpose": "visit", "hit": False, "refused": False}] * 30
+    write_tables(tmp_path / "other", applications=visits, dataset_versions=[{"version": 4}])
+    store = ProfileStore.open(spark, tmp_path)
+    first, *others = (replace(ONE_FEATURE, min_group_size=size) for size in (25, 26, 27))
+    keys = publish_sets(store, data_dir, "applications", [first])
+    keys += publish_sets(store, str(tmp_path / "other"), "applications", others)
+    rebuilt = rebuild_sets(store, keys).select("path", "outcome").collect()
+    assert sorted(rebuilt) == [*[(["visit"], "reproduced")] * 2, (["work"], "reproduced")]
