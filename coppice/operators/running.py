Send each case through a five-year window as one row

Symptom: prior_five_year_rates wrote and read 444 MB of shuffle for 0.07 GB of input.
Evidence: each case entered both windows twice, to ask and to add, so 2.4 million cases became 10.0 million rows (255 MB); reuniting the two records took another 100 MB.
Fix: one row both asks and adds, in a running sum over strictly earlier times, and carries its agency's record through the second window. Large groups and crowded instants are still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1866 -> 1030 s, shuffle 4.45 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 7986 -> 4562 s, shuffle 26.84 -> 17.31 GB, spill 5.33 -> 0.91 GB, read 1.76 -> 1.76 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1275 -> 1007 MB; with hot keys, at 1 GB of input CPU 1597 -> 989 s, shuffle 4.40 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -2,17 +2,21 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coppice.functions.search import last_not_after
+from coppice.functions.times import SECONDS_PER_DAY
 from coppice.operators.frames import Measured, materialize
 from coppice.session import hot_key_rows
 
 _PARTS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_PART = 20
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_TICK = "INTERVAL 1 MICROSECOND"
 
 
 class Fold(NamedTuple):
@@ -28,10 +32,11 @@ MAX = Fold(F.max, F.greatest)
 
 
 def running(
-    rows: DataFrame,
+    rows: DataFrame | Measured,
     by: Sequence[str],
     order: Sequence[Column | str],
     descending: bool = False,
+    strict: bool = False,
     **folds: Fold,
 ) -> DataFrame:
     """Replace each named column by its fold over the group's rows up to and including this one.
@@ -39,17 +44,27 @@ def running(
     A plain window would sort a whole group in one task. Here large groups are cut into parts, and
     each part is given the totals of the earlier ones. The rows are shuffled once, for a window
     within the parts. Rows with equal ``order`` stay together, so end it with an identifier.
+
+    If ``strict``, ``order`` is a whole number and an identifier, and a row sees neither itself nor
+    others with its number. The rows are checkpointed unless they are already measured.
     """
-    # Without groups, a constant column stands in, so that the joins below have a key.
-    stored, by = materialize(rows if by else rows.withColumn("_all", F.lit(0))), by or ["_all"]
+    frame = rows.frame if isinstance(rows, Measured) else rows
+    if not by:
+        # Without groups, a constant column stands in, so that the joins below have a key.
+        rows, by = frame.withColumn("_all", F.lit(0)), ["_all"]
+    stored = rows if isinstance(rows, Measured) else materialize(rows)
     direction = F.desc if descending else F.asc
+    if strict:
+        *order, row_id = order
+        so_far = Window.orderBy(*map(direction, order)).rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        so_far = Window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
     group, rank = _sortable(by), _sortable(order)
-    so_far = Window.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, 0)
 
     def folded(window: WindowSpec) -> dict[str, Column]:
         return {name: fold.aggregate(name).over(window) for name, fold in folds.items()}
 
-    is_small = stored.rows <= hot_key_rows(rows.sparkSession)
+    is_small = stored.rows <= hot_key_rows(frame.sparkSession)
     if is_small or not (cuts := _cuts(stored, group, rank)).rows:
         return stored.frame.withColumns(folded(so_far.partitionBy(*by))).drop("_all")
 
@@ -59,6 +74,13 @@ def running(
         .join(F.broadcast(cuts.frame), "_group", "left")
         .withColumn("_part", last_not_after(F.col("_cuts"), rank, cuts.totals["most"]))
     )
+    together = [*by, "_part"]
+    if strict:
+        # Rows that tie on a cut are a part of their own. They need not meet, however many they are.
+        on_cut = F.get("_cuts", "_part").eqNullSafe(rank)
+        part = 2 * F.col("_part") - on_cut.cast("int")
+        parted = parted.withColumns({"_part": part, "_apart": F.when(on_cut, F.hash(row_id))})
+        together.append("_apart")
     earlier = Window.partitionBy("_group").orderBy(direction("_part"))
     before = folded(earlier.rowsBetween(Window.unboundedPreceding, -1))
     carried = (
@@ -67,12 +89,12 @@ def running(
         .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
         .select("_group", "_part", *(before[name].alias(f"_before_{name}") for name in folds))
     )
-    own = folded(so_far.partitionBy(*by, "_part"))
+    own = folded(so_far.partitionBy(*together))
     totals = {name: folds[name].combine(own[name], F.col(f"_before_{name}")) for name in folds}
     return (
         parted.join(F.broadcast(carried), ["_group", "_part"], "left")
         .withColumns(totals)
-        .select(*rows.columns)
+        .select(*frame.columns)
     )
 
 
@@ -89,25 +111,34 @@ def trailing_sums(
 ) -> DataFrame:
     """Replace ``values`` by their sums over the group's strictly earlier rows of the last ``days``.
 
-    Each row asks for the totals at its time, then adds its values, and takes them out again once
-    they are too old. One running sum over these steps answers every row, with no pairs of rows.
+    Each row adds its values at its time, and a second step takes them out once they are too old.
+    One running sum over the earlier steps answers every row, with no pairs of rows. Other columns
+    are kept, but do not travel with the second step.
     """
-    stored = materialize(rows.select(*by, time, row_id, *values), end=F.max(time).cast("string"))
-    end = F.lit(stored.totals["end"]).cast("timestamp_ntz")
-
-    def step(at: str, weight: int) -> str:
-        weighted = ", ".join(f"{weight} * {name} AS {name}" for name in values)
-        return f"struct({at} AS _at, {weight != 0} AS _changes, {weighted})"
-
-    steps = ", ".join((step(time, 0), step(time, 1), step(f"{time} + INTERVAL {days} DAYS", -1)))
-    timeline = stored.frame.selectExpr(*by, row_id, f"inline(array({steps}))")
+    ticks = F.expr(f"({time} - {_EPOCH}) div {_TICK}")
+    stored = materialize(rows.withColumn(time, ticks), end=F.max(time))
+    adds, expiry = F.col("_adds"), F.col(time) + days * SECONDS_PER_DAY * 10**6
+    step = {name: F.when(adds, F.col(name)) for name in rows.drop(*by, row_id).columns}
+    step |= {name: step[name].otherwise(-F.col(name)) for name in values}
+    step[time] = step[time].otherwise(expiry)
+    timeline = (
+        stored.frame.withColumn("_adds", F.explode(F.lit([True, False])))
+        .where(adds | (expiry < stored.totals["end"]))
+        .withColumns(step)
+    )
     totals = running(
-        timeline.where(F.col("_at") <= end),
+        replace(stored, frame=timeline, rows=2 * stored.rows),
         by,
-        ["_at", "_changes", row_id],
+        [time, row_id],
+        strict=True,
         **dict.fromkeys(values, SUM),
     )
-    return totals.where("NOT _changes").select(*by, row_id, *values)
+    return (
+        totals.where(adds)
+        .withColumns({name: F.zeroifnull(name) for name in values})
+        .withColumn(time, F.expr(f"{_EPOCH} + {time} * {_TICK}"))
+        .drop("_adds")
+    )
 
 
 def _cuts(stored: Measured, group: Column, rank: Column) -> Measured:

@@ -156,20 +156,26 @@ def prior_five_year_rates(
     outcomes = (settings.hit_column, settings.refusal_column)
     dated = read_table(spark, data_dir, "applications").where("submitted_at IS NOT NULL")
     cases = once_each(dated, "submitted_at", "agency_id", *similar, *outcomes)
-    # Each case takes part in two records, so that both come out of one sort.
-    memberships = (
+    has_agency = F.col("agency_id").isNotNull()
+    agency_counts = {
+        f"agency_{name}": F.when(has_agency, F.col(name)).otherwise(0)
+        for name in ("size", "hit_known", "hits")
+    }
+    both = (
         cases.withColumns(own_counts(settings))
         .withColumn("similar", F.to_json(feature_path(cases, similar)))
-        .selectExpr("*", "stack(2, similar, NULL, NULL, agency_id) AS (kind, agency)")
-        .where("kind IS NOT NULL OR agency IS NOT NULL")
-    )
-    records = trailing_sums(
-        memberships, ["agency", "kind"], "submitted_at", "application_id", HISTORY_DAYS, COUNTS
-    )
-    both = records.groupBy("application_id").agg(
-        *(F.expr(f"sum(if(agency IS NULL, {name}, 0)) AS {name}") for name in COUNTS),
-        *(F.expr(f"sum(if(agency IS NULL, 0, {name})) AS agency_{name}") for name in COUNTS),
+        .select("application_id", "submitted_at", "agency_id", "similar", *COUNTS)
+        .withColumns(agency_counts)
     )
+    # A case carries its first record through the second sort, so the two need not be reunited.
+    for group, counts in (("agency_id", [*agency_counts]), ("similar", COUNTS)):
+        both = trailing_sums(both, [group], "submitted_at", "application_id", HISTORY_DAYS, counts)
+        both = both.drop(group)
+    # Only an id whose rows are no true copies has several records, which are then added up.
+    rows, ids = both.agg(F.count("*"), F.count_distinct("application_id")).first()
+    if rows > ids:
+        sums = (F.sum(name).alias(name) for name in (*COUNTS, *agency_counts))
+        both = both.groupBy("application_id").agg(*sums)
     summary = Tally.named().summary(settings)
     agency_hit_rate = Tally.named("agency_").hit_rate.alias("agency_hit_rate")
     return both.withColumns(summary).select(

@@ -16,10 +16,11 @@ from coppice.operators.frames import materialize
 from coppice.operators.joins import lookup
 from coppice.operators.running import MAX, MIN, SUM, running, trailing_sums, with_position
 from coppice.plans.assignment import review_sample
+from coppice.plans.follow_up import prior_five_year_rates
 from coppice.plans.inputs import active_book, once_with_profile
 from coppice.session import MAX_BROADCAST_BYTES, configured
 from coppice.sources.tables import read_table
-from tests.support import AS_IF_LARGE, assert_same_rows, frame
+from tests.support import AS_IF_LARGE, add_file, assert_same_rows, frame
 
 MANY_TASKS = AS_IF_LARGE | {"spark.sql.shuffle.partitions": "24"}
 
@@ -118,6 +119,46 @@ def test_trailing_sums_include_the_far_end_but_not_the_same_instant(spark):
     assert dict(sums.collect()) == {0: 0, 1: 0, 2: 11, 3: 111, 4: 1100}
 
 
+def test_trailing_sums_spread_a_hot_instant_and_keep_the_other_columns(spark):
+    start = datetime(2024, 3, 1, 2, 30)
+    hours = [240 if number % 3 == 0 else number // 2 for number in range(1500)]
+    values = [(None, start + timedelta(hours=hour), n, hour, 1) for n, hour in enumerate(hours)]
+    rows = frame(spark, values, "key string, time timestamp_ntz, id long, hour int, value long")
+    expected = [(*row[:4], sum(row[3] - 48 <= hour < row[3] for hour in hours)) for row in values]
+    with configured(spark, MANY_TASKS):
+        sums = trailing_sums(rows, ["key"], "time", "id", 2, ["value"]).checkpoint()
+    assert_same_rows(sums.collect(), expected)
+    assert largest_task_share(sums) < 0.2
+
+
+def test_prior_records_are_not_shuffled_again_to_be_reunited(spark, awkward_dir, capsys):
+    plan = plan_of(prior_five_year_rates(spark, awkward_dir), capsys)
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["similar"]
+
+
+def test_prior_records_count_copies_once_and_give_an_id_one_row(spark, tmp_path):
+    columns = ("application_id", "submitted_at", "agency_id", "hit")
+    rows = [
+        *[(1, datetime(2020, 1, 1), 7, True)] * 2,
+        (2, datetime(2020, 1, 2), None, None),
+        (3, datetime(2020, 1, 3), None, False),
+        (4, None, 7, True),
+        # These rows are made up for the test: they share an id, but are no copies.
+        (5, datetime(2020, 1, 4), 7, False),
+        (5, datetime(2020, 1, 5), 7, False),
+    ]
+    add_file(tmp_path, "applications", (dict(zip(columns, row)) for row in rows))
+    assert_same_rows(
+        prior_five_year_rates(spark, str(tmp_path)).collect(),
+        [
+            (1, 0, None, None, None, 0, None),
+            (2, 1, 1.0, None, None, 0, None),
+            (3, 2, 1.0, None, None, 0, None),
+            (5, 7, 2 / 5, None, None, 3, 2 / 3),
+        ],
+    )
+
+
 def test_growing_reads_the_needed_rows_and_columns_once(spark, sample_dir, capsys):
     recent = in_years_before("submitted_at", datetime(2024, 1, 1), 5)
     cases = read_table(spark, sample_dir, "applications").where(recent)
